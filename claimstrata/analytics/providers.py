@@ -69,7 +69,7 @@ def practice_segments(claims: DataFrame, segments: int = 5, min_claims: int = 20
     if not point:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -1,7 +1,8 @@
 """What the queries must return, stated independently in DuckDB SQL for the tests to compare with.
 
-Each `NAME.sql` here is one SELECT, written for clarity and not for scale. It may read the input tables and, by
-name, any other file of this folder.
+Each `NAME.sql` here is one SELECT, written the plain way and not for scale: deliveries are applied one by one,
+and windows span whole groups. It may read the input tables and, by name, any other file of this folder.
+`${NAME}` stands for the text of `rules/NAME.sql`, a rule that is applied to more than one input.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from importlib.resources import files
 
 _FOLDER = files(__name__)
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_RULE = re.compile(r"\$\{(\w+)}")
 
 
 def has_expected_sql(name: str) -> bool:
+    """Whether the result of this query, or this intermediate table, is stated here."""
     return _FOLDER.joinpath(f"{name}.sql").is_file()
 
 
@@ -23,10 +26,16 @@ def expected_sql(name: str) -> str:
 
     def include(part: str) -> None:
         if part not in parts and has_expected_sql(part):
-            text = _FOLDER.joinpath(f"{part}.sql").read_text(encoding="utf-8")
+            text = _text(part)
             for relation in _RELATION.findall(text):
                 include(relation)
-            parts[part] = f"{part} AS (\n{text})"
+            parts[part] = f"{part} AS MATERIALIZED (\n{text}\n)"
 
     include(name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
+
+
+def _text(path: str) -> str:
+    lines = _FOLDER.joinpath(f"{path}.sql").read_text(encoding="utf-8").splitlines()
+    code = "\n".join(line for line in lines if not line.startswith("--"))
+    return _RULE.sub(lambda rule: _text(f"rules/{rule[1]}"), code)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from claimstrata.schemas import FEEDS, feed_schema
 
@@ -13,16 +13,35 @@ DELIVERY_TABLES = {
     "providers": "provider_deliveries",
 }
 
-LINES_SCHEMA = "source_file string, line_no bigint, feed string, delivered_at timestamp_ntz, raw_line string"
+LINES_SCHEMA = (
+    StructType()
+    .add("source_file", "string")
+    .add("line_no", "long")
+    .add("feed", "string")
+    .add("delivered_at", "timestamp_ntz")
+    .add("raw_line", "string")
+)
+
+RULES_SCHEMA = (
+    StructType()
+    .add("rule_id", "long")
+    .add("dataset", "string")
+    .add("column_name", "string")
+    .add("rule_type", "string")
+    .add("min_value", "double")
+    .add("max_value", "double")
+    .add("regex", "string")
+    .add("value_set", ArrayType(StringType()))
+)
 
 
 def landed_schema(feed: str) -> StructType:
     """A feed's rows as an earlier system landed them: with provenance, but without a record hash."""
     return (
         feed_schema(feed)
-        .add("source_file", StringType())
-        .add("ingested_at", TimestampNTZType())
-        .add("record_source", StringType())
+        .add("source_file", "string")
+        .add("ingested_at", "timestamp_ntz")
+        .add("record_source", "string")
     )
 
 
@@ -30,21 +49,18 @@ def deliveries_schema(feed: str) -> StructType:
     """A feed's typed rows with the file and line they came from and the time of their delivery."""
     return (
         feed_schema(feed)
-        .add("source_file", StringType())
-        .add("line_no", LongType())
-        .add("delivered_at", TimestampNTZType())
+        .add("source_file", "string")
+        .add("line_no", "long")
+        .add("delivered_at", "timestamp_ntz")
     )
 
 
-INPUT_SCHEMAS: dict[str, StructType | str] = {
+INPUT_SCHEMAS = {
     **{feed: landed_schema(feed) for feed in FEEDS},
     **{table: deliveries_schema(feed) for feed, table in DELIVERY_TABLES.items()},
     "feed_lines": LINES_SCHEMA,
-    "pending_months": "claim_month date",
-    "quality_rules": (
-        "rule_id bigint, dataset string, column_name string, rule_type string, "
-        "min_value double, max_value double, regex string, value_set array<string>"
-    ),
+    "pending_months": StructType().add("claim_month", "date"),
+    "quality_rules": RULES_SCHEMA,
 }
 
 
