@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number
-from claimstrata.functions.money import cents, to_money, total
+from claimstrata.functions.money import cents, sum_cents, to_money, total
 from claimstrata.operators.ordered import block_offsets, percent_rounded_up
 from claimstrata.plans.cleaning import dated_claims
 
@@ -25,7 +25,7 @@ def plan_trend(silver: DataFrame) -> DataFrame:
     monthly = (
         silver.where(F.isnotnull("claim_month"))
         .groupBy("plan_id", "claim_month")
-        .agg(F.sum(cents("paid_amount")).alias("paid"))
+        .agg(sum_cents("paid_amount").alias("paid"))
     )
     calendar = Window.partitionBy("plan_id").orderBy(month_number("claim_month"))
     this_year = Window.partitionBy("plan_id", F.year("claim_month")).orderBy("claim_month")
@@ -110,7 +110,7 @@ def concentration(claims: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50
     levels = (
         dated_claims(claims)
         .groupBy(F.year("service_date").alias("service_year"), "member_id")
-        .agg(F.round(F.sum(cents("paid_amount"))).alias("level"))
+        .agg(F.round(sum_cents("paid_amount")).alias("level"))
         .groupBy("service_year", "level")
         .agg(F.count("*").alias("members"))
         .withColumns({"block": -F.floor(F.col("level") / _BLOCK_CENTS), "paid": F.expr("level * members")})

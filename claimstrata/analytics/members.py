@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number, parse_date
-from claimstrata.functions.money import cents, to_money
+from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.functions.text import as_code
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.frames import stack
@@ -31,7 +31,7 @@ def utilization(claims: DataFrame, members: DataFrame, year: int) -> DataFrame:
         clean_claims(claims)
         .where(F.year("service_date") == year)
         .groupBy("member_id")
-        .agg(F.count("*").alias("claims"), F.sum(cents("paid_amount")).alias("paid"))
+        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid"))
     )
     return (
         enrolled.join(used, "member_id", "left")
@@ -62,7 +62,7 @@ def episodes(claims: DataFrame) -> DataFrame:
             F.min("service_date").alias("first_day"),
             F.max("service_date").alias("last_day"),
             F.count("*").alias("claims"),
-            F.sum(cents("paid_amount")).alias("paid"),
+            sum_cents("paid_amount").alias("paid"),
         )
     )
     span = [F.min("first_day").alias("start_date"), F.max("last_day").alias("end_date")]
@@ -94,7 +94,7 @@ def monthly_features(claims: DataFrame) -> DataFrame:
     rows = dated_claims(claims).withColumn("month", month_number("claim_month"))
     months = rows.groupBy("member_id", "month", "claim_month").agg(
         F.count("*").alias("claim_count"),
-        F.sum(cents("paid_amount")).alias("paid"),
+        sum_cents("paid_amount").alias("paid"),
         F.count_if(is_denied()).alias("denied"),
         F.count_if(is_high_cost()).alias("high_cost"),
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.functions.money import cents, to_money
+from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.operators.communities import find_communities
 from claimstrata.operators.frames import stack
 from claimstrata.operators.joins import lookup
@@ -26,7 +26,7 @@ def peer_benchmark(claims: DataFrame) -> DataFrame:
         decided.groupBy("provider_id", "procedure_code").agg(
             F.count("*").alias("claims"),
             F.count_if(is_denied()).alias("denied"),
-            F.sum(cents("paid_amount")).alias("paid"),
+            sum_cents("paid_amount").alias("paid"),
         )
     )
     norms = mix.groupBy("procedure_code").agg(
@@ -58,7 +58,7 @@ def practice_segments(claims: DataFrame, segments: int = 5, min_claims: int = 20
     count = F.count("*")
     profiles = clean_claims(claims).groupBy("provider_id").agg(
         count.alias("claim_count"),
-        (F.sum(cents("paid_amount")).cast("double") / 100 / count).alias("mean_paid_amount"),
+        (sum_cents("paid_amount").cast("double") / 100 / count).alias("mean_paid_amount"),
         (F.count_if(is_denied()) / count).alias("denied_share"),
         (F.count_if(is_high_cost()) / count).alias("high_cost_share"),
     )

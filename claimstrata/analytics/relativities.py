@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from claimstrata.functions.money import cents, to_money
+from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.operators.frames import literal_rows
 from claimstrata.operators.joins import lookup
 from claimstrata.sources.scratch import Scratch
@@ -29,7 +29,7 @@ def relativities(silver: DataFrame, sweeps: int = 20, max_local_cells: int = MAX
     cells = scratch.keep(
         silver.dropna(subset=list(DIMENSIONS))
         .groupBy(*DIMENSIONS)
-        .agg(F.count("*").alias("claims"), F.sum(cents("paid_amount")).alias("paid"))
+        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid"))
     )
     levels = _by_level(cells, "claims", "paid").agg(
         F.sum("claims").alias("claim_count"), to_money(F.sum("paid")).alias("total_paid_amount")

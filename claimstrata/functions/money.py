@@ -1,7 +1,8 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its terms, and so on partitioning and retries. Amounts are therefore
-turned into decimal cents, added exactly, and rounded once, halves away from zero, when they become money again.
+A sum of doubles depends on the order of its terms, and so on partitioning and retries. Here an amount counts as
+the decimal number it prints as. Amounts are added exactly, in cents, and rounded once, halves away from zero,
+when they become money again. NaN, infinity and anything from `LARGEST_AMOUNT` up count as missing.
 """
 
 from __future__ import annotations
@@ -9,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Twenty digits of cents and eight of fractions of a cent; a sum gets ten more digits.
-CENTS = "decimal(28,8)"
+LARGEST_AMOUNT = 1e16
 
 # Below this a double tells every cent from its neighbours.
 _PRECISE_BELOW = 1e13
 
+# A sum is kept as three integers: billions of cents, cents, and hundred-millionths of a cent.
+_BILLION = 10**9
+_PARTS_PER_CENT = 10**8
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -26,21 +30,35 @@ def finite(amount: Column | str) -> Column:
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
-def _nearest_cents(amount: Column) -> tuple[Column, Column]:
-    """The nearest whole number of cents as a double, and whether that is exactly the amount."""
-    nearest = F.rint(amount * 100)
-    return nearest, (nearest / 100 == amount) & (F.abs(amount) < _PRECISE_BELOW)
+def _split(amount: Column | str) -> tuple[Column, Column]:
+    """An amount as two integers: its nearest whole cents, and the parts of a cent by which it differs from them.
+
+    Turning a double into a decimal means printing and parsing it. Whole cents, nearly all amounts, skip that.
+    """
+    amount = _column(amount)
+    size, nearest = F.abs(amount), F.rint(amount * 100)
+    whole = F.when(size < LARGEST_AMOUNT, nearest.cast("long"))
+    rest = ((amount.try_cast("decimal(26,10)") * 100 - whole).cast("decimal(18,8)") * _PARTS_PER_CENT).cast("long")
+    return whole, F.when((nearest / 100 == amount) & (size < _PRECISE_BELOW), 0).otherwise(rest)
+
+
+def _joined(whole: Column, parts: Column) -> Column:
+    return whole.cast("decimal(27,0)") + (parts.cast("decimal(19,0)") / _PARTS_PER_CENT).cast("decimal(19,8)")
 
 
 def cents(amount: Column | str) -> Column:
-    """The amount as exact decimal cents; null where it is not finite or has more than 18 whole digits.
+    """The amount as exact decimal cents."""
+    return _joined(*_split(amount))
+
 
-    Casting a double to a decimal prints and parses it. Whole cents, nearly all amounts, skip that.
+def sum_cents(amount: Column | str) -> Column:
+    """Aggregate: the exact sum as decimal cents, skipping nulls; null without any value.
+
+    Rows are added as integers, which is as fast as adding doubles; only each group's result becomes a decimal.
     """
-    amount = _column(amount)
-    nearest, is_whole = _nearest_cents(amount)
-    printed = (amount.try_cast("decimal(28,10)") * 100).cast(CENTS)
-    return F.when(is_whole, nearest.cast("long").cast(CENTS)).otherwise(printed)
+    whole, parts = _split(amount)
+    billions = F.sum(F.call_function("div", whole, F.lit(_BILLION))).cast("decimal(19,0)")
+    return _joined(billions * _BILLION + F.sum(whole % _BILLION), F.sum(parts))
 
 
 def to_money(exact_cents: Column | str) -> Column:
@@ -50,36 +68,30 @@ def to_money(exact_cents: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null without any value."""
-    return to_money(F.sum(cents(amount)))
+    return to_money(sum_cents(amount))
 
 
 def mean(amount: Column | str) -> Column:
     """Aggregate: the mean to the cent, skipping nulls; null without any value."""
-    exact = cents(amount)
-    return _nearest_quotient(F.sum(exact), F.count(exact)) / 100
+    return _nearest_quotient(sum_cents(amount), F.count_if(F.abs(amount) < LARGEST_AMOUNT)) / 100
 
 
 def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     """One amount minus another, to the cent."""
-    left, left_is_whole = _nearest_cents(_column(minuend))
-    right, right_is_whole = _nearest_cents(_column(subtrahend))
-    return F.when(left_is_whole & right_is_whole, (left - right).cast("long") / 100).otherwise(
-        to_money(cents(minuend) - cents(subtrahend))
-    )
+    whole, parts = (left - right for left, right in zip(_split(minuend), _split(subtrahend), strict=True))
+    return F.when(parts == 0, whole / 100).otherwise(to_money(_joined(whole, parts)))
 
 
-def ratio_of_totals(numerator: Column | str, denominator: Column | str) -> Column:
-    """Aggregate: one total to the cent over another, to four places; 0 when the second total is 0."""
-    top, bottom = F.round(F.sum(cents(numerator))), F.round(F.sum(cents(denominator)))
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """One amount to the cent over another, to four places; 0 when the second is 0."""
+    top, bottom = (_column(amount).try_cast("decimal(26,2)") * 100 for amount in (numerator, denominator))
     return F.when(bottom == 0, 0.0).otherwise(_nearest_quotient(top * 10_000, bottom) / 10_000)
 
 
 def _nearest_quotient(dividend: Column, whole_divisor: Column) -> Column:
     """The whole number nearest to a quotient, halves away from zero; null for a divisor of 0.
 
-    Decimal division keeps few places and would be rounded twice, so the remainder is taken off first.
+    Decimal division keeps few places and would be rounded twice. Cutting off after one place does no harm.
     """
-    step = F.abs(whole_divisor).cast("decimal(32,0)") * 2
-    shifted = F.floor(F.abs(dividend), 1) * 2 + F.abs(whole_divisor)
-    size = F.try_divide(shifted - F.try_mod(shifted, step), step)
-    return F.when((dividend < 0) != (whole_divisor < 0), -size).otherwise(size).cast("double")
+    tenths = F.call_function("div", dividend, F.nullifzero(whole_divisor.cast("decimal(30,0)") * F.expr("0.1")))
+    return F.round(tenths, -1) / 10

@@ -15,7 +15,7 @@ from claimstrata.jobs.bronze import changed_keys, settled_version
 from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions
-from claimstrata.plans.impact import impacted_by_keys, impacted_since, rebuild
+from claimstrata.plans.impact import impacted_by_keys, impacted_since
 from claimstrata.plans.member_claims import Bronze, member_claims
 from claimstrata.plans.summaries import METRICS
 from claimstrata.schemas import FEEDS
@@ -129,7 +129,7 @@ def _merge(lake: Lake, bronze: Bronze, impacted: DataFrame, delete_invalid: bool
         claim_ids = scratch.keep(impacted.select("claim_id"))
         if claim_ids.isEmpty():
             return []
-        rebuilt = scratch.keep(rebuild(bronze, claim_ids, lake.settings.high_cost_threshold))
+        rebuilt = scratch.keep(member_claims(bronze, lake.settings.high_cost_threshold, claim_ids))
         months = table.partitions_touched(rebuilt, claim_ids)
         _announce(lake, months)
         table.merge(rebuilt, claim_ids if delete_invalid else rebuilt.select(*lake.settings.silver_keys), months)

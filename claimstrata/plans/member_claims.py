@@ -49,16 +49,16 @@ def _provider_attributes(providers: DataFrame) -> DataFrame:
     )
 
 
-def enrich(
-    cleaned: DataFrame, members: DataFrame, providers: DataFrame, threshold: float = HIGH_COST_THRESHOLD
-) -> DataFrame:
+def enrich(cleaned: DataFrame, bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD) -> DataFrame:
     """Add member, provider and measures to cleaned claims, keeping all columns that the claims have.
 
     A claim whose member or provider is unknown stays, with nulls, for the quality gate to report. An id that is
-    stored twice multiplies its claims.
+    stored twice multiplies its claims. Hot keys are looked for in `bronze.claims`, which is a plain scan.
     """
-    rows = lookup(cleaned, _member_attributes(members), "member_id", spread_by="claim_id")
-    rows = lookup(rows, _provider_attributes(providers), "provider_id", spread_by="claim_id", keys_from=cleaned)
+    parties = {"member_id": _member_attributes(bronze.members), "provider_id": _provider_attributes(bronze.providers)}
+    rows = cleaned
+    for key, attributes in parties.items():
+        rows = lookup(rows, attributes, key, spread_by="claim_id", keys_from=bronze.claims)
     return rows.withColumns(
         {
             "claim_month": month_start("service_date"),
@@ -74,10 +74,12 @@ def enrich(
     )
 
 
-def member_claims(bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD) -> DataFrame:
-    """Build the silver rows of all claims in `bronze`."""
-    rows = enrich(clean_claims(bronze.claims), bronze.members, bronze.providers, threshold)
-    return rows.selectExpr(*TABLE_COLUMNS["member_claims"])
+def member_claims(
+    bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD, claim_ids: DataFrame | None = None
+) -> DataFrame:
+    """Build the silver rows of all claims, or of those with the given ids, against all members and providers."""
+    claims = bronze.claims if claim_ids is None else bronze.claims.join(claim_ids, "claim_id", "left_semi")
+    return enrich(clean_claims(claims), bronze, threshold).selectExpr(*TABLE_COLUMNS["member_claims"])
 
 
 def masked_claims(silver: DataFrame, secret: str) -> DataFrame:

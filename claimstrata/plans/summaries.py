@@ -7,6 +7,7 @@ They are not sorted: a sort before a partitioned write is a shuffle that no read
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +36,21 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "total_paid_amount": lambda: money.total("paid_amount"),
     "average_paid_amount": lambda: money.mean("paid_amount"),
     "average_patient_responsibility": lambda: money.mean("patient_responsibility"),
-    "paid_to_billed_ratio": lambda: money.ratio_of_totals("paid_amount", "billed_amount"),
+    "paid_to_billed_ratio": lambda: money.ratio("total_paid_amount", "total_billed_amount"),
     "high_cost_claim_count": lambda: F.count_if("is_high_cost_claim"),
     "source_max_last_touched_at": lambda: F.max("last_touched_at"),
 }
 
 
+@cache
+def _measure(name: str) -> Column:
+    return MEASURES[name]().alias(name)
+
+
 def aggregate(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Compute the columns that are measures, grouped by those that are not."""
     groups = [name for name in columns if name not in MEASURES]
-    return silver.groupBy(*groups).agg(*[MEASURES[name]().alias(name) for name in columns if name in MEASURES])
+    return silver.groupBy(*groups).agg(*[_measure(name) for name in columns if name in MEASURES])
 
 
 def summarize(silver: DataFrame, table: str) -> DataFrame:

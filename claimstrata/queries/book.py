@@ -11,11 +11,11 @@ from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
 from claimstrata.operators.merge import replace_keys
 from claimstrata.operators.partitions import Partition, partitions_of
-from claimstrata.plans.impact import impacted_since, rebuild
+from claimstrata.plans.impact import impacted_since
 from claimstrata.plans.landing import merged_rows, net_changes, stamp
 from claimstrata.plans.member_claims import Bronze, member_claims
 from claimstrata.schemas import FEEDS, business_key
-from claimstrata.session import side_by_side
+from claimstrata.session import side_by_side, together
 from claimstrata.settings import Feed, Gates, Settings
 from claimstrata.sources.inputs import DELIVERY_TABLES, input_path, read_input
 from claimstrata.sources.scratch import Scratch
@@ -70,7 +70,7 @@ class Book:
 
     @cached_property
     def merged(self) -> Bronze:
-        """Bronze after the deliveries. Only their net changes are stored; the landed tables are not copied."""
+        """Bronze after the deliveries, stored once because everything that follows reads it repeatedly."""
         landed, scratch = self.landed._asdict(), self.scratch
 
         def merge(feed: str) -> DataFrame:
@@ -78,14 +78,15 @@ class Book:
                 return landed[feed]
             keys = [business_key(feed)]
             changes = scratch.keep(net_changes(stamp(self.deliveries(feed), feed), keys))
-            return merged_rows(landed[feed], changes, keys)
+            return scratch.keep(merged_rows(landed[feed], changes, keys))
 
         return Bronze(*side_by_side(self.spark, merge, FEEDS))
 
     @cached_property
     def impacted(self) -> DataFrame:
         """The claims that the deliveries touch after silver's high-water mark, with the causes."""
-        return impacted_since(self.merged, high_water_mark(self.silver, "last_touched_at"))
+        merged, mark = together(self.spark, lambda: self.merged, lambda: high_water_mark(self.silver, "last_touched_at"))
+        return impacted_since(merged, mark)
 
     @cached_property
     def impacted_ids(self) -> DataFrame:
@@ -94,7 +95,7 @@ class Book:
     @cached_property
     def rebuilt(self) -> DataFrame:
         """The new silver rows of the impacted claims."""
-        return rebuild(self.merged, self.impacted_ids)
+        return member_claims(self.merged, claim_ids=self.impacted_ids)
 
     def updated_silver(self, *columns: str) -> DataFrame:
         """The claim id and the given columns, or all, of silver after one incremental run."""

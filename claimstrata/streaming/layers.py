@@ -63,7 +63,7 @@ class LiveMonthlyCost:
     def start_from(self, claims: DataFrame) -> None:
         """Build both tables from the claims landed before the stream begins."""
         landed = clean_claims(claims).withColumn("delivery", F.lit(None).cast(_NO_DELIVERY))
-        self._current.overwrite(self._current_rows(landed))
+        self._current.overwrite(self._current_rows(landed, claims))
         self.report.overwrite(aggregate(self._current.read(), _REPORT_COLUMNS))
 
     def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -78,7 +78,7 @@ class LiveMonthlyCost:
         stored = stored.selectExpr("claim_id AS stored_id", "delivery AS stored_delivery")
         winners = latest.join(stored, F.expr("claim_id = stored_id AND stored_delivery > delivery"), "left_anti")
         with Scratch(self._current.spark) as scratch:
-            rows = scratch.keep(self._current_rows(standardize_claims(winners)))
+            rows = scratch.keep(self._current_rows(standardize_claims(winners), batch))
             claim_ids = rows.select("claim_id")
             touched = self._current.partitions_touched(rows, claim_ids)
             self._stale.add(touched)
@@ -88,8 +88,8 @@ class LiveMonthlyCost:
             self.report.replace_partitions(aggregate(counting, _REPORT_COLUMNS), months)
             self._stale.clear(months)
 
-    def _current_rows(self, standardized: DataFrame) -> DataFrame:
-        return enrich(standardized, *self._parties).select(
+    def _current_rows(self, standardized: DataFrame, raw: DataFrame) -> DataFrame:
+        return enrich(standardized, Bronze(raw, *self._parties)).select(
             *("claim_id", "member_id", "provider_id", "plan_id", "member_state", "claim_month"),
             *("billed_amount", "paid_amount", "delivery", is_valid_claim().alias("is_valid")),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstrata.functions.money import cents, to_money
+from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.operators.partitions import partitions_of
 from claimstrata.plans.cleaning import dated_claims, is_valid_claim, standardize_claims
 from claimstrata.schemas import CLAIM_STATUSES
@@ -59,7 +59,7 @@ def daily_spend(claims: DataFrame) -> DataFrame:
     return (
         dated_claims(claims)
         .groupBy("member_id", F.year("service_date").alias("service_year"), "service_date")
-        .agg(F.count("*").alias("claims"), F.sum(cents("paid_amount")).alias("paid_cents"))
+        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid_cents"))
     )
 
 
