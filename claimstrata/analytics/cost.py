@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number
-from claimstrata.functions.money import cents, sum_cents, to_money, total
+from claimstrata.functions.money import sum_cents, to_money, total
 from claimstrata.operators.ordered import block_offsets, percent_rounded_up
 from claimstrata.plans.cleaning import dated_claims
 
@@ -47,45 +47,48 @@ def plan_trend(silver: DataFrame) -> DataFrame:
 def subtotals(silver: DataFrame) -> DataFrame:
     """The cost report for every subset of month, plan and state, with exact distinct counts.
 
-    A cube with two distinct counts would shuffle 24 copies of each claim. Instead each member and provider is
-    reduced to one row per report cell and shuffled by its id; the eight subsets are then formed inside the task.
+    A cube with two distinct counts would shuffle 24 copies of each claim. Instead the amounts are rolled up from
+    the report's cells. Each member and provider is reduced to one row per cell and shuffled by its id, and its
+    eight subsets are then formed and counted inside the task.
     """
     dimensions = list(_SUBTOTAL_FLAGS)
-    sides = silver.select(
-        *dimensions,
-        cents("billed_amount").alias("billed"),
-        cents("paid_amount").alias("paid"),
-        F.expr("stack(2, true, provider_id, false, member_id) AS (is_provider, id)"),
+    group = [*_SUBTOTAL_FLAGS.values(), *dimensions]
+    cells = silver.groupBy(*dimensions).agg(
+        F.count("*").alias("claims"), sum_cents("billed_amount").alias("billed"), sum_cents("paid_amount").alias("paid")
     )
-    # Each claim appears on both sides, so its measures are counted on the provider's only.
-    measures = {"claims": F.lit(1), "billed": F.col("billed"), "paid": F.col("paid")}
-    cells = sides.groupBy("is_provider", "id", *dimensions).agg(
-        *[F.sum(F.when(F.col("is_provider"), value)).alias(name) for name, value in measures.items()]
+    parties = (
+        silver.selectExpr(*dimensions, "stack(2, true, provider_id, false, member_id) AS (is_provider, id)")
+        .distinct()
+        .repartition("is_provider", "id")
+        .select(_each_subtotal(), "is_provider", "id")
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count_if(~F.col("is_provider")).alias("members"), F.count_if("is_provider").alias("providers"))
     )
-    subsets = [
-        F.struct(
-            *[F.lit(over).alias(flag) for flag, over in zip(_SUBTOTAL_FLAGS.values(), totalled, strict=True)],
-            *[F.when(F.lit(not over), F.col(name)).alias(name) for name, over in zip(dimensions, totalled, strict=True)],
-        )
-        for totalled in product((False, True), repeat=len(dimensions))
-    ]
-    group = [*_SUBTOTAL_FLAGS.values(), *dimensions]
     return (
-        cells.repartition("is_provider", "id")
-        .select("is_provider", "id", *measures, F.inline(F.array(*subsets)))
-        .groupBy("is_provider", "id", *group)
-        .agg(*[F.sum(name).alias(name) for name in measures])
+        stack([cells.select(_each_subtotal(), "claims", "billed", "paid"), parties])
         .groupBy(*group)
         .agg(
             F.sum("claims").alias("total_claims"),
-            F.count_if(~F.col("is_provider")).alias("distinct_members"),
-            F.count_if("is_provider").alias("distinct_providers"),
+            F.sum("members").alias("distinct_members"),
+            F.sum("providers").alias("distinct_providers"),
             to_money(F.sum("billed")).alias("total_billed_amount"),
             to_money(F.sum("paid")).alias("total_paid_amount"),
         )
     )
 
 
+def _each_subtotal() -> Column:
+    """Generator: the eight groups that a cell counts in, with null for each dimension that is totalled over."""
+    groups = []
+    for totalled in product((False, True), repeat=len(_SUBTOTAL_FLAGS)):
+        choices = dict(zip(_SUBTOTAL_FLAGS, totalled, strict=True))
+        flags = [F.lit(over).alias(_SUBTOTAL_FLAGS[name]) for name, over in choices.items()]
+        values = [F.when(F.lit(not over), F.col(name)).alias(name) for name, over in choices.items()]
+        groups.append(F.struct(*flags, *values))
+    return F.inline(F.array(*groups))
+
+
 def top_members(silver: DataFrame, per_plan: int = 25) -> DataFrame:
     """The members with the greatest payments per plan and year. Each task passes on only its own best."""
     totals = (

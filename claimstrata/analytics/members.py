@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number, parse_date
-from claimstrata.functions.money import sum_cents, to_money
+from claimstrata.functions.money import sum_cents, to_money, total
 from claimstrata.functions.text import as_code
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.frames import stack
@@ -55,33 +55,24 @@ def episodes(claims: DataFrame) -> DataFrame:
 
     A calendar month cannot hold such a pause, so episodes are numbered on one row per member and month.
     """
-    visits = Scratch(claims.sparkSession).keep(
-        dated_claims(claims)
-        .groupBy("member_id", "claim_month", "provider_id")
-        .agg(
-            F.min("service_date").alias("first_day"),
-            F.max("service_date").alias("last_day"),
-            F.count("*").alias("claims"),
-            sum_cents("paid_amount").alias("paid"),
-        )
-    )
-    span = [F.min("first_day").alias("start_date"), F.max("last_day").alias("end_date")]
+    rows = dated_claims(claims)
+    span = [F.min("service_date").alias("start_date"), F.max("service_date").alias("end_date")]
     in_time = Window.partitionBy("member_id").orderBy("claim_month")
     continues = F.datediff("start_date", F.lag("end_date").over(in_time)) <= EPISODE_GAP_DAYS
     numbered = (
-        visits.groupBy("member_id", "claim_month")
+        rows.groupBy("member_id", "claim_month")
         .agg(*span)
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .select("member_id", "claim_month", F.sum("starts").over(in_time).cast("int").alias("episode_no"))
     )
     return (
-        lookup(visits, numbered, ["member_id", "claim_month"], "inner", spread_by="provider_id")
+        lookup(rows, numbered, ["member_id", "claim_month"], "inner", spread_by="claim_id", keys_from=claims)
         .groupBy("member_id", "episode_no")
         .agg(
             *span,
-            F.sum("claims").alias("claim_count"),
+            F.count("*").alias("claim_count"),
             F.count_distinct("provider_id").alias("distinct_providers"),
-            to_money(F.sum("paid")).alias("total_paid_amount"),
+            total("paid_amount").alias("total_paid_amount"),
         )
     )
 
@@ -124,13 +115,13 @@ def _distinct_count_steps(rows: DataFrame) -> DataFrame:
     A value counts from a month it is seen in until it is seen again or expires. That makes one step up and one
     down, whose running sum is the distinct count, instead of twelve copies of every claim.
     """
+    values = "stack(2, true, provider_id, false, diagnosis_code) AS (is_provider, value)"
+    seen_again = F.lead("seen").over(Window.partitionBy("member_id", "is_provider", "value").orderBy("seen"))
     sightings = (
-        rows.selectExpr("member_id", "month", "stack(2, true, provider_id, false, diagnosis_code) AS (is_provider, value)")
+        rows.selectExpr("member_id", "month AS seen", values)
         .where(F.isnotnull("value"))
-        .groupBy("member_id", "is_provider", "value")
-        .agg(F.sort_array(F.collect_set("month")).alias("months"))
-        .select("*", F.posexplode("months").alias("place", "seen"))
-        .withColumn("until", F.least(F.get("months", F.col("place") + 1), F.col("seen") + FEATURE_MONTHS))
+        .distinct()
+        .withColumn("until", F.least(seen_again, F.col("seen") + FEATURE_MONTHS))
     )
     steps = sightings.selectExpr("member_id", "is_provider", "stack(2, seen, 1, until, -1) AS (month, step)")
     return steps.groupBy("member_id", "month").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.operators.communities import find_communities
 from claimstrata.operators.frames import stack
+from claimstrata.operators.graphs import Graph
 from claimstrata.operators.joins import lookup
 from claimstrata.operators.ordered import with_previous
 from claimstrata.operators.pagerank import pagerank
@@ -94,7 +95,7 @@ def referral_rank(claims: DataFrame) -> DataFrame:
         .groupBy("provider_id")
         .agg(F.sum("received").alias("transfers_in"), F.sum("sent").alias("transfers_out"))
     )
-    return traffic.join(pagerank(edges, scratch).toDF("provider_id", "influence"), "provider_id")
+    return traffic.join(pagerank(Graph.of(edges, scratch), scratch).toDF("provider_id", "influence"), "provider_id")
 
 
 def care_networks(claims: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def care_networks(claims: DataFrame) -> DataFrame:
     """
     scratch = Scratch(claims.sparkSession)
     edges = transfers(claims, scratch)
-    membership = find_communities(edges, scratch).toDF("provider_id", "community")
+    membership = find_communities(Graph.of(edges, scratch), scratch).toDF("provider_id", "community")
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (provider_id, partner)", "weight")
     partners = membership.toDF("partner", "partner_community")
     placed = lookup(ends, membership, "provider_id", "inner", spread_by="partner")

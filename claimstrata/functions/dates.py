@@ -45,3 +45,8 @@ def utc_text(moment: datetime | str | None = None) -> str:
 def high_water_mark(rows: DataFrame, column: str) -> str | None:
     """The latest value of a timestamp column as ISO text, or None without any."""
     return rows.agg(F.max(column).cast("string")).first()[0]
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[str | None, str | None]:
+    """The earliest and the latest value of a timestamp column as ISO text, both None without any."""
+    return tuple(rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first())

@@ -22,7 +22,9 @@ def _as_text(columns: Sequence[str]) -> list[Column]:
 
 def record_hash(columns: Sequence[str]) -> Column:
     """The SHA-256 in hex of the columns' joined text, by which bronze tells a change from a re-send."""
-    return F.sha2(F.array_join(F.array(*_as_text(columns)), FIELD_SEPARATOR, NULL_MARKER), 256)
+    digest = F.sha2(F.array_join(F.array(*_as_text(columns)), FIELD_SEPARATOR, NULL_MARKER), 256)
+    # Spark doesn't know that the digest is never null. Once told, it checks for null without computing it.
+    return F.coalesce(digest, F.lit(""))
 
 
 def record_identity(columns: Sequence[str]) -> Column:

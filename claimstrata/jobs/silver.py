@@ -14,11 +14,13 @@ from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.bronze import changed_keys, settled_version
 from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions
-from claimstrata.plans.impact import impacted_by_keys, impacted_since
-from claimstrata.plans.member_claims import Bronze, member_claims
+from claimstrata.plans.impact import claims_to_rebuild, impacted_by_keys, impacted_since
+from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
 from claimstrata.plans.summaries import METRICS
 from claimstrata.schemas import FEEDS
+from claimstrata.session import together
 from claimstrata.sources.scratch import Scratch
 
 CLAIMS_STEP = "silver.member_claims"
@@ -124,13 +126,18 @@ def _announce(lake: Lake, months: Sequence[Partition]) -> None:
 
 
 def _merge(lake: Lake, bronze: Bronze, impacted: DataFrame, delete_invalid: bool) -> list[Partition]:
-    table = lake.member_claims
+    table, settings = lake.member_claims, lake.settings
     with Scratch(lake.spark) as scratch:
-        claim_ids = scratch.keep(impacted.select("claim_id"))
-        if claim_ids.isEmpty():
+        claim_ids = KeySet(scratch.keep(impacted.select("claim_id")))
+        if claim_ids.is_empty():
             return []
-        rebuilt = scratch.keep(member_claims(bronze, lake.settings.high_cost_threshold, claim_ids))
-        months = table.partitions_touched(rebuilt, claim_ids)
+        claims = scratch.keep(claims_to_rebuild(bronze.claims, claim_ids))
+        months, removed, rebuilt = together(
+            lake.spark,
+            lambda: table.partitions_touched(claims, claim_ids),
+            lambda: claim_ids if delete_invalid else KeySet(claims.select(*settings.silver_keys)),
+            lambda: silver_rows(claims, bronze.members, bronze.providers, settings.high_cost_threshold),
+        )
         _announce(lake, months)
-        table.merge(rebuilt, claim_ids if delete_invalid else rebuilt.select(*lake.settings.silver_keys), months)
+        table.merge(rebuilt, removed, months)
     return months

@@ -6,53 +6,52 @@ that is linked to everybody does not pull the whole graph into one community.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from claimstrata.operators.graphs import Graph
 from claimstrata.sources.scratch import Scratch
 
 # When moving together makes things worse, fewer nodes move next time, down to one in this many.
 _FEWEST_MOVERS = 8
 
+# Far less than the weight of any link. It settles ties the same way in every run, and in favour of staying.
+_NUDGE = 1e-6
+
 
-def find_communities(edges: DataFrame, scratch: Scratch, min_gain: float = 1e-3) -> DataFrame:
-    """The `community` of each `node` of the edges (`source`, `target`, `weight`), whose direction is ignored.
+def find_communities(graph: Graph, scratch: Scratch, min_gain: float = 1e-3) -> DataFrame:
+    """The `name` and `community` number of each node. The direction of edges is ignored.
 
     Nodes move until modularity gains less than `min_gain`. Communities then become the nodes of a smaller graph,
-    and so on until nothing merges. A community is named after one node of the graph.
+    and so on until nothing merges.
     """
-    links = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
-    links = scratch.keep(_summed(links))
+    links = scratch.keep(_summed(graph.edges.union(graph.edges.select("target", "source", "weight"))))
     total = links.agg(F.sum("weight")).first()[0]
-    membership = links.selectExpr("source AS node", "source AS community").distinct()
-    while total and (moved := _move_nodes(links, total, scratch, min_gain)) is not None:
-        membership = scratch.keep(_relabel(membership, "community", moved, spread_by="node"))
-        links = _relabel(_relabel(links, "source", moved, spread_by="target"), "target", moved, spread_by="source")
-        links = scratch.keep(_summed(links))
-    return membership
+    membership = graph.nodes.selectExpr("node", "node AS community")
+    while total and (moved := _move_nodes(graph, links, total, scratch, min_gain)) is not None:
+        membership = _relabel(graph, membership, "community", moved, spread_by="node")
+        links = _relabel(graph, links, "source", moved, spread_by="target")
+        links = scratch.keep(_summed(_relabel(graph, links, "target", moved, spread_by="source")))
+    return scratch.keep(graph.named(membership))
 
 
 def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _relabel(rows: DataFrame, column: str, nodes: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(graph: Graph, rows: DataFrame, column: str, nodes: DataFrame, spread_by: str) -> DataFrame:
     """Put each node's community in the place of the node."""
     labels = nodes.select(F.col("node").alias(column), F.col("community").alias("label"))
-    relabelled = lookup(rows, labels, column, "inner", spread_by=spread_by).withColumn(column, F.col("label"))
-    return relabelled.select(*rows.columns)
+    labelled = graph.attach(rows, labels, column, spread_by, keys_from=rows)
+    return labelled.withColumn(column, F.col("label")).select(*rows.columns)
 
 
-def _move_nodes(links: DataFrame, total: float, scratch: Scratch, min_gain: float) -> DataFrame | None:
+def _move_nodes(graph: Graph, links: DataFrame, total: float, scratch: Scratch, min_gain: float) -> DataFrame | None:
     """The best assignment found from one community per node; None if no move improves on that."""
-    hubs = [] if fits_broadcast(links) else hot_keys(links, "target")
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
 
     def assess(nodes: DataFrame) -> tuple[DataFrame, float, float]:
-        rated = scratch.keep(_propose(links, nodes, total, hubs))
+        rated = scratch.keep(_propose(graph, links, nodes, total))
         modularity, prospect = rated.agg(F.sum("modularity"), F.sum("gain")).first()
         return rated, modularity, prospect
 
@@ -70,15 +69,15 @@ def _move_nodes(links: DataFrame, total: float, scratch: Scratch, min_gain: floa
     return None if best is start else best.select("node", "community")
 
 
-def _propose(links: DataFrame, nodes: DataFrame, total: float, hubs: Sequence[object]) -> DataFrame:
+def _propose(graph: Graph, links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """Each node with its part of the modularity, the community it would do best in, and the gain of going there.
 
     Two nodes on their own would only swap places, so of such a pair just the smaller may join the other.
     """
     labels = nodes.selectExpr("node AS target", "community AS candidate")
-    offers = salted_join(links.where("source != target"), labels, "target", "inner", hubs, spread_by="source")
     pulls = (
-        offers.selectExpr("source AS node", "candidate", "weight")
+        graph.attach(links.where("source != target"), labels, "target", spread_by="source")
+        .selectExpr("source AS node", "candidate", "weight")
         .union(nodes.selectExpr("node", "community", "0d"))
         .groupBy("node", "candidate")
         .agg(F.sum("weight").alias("pull"))
@@ -86,19 +85,20 @@ def _propose(links: DataFrame, nodes: DataFrame, total: float, hubs: Sequence[ob
     volumes = nodes.groupBy(F.col("community").alias("candidate")).agg(
         F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
-    options = salted_join(pulls, nodes, "node", "inner", hubs, spread_by="candidate")
-    options = lookup(options, volumes, "candidate", "inner", spread_by="node", keys_from=labels)
+    options = graph.attach(pulls, nodes, "node", spread_by="candidate")
+    options = graph.attach(options, volumes, "candidate", spread_by="node", keys_from=labels)
     stays = F.col("candidate") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    score = F.col("pull") - F.col("degree") * others / total
+    nudge = F.when(stays, 1.0).otherwise(F.col("candidate") / 2.0**64) * _NUDGE
     is_swap = F.expr("community = node AND size = 1 AND (volume, candidate) < (degree, node)")
-    scored = options.where(stays | ~is_swap).withColumns(
-        {"stays": stays, "score": (F.col("pull") - F.col("degree") * others / total) / total}
-    )
+    staying = F.max(F.when(stays, score))
     return (
-        scored.groupBy("node", "degree", "community")
+        options.where(stays | ~is_swap)
+        .groupBy("node", "degree", "community")
         .agg(
-            F.max(F.struct("score", "stays", "candidate")).alias("best"),
-            F.max(F.when(F.col("stays"), F.col("score"))).alias("modularity"),
+            (staying / total).alias("modularity"),
+            F.max_by("candidate", score + nudge).alias("proposal"),
+            (2 * (F.max(score) - staying) / total).alias("gain"),
         )
-        .selectExpr("* EXCEPT (best)", "best.candidate AS proposal", "2 * (best.score - modularity) AS gain")
     )

@@ -37,13 +37,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target doesn't have.
-
-    The target's keys are first narrowed to the source's, so that a small source never shuffles a large target.
-    """
+    """The source rows whose key the target doesn't have. A hot target key is reduced before it is shuffled."""
     keys = require_keys(keys)
-    known = target.select(*keys).distinct().join(source, keys, "left_semi")
-    return source.join(known, keys, "left_anti").select(*source.columns)
+    return source.join(target.select(*keys).distinct(), keys, "left_anti").select(*source.columns)
 
 
 def with_incoming(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,22 +53,11 @@ def upsert(
 ) -> DataFrame:
     """The target with matched rows replaced, where `update_when` allows it, and unmatched source rows added.
 
-    The source must have each key at most once (see `latest_per_key`). Repeated target keys stay repeated.
+    A last column, `written`, is true for the rows that came from the source. The source must have each key at most
+    once (see `latest_per_key`). Repeated target keys stay repeated.
     """
-    incoming = F.col(INCOMING)
+    incoming, written = F.col(INCOMING), F.col("written")
     replaced = incoming.isNotNull() if update_when is None else incoming.isNotNull() & update_when(incoming)
-    paired = with_incoming(target, source, keys, "left").withColumn("_replaced", replaced)
-    is_replaced = F.col("_replaced")
-    chosen = {
-        name: F.when(is_replaced, incoming[name]).otherwise(F.col(name))
-        for name in target.columns
-        if name not in keys
-    }
-    updated = paired.withColumns(chosen).select(*target.columns)
-    return updated.union(unmatched(source, target, keys).select(*target.columns))
-
-
-def replace_keys(target: DataFrame, rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
-    """The target without any row of the removed keys, plus the new rows. Keys may repeat on all sides."""
-    kept = target.join(removed_keys, require_keys(removed_keys.columns), "left_anti")
-    return kept.select(*target.columns).unionByName(rows)
+    paired = with_incoming(target, source, keys, "left").withColumn("written", replaced.eqNullSafe(True))
+    chosen = [F.when(written, incoming[name]).otherwise(F.col(name)).alias(name) for name in target.columns]
+    return paired.select(*chosen, written).union(unmatched(source, target, keys).select(*target.columns, F.lit(True)))

@@ -15,51 +15,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.operators.frames import stack
-from claimstrata.operators.joins import fits_broadcast, hot_keys, salted_join
+from claimstrata.operators.graphs import Graph
 from claimstrata.sources.scratch import Scratch
 
 _STEPS_PER_JOB = 6
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_JOB + 1)]
 
 
-def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The `rank` of each `node` of stored edges (`source`, `target`, `weight` above 0).
+def pagerank(graph: Graph, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The `name` and `rank` of each node of a graph whose weights are above 0.
 
     It ends when no node's residual exceeds `tolerance`, which bounds each rank's relative error by twice that.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1.")
-    hubs = [] if fits_broadcast(edges) else hot_keys(edges, "source")
-    flows = scratch.keep(_flows(edges, damping, hubs))
-    state = flows.where(F.isnull("share")).selectExpr("source", "0d AS score", "1d AS term_0")
-    worst, residual_sum = 1.0, float(state.count())
-    while residual_sum and worst > tolerance:
-        terms = scratch.keep(_propagate(state, flows, hubs))
-        weights, worst, residual_sum = _best_weights(terms)
+    flows = scratch.keep(_flows(graph, damping))
+    state = graph.nodes.selectExpr("node AS source", "0d AS score", "1d AS term_0")
+    worst = 1.0
+    while graph.size and worst > tolerance:
+        terms = scratch.keep(_propagate(graph, state, flows))
+        weights, worst = _best_weights(terms)
         state = terms.select(
             "source", (F.col("score") + _blend(weights)).alias("score"), _residual(weights).alias("term_0")
         )
     overall = state.agg(F.sum("score")).scalar()
-    return state.select(F.col("source").alias("node"), (F.col("score") / overall).alias("rank"))
+    return graph.named(state.select(F.col("source").alias("node"), (F.col("score") / overall).alias("rank")))
 
 
-def _flows(edges: DataFrame, damping: float, hubs: Sequence[object]) -> DataFrame:
+def _flows(graph: Graph, damping: float) -> DataFrame:
     """The share that each edge passes on, and for each node a loop without a share, to carry its earlier terms."""
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = salted_join(edges, outgoing, "source", "inner", hubs, spread_by="target").select(
+    outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    shares = graph.attach(graph.edges, outgoing, "source", spread_by="target").select(
         "source", "target", (F.col("weight") * damping / F.col("outgoing")).alias("share")
     )
-    nodes = edges.selectExpr("explode(array(source, target)) AS source").distinct()
-    return stack([shares, nodes.selectExpr("source", "source AS target")])
+    return stack([shares, graph.nodes.selectExpr("node AS source", "node AS target")])
 
 
-def _propagate(state: DataFrame, flows: DataFrame, hubs: Sequence[object]) -> DataFrame:
+def _propagate(graph: Graph, state: DataFrame, flows: DataFrame) -> DataFrame:
     """Add the next terms as columns, each by one join and one sum per target."""
     for step in range(1, len(_TERMS)):
         carried = [f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in ("score", *_TERMS[:step])]
         received = f"coalesce(sum(share * {_TERMS[step - 1]}), 0) AS {_TERMS[step]}"
         state = (
-            salted_join(flows, state, "source", "inner", hubs, spread_by="target")
+            graph.attach(flows, state, "source", spread_by="target")
             .groupBy(F.col("target").alias("source"))
             .agg(*map(F.expr, [*carried, received]))
         )
@@ -75,8 +73,8 @@ def _residual(weights: Sequence[float]) -> Column:
     return _blend(-np.diff([1.0, *weights, 0.0]))
 
 
-def _best_weights(terms: DataFrame) -> tuple[Sequence[float], float, float]:
-    """The weights for the terms, with the largest and the summed residual that they leave.
+def _best_weights(terms: DataFrame) -> tuple[Sequence[float], float]:
+    """The weights for the terms, with the largest residual that they leave.
 
     Plain iteration, all weights 1, always shrinks the summed residual. It is taken if least squares does worse.
     """
@@ -85,5 +83,6 @@ def _best_weights(terms: DataFrame) -> tuple[Sequence[float], float, float]:
     normal = np.reshape(terms.selectExpr(*products).first(), (len(gains), len(gains) + 1))
     candidates = [np.linalg.lstsq(normal[:, :-1], normal[:, -1], rcond=None)[0], np.ones(len(gains))]
     misses = [F.abs(_residual(weights)) for weights in candidates]
-    sizes = terms.select(*[F.struct(F.max(miss), F.sum(miss)) for miss in misses]).first()
-    return min(((weights, *size) for weights, size in zip(candidates, sizes, strict=True)), key=lambda c: c[2])
+    summed, largest = terms.select(F.array(*map(F.sum, misses)), F.array(*map(F.max, misses))).first()
+    best = int(np.argmin(summed))
+    return candidates[best], largest[best]

@@ -10,6 +10,7 @@ from claimstrata.functions.fingerprints import row_digest
 from claimstrata.functions.money import cents, difference, to_money, total
 from claimstrata.operators.frames import stack
 from claimstrata.plans.cleaning import is_valid_claim
+from claimstrata.sources.scratch import Scratch
 
 
 def _sum_or_zero(column: str) -> Column:
@@ -96,20 +97,27 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 
 def freshness(silver: DataFrame, monthly_cost: DataFrame) -> DataFrame:
-    """Per month, whether gold lags behind silver: by rows touched since it was built, or by a different count."""
-    gold = monthly_cost.groupBy(F.col("claim_month").alias("gold_month")).agg(
+    """Per month, whether gold lags behind silver: by rows touched since it was built, or by a different count.
+
+    Gold's marks are one row per calendar month, so they are broadcast and silver is counted where it lies.
+    """
+    gold = monthly_cost.groupBy("claim_month").agg(
         F.sum("total_claims").alias("gold_claims"), F.max("source_max_last_touched_at").alias("gold_touched_at")
     )
-    touches = silver.groupBy("claim_month", "last_touched_at").agg(F.count("*").alias("silver_rows"))
-    is_published = F.col("last_touched_at") <= F.col("gold_touched_at")
+    gold = Scratch(silver.sparkSession).keep(gold)
+    marks = F.broadcast(gold.selectExpr("claim_month AS gold_month", "gold_touched_at AS mark"))
+    counted = silver.join(marks, F.expr("claim_month <=> gold_month"), "left").groupBy("claim_month").agg(
+        F.count("*").alias("silver_rows"),
+        F.max("last_touched_at").alias("silver_touched_at"),
+        F.expr("count_if(mark IS NULL OR last_touched_at > mark) AS unpublished_rows"),
+    )
     return (
-        touches.join(gold, F.expr("claim_month <=> gold_month"), "full")
-        .withColumn("unpublished_rows", F.when(is_published, 0).otherwise(F.col("silver_rows")))
-        .groupBy(F.coalesce("claim_month", "gold_month").alias("claim_month"))
+        stack([counted, gold])
+        .groupBy("claim_month")
         .agg(
             _sum_or_zero("silver_rows"),
-            F.coalesce(F.max("gold_claims"), F.lit(0)).alias("gold_claims"),
-            F.max("last_touched_at").alias("silver_touched_at"),
+            _sum_or_zero("gold_claims"),
+            F.max("silver_touched_at").alias("silver_touched_at"),
             F.max("gold_touched_at").alias("gold_touched_at"),
             _sum_or_zero("unpublished_rows"),
         )

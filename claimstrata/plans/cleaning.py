@@ -54,10 +54,14 @@ def clean_claims(claims: DataFrame) -> DataFrame:
     return standardize_claims(claims.where(is_valid_claim()))
 
 
+def with_claim_month(standardized: DataFrame) -> DataFrame:
+    """The claims with `claim_month`, the first day of their month of service."""
+    return standardized.withColumn("claim_month", month_start("service_date"))
+
+
 def dated_claims(claims: DataFrame) -> DataFrame:
     """The cleaned claims that have a service date, with their `claim_month`."""
-    dated = clean_claims(claims).where(F.isnotnull("service_date"))
-    return dated.withColumn("claim_month", month_start("service_date"))
+    return with_claim_month(clean_claims(claims).where(F.isnotnull("service_date")))
 
 
 def rejected_claims(claims: DataFrame) -> DataFrame:

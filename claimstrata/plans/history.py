@@ -9,6 +9,7 @@ from claimstrata.functions.dates import BEGINNING_OF_TIME, instant
 from claimstrata.functions.text import labels_that_apply
 from claimstrata.operators.frames import stack
 from claimstrata.operators.joins import lookup
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.merge import INCOMING, latest_per_key, unmatched, with_incoming
 from claimstrata.plans.landing import FILE_ORDER, delivered_changes, delivered_versions, stamp, stored_hash
 from claimstrata.schemas import business_key, source_columns
@@ -22,7 +23,7 @@ def merge_counts(stored: DataFrame, delivered: DataFrame, feed: str) -> DataFram
     Only a key's first delivery has to be compared with the stored rows; a later one meets the delivery before.
     """
     key = business_key(feed)
-    stamped = stamp(delivered, feed)
+    stored, stamped = KeySet(delivered.select(key)).matching(stored), stamp(delivered, feed)
     versions = delivered_versions(stamped.where(F.isnotnull(key)), [key])
     is_first = F.isnull("previous_hash")
     received = stamped.groupBy("ingested_at").agg(F.count("*").alias("received"), F.count(key).alias("keyed"))
@@ -56,6 +57,7 @@ def merge_counts(stored: DataFrame, delivered: DataFrame, feed: str) -> DataFram
 def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row each time a delivery replaces a claim row, with the changed columns and the values around it."""
     columns = source_columns("claims")
+    stored = KeySet(delivered.select("claim_id")).matching(stored)
     record = F.struct(*columns, "record_hash")
     in_time = Window.partitionBy("claim_id", "keyless").orderBy("ingested_at")
     stamped = stamp(delivered.where(F.isnotnull("claim_id")), "claims")

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.functions.dates import instant
+from claimstrata.functions.dates import high_water_mark, instant
 from claimstrata.operators.frames import stack
-from claimstrata.operators.joins import lookup
+from claimstrata.operators.keysets import KeySet
+from claimstrata.operators.partitions import Partition, partitions_of
+from claimstrata.plans.cleaning import clean_claims, with_claim_month
 from claimstrata.plans.member_claims import Bronze
+from claimstrata.session import side_by_side
 
 _CAUSES = ("claim_changed", "member_changed", "provider_changed")
 
 
 def _flag_parties(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
     """The claims that have an id, flagged where their member or provider is among the given ones."""
-    rows = claims.where(F.isnotnull("claim_id"))
-    for party, changed in (("member", members), ("provider", providers)):
-        key, flag = f"{party}_id", f"{party}_changed"
-        ids = changed.select(key).distinct().withColumn(flag, F.lit(True))
-        rows = lookup(rows, ids, key, spread_by="claim_id", keys_from=claims).withColumn(flag, F.isnotnull(flag))
-    return rows
+    changed = [members.select("member_id"), providers.select("provider_id")]
+    member_ids, provider_ids = side_by_side(claims.sparkSession, KeySet, changed)
+    rows = member_ids.flag(claims.where(F.isnotnull("claim_id")), "member_changed", spread_by="claim_id")
+    return provider_ids.flag(rows, "provider_changed", spread_by="claim_id")
 
 
 def impacted_since(bronze: Bronze, mark: str | None) -> DataFrame:
@@ -48,9 +49,14 @@ def impacted_by_keys(claims: DataFrame, changed: Bronze) -> DataFrame:
     return reached.union(changed.claims.select("claim_id")).where(F.isnotnull("claim_id")).distinct()
 
 
-def month_traffic(stored: DataFrame, claim_ids: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def claims_to_rebuild(claims: DataFrame, claim_ids: KeySet) -> DataFrame:
+    """The valid bronze rows of the impacted claims, cleaned and with the month that they now belong to."""
+    return with_claim_month(clean_claims(claim_ids.matching(claims))).drop("record_hash")
+
+
+def month_traffic(stored: DataFrame, claim_ids: KeySet, rebuilt: DataFrame) -> DataFrame:
     """Per month, how many rows the impacted claims had in stored silver and how many they have now."""
-    old = stored.join(claim_ids, "claim_id", "left_semi").select("claim_month", F.lit(True).alias("old"))
+    old = claim_ids.matching(stored.select("claim_id", "claim_month")).withColumn("old", F.lit(True))
     new = rebuilt.select("claim_month", F.lit(True).alias("new"))
     return (
         stack([old, new])
@@ -58,3 +64,11 @@ def month_traffic(stored: DataFrame, claim_ids: DataFrame, rebuilt: DataFrame) -
         .groupBy("claim_month")
         .agg(F.count("old").alias("old_rows"), F.count("new").alias("new_rows"))
     )
+
+
+def months_after_mark(silver: DataFrame, report: DataFrame) -> list[Partition]:
+    """The months with a silver row newer than anything in a report. One that only lost claims is not among them."""
+    mark = high_water_mark(report, "source_max_last_touched_at")
+    if mark is None:
+        return []
+    return partitions_of(silver.where((F.col("last_touched_at") > instant(mark)) & F.isnotnull("claim_month")))

@@ -59,16 +59,19 @@ def stored_hash(stored: DataFrame) -> Column:
     return record_hash([name for name in stored.columns if name not in INGESTION_COLUMNS])
 
 
+def _last_of_each_delivery(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row without a key is a record of its own. `keyless` holds its place, which also spreads such rows evenly."""
+    rows = stamped.withColumn("keyless", F.when(~has_key(keys), F.struct("ingested_at", *FILE_ORDER)))
+    return latest_per_key(rows, [*keys, "keyless", "ingested_at"], FILE_ORDER)
+
+
 def delivered_versions(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row that counts for each key and delivery, with the hash of the key's delivery before it.
 
-    A row without a key is a record of its own. `keyless` holds its place, which also spreads such rows evenly.
     The window over a key sees one row per delivery, however often the key was sent.
     """
-    rows = stamped.withColumn("keyless", F.when(~has_key(keys), F.struct("ingested_at", *FILE_ORDER)))
-    counted = latest_per_key(rows, [*keys, "keyless", "ingested_at"], FILE_ORDER)
     in_time = Window.partitionBy(*keys, "keyless").orderBy("ingested_at")
-    return counted.withColumn("previous_hash", F.lag("record_hash").over(in_time))
+    return _last_of_each_delivery(stamped, keys).withColumn("previous_hash", F.lag("record_hash").over(in_time))
 
 
 def delivered_changes(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,14 +79,19 @@ def delivered_changes(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
     return delivered_versions(stamped, keys).where("record_hash IS DISTINCT FROM previous_hash")
 
 
-def net_changes(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
+def net_changes(stamped: DataFrame, keys: Sequence[str], one_delivery: bool = False) -> DataFrame:
     """Per key, the delivered row that began its final run of equal records; and every row without a key.
 
     `overrides` is true if the deliveries changed the key on the way. The row then replaces even a stored row
-    with the same hash, because a change that was undone bears the later time.
+    with the same hash, because a change that was undone bears the later time. Rows known to be of
+    `one_delivery`, as in a daily run, have no history to follow, which saves a shuffle.
     """
-    final = latest_per_key(delivered_changes(stamped, keys), [*keys, "keyless"], ["ingested_at"])
-    return final.withColumn("overrides", F.isnotnull("previous_hash")).drop("line_no", "keyless", "previous_hash")
+    if one_delivery:
+        final = _last_of_each_delivery(stamped, keys).withColumn("overrides", F.lit(False))
+    else:
+        final = latest_per_key(delivered_changes(stamped, keys), [*keys, "keyless"], ["ingested_at"])
+        final = final.withColumn("overrides", F.isnotnull("previous_hash"))
+    return final.drop("line_no", "keyless", "previous_hash")
 
 
 def _replaces(stored: DataFrame) -> UpdateCondition:
@@ -91,7 +99,7 @@ def _replaces(stored: DataFrame) -> UpdateCondition:
 
 
 def merged_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows after the net changes. Unchanged rows keep their file and ingestion time."""
+    """The stored rows after the net changes, flagged if `written`. The others keep their file and time."""
     return upsert(stored, changes, keys, _replaces(stored))
 
 

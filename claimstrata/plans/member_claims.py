@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions import money
-from claimstrata.functions.dates import BEGINNING_OF_TIME, instant, month_start
+from claimstrata.functions.dates import BEGINNING_OF_TIME, instant
 from claimstrata.functions.fingerprints import keyed_token
 from claimstrata.operators.joins import lookup
-from claimstrata.plans.cleaning import clean_claims, clean_members, clean_providers, is_high_cost
+from claimstrata.plans.cleaning import clean_claims, clean_members, clean_providers, is_high_cost, with_claim_month
 from claimstrata.schemas import TABLE_COLUMNS
 from claimstrata.settings import HIGH_COST_THRESHOLD
 
@@ -49,37 +49,38 @@ def _provider_attributes(providers: DataFrame) -> DataFrame:
     )
 
 
-def enrich(cleaned: DataFrame, bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD) -> DataFrame:
+def enrich(
+    cleaned: DataFrame, members: DataFrame, providers: DataFrame, threshold: float = HIGH_COST_THRESHOLD
+) -> DataFrame:
     """Add member, provider and measures to cleaned claims, keeping all columns that the claims have.
 
     A claim whose member or provider is unknown stays, with nulls, for the quality gate to report. An id that is
-    stored twice multiplies its claims. Hot keys are looked for in `bronze.claims`, which is a plain scan.
+    stored twice multiplies its claims.
     """
-    parties = {"member_id": _member_attributes(bronze.members), "provider_id": _provider_attributes(bronze.providers)}
-    rows = cleaned
-    for key, attributes in parties.items():
-        rows = lookup(rows, attributes, key, spread_by="claim_id", keys_from=bronze.claims)
+    rows = with_claim_month(cleaned)
+    rows = lookup(rows, _member_attributes(members), "member_id", spread_by="claim_id")
+    rows = lookup(rows, _provider_attributes(providers), "provider_id", spread_by="claim_id", keys_from=cleaned)
+    unknown = instant(BEGINNING_OF_TIME)
+    landed_at = [F.coalesce(name, unknown) for name in ("ingested_at", "member_ingested_at", "provider_ingested_at")]
     return rows.withColumns(
         {
-            "claim_month": month_start("service_date"),
             "patient_responsibility": money.difference("billed_amount", "paid_amount"),
             "is_high_cost_claim": is_high_cost(threshold),
-            "last_touched_at": F.greatest(
-                *[
-                    F.coalesce(landed_at, instant(BEGINNING_OF_TIME))
-                    for landed_at in ("ingested_at", "member_ingested_at", "provider_ingested_at")
-                ]
-            ),
+            "last_touched_at": F.greatest(*landed_at),
         }
     )
 
 
-def member_claims(
-    bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD, claim_ids: DataFrame | None = None
+def silver_rows(
+    cleaned: DataFrame, members: DataFrame, providers: DataFrame, threshold: float = HIGH_COST_THRESHOLD
 ) -> DataFrame:
-    """Build the silver rows of all claims, or of those with the given ids, against all members and providers."""
-    claims = bronze.claims if claim_ids is None else bronze.claims.join(claim_ids, "claim_id", "left_semi")
-    return enrich(clean_claims(claims), bronze, threshold).selectExpr(*TABLE_COLUMNS["member_claims"])
+    """The silver rows of some cleaned claims, built against all bronze members and providers."""
+    return enrich(cleaned, members, providers, threshold).selectExpr(*TABLE_COLUMNS["member_claims"])
+
+
+def member_claims(bronze: Bronze, threshold: float = HIGH_COST_THRESHOLD) -> DataFrame:
+    """The silver rows of all valid claims."""
+    return silver_rows(clean_claims(bronze.claims), bronze.members, bronze.providers, threshold)
 
 
 def masked_claims(silver: DataFrame, secret: str) -> DataFrame:

@@ -19,10 +19,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deliveries change the published claim counts and payments of each month and plan."""
     book = Book(spark, data_dir)
-    return audits.restatements(book.silver, book.updated_silver("claim_month", "plan_id", "paid_amount"))
+    return audits.restatements(book.silver, book.updated_silver)
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims on which silver, updated by its high-water mark, differs from a full rebuild."""
     book = Book(spark, data_dir)
-    return audits.drift(book.updated_silver(), member_claims(book.merged))
+    return audits.drift(book.updated_silver, member_claims(book.merged))

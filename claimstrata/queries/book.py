@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
-from claimstrata.operators.merge import replace_keys
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, partitions_of
-from claimstrata.plans.impact import impacted_since
+from claimstrata.plans.impact import claims_to_rebuild, impacted_since
 from claimstrata.plans.landing import merged_rows, net_changes, stamp
-from claimstrata.plans.member_claims import Bronze, member_claims
+from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
 from claimstrata.schemas import FEEDS, business_key
 from claimstrata.session import side_by_side, together
 from claimstrata.settings import Feed, Gates, Settings
@@ -24,6 +25,8 @@ from claimstrata.sources.scratch import Scratch
 class Book:
     """The landed tables and later deliveries of a data folder, which is only ever read.
 
+    What follows from the deliveries is worked out once, when it is first asked for.
+
     Args:
         delivering: The feeds whose deliveries count in `merged` and in everything that follows from it.
     """
@@ -50,9 +53,9 @@ class Book:
         """Feeds that read the typed deliveries."""
         return [Feed(name, input_path(self._data_dir, DELIVERY_TABLES[name]), "deliveries") for name in names]
 
-    def new_lake(self, **settings: object) -> Lake:
+    def new_lake(self, gates: Gates = Gates(fail_on_error=False), **settings: object) -> Lake:
         """An empty lake in the shared scratch folder, whose gates report but don't stop unless told to."""
-        return Lake(self.spark, Settings(Scratch(self.spark).path, **{"gates": Gates(fail_on_error=False), **settings}))
+        return Lake(self.spark, Settings(Scratch(self.spark).path, gates=gates, **settings))
 
     @cached_property
     def scratch(self) -> Scratch:
@@ -70,35 +73,43 @@ class Book:
 
     @cached_property
     def merged(self) -> Bronze:
-        """Bronze after the deliveries, stored once because everything that follows reads it repeatedly."""
-        landed, scratch = self.landed._asdict(), self.scratch
-
-        def merge(feed: str) -> DataFrame:
-            if feed not in self._delivering:
-                return landed[feed]
-            keys = [business_key(feed)]
-            changes = scratch.keep(net_changes(stamp(self.deliveries(feed), feed), keys))
-            return scratch.keep(merged_rows(landed[feed], changes, keys))
-
-        return Bronze(*side_by_side(self.spark, merge, FEEDS))
+        """Bronze after the deliveries. A last column, `written`, marks the rows that they inserted or changed."""
+        return Bronze(*side_by_side(self.spark, partial(self._merge, scratch=self.scratch), FEEDS))
+
+    def _merge(self, feed: str, scratch: Scratch) -> DataFrame:
+        """Members and providers are stored whole, to be joined again and again; claims only where delivered."""
+        landed, keys = self.table(feed), [business_key(feed)]
+        if feed not in self._delivering:
+            return landed.withColumn("written", F.lit(False))
+        changes = scratch.keep(net_changes(stamp(self.deliveries(feed), feed), keys))
+        if feed != "claims":
+            return scratch.keep(merged_rows(landed, changes, keys))
+        delivered = KeySet(changes.select(*keys))
+        untouched = delivered.without(landed).withColumn("written", F.lit(False))
+        return untouched.union(scratch.keep(merged_rows(delivered.matching(landed), changes, keys)))
 
     @cached_property
     def impacted(self) -> DataFrame:
         """The claims that the deliveries touch after silver's high-water mark, with the causes."""
-        merged, mark = together(self.spark, lambda: self.merged, lambda: high_water_mark(self.silver, "last_touched_at"))
+        silver = self.silver
+        merged, mark = together(self.spark, lambda: self.merged, lambda: high_water_mark(silver, "last_touched_at"))
         return impacted_since(merged, mark)
 
     @cached_property
-    def impacted_ids(self) -> DataFrame:
-        return self.scratch.keep(self.impacted.select("claim_id"))
+    def impacted_ids(self) -> KeySet:
+        return KeySet(self.scratch.keep(self.impacted.select("claim_id")))
+
+    @cached_property
+    def _valid_impacted(self) -> DataFrame:
+        claim_ids = self.impacted_ids
+        return self.scratch.keep(claims_to_rebuild(self.merged.claims, claim_ids))
 
     @cached_property
     def rebuilt(self) -> DataFrame:
         """The new silver rows of the impacted claims."""
-        return member_claims(self.merged, claim_ids=self.impacted_ids)
+        return silver_rows(self._valid_impacted, self.merged.members, self.merged.providers)
 
-    def updated_silver(self, *columns: str) -> DataFrame:
-        """The claim id and the given columns, or all, of silver after one incremental run."""
-        columns = list(dict.fromkeys(["claim_id", *(columns or self.silver.columns)]))
-        rebuilt = self.scratch.keep(self.rebuilt.select(*columns))
-        return replace_keys(self.silver.select(*columns), rebuilt, rebuilt.select("claim_id"))
+    @cached_property
+    def updated_silver(self) -> DataFrame:
+        """Silver after one incremental run."""
+        return KeySet(self._valid_impacted.select("claim_id")).without(self.silver).union(self.rebuilt)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.jobs import bronze
 from claimstrata.operators.frames import stack
+from claimstrata.operators.keysets import KeySet
 from claimstrata.plans import history
 from claimstrata.plans.landing import stamp, with_record_hash
 from claimstrata.queries.book import Book
@@ -107,8 +108,8 @@ def member_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, delivered = book.table("members"), book.deliveries("members")
     table = book.new_lake().table("silver", "member_history", partition_by="year", derive=lambda: F.year("valid_from"))
     table.overwrite(history.member_versions(landed))
-    named = delivered.select("member_id")
-    table.merge(book.scratch.keep(history.member_versions(landed.join(named, "member_id", "semi"), delivered)), named)
+    named = KeySet(delivered.select("member_id"))
+    table.merge(book.scratch.keep(history.member_versions(named.matching(landed), delivered)), named)
     return table.read()
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from claimstrata import warehouse
 from claimstrata.jobs import gold
 from claimstrata.jobs.publish import publish_summary
-from claimstrata.operators.partitions import Partition, flag_partitions
+from claimstrata.operators.partitions import Partition, flag_partitions, in_partitions
 from claimstrata.plans import audits
-from claimstrata.plans.summaries import GOLD_INPUTS, MONTHLY_COST, PROVIDER_SUMMARY
+from claimstrata.plans.impact import months_after_mark
+from claimstrata.plans.summaries import MONTHLY_COST, PROVIDER_SUMMARY, summarize
 from claimstrata.queries.book import Book
 from claimstrata.session import together
 
@@ -33,32 +34,34 @@ def gold_provider_specialty_summary(spark: SparkSession, data_dir: str) -> DataF
     return _publish(Book(spark, data_dir), PROVIDER_SUMMARY)
 
 
-def _refresh(book: Book, manifest: Sequence[Partition], report: str) -> tuple[DataFrame, DataFrame]:
-    """Build gold from the landed tables and refresh it from updated silver; returns a report and that silver."""
+def _refresh(book: Book, manifest: Sequence[Partition], report: str) -> DataFrame:
+    """Build gold from the landed tables and refresh it from updated silver; returns one of the reports."""
     lake, before = book.new_lake(), book.silver
-    _, after = together(book.spark, lambda: gold.refresh(lake, before), lambda: book.updated_silver(*GOLD_INPUTS))
+    _, after = together(book.spark, lambda: gold.refresh(lake, before), lambda: book.updated_silver)
     lake.manifest.add(manifest)
     refreshed = gold.refresh(lake, after)
-    return flag_partitions(lake.summary(report).read(), refreshed, "refreshed"), after
+    return flag_partitions(lake.summary(report).read(), refreshed, "refreshed")
 
 
 def gold_refresh_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the deliveries, refresh exactly the pending months in both reports; returns the finance report."""
     book = Book(spark, data_dir)
-    report, _ = _refresh(book, book.pending_months(), MONTHLY_COST)
-    return report
+    return _refresh(book, book.pending_months(), MONTHLY_COST)
 
 
 def gold_refresh_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the claim deliveries, refresh the months touched since gold's own mark; returns the provider report."""
-    report, _ = _refresh(Book(spark, data_dir, delivering=["claims"]), [], PROVIDER_SUMMARY)
+    report = _refresh(Book(spark, data_dir, delivering=["claims"]), [], PROVIDER_SUMMARY)
     return report.where(F.isnotnull("claim_month"))
 
 
 def gold_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which months of the finance report still lag behind silver once the pending months are refreshed."""
+    """Which months of the finance report would still lag behind silver once the pending months are refreshed."""
     book = Book(spark, data_dir)
-    report, silver = _refresh(book, book.pending_months(), MONTHLY_COST)
+    silver, report = book.updated_silver, summarize(book.silver, MONTHLY_COST)
+    if months := book.pending_months() or months_after_mark(silver, report):
+        refreshed = in_partitions("claim_month", months)
+        report = report.where(~refreshed).union(summarize(silver.where(refreshed), MONTHLY_COST))
     return audits.freshness(silver, report)
 
 

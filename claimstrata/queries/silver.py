@@ -11,9 +11,9 @@ from claimstrata.jobs import silver
 from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
 from claimstrata.operators.frames import literal_rows
-from claimstrata.operators.partitions import flag_partitions
+from claimstrata.operators.partitions import flag_partitions, partitions_of
 from claimstrata.plans import audits, cleaning, impact
-from claimstrata.plans.member_claims import masked_claims
+from claimstrata.plans.member_claims import Bronze, masked_claims
 from claimstrata.plans.summaries import METRICS
 from claimstrata.queries.book import Book
 from claimstrata.session import together
@@ -79,6 +79,18 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.member_claims.read()
 
 
+def silver_incremental_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update stored silver for the keys that the deliveries changed, deleting too, so that it equals a rebuild.
+
+    The backlog is taken in one step. Day by day, as under `Settings.exact_silver`, the rows come out the same.
+    """
+    book = Book(spark, data_dir)
+    lake = book.new_lake()
+    _before_the_deliveries(book, lake)
+    silver.merge_changed_keys(lake, book.merged, Bronze(*(rows.where("written") for rows in book.merged)))
+    return lake.member_claims.read()
+
+
 def silver_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the claim deliveries, recompute the stored metrics of the affected months only."""
     book = Book(spark, data_dir, delivering=["claims"])
@@ -93,13 +105,11 @@ def silver_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_manifest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after a silver run has added its months to those that gold has not yet worked off."""
     book = Book(spark, data_dir, delivering=["claims"])
-    lake = book.new_lake()
-    _before_the_deliveries(book, lake)
-    pending = book.pending_months()
-    lake.manifest.clear()
-    lake.manifest.add(pending)
-    added = silver.merge_since_mark(lake, book.merged)
-    months = [(month, month in pending, month in added) for month in lake.manifest.read() if month]
+    manifest, pending = book.new_lake().manifest, book.pending_months()
+    manifest.add(pending)
+    added = partitions_of(impact.month_traffic(book.silver, book.impacted_ids, book.rebuilt))
+    manifest.add(added)
+    months = [(month, month in pending, month in added) for month in manifest.read()]
     listed = literal_rows(spark, months, "claim_month string, was_pending boolean, added_by_run boolean")
     return listed.withColumn("claim_month", F.col("claim_month").cast("date"))
 

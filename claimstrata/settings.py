@@ -82,7 +82,7 @@ class Settings:
         formats: The table format per layer; Parquet if left out.
         incremental: Merge changes into stored tables. When off, every run builds every table in full.
         write_mode: What a run with `incremental` off does with existing bronze and silver tables.
-        silver_keys: The columns on which rebuilt rows replace stored silver rows. Empty means full builds.
+        silver_keys: The claim columns on which rebuilt rows replace stored silver rows. Empty means full builds.
         exact_silver: Find changes in bronze's change log instead of by timestamp, and delete claims that
             became invalid, so that silver always equals a full rebuild.
         high_cost_threshold: The payment from which a claim is flagged as high-cost.
@@ -115,6 +115,8 @@ class Settings:
             require_one_of("table format", table_format, TABLE_FORMATS)
         if self.silver_keys and "claim_id" not in self.silver_keys:
             raise ValueError("Silver is rebuilt claim by claim, so its merge keys must include claim_id.")
+        for key in self.silver_keys:
+            require_one_of("claim column", key, source_columns("claims"))
 
     def folder(self, name: str) -> str:
         """The location of a layer's tables, of the control documents or of the quality reports."""

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from claimstrata.operators.merge import replace_keys
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions, partitions_of
-from claimstrata.session import shuffle_partitions
+from claimstrata.session import shuffle_partitions, side_by_side
 from claimstrata.settings import TABLE_FORMATS, WRITE_MODES, require_one_of
 from claimstrata.sources.filesystem import Document, Location
 
@@ -19,6 +19,8 @@ from claimstrata.sources.filesystem import Document, Location
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STRAY_ROW = "A row lies outside the partitions being replaced"
 _LAYOUT_FILE = "_layout.json"
+_BATCH = "batch_id"
+_MOST_SUMMARY_WRITERS = 32
 
 
 class Table:
@@ -66,14 +68,8 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the columns in the order they were written in."""
-        layout = self._layout.read()
-        if "schema" not in layout:
-            raise FileNotFoundError(f"There is no table at {self.path}; run the job that writes it first.")
-        schema = StructType.fromJson(layout["schema"])
-        rows = self.spark.read.schema(schema).format(self._format).load(self.path)
-        if partitions is not None:
-            rows = rows.where(in_partitions(self.partition_by, partitions))
-        return rows.select([name for name in schema.names if not (self._derive and name == self.partition_by)])
+        rows = self._scan(partitions)
+        return rows.drop(self.partition_by) if self._derive else rows
 
     def accepts(self, mode: str) -> bool:
         """Whether a write in one of Spark's save modes would take place; `error` raises if it wouldn't."""
@@ -87,13 +83,13 @@ class Table:
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in one of Spark's save modes, which say what happens when the table exists."""
         if mode == "append" and self.exists():
-            self._save(self._with_partition(self._conformed(rows)), "append", [self.partition_by])
+            self._save(self._grouped(self._conformed(rows)), "append")
         elif self.accepts(mode):
             self.overwrite(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows, and their schema, the whole table."""
-        self._replace(self._with_partition(rows), self.partitions())
+        self._replace(self._grouped(self._with_partition(rows)), self.partitions())
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make these rows the content of the given partitions; one that gets no rows ends up empty.
@@ -102,60 +98,75 @@ class Table:
             ValueError: No partition is given, or a row belongs to another one. The table stays as it was.
         """
         partitions = as_partitions(partitions)
-        belongs = in_partitions(self.partition_by, partitions)
-        checked = F.when(belongs, F.col(self.partition_by)).otherwise(F.raise_error(_STRAY_ROW))
-        rows = self._with_partition(self._conformed(rows)).withColumn(self.partition_by, checked)
-        try:
-            self._replace(rows, partitions)
-        except PySparkException as error:
-            if _STRAY_ROW in str(error):
-                raise ValueError(f"{_STRAY_ROW} in {self.path}.") from error
-            raise
+        self._replace(self._grouped(self._confined(rows, partitions)), partitions)
 
-    def partitions_touched(self, rows: DataFrame, removed_keys: DataFrame) -> list[Partition]:
+    def partitions_touched(self, rows: DataFrame, removed: KeySet) -> list[Partition]:
         """Where the keys are stored now and where the rows will go. Only the key columns are scanned."""
         touched = self._with_partition(rows).select(self.partition_by)
         if self.exists():
-            leaving = self._with_partition(self.read()).join(removed_keys, removed_keys.columns, "left_semi")
-            touched = touched.union(leaving.select(self.partition_by))
+            touched = touched.union(removed.matching(self._scan()).select(self.partition_by))
         return partitions_of(touched, self.partition_by)
 
-    def merge(
-        self, rows: DataFrame, removed_keys: DataFrame, partitions: Sequence[Partition] | None = None
-    ) -> None:
-        """Take out the stored rows with these keys and add the new rows, creating the table if it is missing.
+    def merge(self, rows: DataFrame, removed: KeySet, partitions: Sequence[Partition] | None = None) -> None:
+        """Take out the stored rows with the removed keys and add the new rows, creating a missing table.
 
-        Only the touched partitions are rewritten; pass them if they are already known. If `removed_keys`
-        covers the keys of `rows`, repeating an interrupted merge completes it without doubling anything.
+        Only the touched partitions are rewritten; pass them if they are already known. The rows that stay are
+        written back by the tasks that read them, without a shuffle. If `removed` covers the keys of `rows`,
+        repeating an interrupted merge completes it without doubling anything.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         if partitions is None:
-            partitions = self.partitions_touched(rows, removed_keys)
+            partitions = self.partitions_touched(rows, removed)
         if partitions:
-            self.replace_partitions(replace_keys(self.read(partitions), rows, removed_keys), partitions)
+            in_place, shuffled = removed.remainder(self._scan(partitions))
+            self._replace(in_place.union(self._grouped(shuffled.union(self._confined(rows, partitions)))), partitions)
+
+    def delete(self, removed: KeySet) -> None:
+        """Take out the stored rows with these keys. Nothing is written if there are none."""
+        self.merge(self.read().where(F.lit(False)), removed)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch in subfolders of its own, so that a replayed batch overwrites itself."""
-        rows = self._with_partition(self._conformed(rows))
-        layout = [self.partition_by, "batch_id"]
-        self._save(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", layout)
+        self._save(self._grouped(self._conformed(rows)).withColumn(_BATCH, F.lit(batch_id)), "overwrite", [_BATCH])
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The rows in the stored column order. A write that keeps old files must not change the columns."""
+    def _schema(self) -> StructType | None:
         stored = self._layout.read().get("schema")
-        if stored is None:
+        return None if stored is None else StructType.fromJson(stored)
+
+    def _scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows with their partition column."""
+        schema = self._schema()
+        if schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}; run the job that writes it first.")
+        rows = self.spark.read.schema(schema).format(self._format).load(self.path).to(schema)
+        return rows if partitions is None else rows.where(in_partitions(self.partition_by, partitions))
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.partition_by, self._derive()) if self._derive else rows
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the stored columns, in order. A write that keeps old files must not change the columns."""
+        rows, schema = self._with_partition(rows), self._schema()
+        if schema is None:
             return rows
-        types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored)}
-        if self._derive:
-            del types[self.partition_by]
+        types = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != types:
             raise ValueError(f"The table at {self.path} has the columns {types}, not {dict(rows.dtypes)}.")
-        return rows if rows.columns == list(types) else rows.select(*types)
+        return rows if rows.columns == schema.names else rows.to(schema)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_by, self._derive()) if self._derive else rows
+    def _confined(self, rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
+        """The conformed rows, with a check that fails the write if one lies outside the partitions."""
+        belongs = in_partitions(self.partition_by, partitions)
+        checked = F.when(belongs, F.col(self.partition_by)).otherwise(F.raise_error(_STRAY_ROW))
+        return self._conformed(rows).withColumn(self.partition_by, checked)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """The rows gathered by partition, so that a task writes few large files instead of one to each."""
+        if self._summary:
+            return rows.repartition(min(shuffle_partitions(self.spark), _MOST_SUMMARY_WRITERS), self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
 
     def _replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Overwrite the partitions that get rows, then overwrite the other given ones with no rows.
@@ -165,22 +176,27 @@ class Table:
         """
         folders = [f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions]
         old_files = {folder: next(self._folder.names(folder), None) for folder in folders}
-        self._save(rows, "overwrite", [self.partition_by])
-        for folder, old_file in old_files.items():
-            if old_file and self._folder.holds(f"{folder}/{old_file}"):
-                nothing = rows.drop(self.partition_by).where(F.lit(False))
-                nothing.write.save(f"{self.path}/{folder}", self._format, "overwrite")
+        try:
+            self._save(rows, "overwrite")
+        except PySparkException as error:
+            if _STRAY_ROW in str(error):
+                raise ValueError(f"{_STRAY_ROW} in {self.path}.") from error
+            raise
+        skipped = [folder for folder, name in old_files.items() if name and self._folder.holds(f"{folder}/{name}")]
+
+        def empty(folder: str) -> None:
+            nothing = rows.drop(self.partition_by).where(F.lit(False))
+            nothing.write.save(f"{self.path}/{folder}", self._format, "overwrite")
 
-    def _save(self, rows: DataFrame, mode: str, layout: list[str]) -> None:
+        side_by_side(self.spark, empty, skipped)
+
+    def _save(self, rows: DataFrame, mode: str, subfolders: Sequence[str] = ()) -> None:
         if not isinstance(rows.schema[self.partition_by].dataType, (DateType, IntegralType)):
             raise ValueError(f"The partition column {self.partition_by} must hold dates or integers.")
+        layout = [self.partition_by, *subfolders]
         self._claim_folder(layout)
-        if self._summary:
-            spread = rows.repartition(min(shuffle_partitions(self.spark), 32), self.partition_by)
-        else:
-            spread = rows.hint("rebalance", self.partition_by)
-        spread.write.save(self.path, self._format, mode, layout, partitionOverwriteMode="dynamic")
-        fields = [field for field in rows.schema.toNullable() if field.name not in layout[1:]]
+        rows.write.save(self.path, self._format, mode, layout, partitionOverwriteMode="dynamic")
+        fields = [field for field in rows.schema.toNullable() if field.name not in subfolders]
         self._layout.update(schema=StructType(fields).jsonValue())
 
     def _claim_folder(self, layout: list[str]) -> None:
@@ -188,7 +204,7 @@ class Table:
         wanted = {"format": self._format, "partition_by": layout}
         stored = self._layout.read()
         if not stored:
-            if any(not name.startswith(_LAYOUT_FILE) for name in self._folder.names()):
+            if any(_LAYOUT_FILE not in name for name in self._folder.names()):
                 raise FileExistsError(f"{self.path} holds files that are not a table of this library.")
             self._layout.write(wanted)
         elif any(stored[name] != value for name, value in wanted.items()):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.fingerprints import record_hash, record_identity
 from claimstrata.operators.frames import stack
+from claimstrata.operators.keysets import KeySet
 from claimstrata.plans.landing import FILE_ORDER, stamp
 from claimstrata.schemas import FEEDS, business_key, source_columns
 from claimstrata.session import session_options
@@ -104,10 +105,10 @@ class LatestClaims:
             return
         with Scratch(table.spark) as scratch:
             arrived = scratch.keep(combine(sightings))
-            claim_ids = arrived.select("claim_id")
+            claim_ids = KeySet(arrived.select("claim_id"))
             days = table.partitions_touched(arrived, claim_ids)
             if days:
-                known = table.read(days).join(claim_ids, "claim_id", "left_semi")
+                known = claim_ids.matching(table.read(days))
                 table.merge(combine(stack([known, arrived.drop("first_seen_on", "last_batch")])), claim_ids, days)
 
 

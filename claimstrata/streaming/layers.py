@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstrata.functions.dates import month_start
 from claimstrata.jobs.lake import Lake
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.merge import latest_per_key
 from claimstrata.operators.partitions import partitions_of
-from claimstrata.plans.cleaning import clean_claims, is_valid_claim, standardize_claims
+from claimstrata.plans.cleaning import clean_claims, is_valid_claim, standardize_claims, with_claim_month
 from claimstrata.plans.member_claims import Bronze, enrich, member_claims
 from claimstrata.plans.summaries import MONTHLY_COST, aggregate
 from claimstrata.schemas import TABLE_COLUMNS
@@ -42,7 +42,7 @@ class SilverAppender:
         lake = self._lake
         rows = member_claims(Bronze(batch, *self._parties), lake.settings.high_cost_threshold)
         lake.member_claims.append_batch(rows, batch_id)
-        months = partitions_of(clean_claims(batch).withColumn("claim_month", month_start("service_date")))
+        months = partitions_of(with_claim_month(clean_claims(batch)))
         lake.metrics_manifest.add(months)
         lake.manifest.add(months)
 
@@ -63,7 +63,7 @@ class LiveMonthlyCost:
     def start_from(self, claims: DataFrame) -> None:
         """Build both tables from the claims landed before the stream begins."""
         landed = clean_claims(claims).withColumn("delivery", F.lit(None).cast(_NO_DELIVERY))
-        self._current.overwrite(self._current_rows(landed, claims))
+        self._current.overwrite(self._current_rows(landed))
         self.report.overwrite(aggregate(self._current.read(), _REPORT_COLUMNS))
 
     def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -78,8 +78,8 @@ class LiveMonthlyCost:
         stored = stored.selectExpr("claim_id AS stored_id", "delivery AS stored_delivery")
         winners = latest.join(stored, F.expr("claim_id = stored_id AND stored_delivery > delivery"), "left_anti")
         with Scratch(self._current.spark) as scratch:
-            rows = scratch.keep(self._current_rows(standardize_claims(winners), batch))
-            claim_ids = rows.select("claim_id")
+            rows = scratch.keep(self._current_rows(standardize_claims(winners)))
+            claim_ids = KeySet(rows.select("claim_id"))
             touched = self._current.partitions_touched(rows, claim_ids)
             self._stale.add(touched)
             self._current.merge(rows, claim_ids, touched)
@@ -88,8 +88,8 @@ class LiveMonthlyCost:
             self.report.replace_partitions(aggregate(counting, _REPORT_COLUMNS), months)
             self._stale.clear(months)
 
-    def _current_rows(self, standardized: DataFrame, raw: DataFrame) -> DataFrame:
-        return enrich(standardized, Bronze(raw, *self._parties)).select(
+    def _current_rows(self, standardized: DataFrame) -> DataFrame:
+        return enrich(standardized, *self._parties).select(
             *("claim_id", "member_id", "provider_id", "plan_id", "member_state", "claim_month"),
             *("billed_amount", "paid_amount", "delivery", is_valid_claim().alias("is_valid")),
         )

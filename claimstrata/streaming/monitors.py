@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.money import sum_cents, to_money
+from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import partitions_of
 from claimstrata.plans.cleaning import dated_claims, is_valid_claim, standardize_claims
 from claimstrata.schemas import CLAIM_STATUSES
@@ -102,6 +103,6 @@ class SpendMonitor:
             spend = scratch.keep(daily_spend(batch))
             self._ledger.append_batch(spend, batch_id)
             years = partitions_of(spend, "service_year")
-            touched = spend.select("member_id", "service_year")
-            history = self._ledger.read(years).join(touched, touched.columns, "left_semi") if years else spend
+            touched = KeySet(spend.select("member_id", "service_year"))
+            history = touched.matching(self._ledger.read(years)) if years else spend
             self.alerts.merge(spend_alerts(history, self._threshold), touched, years)
