@@ -52,9 +52,9 @@ class Lake:
         """A feed's table, by month of ingestion: new rows go to one partition and old ones are rarely touched."""
         return self.table("bronze", feed, partition_by="ingest_month", derive=ingest_month)
 
-    def change_log(self, feed: str) -> Table:
-        """The rows that each merge wrote to a feed's table, by the version that the merge made."""
-        return Table(self.spark, f"{self._system}/change_log/{feed}", partition_by="version")
+    def change_log(self, feed: str, version: int) -> str:
+        """The Parquet folder with the rows that the merge which made a version wrote to a feed's table."""
+        return f"{self._system}/change_log/{feed}/version={version}"
 
     def summary(self, name: str) -> Table:
         """The silver metrics or a gold report."""

@@ -14,8 +14,8 @@ from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.bronze import changed_keys, settled_version
 from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
-from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions
+from claimstrata.operators.staging import stage
 from claimstrata.plans.impact import claims_to_rebuild, impacted_by_keys, impacted_since
 from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
 from claimstrata.plans.summaries import METRICS
@@ -128,16 +128,16 @@ def _announce(lake: Lake, months: Sequence[Partition]) -> None:
 def _merge(lake: Lake, bronze: Bronze, impacted: DataFrame, delete_invalid: bool) -> list[Partition]:
     table, settings = lake.member_claims, lake.settings
     with Scratch(lake.spark) as scratch:
-        claim_ids = KeySet(scratch.keep(impacted.select("claim_id")))
+        claim_ids = stage(scratch, impacted.select("claim_id"), ["claim_id"]).keys
         if claim_ids.is_empty():
             return []
-        claims = scratch.keep(claims_to_rebuild(bronze.claims, claim_ids))
-        months, removed, rebuilt = together(
+        valid, old_months = together(
             lake.spark,
-            lambda: table.partitions_touched(claims, claim_ids),
-            lambda: claim_ids if delete_invalid else KeySet(claims.select(*settings.silver_keys)),
-            lambda: silver_rows(claims, bronze.members, bronze.providers, settings.high_cost_threshold),
+            lambda: stage(scratch, claims_to_rebuild(bronze.claims, claim_ids), settings.silver_keys, "claim_month"),
+            lambda: table.partitions_holding(claim_ids),
         )
+        months = as_partitions(old_months + valid.partitions)
         _announce(lake, months)
-        table.merge(rebuilt, removed, months)
+        rebuilt = silver_rows(valid.rows, bronze.members, bronze.providers, settings.high_cost_threshold)
+        table.merge(rebuilt, claim_ids if delete_invalid else valid.keys, months)
     return months

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,6 +22,13 @@ _BITS_PER_KEY = 4
 _BYTES_PER_ROW = 16
 
 
+def key_volume(columns: Sequence[str]) -> Column:
+    """Aggregate: how many rows have a whole key, and about how many bytes those keys take."""
+    is_whole = has_key(columns)
+    width = F.when(is_whole, F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_ROW)
+    return F.struct(F.count_if(is_whole), F.coalesce(F.sum(width), F.lit(0)))
+
+
 class Remainder(NamedTuple):
     """The rows that have none of the keys, in two parts.
 
@@ -36,7 +44,8 @@ class Remainder(NamedTuple):
 class KeySet:
     """The rows of a DataFrame as a set of keys. Repeats don't matter, and a key with a null matches nothing.
 
-    The keys are measured first, so they should be cheap to read again. Their size decides how a table meets them:
+    The keys should be cheap to read again. They are measured first, unless their `key_volume` is given, and their
+    size decides how a table meets them:
 
     - Up to `MAX_KEY_BYTES` they are broadcast, and no row of the table is shuffled.
     - Beyond that a Bloom filter is broadcast, and only the rows that pass it are shuffled for the exact join.
@@ -45,12 +54,11 @@ class KeySet:
     The results are exact in each case.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame, volume: Sequence[int] | None = None) -> None:
         self.columns = keys.columns
         self._keys = keys.where(has_key(self.columns))
-        width = F.octet_length(F.concat_ws("", *self.columns)) + _BYTES_PER_ROW
-        self._count, size = self._keys.agg(F.count("*"), F.sum(width)).first()
-        self._is_small = (size or 0) <= MAX_KEY_BYTES
+        self._count, size = volume or self._keys.agg(key_volume(self.columns)).first()[0]
+        self._is_small = size <= MAX_KEY_BYTES
 
     def is_empty(self) -> bool:
         return self._count == 0
@@ -75,6 +83,8 @@ class KeySet:
 
     def flag(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
         """All rows, with a column that says whether each has one of the keys. For `spread_by` see `lookup`."""
+        if self.is_empty():
+            return rows.withColumn(name, F.lit(False))
         marks = self._keys.distinct().withColumn(name, F.lit(True))
         if self._is_small:
             marked = rows.join(F.broadcast(marks), self.columns, "left")

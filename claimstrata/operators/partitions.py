@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A partition value as text, like 2025-03-01. None is the partition of the rows that have no value.
@@ -33,6 +33,20 @@ def partitions_of(rows: DataFrame, column: str = "claim_month") -> list[Partitio
     return as_partitions(row[0] for row in values.collect())
 
 
+def partition_set(value: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the partitions of the rows, or of those that meet a condition, for `partitions_in` to read.
+
+    Each value is wrapped in a struct, because a set would leave out a bare null.
+    """
+    wrapped = F.struct((F.col(value) if isinstance(value, str) else value).cast("string"))
+    return F.collect_set(wrapped if where is None else F.when(where, wrapped))
+
+
+def partitions_in(*sets: Iterable[Row]) -> list[Partition]:
+    """The partitions in any of these results of `partition_set`."""
+    return as_partitions(wrapped[0] for found in sets for wrapped in found)
+
+
 def flag_partitions(rows: DataFrame, values: Iterable[object], flag: str, column: str = "claim_month") -> DataFrame:
     """The rows with a column that says whether each lies in one of these partitions, of which there may be none."""
     partitions = as_partitions(values)

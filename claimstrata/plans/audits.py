@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_start, parse_date
 from claimstrata.functions.fingerprints import row_digest
-from claimstrata.functions.money import cents, difference, to_money, total
+from claimstrata.functions.money import difference, total
 from claimstrata.operators.frames import stack
+from claimstrata.operators.keysets import KeySet
 from claimstrata.plans.cleaning import is_valid_claim
 from claimstrata.sources.scratch import Scratch
 
@@ -48,17 +49,25 @@ def reconcile_layers(claims: DataFrame, silver: DataFrame, monthly_cost: DataFra
     )
 
 
-def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The months and plans whose claim count or paid total differs between two states of silver."""
-    sides = stack(
-        rows.groupBy("claim_month", "plan_id").agg(
-            F.count("*").alias(f"claims_{side}"), total("paid_amount").alias(f"paid_{side}")
-        )
-        for side, rows in (("before", before), ("after", after))
+def restatements(stored: DataFrame, replaced: KeySet, rebuilt: DataFrame) -> DataFrame:
+    """The months and plans whose claim count or paid total changes when rebuilt rows replace stored ones.
+
+    One pass over the stored rows gives both sides: each counts before, and after too unless it is replaced.
+    """
+    old = replaced.flag(stored, "is_replaced", spread_by="member_id")
+    rows = stack(
+        [
+            old.withColumns({"before": F.lit(True), "after": ~F.col("is_replaced")}),
+            rebuilt.withColumns({"before": F.lit(False), "after": F.lit(True)}),
+        ]
     )
+    sides = ("before", "after")
     return (
-        sides.groupBy("claim_month", "plan_id")
-        .agg(*map(_sum_or_zero, ("claims_before", "claims_after", "paid_before", "paid_after")))
+        rows.groupBy("claim_month", "plan_id")
+        .agg(
+            *[F.count_if(side).alias(f"claims_{side}") for side in sides],
+            *[total(F.expr(f"IF({side}, paid_amount, 0)")).alias(f"paid_{side}") for side in sides],
+        )
         .where("claims_before != claims_after OR paid_before != paid_after")
         .withColumn("paid_change", difference("paid_after", "paid_before"))
     )
@@ -67,31 +76,25 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The claims whose stored silver rows differ from a rebuild, in any column or in how often a row occurs.
 
-    Rows are compared by digest, so the shuffle carries an id and a few numbers instead of the wide row.
+    Each side's rows are compared by the sum of their digests, so one shuffle carries an id and a few numbers
+    instead of the wide rows.
     """
-    digest, paid = row_digest(stored.columns).alias("digest"), cents("paid_amount")
+    digest = row_digest(stored.columns).cast("decimal(20,0)").alias("digest")
     both = stack(
-        [
-            stored.select("claim_id", digest, F.lit(True).alias("is_stored"), paid.alias("paid")),
-            rebuilt.select("claim_id", digest, F.lit(True).alias("is_rebuilt"), (-paid).alias("paid")),
-        ]
-    )
-    per_row = both.groupBy("claim_id", "digest").agg(
-        F.count("is_stored").alias("stored_rows"),
-        F.count("is_rebuilt").alias("rebuilt_rows"),
-        F.sum("paid").alias("paid"),
+        rows.select("claim_id", digest, "paid_amount", F.lit(sign).alias("sign"))
+        for sign, rows in ((1, stored), (-1, rebuilt))
     )
-    stored_rows, rebuilt_rows = F.col("stored_rows"), F.col("rebuilt_rows")
+    sign, stored_rows, rebuilt_rows = F.col("sign"), F.col("stored_rows"), F.col("rebuilt_rows")
     kind = F.when(rebuilt_rows == 0, "stale").when(stored_rows == 0, "missing").otherwise("different")
     return (
-        per_row.groupBy("claim_id")
+        both.groupBy("claim_id")
         .agg(
-            F.bool_or(stored_rows != rebuilt_rows).alias("differs"),
-            _sum_or_zero("stored_rows"),
-            _sum_or_zero("rebuilt_rows"),
-            to_money(F.sum("paid")).alias("paid_difference"),
+            F.sum(sign * F.col("digest")).alias("imbalance"),
+            F.count_if(sign > 0).alias("stored_rows"),
+            F.count_if(sign < 0).alias("rebuilt_rows"),
+            total(sign * F.col("paid_amount")).alias("paid_difference"),
         )
-        .where("differs")
+        .where((F.col("imbalance") != 0) | (stored_rows != rebuilt_rows))
         .select("claim_id", kind.alias("drift"), "stored_rows", "rebuilt_rows", "paid_difference")
     )
 

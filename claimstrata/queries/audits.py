@@ -19,7 +19,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the deliveries change the published claim counts and payments of each month and plan."""
     book = Book(spark, data_dir)
-    return audits.restatements(book.silver, book.updated_silver)
+    return audits.restatements(book.silver, book.rebuilt_ids, book.rebuilt)
 
 
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

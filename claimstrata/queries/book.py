@@ -12,6 +12,7 @@ from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, partitions_of
+from claimstrata.operators.staging import Staged, stage
 from claimstrata.plans.impact import claims_to_rebuild, impacted_since
 from claimstrata.plans.landing import merged_rows, net_changes, stamp
 from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
@@ -81,10 +82,9 @@ class Book:
         landed, keys = self.table(feed), [business_key(feed)]
         if feed not in self._delivering:
             return landed.withColumn("written", F.lit(False))
-        changes = scratch.keep(net_changes(stamp(self.deliveries(feed), feed), keys))
+        changes, delivered, _ = stage(scratch, net_changes(stamp(self.deliveries(feed), feed), keys), keys)
         if feed != "claims":
             return scratch.keep(merged_rows(landed, changes, keys))
-        delivered = KeySet(changes.select(*keys))
         untouched = delivered.without(landed).withColumn("written", F.lit(False))
         return untouched.union(scratch.keep(merged_rows(delivered.matching(landed), changes, keys)))
 
@@ -97,19 +97,24 @@ class Book:
 
     @cached_property
     def impacted_ids(self) -> KeySet:
-        return KeySet(self.scratch.keep(self.impacted.select("claim_id")))
+        return stage(self.scratch, self.impacted.select("claim_id"), ["claim_id"]).keys
 
     @cached_property
-    def _valid_impacted(self) -> DataFrame:
+    def _valid_impacted(self) -> Staged:
         claim_ids = self.impacted_ids
-        return self.scratch.keep(claims_to_rebuild(self.merged.claims, claim_ids))
+        return stage(self.scratch, claims_to_rebuild(self.merged.claims, claim_ids), ["claim_id"])
 
     @cached_property
     def rebuilt(self) -> DataFrame:
         """The new silver rows of the impacted claims."""
-        return silver_rows(self._valid_impacted, self.merged.members, self.merged.providers)
+        return silver_rows(self._valid_impacted.rows, self.merged.members, self.merged.providers)
+
+    @property
+    def rebuilt_ids(self) -> KeySet:
+        """The claims whose silver rows give way to `rebuilt`."""
+        return self._valid_impacted.keys
 
     @cached_property
     def updated_silver(self) -> DataFrame:
         """Silver after one incremental run."""
-        return KeySet(self._valid_impacted.select("claim_id")).without(self.silver).union(self.rebuilt)
+        return self.rebuilt_ids.without(self.silver).union(self.rebuilt)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from claimstrata.sources.filesystem import Location
 
@@ -25,6 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def store(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write the rows as Parquet; returns them as read back, and the value of each aggregate in `measures`.
+
+    The aggregates are gathered by the writing tasks, so they cost no scan of their own.
+    """
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    (rows.observe(observation, *named) if named else rows).write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if named else {}
+
+
 class Scratch:
     """A new folder with a random name inside the shared folder.
 
@@ -38,11 +50,13 @@ class Scratch:
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         self.path = self._folder.path
 
+    def new_path(self) -> str:
+        """A place inside the folder that nothing has been written to."""
+        return f"{self.path}/rows-{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: this cuts their lineage and tells the planner their true size."""
-        path = f"{self.path}/rows-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._folder.spark.read.schema(rows.schema).parquet(path)
+        return store(rows, self.new_path())[0]
 
     def __enter__(self) -> Scratch:
         return self

@@ -100,32 +100,31 @@ class Table:
         partitions = as_partitions(partitions)
         self._replace(self._grouped(self._confined(rows, partitions)), partitions)
 
-    def partitions_touched(self, rows: DataFrame, removed: KeySet) -> list[Partition]:
-        """Where the keys are stored now and where the rows will go. Only the key columns are scanned."""
-        touched = self._with_partition(rows).select(self.partition_by)
-        if self.exists():
-            touched = touched.union(removed.matching(self._scan()).select(self.partition_by))
-        return partitions_of(touched, self.partition_by)
-
-    def merge(self, rows: DataFrame, removed: KeySet, partitions: Sequence[Partition] | None = None) -> None:
+    def partitions_holding(self, keys: KeySet) -> list[Partition]:
+        """Where rows with these keys are stored. Only the key columns are scanned."""
+        if keys.is_empty() or not self.exists():
+            return []
+        return partitions_of(keys.matching(self._scan()), self.partition_by)
+
+    def merge(self, rows: DataFrame, removed: KeySet, partitions: Iterable[object] | None = None) -> None:
         """Take out the stored rows with the removed keys and add the new rows, creating a missing table.
 
-        Only the touched partitions are rewritten; pass them if they are already known. The rows that stay are
-        written back by the tasks that read them, without a shuffle. If `removed` covers the keys of `rows`,
-        repeating an interrupted merge completes it without doubling anything.
+        Only the partitions that lose or gain a row are rewritten; pass them if they are already known. The rows
+        that stay are written back by the tasks that read them, without a shuffle. If `removed` covers the keys
+        of `rows`, repeating an interrupted merge completes it without doubling anything.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         if partitions is None:
-            partitions = self.partitions_touched(rows, removed)
-        if partitions:
+            partitions = partitions_of(self._with_partition(rows), self.partition_by) + self.partitions_holding(removed)
+        if partitions := as_partitions(partitions):
             in_place, shuffled = removed.remainder(self._scan(partitions))
             self._replace(in_place.union(self._grouped(shuffled.union(self._confined(rows, partitions)))), partitions)
 
     def delete(self, removed: KeySet) -> None:
         """Take out the stored rows with these keys. Nothing is written if there are none."""
-        self.merge(self.read().where(F.lit(False)), removed)
+        self.merge(self.read([]), removed, self.partitions_holding(removed))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch in subfolders of its own, so that a replayed batch overwrites itself."""
@@ -136,12 +135,18 @@ class Table:
         return None if stored is None else StructType.fromJson(stored)
 
     def _scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The stored rows with their partition column."""
+        """The stored rows with their partition column. Only the folders of the wanted partitions are listed."""
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}; run the job that writes it first.")
-        rows = self.spark.read.schema(schema).format(self._format).load(self.path).to(schema)
-        return rows if partitions is None else rows.where(in_partitions(self.partition_by, partitions))
+        paths = [self.path]
+        if partitions is not None:
+            wanted = set(as_partitions(partitions))
+            paths = [f"{self.path}/{self._folder_of(value)}" for value in self.partitions() if value in wanted]
+        return self.spark.read.load(paths, self._format, schema, basePath=self.path).to(schema)
+
+    def _folder_of(self, partition: Partition) -> str:
+        return f"{self.partition_by}={partition or _NULL_PARTITION}"
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, self._derive()) if self._derive else rows
@@ -174,8 +179,7 @@ class Table:
         Dynamic overwrite skips a partition that gets nothing. It is known by still holding an old file, which
         saves computing the rows a second time.
         """
-        folders = [f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions]
-        old_files = {folder: next(self._folder.names(folder), None) for folder in folders}
+        old_files = {folder: next(self._folder.names(folder), None) for folder in map(self._folder_of, partitions)}
         try:
             self._save(rows, "overwrite")
         except PySparkException as error:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.fingerprints import record_hash, record_identity
 from claimstrata.operators.frames import stack
-from claimstrata.operators.keysets import KeySet
+from claimstrata.operators.staging import stage
 from claimstrata.plans.landing import FILE_ORDER, stamp
 from claimstrata.schemas import FEEDS, business_key, source_columns
 from claimstrata.session import session_options
@@ -104,12 +104,11 @@ class LatestClaims:
             table.overwrite(combine(sightings))
             return
         with Scratch(table.spark) as scratch:
-            arrived = scratch.keep(combine(sightings))
-            claim_ids = KeySet(arrived.select("claim_id"))
-            days = table.partitions_touched(arrived, claim_ids)
-            if days:
-                known = claim_ids.matching(table.read(days))
-                table.merge(combine(stack([known, arrived.drop("first_seen_on", "last_batch")])), claim_ids, days)
+            arrived, claim_ids, new_days = stage(scratch, combine(sightings), ["claim_id"], "first_seen_on")
+            old_days = table.partitions_holding(claim_ids)
+            known = claim_ids.matching(table.read(old_days))
+            latest = combine(stack([known, arrived.drop("first_seen_on", "last_batch")]))
+            table.merge(latest, claim_ids, old_days + new_days)
 
 
 def _one_per_claim(rows: DataFrame, batch_id: int) -> DataFrame:

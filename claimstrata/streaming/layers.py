@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.jobs.lake import Lake
-from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.merge import latest_per_key
 from claimstrata.operators.partitions import partitions_of
+from claimstrata.operators.staging import stage
 from claimstrata.plans.cleaning import clean_claims, is_valid_claim, standardize_claims, with_claim_month
 from claimstrata.plans.member_claims import Bronze, enrich, member_claims
 from claimstrata.plans.summaries import MONTHLY_COST, aggregate
@@ -78,11 +78,10 @@ class LiveMonthlyCost:
         stored = stored.selectExpr("claim_id AS stored_id", "delivery AS stored_delivery")
         winners = latest.join(stored, F.expr("claim_id = stored_id AND stored_delivery > delivery"), "left_anti")
         with Scratch(self._current.spark) as scratch:
-            rows = scratch.keep(self._current_rows(standardize_claims(winners)))
-            claim_ids = KeySet(rows.select("claim_id"))
-            touched = self._current.partitions_touched(rows, claim_ids)
+            new = stage(scratch, self._current_rows(standardize_claims(winners)), ["claim_id"], "claim_month")
+            touched = self._current.partitions_holding(new.keys) + new.partitions
             self._stale.add(touched)
-            self._current.merge(rows, claim_ids, touched)
+            self._current.merge(new.rows, new.keys, touched)
         if months := self._stale.read():
             counting = self._current.read(months).where("is_valid")
             self.report.replace_partitions(aggregate(counting, _REPORT_COLUMNS), months)

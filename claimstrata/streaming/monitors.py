@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstrata.functions.money import sum_cents, to_money
-from claimstrata.operators.keysets import KeySet
-from claimstrata.operators.partitions import partitions_of
+from claimstrata.operators.staging import stage
 from claimstrata.plans.cleaning import dated_claims, is_valid_claim, standardize_claims
 from claimstrata.schemas import CLAIM_STATUSES
 from claimstrata.session import session_options
@@ -100,9 +99,7 @@ class SpendMonitor:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.alerts.spark) as scratch:
-            spend = scratch.keep(daily_spend(batch))
+            spend, touched, years = stage(scratch, daily_spend(batch), ["member_id", "service_year"], "service_year")
             self._ledger.append_batch(spend, batch_id)
-            years = partitions_of(spend, "service_year")
-            touched = KeySet(spend.select("member_id", "service_year"))
-            history = touched.matching(self._ledger.read(years)) if years else spend
+            history = touched.matching(self._ledger.read(years))
             self.alerts.merge(spend_alerts(history, self._threshold), touched, years)
