@@ -48,8 +48,8 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
         )
     )
     # Most often the provider is the hot key of the first join and the member that of the second.
-    scored = lookup(rows, _billing_habits(rows), ["provider_id", "procedure_code"], spread_by="claim_id")
-    scored = lookup(scored, _diagnosis_habits(rows), ["member_id", "diagnosis_code"], spread_by="claim_id", keys_from=rows)
+    scored = lookup(rows, _billing_habits(rows), ["provider_id", "procedure_code"])
+    scored = lookup(scored, _diagnosis_habits(rows), ["member_id", "diagnosis_code"], keys_from=rows)
     signals = {
         "price": F.abs(F.col("log_price") - F.col("expected_price")) / F.col("price_spread"),
         "payment": (F.col("paid_share") - F.col("usual_share")) / F.col("share_spread"),

@@ -47,12 +47,18 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, hot: Sequence[object], spread_by: str
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    hot: Sequence[object],
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join, spreading the left rows of each hot key over many tasks and copying its right rows there.
 
-    `hot` holds values of the first join column. The salt is a hash of `spread_by` and not a random number, so a
-    retried task sends each row the same way. Exact copies share a salt; adaptive execution splits those.
+    `hot` holds values of the first join column. The salt is never random, so a retried task sends each row the
+    same way. By default it is the partition that the row comes from, which spreads even exact copies. A hash of
+    the column `spread_by` leaves copies for adaptive execution to split, but lets later filters reach the scan.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"A salted join must be one of {', '.join(_LEFT_DRIVEN)}, not {how!r}.")
@@ -61,7 +67,8 @@ def salted_join(
         return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = F.col(keys[0]).isin([value for value in hot if value is not None])
-    salt = F.when(is_hot | F.isnull(keys[0]), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
+    salt = F.when(is_hot | F.isnull(keys[0]), F.pmod(spread, F.lit(salts))).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
@@ -72,7 +79,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    spread_by: str,
+    spread_by: str | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import lookup
+from claimstrata.operators.joins import hot_keys, salted_join
 from claimstrata.operators.merge import has_key
 
 # The most that is broadcast: 64 MB of keys, or a Bloom filter of two million 64-bit words.
@@ -29,16 +29,16 @@ def key_volume(columns: Sequence[str]) -> Column:
     return F.struct(F.count_if(is_whole), F.coalesce(F.sum(width), F.lit(0)))
 
 
-class Remainder(NamedTuple):
-    """The rows that have none of the keys, in two parts.
+class Screened(NamedTuple):
+    """Rows divided by a set of keys, each still in the task that read it.
 
     Attributes:
-        in_place: Rows that stayed in the task that read them, so they are still grouped as they were stored.
-        shuffled: Rows that went through a shuffle to be ruled out.
+        strangers: Rows that are known to have none of the keys.
+        candidates: All rows that have one of the keys, and possibly others.
     """
 
-    in_place: DataFrame
-    shuffled: DataFrame
+    strangers: DataFrame
+    candidates: DataFrame
 
 
 class KeySet:
@@ -51,7 +51,7 @@ class KeySet:
     - Beyond that a Bloom filter is broadcast, and only the rows that pass it are shuffled for the exact join.
     - Beyond what that filter can tell apart, all rows are shuffled.
 
-    The results are exact in each case.
+    The results are exact in each case, and a shuffle spreads the rows of a hot key over many tasks.
     """
 
     def __init__(self, keys: DataFrame, volume: Sequence[int] | None = None) -> None:
@@ -63,43 +63,48 @@ class KeySet:
     def is_empty(self) -> bool:
         return self._count == 0
 
+    def screen(self, rows: DataFrame) -> Screened:
+        """Set aside as many rows as possible without a shuffle, ahead of an exact join on the keys."""
+        if self._is_small:
+            return Screened(self._join_keys(rows, "left_anti"), self._join_keys(rows, "left_semi"))
+        if self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+            return Screened(self._join_filter(rows, "left_anti"), self._join_filter(rows, "left_semi"))
+        return Screened(rows.where(F.lit(False)), rows)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._exact(self._screen(rows, "left_semi") if self._has_filter() else rows, "left_semi")
+        if self._is_small:
+            return self._join_keys(rows, "left_semi")
+        return self._join_keys(self.screen(rows).candidates, "left_semi", hot_keys(rows, self.columns[0]))
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         in_place, shuffled = self.remainder(rows)
         return in_place.union(shuffled)
 
-    def remainder(self, rows: DataFrame) -> Remainder:
-        """The rows of `without`, divided for a writer that needs to regroup only those that were shuffled."""
-        nothing = rows.where(F.lit(False))
+    def remainder(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of `without`: those still grouped as they were read, and those that a shuffle had to rule out."""
         if self._is_small:
-            return Remainder(self._exact(rows, "left_anti"), nothing)
-        if self._has_filter():
-            return Remainder(self._screen(rows, "left_anti"), self._exact(self._screen(rows, "left_semi"), "left_anti"))
-        return Remainder(nothing, self._exact(rows, "left_anti"))
+            return self._join_keys(rows, "left_anti"), rows.where(F.lit(False))
+        strangers, candidates = self.screen(rows)
+        return strangers, self._join_keys(candidates, "left_anti", hot_keys(rows, self.columns[0]))
 
-    def flag(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
-        """All rows, with a column that says whether each has one of the keys. For `spread_by` see `lookup`."""
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that says whether each has one of the keys."""
         if self.is_empty():
             return rows.withColumn(name, F.lit(False))
         marks = self._keys.distinct().withColumn(name, F.lit(True))
         if self._is_small:
             marked = rows.join(F.broadcast(marks), self.columns, "left")
         else:
-            marked = lookup(rows, marks, self.columns, spread_by=spread_by)
+            marked = salted_join(rows, marks.hint("merge"), self.columns, "left", hot_keys(rows, self.columns[0]))
         return marked.withColumn(name, F.isnotnull(name))
 
-    def _has_filter(self) -> bool:
-        return not self._is_small and self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD
-
-    def _exact(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join_keys(self, rows: DataFrame, how: str, hot: Sequence[object] = ()) -> DataFrame:
         keys = F.broadcast(self._keys) if self._is_small else self._keys.distinct().hint("merge")
-        return rows.join(keys, self.columns, how).select(*rows.columns)
+        return salted_join(rows, keys, self.columns, how, hot).select(*rows.columns)
 
-    def _screen(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join_filter(self, rows: DataFrame, how: str) -> DataFrame:
         """Join with the Bloom filter, in which a key's hash picks one word and sets a few of its bits."""
         words = min(self._count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
         digest = F.xxhash64(*[F.col(name).cast("string") for name in self.columns])

@@ -43,7 +43,11 @@ def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
 
 
 def with_incoming(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The target's rows, each with the source row of its key as the struct `incoming`."""
+    """The target's rows, each with the source row of its key as the struct `incoming`.
+
+    Both sides enter the join straight from their shuffle, which is what adaptive execution needs to split a key
+    that the target repeats very often.
+    """
     keys = require_keys(keys)
     return target.join(source.select(*keys, F.struct(*source.columns).alias(INCOMING)), keys, how)
 

@@ -54,7 +54,7 @@ def restatements(stored: DataFrame, replaced: KeySet, rebuilt: DataFrame) -> Dat
 
     One pass over the stored rows gives both sides: each counts before, and after too unless it is replaced.
     """
-    old = replaced.flag(stored, "is_replaced", spread_by="member_id")
+    old = replaced.flag(stored, "is_replaced")
     rows = stack(
         [
             old.withColumns({"before": F.lit(True), "after": ~F.col("is_replaced")}),

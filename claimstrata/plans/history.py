@@ -23,33 +23,28 @@ def merge_counts(stored: DataFrame, delivered: DataFrame, feed: str) -> DataFram
     Only a key's first delivery has to be compared with the stored rows; a later one meets the delivery before.
     """
     key = business_key(feed)
-    stored, stamped = KeySet(delivered.select(key)).matching(stored), stamp(delivered, feed)
+    stored, stamped = KeySet(delivered.select(key)).screen(stored).candidates, stamp(delivered, feed)
     versions = delivered_versions(stamped.where(F.isnotnull(key)), [key])
-    is_first = F.isnull("previous_hash")
     received = stamped.groupBy("ingested_at").agg(F.count("*").alias("received"), F.count(key).alias("keyed"))
-    counted = versions.groupBy("ingested_at").agg(
+    hashes = stored.select(key, stored_hash(stored).alias("hash"))
+    known = hashes.groupBy(key).agg(F.min("hash").alias("least_hash"), F.max("hash").alias("greatest_hash"))
+    least, greatest = (F.coalesce("previous_hash", name) for name in ("least_hash", "greatest_hash"))
+    counted = versions.join(known, key, "left").groupBy("ingested_at").agg(
         F.count("*").alias("counted"),
-        F.count_if(is_first).alias("first_seen"),
-        F.count_if(F.col("record_hash") != F.col("previous_hash")).alias("updated"),
-    )
-    matched = (
-        with_incoming(stored, versions.where(is_first).select(key, "record_hash", "ingested_at"), [key], "inner")
-        .groupBy(key, F.col(f"{INCOMING}.ingested_at").alias("ingested_at"))
-        .agg(F.bool_or(F.col(f"{INCOMING}.record_hash") != stored_hash(stored)).alias("differs"))
-        .groupBy("ingested_at")
-        .agg(F.count("*").alias("matched"), F.count_if("differs").alias("updated"))
+        F.count_if(least.isNull()).alias("inserted"),
+        F.count_if((least != F.col("record_hash")) | (greatest != F.col("record_hash"))).alias("updated"),
     )
     return (
-        stack([received, counted, matched])
+        stack([received, counted])
         .fillna(0)
         .groupBy(F.lit(feed).alias("dataset"), F.col("ingested_at").alias("delivered_at"))
         .agg(
             F.sum("received").alias("rows_received"),
             F.sum(F.expr("received - keyed")).alias("null_key_rows"),
             F.sum(F.expr("keyed - counted")).alias("superseded_rows"),
-            F.sum(F.expr("first_seen - matched")).alias("inserted_keys"),
+            F.sum("inserted").alias("inserted_keys"),
             F.sum("updated").alias("updated_keys"),
-            F.sum(F.expr("counted - (first_seen - matched) - updated")).alias("unchanged_keys"),
+            F.sum(F.expr("counted - inserted - updated")).alias("unchanged_keys"),
         )
     )
 
@@ -57,7 +52,7 @@ def merge_counts(stored: DataFrame, delivered: DataFrame, feed: str) -> DataFram
 def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row each time a delivery replaces a claim row, with the changed columns and the values around it."""
     columns = source_columns("claims")
-    stored = KeySet(delivered.select("claim_id")).matching(stored)
+    stored = KeySet(delivered.select("claim_id")).screen(stored).candidates
     record = F.struct(*columns, "record_hash")
     in_time = Window.partitionBy("claim_id", "keyless").orderBy("ingested_at")
     stamped = stamp(delivered.where(F.isnotnull("claim_id")), "claims")
@@ -152,5 +147,5 @@ def plan_at_arrival(delivered_claims: DataFrame, versions: DataFrame) -> DataFra
             F.col("now.plan_id").alias("current_plan"),
         )
     )
-    joined = lookup(claims, answers, ["member_id", "delivered_at"], spread_by="line_no")
+    joined = lookup(claims, answers, ["member_id", "delivered_at"])
     return joined.select(*claims.columns, "member_version", "plan_at_arrival", "current_plan")

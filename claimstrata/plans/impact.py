@@ -20,8 +20,8 @@ def _flag_parties(claims: DataFrame, members: DataFrame, providers: DataFrame) -
     """The claims that have an id, flagged where their member or provider is among the given ones."""
     changed = [members.select("member_id"), providers.select("provider_id")]
     member_ids, provider_ids = side_by_side(claims.sparkSession, KeySet, changed)
-    rows = member_ids.flag(claims.where(F.isnotnull("claim_id")), "member_changed", spread_by="claim_id")
-    return provider_ids.flag(rows, "provider_changed", spread_by="claim_id")
+    rows = member_ids.flag(claims.where(F.isnotnull("claim_id")), "member_changed")
+    return provider_ids.flag(rows, "provider_changed")
 
 
 def impacted_since(bronze: Bronze, mark: str | None) -> DataFrame:

@@ -85,8 +85,8 @@ class Book:
         changes, delivered, _ = stage(scratch, net_changes(stamp(self.deliveries(feed), feed), keys), keys)
         if feed != "claims":
             return scratch.keep(merged_rows(landed, changes, keys))
-        untouched = delivered.without(landed).withColumn("written", F.lit(False))
-        return untouched.union(scratch.keep(merged_rows(delivered.matching(landed), changes, keys)))
+        untouched, candidates = delivered.screen(landed)
+        return untouched.withColumn("written", F.lit(False)).union(scratch.keep(merged_rows(candidates, changes, keys)))
 
     @cached_property
     def impacted(self) -> DataFrame:
