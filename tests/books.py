@@ -104,7 +104,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     for feed, size, daily in zip(FEEDS, (200, 14, 7), (50, 4, 2), strict=True):
         records = [_record(chance, feed) for _ in range(size)]
         records += chance.sample(records, size // 7)
-        tables[feed] = [(*record, f"old_{chance.randrange(6)}.csv", chance.choice(_LANDED_AT), feed) for record in records]
+        tables[feed] = [(*row, f"old_{chance.randrange(6)}.csv", chance.choice(_LANDED_AT), feed) for row in records]
         tables[DELIVERY_TABLES[feed]] = []
         for day, delivered_at in enumerate(_DELIVERED_AT):
             for part in "ba":
@@ -115,7 +115,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
                 lines = [chance.choice([",".join(source_columns(feed)), "OTHER,HEADER"]), "", "  ", ",", "-- page --"]
                 lines += [_as_line(chance, row) for row in sent]
                 tables["feed_lines"] += [(file, line, feed, delivered_at, text) for line, text in enumerate(lines, 1)]
-    for number, (billed, paid) in enumerate([(NAN, 1.0), (-INFINITY, 1.0), (1.0, NAN), (1.0, INFINITY), (1.0, -INFINITY)]):
+    not_numbers = [(NAN, 1.0), (-INFINITY, 1.0), (1.0, NAN), (1.0, INFINITY), (1.0, -INFINITY)]
+    for number, (billed, paid) in enumerate(not_numbers):
         record = (f"N{number}", "M1", "P1", "2025-03-09", "A1", "001", billed, paid, "paid")
         tables["claims"].append((*record, "old_0.csv", _LANDED_AT[0], "claims"))
     tables["members"].append(("M2", "Cy", "1970", "F", "x", "QN\n", "GOLD", "old_0.csv", None, "members"))
@@ -137,5 +138,5 @@ def _as_line(chance: random.Random, record: Sequence) -> str:
     fields = ["" if value is None else str(value).replace("\n", "") for value in record]
     quote_all = chance.random() < 0.2
     line = ",".join('"' + text.replace('"', '\\"') + '"' if quote_all or "," in text else text for text in fields)
-    garbled = [line + ",", line + ",resent,2", ",".join(fields[:1]), line.replace("280.0", "N/A").replace("200.0", "200")]
+    garbled = [line + ",", line + ",resent,2", fields[0], line.replace("280.0", "N/A").replace("200.0", "200")]
     return chance.choice([line] * 8 + garbled)

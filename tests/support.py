@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from claimstrata.queries.expected import expected_sql
 from claimstrata.sources.inputs import INPUT_SCHEMAS, input_path
 
 
@@ -44,6 +48,29 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(found, rows_of(wanted))
 
 
+def records_of(table: DataFrame | pa.Table) -> list[SimpleNamespace]:
+    """All rows, with their columns as attributes."""
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
+def expected_records(name: str, data_dir: str) -> list[SimpleNamespace]:
+    """The rows of a query as DuckDB computes them, as the input of a brute-force check."""
+    return records_of(run_sql(expected_sql(name), data_dir))
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The data files under a folder. Every write gives its files new names."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.9e}" if isinstance(value, float) else repr(value) for value in row]
