@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number, parse_date
@@ -11,7 +11,7 @@ from claimstrata.functions.text import as_code
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.frames import stack
 from claimstrata.operators.itemsets import frequent_sets
-from claimstrata.operators.joins import lookup
+from claimstrata.operators.joins import lookup, split_by_heat
 from claimstrata.plans.cleaning import clean_claims, clean_members, dated_claims, is_denied, is_high_cost
 from claimstrata.sources.scratch import Scratch
 
@@ -51,38 +51,49 @@ def utilization(claims: DataFrame, members: DataFrame, year: int) -> DataFrame:
 
 
 def episodes(claims: DataFrame) -> DataFrame:
-    """Each member's runs of claims without a pause of more than 30 days, with their length and cost.
+    """Each member's runs of claims without a pause of more than 30 days, with their length and cost."""
+    return split_by_heat(dated_claims(claims), "member_id", _episodes_from_days, _episodes_from_months)
 
-    A calendar month cannot hold such a pause, so episodes are numbered on one row per member and month.
-    """
-    rows = dated_claims(claims)
-    span = [F.min("service_date").alias("start_date"), F.max("service_date").alias("end_date")]
-    in_time = Window.partitionBy("member_id").orderBy("claim_month")
-    continues = F.datediff("start_date", F.lag("end_date").over(in_time)) <= EPISODE_GAP_DAYS
-    numbered = (
-        rows.groupBy("member_id", "claim_month")
-        .agg(*span)
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select("member_id", "claim_month", F.sum("starts").over(in_time).cast("int").alias("episode_no"))
-    )
-    return (
-        lookup(rows, numbered, ["member_id", "claim_month"], "inner", spread_by="claim_id", keys_from=claims)
-        .groupBy("member_id", "episode_no")
-        .agg(
-            *span,
-            F.count("*").alias("claim_count"),
-            F.count_distinct("provider_id").alias("distinct_providers"),
-            total("paid_amount").alias("total_paid_amount"),
-        )
+
+def _episodes_from_days(rows: DataFrame) -> DataFrame:
+    return _episode_totals(_with_episode_no(rows, "service_date", "service_date"))
+
+
+def _episodes_from_months(rows: DataFrame) -> DataFrame:
+    """A calendar month cannot hold a pause that ends an episode, so one row per member and month is numbered."""
+    months = _with_episode_no(rows.groupBy("member_id", "claim_month").agg(*_span()), "start_date", "end_date")
+    numbers = months.select("member_id", "claim_month", "episode_no")
+    return _episode_totals(lookup(rows, numbers, ["member_id", "claim_month"], "inner"))
+
+
+def _with_episode_no(rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    in_time = Window.partitionBy("member_id").orderBy(first_day)
+    continues = F.datediff(first_day, F.lag(last_day).over(in_time)) <= EPISODE_GAP_DAYS
+    rows = rows.withColumn("starts", F.when(continues, 0).otherwise(1))
+    return rows.withColumn("episode_no", F.sum("starts").over(in_time).cast("int"))
+
+
+def _span() -> list[Column]:
+    return [F.min("service_date").alias("start_date"), F.max("service_date").alias("end_date")]
+
+
+def _episode_totals(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("member_id", "episode_no").agg(
+        *_span(),
+        F.count("*").alias("claim_count"),
+        F.count_distinct("provider_id").alias("distinct_providers"),
+        total("paid_amount").alias("total_paid_amount"),
     )
 
 
 def monthly_features(claims: DataFrame) -> DataFrame:
-    """Per member and month with claims, that month's use and that of the last twelve; nothing from later months.
-
-    Every window sees at most one row per calendar month.
-    """
+    """Per member and month with claims, that month's use and that of the last twelve; nothing from later months."""
     rows = dated_claims(claims).withColumn("month", month_number("claim_month"))
+    return split_by_heat(rows, "member_id", lambda ordinary: _features(ordinary.repartition("member_id")), _features)
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    """Every window sees at most two rows per calendar month, and every group lies within one member."""
     months = rows.groupBy("member_id", "month", "claim_month").agg(
         F.count("*").alias("claim_count"),
         sum_cents("paid_amount").alias("paid"),

@@ -76,10 +76,9 @@ def practice_segments(claims: DataFrame, segments: int = 5, min_claims: int = 20
 
 def transfers(claims: DataFrame, scratch: Scratch) -> DataFrame:
     """How often (`weight`) a member's next visit after one provider (`source`) was soon at another (`target`)."""
-    visits = dated_claims(claims).select("member_id", "service_date", "provider_id").distinct()
     soon = F.datediff("service_date", "previous.service_date") <= TRANSFER_WITHIN_DAYS
     return scratch.keep(
-        with_previous(visits, ["member_id"], ["service_date", "provider_id"], scratch)
+        with_previous(dated_claims(claims), "member_id", ["service_date", "provider_id"], scratch)
         .where(soon & (F.col("provider_id") != F.col("previous.provider_id")))
         .groupBy(F.col("previous.provider_id").alias("source"), F.col("provider_id").alias("target"))
         .agg(F.count("*").alias("weight"))

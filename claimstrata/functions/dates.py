@@ -31,6 +31,11 @@ def instant(moment: str) -> Column:
     return F.lit(moment).cast("timestamp_ntz")
 
 
+def in_utc(moment: Column) -> Column:
+    """A timestamp with time zone as one without, showing the time in UTC."""
+    return F.timestamp_add("microsecond", F.unix_micros(moment), instant("1970-01-01"))
+
+
 def utc_text(moment: datetime | str | None = None) -> str:
     """A moment, or the present one, as ISO text in UTC. A moment without a zone is taken to be in UTC."""
     if moment is None:

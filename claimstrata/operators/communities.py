@@ -6,6 +6,9 @@ that is linked to everybody does not pull the whole graph into one community.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +22,23 @@ _FEWEST_MOVERS = 8
 _NUDGE = 1e-6
 
 
+class _Assignment(NamedTuple):
+    """Nodes in communities, the modularity of that, and the most that their next moves could add to it."""
+
+    nodes: DataFrame
+    modularity: float
+    prospect: float
+
+
 def find_communities(graph: Graph, scratch: Scratch, min_gain: float = 1e-3) -> DataFrame:
     """The `name` and `community` number of each node. The direction of edges is ignored.
 
     Nodes move until modularity gains less than `min_gain`. Communities then become the nodes of a smaller graph,
     and so on until nothing merges.
     """
-    links = scratch.keep(_summed(graph.edges.union(graph.edges.select("target", "source", "weight"))))
-    total = links.agg(F.sum("weight")).first()[0]
+    both_ways = graph.edges.union(graph.edges.select("target", "source", "weight"))
+    links, found = scratch.keep_measured(_summed(both_ways), total=F.sum("weight"))
+    total = found["total"]
     membership = graph.nodes.selectExpr("node", "node AS community")
     while total and (moved := _move_nodes(graph, links, total, scratch, min_gain)) is not None:
         membership = _relabel(graph, membership, "community", moved, spread_by="node")
@@ -49,24 +61,35 @@ def _relabel(graph: Graph, rows: DataFrame, column: str, nodes: DataFrame, sprea
 def _move_nodes(graph: Graph, links: DataFrame, total: float, scratch: Scratch, min_gain: float) -> DataFrame | None:
     """The best assignment found from one community per node; None if no move improves on that."""
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-
-    def assess(nodes: DataFrame) -> tuple[DataFrame, float, float]:
-        rated = scratch.keep(_propose(graph, links, nodes, total))
-        modularity, prospect = rated.agg(F.sum("modularity"), F.sum("gain")).first()
-        return rated, modularity, prospect
-
-    start, best_modularity, prospect = assess(scratch.keep(degrees.withColumn("community", F.col("node"))))
-    best, one_in, attempt = start, 1, 0
-    while prospect > min_gain and one_in <= _FEWEST_MOVERS:
+    singletons = scratch.keep(degrees.withColumn("community", F.col("node")))
+    # A link to itself without weight makes each node's own community one of its candidates.
+    neighbours = links.where("source != target").union(singletons.selectExpr("node", "node", "0d"))
+    with graph.held_by("source", neighbours, scratch) as held:
+
+        def assess(nodes: DataFrame) -> _Assignment:
+            proposed = _propose(graph, held, nodes, total)
+            rated, found = scratch.keep_measured(proposed, modularity=F.sum("modularity"), prospect=F.sum("gain"))
+            # Rounded, so that the order in which the tasks' sums were added decides nothing.
+            return _Assignment(rated, round(found["modularity"], 9), round(found["prospect"], 9))
+
+        start = assess(singletons)
+        best = _climb(start, assess, min_gain)
+    return None if best is start else best.nodes.select("node", "community")
+
+
+def _climb(best: _Assignment, assess: Callable[[DataFrame], _Assignment], min_gain: float) -> _Assignment:
+    """Let nodes follow their proposals for as long as that pays, and never accept a worse assignment."""
+    one_in, attempt = 1, 0
+    while best.prospect > min_gain and one_in <= _FEWEST_MOVERS:
         attempt += 1
         moves = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(one_in)) == 0
         chosen = F.when(moves, F.col("proposal")).otherwise(F.col("community"))
-        rated, modularity, next_prospect = assess(best.select("node", "degree", chosen.alias("community")))
-        if modularity < best_modularity + min_gain / one_in:
+        tried = assess(best.nodes.select("node", "degree", chosen.alias("community")))
+        if tried.modularity < best.modularity + min_gain / one_in:
             one_in *= 2
-        if modularity > best_modularity:
-            best, best_modularity, prospect = rated, modularity, next_prospect
-    return None if best is start else best.select("node", "community")
+        if tried.modularity > best.modularity:
+            best = tried
+    return best
 
 
 def _propose(graph: Graph, links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
@@ -76,10 +99,8 @@ def _propose(graph: Graph, links: DataFrame, nodes: DataFrame, total: float) ->
     """
     labels = nodes.selectExpr("node AS target", "community AS candidate")
     pulls = (
-        graph.attach(links.where("source != target"), labels, "target", spread_by="source")
-        .selectExpr("source AS node", "candidate", "weight")
-        .union(nodes.selectExpr("node", "community", "0d"))
-        .groupBy("node", "candidate")
+        graph.attach(links, labels, "target", spread_by="source")
+        .groupBy(F.col("source").alias("node"), "candidate")
         .agg(F.sum("weight").alias("pull"))
     )
     volumes = nodes.groupBy(F.col("community").alias("candidate")).agg(

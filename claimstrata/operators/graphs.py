@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.operators.joins import hot_keys, salted_join
+from claimstrata.session import shuffle_partitions
 from claimstrata.sources.scratch import Scratch
 
 # Per-node values are at most ten numbers, so those of this many nodes stay below 50 MB.
 MAX_BROADCAST_NODES = 500_000
 
+# Fewer edges than this are not worth a task of their own.
+_EDGES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -46,6 +51,24 @@ class Graph:
         ends = edges.selectExpr("explode(array(source, target)) AS node")
         return cls(nodes, edges, size, [] if size <= MAX_BROADCAST_NODES else hot_keys(ends, "node"))
 
+    @contextmanager
+    def held_by(self, end: str, edges: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+        """Edges that are about to be summed by one of their ends many times.
+
+        In a small graph they are cached and grouped by that end, so that the sums need no shuffle; not even a hub
+        has more edges than there are nodes. In a large graph they are only stored.
+        """
+        stored, found = scratch.keep_measured(edges, edges=F.count("*"))
+        if self.size > MAX_BROADCAST_NODES:
+            yield stored
+            return
+        tasks = min(found["edges"] // _EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+        held = stored.repartition(tasks, end).sortWithinPartitions(end).persist()
+        try:
+            yield held
+        finally:
+            held.unpersist()
+
     def attach(
         self, rows: DataFrame, values: DataFrame, on: str, spread_by: str, keys_from: DataFrame | None = None
     ) -> DataFrame:

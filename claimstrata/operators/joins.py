@@ -1,10 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.session import shuffle_partitions
@@ -42,6 +42,25 @@ def hot_keys(rows: DataFrame, key: str) -> list[object]:
     return [row[key] for row in counts[1:] if row["rows"] > max(fair_share / 2, 1)]
 
 
+def split_by_heat(
+    rows: DataFrame, key: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Compute a result per key in two ways that give the same rows.
+
+    `ordinary` gets the keys that fit in a task, so it may gather each of them with a single shuffle. `hot` gets the
+    others, if there are any, and has to spread them.
+    """
+    frequent = hot_keys(rows, key)
+    if not frequent:
+        return ordinary(rows)
+    is_hot = F.isnull(key) | _is_among(key, frequent)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _is_among(key: str, values: Sequence[object]) -> Column:
+    return F.col(key).isin([value for value in values if value is not None])
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -66,7 +85,7 @@ def salted_join(
     if not hot:
         return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    is_hot = F.col(keys[0]).isin([value for value in hot if value is not None])
+    is_hot = _is_among(keys[0], hot)
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
     salt = F.when(is_hot | F.isnull(keys[0]), F.pmod(spread, F.lit(salts))).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

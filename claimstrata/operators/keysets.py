@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -58,22 +59,22 @@ class KeySet:
         self.columns = keys.columns
         self._keys = keys.where(has_key(self.columns))
         self._count, size = volume or self._keys.agg(key_volume(self.columns)).first()[0]
-        self._is_small = size <= MAX_KEY_BYTES
+        self.is_small = size <= MAX_KEY_BYTES
+        self._fits_filter = self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD
 
     def is_empty(self) -> bool:
         return self._count == 0
 
     def screen(self, rows: DataFrame) -> Screened:
         """Set aside as many rows as possible without a shuffle, ahead of an exact join on the keys."""
-        if self._is_small:
-            return Screened(self._join_keys(rows, "left_anti"), self._join_keys(rows, "left_semi"))
-        if self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
-            return Screened(self._join_filter(rows, "left_anti"), self._join_filter(rows, "left_semi"))
-        return Screened(rows.where(F.lit(False)), rows)
+        if not (self.is_small or self._fits_filter):
+            return Screened(rows.where(F.lit(False)), rows)
+        join = self._join_keys if self.is_small else self._join_filter
+        return Screened(join(rows, "left_anti"), join(rows, "left_semi"))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._is_small:
+        if self.is_small:
             return self._join_keys(rows, "left_semi")
         return self._join_keys(self.screen(rows).candidates, "left_semi", hot_keys(rows, self.columns[0]))
 
@@ -84,7 +85,7 @@ class KeySet:
 
     def remainder(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of `without`: those still grouped as they were read, and those that a shuffle had to rule out."""
-        if self._is_small:
+        if self.is_small:
             return self._join_keys(rows, "left_anti"), rows.where(F.lit(False))
         strangers, candidates = self.screen(rows)
         return strangers, self._join_keys(candidates, "left_anti", hot_keys(rows, self.columns[0]))
@@ -94,14 +95,22 @@ class KeySet:
         if self.is_empty():
             return rows.withColumn(name, F.lit(False))
         marks = self._keys.distinct().withColumn(name, F.lit(True))
-        if self._is_small:
+        if self.is_small:
             marked = rows.join(F.broadcast(marks), self.columns, "left")
         else:
             marked = salted_join(rows, marks.hint("merge"), self.columns, "left", hot_keys(rows, self.columns[0]))
         return marked.withColumn(name, F.isnotnull(name))
 
+    def flag_candidates(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like `flag`, but true for all candidates of `screen`. It needs no shuffle and is exact if `is_small`."""
+        if self.is_small:
+            return self.flag(rows, name)
+        if self._fits_filter:
+            return self._join_filter(rows, "left").select(*rows.columns, F.isnotnull("_word").alias(name))
+        return rows.withColumn(name, F.lit(True))
+
     def _join_keys(self, rows: DataFrame, how: str, hot: Sequence[object] = ()) -> DataFrame:
-        keys = F.broadcast(self._keys) if self._is_small else self._keys.distinct().hint("merge")
+        keys = F.broadcast(self._keys) if self.is_small else self._keys.distinct().hint("merge")
         return salted_join(rows, keys, self.columns, how, hot).select(*rows.columns)
 
     def _join_filter(self, rows: DataFrame, how: str) -> DataFrame:
@@ -115,6 +124,20 @@ class KeySet:
         return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
 
 
+def matching_any(rows: DataFrame, key_sets: Mapping[str, KeySet], or_where: Column) -> DataFrame:
+    """The rows that have a key of any set or meet a condition, with a flag named for each set.
+
+    The rows are read once, and only those that are a candidate for something reach a shuffle.
+    """
+    is_wanted = reduce(or_, map(F.col, key_sets), or_where)
+    for name, keys in key_sets.items():
+        rows = keys.flag_candidates(rows, name)
+    for name, keys in key_sets.items():
+        if not keys.is_small:
+            rows = keys.flag(rows.where(is_wanted).drop(name), name)
+    return rows.where(is_wanted)
+
+
 def _bit(number: Column) -> Column:
     """A word in which only the bit that the number's last six bits name is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

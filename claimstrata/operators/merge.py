@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstrata.operators.joins import lookup
+
 # Given the source row as a struct, says whether it replaces the target row, whose columns keep their names.
 UpdateCondition = Callable[[Column], Column]
 
@@ -43,13 +45,9 @@ def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
 
 
 def with_incoming(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The target's rows, each with the source row of its key as the struct `incoming`.
-
-    Both sides enter the join straight from their shuffle, which is what adaptive execution needs to split a key
-    that the target repeats very often.
-    """
+    """The target's rows, each with the source row of its key as the struct `incoming`."""
     keys = require_keys(keys)
-    return target.join(source.select(*keys, F.struct(*source.columns).alias(INCOMING)), keys, how)
+    return lookup(target, source.select(*keys, F.struct(*source.columns).alias(INCOMING)), keys, how)
 
 
 def upsert(

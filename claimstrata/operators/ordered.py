@@ -7,22 +7,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstrata.operators.joins import split_by_heat
 from claimstrata.sources.scratch import Scratch
 
 # A stratum is sampled in 4,096 blocks, by the first bits of the hash.
 _SAMPLE_BLOCK_BITS = 12
 
 
-def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Each row with the `order` columns of the row before it in its group, as the struct `previous`.
+def with_previous(rows: DataFrame, group: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Each distinct combination of `group` and `order`, with the one before it in its group as the struct `previous`.
 
-    This is `lag` without one task per group. The sorted rows are cut into ranges of equal size, a large group
-    spanning many, and the ranges are stitched together from their first and last rows. No two rows of a group
-    may tie in the order.
+    This is `lag` without one task for a hot group.
     """
     position = F.struct(*order)
-    in_range = Window.partitionBy("_range", *group).orderBy(*order)
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        lagged = ordinary.withColumn("previous", F.lag(position).over(Window.partitionBy(group).orderBy(*order)))
+        return lagged.where(~position.eqNullSafe(F.col("previous")))
+
+    def in_ranges(hot: DataFrame) -> DataFrame:
+        return _previous_across_ranges(hot.distinct(), group, order, scratch)
+
+    return split_by_heat(rows.select(group, *order), group, in_one_window, in_ranges)
+
+
+def _previous_across_ranges(rows: DataFrame, group: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Cut the sorted rows into ranges of equal size, and stitch those together from their first and last rows."""
+    position = F.struct(*order)
+    in_range = Window.partitionBy("_range", group).orderBy(*order)
+    ranged = rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
     # The ranges come from a sample, so both readers below have to see one and the same cut.
     local = scratch.keep(
         ranged.withColumns(
@@ -32,7 +45,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], s
     is_first = F.isnull("previous")
     stitched = (
         local.where(is_first | F.col("_is_last"))
-        .withColumn("_across", F.lag(position).over(Window.partitionBy(*group).orderBy(*order)))
+        .withColumn("_across", F.lag(position).over(Window.partitionBy(group).orderBy(*order)))
         .where(is_first)
         .select(*rows.columns, F.col("_across").alias("previous"))
     )

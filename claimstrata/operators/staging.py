@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimstrata.operators.keysets import KeySet, key_volume
 from claimstrata.operators.partitions import Partition, partition_set, partitions_in
-from claimstrata.sources.scratch import Scratch, store
+from claimstrata.sources.scratch import Scratch
 
 
 class Staged(NamedTuple):
@@ -25,5 +26,15 @@ def stage(scratch: Scratch, rows: DataFrame, keys: Sequence[str], partition_by:
     measures = {"volume": key_volume(keys)}
     if partition_by:
         measures["partitions"] = partition_set(partition_by)
-    stored, found = store(rows, scratch.new_path(), **measures)
+    stored, found = scratch.keep_measured(rows, **measures)
     return Staged(stored, KeySet(stored.select(*keys), found["volume"]), partitions_in(found.get("partitions", [])))
+
+
+def without_singles(scratch: Scratch, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose values in the columns occur more than once, and hardly any others.
+
+    Where repeats are rare, this shuffles an 8-byte digest of each row, and whole rows only for the few that remain.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_digest").count().where("count > 1").select("_digest")
+    return stage(scratch, repeated, ["_digest"]).keys.matching(hashed).drop("_digest")

@@ -53,6 +53,7 @@ def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row each time a delivery replaces a claim row, with the changed columns and the values around it."""
     columns = source_columns("claims")
     stored = KeySet(delivered.select("claim_id")).screen(stored).candidates
+    stored = stored.select(*columns, stored_hash(stored).alias("record_hash"))
     record = F.struct(*columns, "record_hash")
     in_time = Window.partitionBy("claim_id", "keyless").orderBy("ingested_at")
     stamped = stamp(delivered.where(F.isnotnull("claim_id")), "claims")
@@ -64,10 +65,9 @@ def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         F.lag(record).over(in_time).alias("previous"),
         F.row_number().over(in_time).alias("change_no"),
     )
-    own_hash = stored_hash(stored)
     change_no, previous = F.col(f"{INCOMING}.change_no"), F.col(f"{INCOMING}.previous")
-    still_as_stored = (change_no == 1) | ((change_no == 2) & (previous["record_hash"] == own_hash))
-    old = F.when(still_as_stored, F.struct(*columns, own_hash.alias("record_hash"))).otherwise(previous)
+    still_as_stored = (change_no == 1) | ((change_no == 2) & (previous["record_hash"] == F.col("record_hash")))
+    old = F.when(still_as_stored, record).otherwise(previous)
     of_stored = with_incoming(stored, changes, ["claim_id"], "inner").select(f"{INCOMING}.*", old.alias("old"))
     of_inserted = unmatched(changes.where("change_no > 1"), stored, ["claim_id"])
     differs = {name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in columns}

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import high_water_mark, instant
 from claimstrata.operators.frames import stack
-from claimstrata.operators.keysets import KeySet
+from claimstrata.operators.keysets import KeySet, matching_any
 from claimstrata.operators.partitions import Partition, partitions_of
 from claimstrata.plans.cleaning import clean_claims, with_claim_month
 from claimstrata.plans.member_claims import Bronze
@@ -16,12 +16,11 @@ from claimstrata.session import side_by_side
 _CAUSES = ("claim_changed", "member_changed", "provider_changed")
 
 
-def _flag_parties(claims: DataFrame, members: DataFrame, providers: DataFrame) -> DataFrame:
-    """The claims that have an id, flagged where their member or provider is among the given ones."""
-    changed = [members.select("member_id"), providers.select("provider_id")]
-    member_ids, provider_ids = side_by_side(claims.sparkSession, KeySet, changed)
-    rows = member_ids.flag(claims.where(F.isnotnull("claim_id")), "member_changed")
-    return provider_ids.flag(rows, "provider_changed")
+def _reached(claims: DataFrame, members: DataFrame, providers: DataFrame, or_where: Column) -> DataFrame:
+    """The claim rows with an id that have one of the members or providers, flagged for each, or meet a condition."""
+    changed = {"member_changed": members.select("member_id"), "provider_changed": providers.select("provider_id")}
+    key_sets = dict(zip(changed, side_by_side(claims.sparkSession, KeySet, changed.values()), strict=True))
+    return matching_any(claims.where(F.isnotnull("claim_id")), key_sets, or_where)
 
 
 def impacted_since(bronze: Bronze, mark: str | None) -> DataFrame:
@@ -34,18 +33,13 @@ def impacted_since(bronze: Bronze, mark: str | None) -> DataFrame:
         return ids.withColumns({cause: F.lit(cause == "claim_changed") for cause in _CAUSES})
     is_new = F.isnotnull("ingested_at") & (F.col("ingested_at") > instant(mark))
     claims = bronze.claims.select("claim_id", "member_id", "provider_id", is_new.alias("claim_changed"))
-    return (
-        _flag_parties(claims, bronze.members.where(is_new), bronze.providers.where(is_new))
-        .where(" OR ".join(_CAUSES))
-        .groupBy("claim_id")
-        .agg(*[F.bool_or(cause).alias(cause) for cause in _CAUSES])
-    )
+    reached = _reached(claims, bronze.members.where(is_new), bronze.providers.where(is_new), F.col("claim_changed"))
+    return reached.groupBy("claim_id").agg(*[F.bool_or(cause).alias(cause) for cause in _CAUSES])
 
 
 def impacted_by_keys(claims: DataFrame, changed: Bronze) -> DataFrame:
     """The distinct claim ids that the changed business keys reach, whatever the timestamps say."""
-    flagged = _flag_parties(claims, changed.members, changed.providers)
-    reached = flagged.where("member_changed OR provider_changed").select("claim_id")
+    reached = _reached(claims, changed.members, changed.providers, F.lit(False)).select("claim_id")
     return reached.union(changed.claims.select("claim_id")).where(F.isnotnull("claim_id")).distinct()
 
 

@@ -11,10 +11,12 @@ from claimstrata.functions import money
 from claimstrata.functions.fingerprints import row_digest
 from claimstrata.functions.text import is_blank
 from claimstrata.operators.frames import stack
+from claimstrata.operators.staging import without_singles
 from claimstrata.plans.cleaning import REQUIRED_IDS, clean_claims
 from claimstrata.plans.member_claims import Bronze
 from claimstrata.schemas import AMOUNT_COLUMNS, FEEDS, business_key, feed_schema, source_columns
 from claimstrata.sources.csv_lines import HEADER_LINE, field_count, parse_line
+from claimstrata.sources.scratch import Scratch
 
 
 def _profile(rows: DataFrame, group: str, subject: str, defects: Mapping[str, Column]) -> DataFrame:
@@ -53,9 +55,10 @@ def duplicate_keys(bronze: Bronze) -> DataFrame:
         )
         for feed, rows in bronze._asdict().items()
     )
+    key = ["dataset", "business_key"]
     return (
-        keyed.where(F.isnotnull("business_key"))
-        .groupBy("dataset", "business_key")
+        without_singles(Scratch(keyed.sparkSession), keyed.where(F.isnotnull("business_key")), key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("version").alias("version_count"),

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimstrata.operators.frames import stack
 from claimstrata.plans import profiles
 from claimstrata.plans.cleaning import rejected_claims
 from claimstrata.plans.landing import ingest_month, with_record_hash
 from claimstrata.plans.summaries import GOLD_TABLES, METRICS, summarize
 from claimstrata.quality.gate import read_reports, run_gate, validate
-from claimstrata.quality.rules import frequent_violations, rules_by_dataset
+from claimstrata.quality.rules import failures_by, frequent_violations, rules_by_dataset
+from claimstrata.quality.suites import suite
 from claimstrata.queries.book import Book
 from claimstrata.schemas import FEEDS
 
@@ -43,6 +46,13 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gate(book, "gold", {name: summarize(book.silver, name) for name in GOLD_TABLES})
 
 
+def quality_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source files break which bronze rules, so that a failed gate can be traced to its senders."""
+    book = Book(spark, data_dir)
+    failures = {feed: failures_by(book.table(feed), suite("bronze", feed), "source_file") for feed in FEEDS}
+    return stack(rows.select(F.lit(feed).alias("dataset"), "*") for feed, rows in failures.items())
+
+
 def quality_rules_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules in the `quality_rules` table to the landed tables; returns the stored reports."""
     book = Book(spark, data_dir)

@@ -50,13 +50,13 @@ class Scratch:
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         self.path = self._folder.path
 
-    def new_path(self) -> str:
-        """A place inside the folder that nothing has been written to."""
-        return f"{self.path}/rows-{uuid.uuid4().hex}"
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: this cuts their lineage and tells the planner their true size."""
-        return store(rows, self.new_path())[0]
+        return self.keep_measured(rows)[0]
+
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `keep`, with the values of some aggregates of the rows, as `store` gathers them."""
+        return store(rows, f"{self.path}/rows-{uuid.uuid4().hex}", **measures)
 
     def __enter__(self) -> Scratch:
         return self

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from claimstrata.operators.staging import stage
 from claimstrata.plans.landing import FILE_ORDER, stamp
 from claimstrata.schemas import FEEDS, business_key, source_columns
 from claimstrata.session import session_options
+from claimstrata.settings import Feed
 from claimstrata.sources.csv_lines import parse_lines
+from claimstrata.sources.feeds import stream_files
 from claimstrata.sources.inputs import landed_schema
 from claimstrata.sources.scratch import Scratch
 from claimstrata.sources.table import Table
@@ -33,9 +36,20 @@ _LARGE_STATE = {
 _CLAIM_COLUMNS = source_columns("claims")
 
 
+def land_files(spark: SparkSession, feeds: Sequence[Feed], run: StreamRun, folder: str) -> list[StreamingQuery]:
+    """Append the typed, stamped rows of each file that arrives for a feed to `folder/feed`."""
+    stamped = {feed.name: stamp(stream_files(spark, feed), feed.name, feed.schema_name) for feed in feeds}
+    return _append(stamped, run, folder)
+
+
 def land_lines(lines: DataFrame, run: StreamRun, folder: str) -> list[StreamingQuery]:
-    """Append the typed, stamped rows of each feed to `folder/feed`. The file sink commits each batch once."""
-    landed = {feed: stamp(parse_lines(lines, feed), feed).drop("line_no") for feed in FEEDS}
+    """Like `land_files`, for one stream with the raw CSV lines of all feeds."""
+    return _append({feed: stamp(parse_lines(lines, feed), feed) for feed in FEEDS}, run, folder)
+
+
+def _append(stamped: Mapping[str, DataFrame], run: StreamRun, folder: str) -> list[StreamingQuery]:
+    """The file sink commits each batch once, also when it is run again after a stop."""
+    landed = {feed: rows.drop("line_no") for feed, rows in stamped.items()}
     return [
         run.start(rows.writeStream.format("parquet").option("path", f"{folder}/{feed}"), f"land_{feed}")
         for feed, rows in landed.items()
@@ -43,7 +57,7 @@ def land_lines(lines: DataFrame, run: StreamRun, folder: str) -> list[StreamingQ
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What `land_lines` has landed from each file."""
+    """What has been landed under a folder from each file of the three feeds."""
     landed = stack(
         spark.read.schema(landed_schema(feed).add("record_hash", "string"))
         .parquet(f"{folder}/{feed}")

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from claimstrata.session import session_options
 from claimstrata.sources.filesystem import Location
 from claimstrata.sources.scratch import Scratch
 
+# Without this each start of a stream gets a class loader of its own, and compiles all generated code again.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -58,7 +62,7 @@ def replay(rows: DataFrame, job: StreamJob, waves: int = 3) -> None:
     The job ends after each wave and is started again from its checkpoint, as under a scheduler.
     """
     spark = rows.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, session_options(spark, _SHARED_CODE):
         waiting, inbox = Location(spark, f"{scratch.path}/waiting"), Location(spark, f"{scratch.path}/inbox")
         wave = F.pmod(F.hash("source_file"), F.lit(waves))
         rows.withColumn("wave", wave).write.parquet(waiting.path, partitionBy="wave")

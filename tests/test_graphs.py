@@ -51,10 +51,10 @@ def solved_ranks(weights: Counter) -> dict[str, float]:
     return dict(zip(nodes, ranks.tolist(), strict=True))
 
 
-def test_previous_row_is_found_across_the_ranges_of_a_large_group(spark, scratch):
-    records = [("hot" if step % 2 else f"g{step % 14}", step) for step in range(400)]
+def test_previous_row_is_found_in_small_groups_and_across_the_ranges_of_a_hot_one(spark, nothing_fits, scratch):
+    records = [("hot" if step % 2 else f"g{step % 50}", step) for step in range(400)]
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = with_previous(literal_rows(spark, records, "id string, step int"), ["id"], ["step"], scratch)
+        found = with_previous(literal_rows(spark, records * 2, "id string, step int"), "id", ["step"], scratch)
     in_order = pairwise([(None, None), *sorted(records)])
     expected = [(group, step, before if group == earlier else None) for (earlier, before), (group, step) in in_order]
     assert_same_rows(found.selectExpr("id", "step", "previous.step AS before"), expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimstrata.operators import keysets
 from claimstrata.operators.frames import literal_rows
 from claimstrata.operators.joins import hot_keys, lookup, salted_join
-from claimstrata.operators.keysets import KeySet
+from claimstrata.operators.keysets import KeySet, matching_any
 from claimstrata.operators.merge import latest_per_key, upsert
 from claimstrata.operators.staging import stage
 from claimstrata.session import session_options
@@ -95,6 +95,8 @@ def test_key_set_is_exact_at_every_size(spark, monkeypatch, key_bytes, filter_wo
     assert_same_rows(keys.matching(rows), [row for row in records if row in whole])
     assert_same_rows(keys.without(rows), [row for row in records if row not in whole])
     assert_same_rows(keys.flag(rows, "found"), [(*row, row in whole) for row in records])
+    either = [(*row, row in whole) for row in records if row in whole or row[0] is None]
+    assert_same_rows(matching_any(rows, {"found": keys}, F.isnull("key")), either)
 
 
 def test_bloom_filter_keeps_most_other_rows_out_of_the_shuffle(spark, nothing_fits):
