@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions.text import as_code
 from claimstrata.operators.joins import lookup
 from claimstrata.operators.merge import latest_per_key
+from claimstrata.session import side_by_side
 from claimstrata.sources.scratch import Scratch
 
 SIGNALS = ("price", "payment", "procedure", "diagnosis")
@@ -36,7 +37,8 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     `anomaly_score` is the length of the vector of signals, and `main_reason` the name of the greatest.
     """
     billed, paid = F.col("billed_amount"), F.col("paid_amount")
-    rows = Scratch(silver.sparkSession).keep(
+    scratch = Scratch(silver.sparkSession)
+    rows = scratch.keep(
         silver.select(
             *("claim_id", "member_id", "provider_id", "billed_amount", "paid_amount"),
             *[
@@ -47,9 +49,12 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
             F.when((billed > 0) & (paid > 0), paid / billed).alias("paid_share"),
         )
     )
+    billing, diagnoses = side_by_side(
+        silver.sparkSession, lambda habits: scratch.keep(habits(rows, scratch)), (_billing_habits, _rare_diagnoses)
+    )
     # Most often the provider is the hot key of the first join and the member that of the second.
-    scored = lookup(rows, _billing_habits(rows), ["provider_id", "procedure_code"])
-    scored = lookup(scored, _diagnosis_habits(rows), ["member_id", "diagnosis_code"], keys_from=rows)
+    scored = lookup(rows, billing, ["provider_id", "procedure_code"])
+    scored = lookup(scored, diagnoses, ["member_id", "diagnosis_code"], keys_from=rows)
     signals = {
         "price": F.abs(F.col("log_price") - F.col("expected_price")) / F.col("price_spread"),
         "payment": (F.col("paid_share") - F.col("usual_share")) / F.col("share_spread"),
@@ -86,9 +91,8 @@ def _rarity(own: str, own_total: str, general_share: str, typical_share: str) ->
     return F.sqrt(2 * F.greatest(F.log(F.col(typical_share) / chance), F.lit(0.0)))
 
 
-def _billing_habits(rows: DataFrame) -> DataFrame:
+def _billing_habits(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Per provider and procedure: the price to expect, the usual paid share, their spreads and the rarity."""
-    scratch = Scratch(rows.sparkSession)
     norms = rows.groupBy("procedure_code").agg(
         *_centre_and_spread("log_price", "usual_price", "price_spread"),
         *_centre_and_spread("paid_share", "usual_share", "share_spread"),
@@ -96,7 +100,7 @@ def _billing_habits(rows: DataFrame) -> DataFrame:
     habits = rows.groupBy("provider_id", "provider_specialty", "procedure_code").agg(
         F.count("*").alias("claims"), F.count("log_price").alias("priced"), F.sum("log_price").alias("prices")
     )
-    habits = scratch.keep(lookup(habits, norms, "procedure_code", spread_by="provider_id", keys_from=rows))
+    habits = scratch.keep(lookup(habits, scratch.keep(norms), "procedure_code", keys_from=rows))
     providers = habits.groupBy("provider_id").agg(
         F.sum("claims").alias("provider_claims"),
         (F.sum(F.expr("prices - priced * usual_price")) / (F.sum("priced") + PRIOR_CLAIMS)).alias("price_level"),
@@ -118,13 +122,17 @@ def _billing_habits(rows: DataFrame) -> DataFrame:
     )
 
 
-def _diagnosis_habits(rows: DataFrame) -> DataFrame:
-    """Per member and diagnosis: its rarity."""
-    habits = rows.groupBy("member_id", "diagnosis_code").agg(F.count("*").alias("claims"))
-    members = rows.groupBy("member_id").agg(F.count("*").alias("member_claims"))
-    mix = rows.groupBy("diagnosis_code").agg(F.count("*").cast("double").alias("uses"))
-    all_uses, squares = mix.selectExpr("coalesce(sum(uses), 1)", "coalesce(sum(uses * uses), 1)").first()
-    mix = mix.withColumns({"general_share": F.col("uses") / all_uses, "typical_share": F.lit(squares / all_uses**2)})
-    habits = lookup(habits.join(members, "member_id"), mix, "diagnosis_code", spread_by="member_id", keys_from=rows)
+def _rare_diagnoses(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rarity of each diagnosis for each member, where it is above 0."""
+    habits = scratch.keep(rows.groupBy("member_id", "diagnosis_code").agg(F.count("*").alias("claims")))
+    members = habits.groupBy("member_id").agg(F.sum("claims").alias("member_claims"))
+    uses = F.col("uses")
+    mix, overall = scratch.keep_measured(
+        habits.groupBy("diagnosis_code").agg(F.sum("claims").cast("double").alias("uses")),
+        uses=F.sum(uses),
+        typical_share=F.sum(uses * uses) / F.sum(uses) ** 2,
+    )
+    mix = mix.withColumns({"general_share": uses / overall["uses"], "typical_share": F.lit(overall["typical_share"])})
+    rated = lookup(habits, mix, "diagnosis_code").join(members, "member_id")
     rarity = _rarity("claims", "member_claims", "general_share", "typical_share")
-    return habits.select("member_id", "diagnosis_code", rarity.alias("diagnosis_rarity"))
+    return rated.select("member_id", "diagnosis_code", rarity.alias("diagnosis_rarity")).where("diagnosis_rarity > 0")

@@ -16,27 +16,14 @@ NULL_MARKER = "<null>"
 _HMAC_BLOCK, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
 
 
-def _as_text(columns: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("string") for name in columns]
-
-
 def record_hash(columns: Sequence[str]) -> Column:
     """The SHA-256 in hex of the columns' joined text, by which bronze tells a change from a re-send."""
-    digest = F.sha2(F.array_join(F.array(*_as_text(columns)), FIELD_SEPARATOR, NULL_MARKER), 256)
+    texts = F.array(*[F.col(name).cast("string") for name in columns])
+    digest = F.sha2(F.array_join(texts, FIELD_SEPARATOR, NULL_MARKER), 256)
     # Spark doesn't know that the digest is never null. Once told, it checks for null without computing it.
     return F.coalesce(digest, F.lit(""))
 
 
-def record_identity(columns: Sequence[str]) -> Column:
-    """32 bytes that identify the columns' values.
-
-    Each value is prefixed with its length. So, unlike in `record_hash`, text that contains the separator or
-    the null marker cannot pass for another record.
-    """
-    fields = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in _as_text(columns)]
-    return F.unhex(F.sha2(F.array_join(F.array(*fields), "", "-"), 256))
-
-
 def row_digest(columns: Sequence[str]) -> Column:
     """A cheap 64-bit digest for comparing the rows of one key without shuffling the rows themselves."""
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])

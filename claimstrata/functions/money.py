@@ -7,6 +7,8 @@ when they become money again. NaN, infinity and anything from `LARGEST_AMOUNT` u
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,7 +45,17 @@ def _split(amount: Column | str) -> tuple[Column, Column]:
 
 
 def _joined(whole: Column, parts: Column) -> Column:
-    return whole.cast("decimal(27,0)") + (parts.cast("decimal(19,0)") / _PARTS_PER_CENT).cast("decimal(19,8)")
+    return whole.cast("decimal(27,0)") + (parts * F.lit(Decimal(1) / _PARTS_PER_CENT)).cast("decimal(19,8)")
+
+
+def _sums(amount: Column | str) -> tuple[Column, Column, Column]:
+    """Aggregates: the three integers that a sum is kept as. Adding them is as fast as adding doubles."""
+    whole, parts = _split(amount)
+    return F.sum(F.call_function("div", whole, F.lit(_BILLION))), F.sum(whole % _BILLION), F.sum(parts)
+
+
+def _as_cents(billions: Column, whole: Column, parts: Column) -> Column:
+    return _joined(billions.cast("decimal(19,0)") * _BILLION + whole, parts)
 
 
 def cents(amount: Column | str) -> Column:
@@ -52,13 +64,8 @@ def cents(amount: Column | str) -> Column:
 
 
 def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: the exact sum as decimal cents, skipping nulls; null without any value.
-
-    Rows are added as integers, which is as fast as adding doubles; only each group's result becomes a decimal.
-    """
-    whole, parts = _split(amount)
-    billions = F.sum(F.call_function("div", whole, F.lit(_BILLION))).cast("decimal(19,0)")
-    return _joined(billions * _BILLION + F.sum(whole % _BILLION), F.sum(parts))
+    """Aggregate: the exact sum as decimal cents, skipping nulls; null without any value."""
+    return _as_cents(*_sums(amount))
 
 
 def to_money(exact_cents: Column | str) -> Column:
@@ -68,7 +75,8 @@ def to_money(exact_cents: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null without any value."""
-    return to_money(sum_cents(amount))
+    billions, whole, parts = _sums(amount)
+    return F.when((billions == 0) & (parts == 0), whole / 100).otherwise(to_money(_as_cents(billions, whole, parts)))
 
 
 def mean(amount: Column | str) -> Column:

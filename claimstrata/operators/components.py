@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import fits_broadcast, hot_keys, salted_join
+from claimstrata.operators.joins import HotKeys, fits_broadcast, hot_keys, salted_join
 from claimstrata.sources.scratch import Scratch
 
 
@@ -27,18 +27,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _with_least_neighbour(edges: DataFrame, hubs: list[object]) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
     return salted_join(edges, least, "node", "inner", hubs, spread_by="other")
 
 
-def _large_star(edges: DataFrame, hubs: list[object]) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node's larger neighbours to the least id around it."""
     larger = _with_least_neighbour(_both_ways(edges), hubs).where("other > node")
     return larger.selectExpr("other AS node", "least AS other").distinct()
 
 
-def _small_star(edges: DataFrame, hubs: list[object]) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     attached = _with_least_neighbour(edges, hubs)
     return attached.selectExpr("IF(other = least, node, other) AS node", "least AS other").distinct()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import hot_keys, salted_join
+from claimstrata.operators.joins import HotKeys, hot_keys, salted_join
 from claimstrata.session import shuffle_partitions
 from claimstrata.sources.scratch import Scratch
 
@@ -34,7 +34,7 @@ class Graph:
     nodes: DataFrame
     edges: DataFrame
     size: int
-    hubs: Sequence[object]
+    hubs: HotKeys
 
     @classmethod
     def of(cls, edges: DataFrame, scratch: Scratch) -> Graph:

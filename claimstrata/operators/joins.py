@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,17 @@ from pyspark.sql import functions as F
 from claimstrata.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
+# A key that is not among this many most frequent ones has less than a thousandth of the rows, and joins unsalted.
+MAX_HOT_KEYS = 1000
+
 _SALT = "_salt"
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
+# Keys of any type and width are known by their 64-bit digest. None stands for all keys with a null in them.
+HotKeys = Sequence[int | None]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -23,61 +30,33 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[object]:
-    """The values of `key`, null included, that would fill more than half a shuffle partition on their own.
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
+    """The keys that would fill more than half a shuffle partition on their own.
 
-    They are estimated from a sample. That decides only how a join is spread, never which rows it returns.
+    They are estimated from a sample. That decides only how work is spread, never which rows it returns.
     """
     counts = (
-        rows.select(key)
+        rows.select(_digest(rows, on).alias("key"))
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+        .rollup("key")
+        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(MAX_HOT_KEYS + 1)
     )
     if not counts:
         return []
     fair_share = counts[0]["rows"] / shuffle_partitions(rows.sparkSession)
-    return [row[key] for row in counts[1:] if row["rows"] > max(fair_share / 2, 1)]
-
-
-def split_by_heat(
-    rows: DataFrame, key: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Compute a result per key in two ways that give the same rows.
-
-    `ordinary` gets the keys that fit in a task, so it may gather each of them with a single shuffle. `hot` gets the
-    others, if there are any, and has to spread them.
-    """
-    frequent = hot_keys(rows, key)
-    if not frequent:
-        return ordinary(rows)
-    is_hot = F.isnull(key) | _is_among(key, frequent)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def _is_among(key: str, values: Sequence[object]) -> Column:
-    return F.col(key).isin([value for value in values if value is not None])
-
-
-def _as_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+    return [row["key"] for row in counts[1:] if row["rows"] > max(fair_share / 2, 1)]
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str,
-    hot: Sequence[object],
-    spread_by: str | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, hot: HotKeys, spread_by: str | None = None
 ) -> DataFrame:
     """Join, spreading the left rows of each hot key over many tasks and copying its right rows there.
 
-    `hot` holds values of the first join column. The salt is never random, so a retried task sends each row the
-    same way. By default it is the partition that the row comes from, which spreads even exact copies. A hash of
-    the column `spread_by` leaves copies for adaptive execution to split, but lets later filters reach the scan.
+    The salt is never random, so a retried task sends each row the same way. By default it is the partition that
+    the row comes from, which spreads even exact copies. A hash of the column `spread_by` leaves copies for adaptive
+    execution to split, but lets later filters reach the scan.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"A salted join must be one of {', '.join(_LEFT_DRIVEN)}, not {how!r}.")
@@ -85,9 +64,10 @@ def salted_join(
     if not hot:
         return rows.join(table, keys, how)
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    is_hot = _is_among(keys[0], hot)
+    key = _digest(rows, keys)
+    is_hot = _is_among(key, hot)
     spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
-    salt = F.when(is_hot | F.isnull(keys[0]), F.pmod(spread, F.lit(salts))).otherwise(0)
+    salt = F.when(is_hot | key.isNull(), F.pmod(spread, F.lit(salts))).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
@@ -106,6 +86,34 @@ def lookup(
     A table that passes the size check is left for Spark to broadcast. Beyond that both sides are shuffled, with
     the hot keys salted. `keys_from` is a cheaper frame with the same keys as `rows`, to look for them in.
     """
-    sampled = rows if keys_from is None else keys_from
-    hot = [] if fits_broadcast(table) else hot_keys(sampled, _as_list(on)[0])
+    hot = [] if fits_broadcast(table) else hot_keys(rows if keys_from is None else keys_from, on)
     return salted_join(rows, table, on, how, hot, spread_by)
+
+
+def split_by_heat(
+    rows: DataFrame, on: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Compute a result per key in two ways that give the same rows.
+
+    `ordinary` gets the keys that fit in a task, so it may gather each of them with a single shuffle. `hot` gets the
+    others, if there are any, and has to spread them.
+    """
+    frequent = hot_keys(rows, on)
+    if not frequent:
+        return ordinary(rows)
+    is_hot = F.isnull(on) | _is_among(_digest(rows, on), frequent)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _digest(rows: DataFrame, on: str | Sequence[str]) -> Column:
+    """The key's digest in the types that `rows` has, so that it is the same on both sides of a join."""
+    parts = [F.col(name).try_cast(rows.schema[name].dataType) for name in _as_list(on)]
+    return F.when(reduce(and_, [part.isNotNull() for part in parts]), F.xxhash64(*parts))
+
+
+def _is_among(key: Column, hot: HotKeys) -> Column:
+    return key.isin([digest for digest in hot if digest is not None])

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import hot_keys, salted_join
+from claimstrata.operators.joins import HotKeys, hot_keys, salted_join
 from claimstrata.operators.merge import has_key
 
 # The most that is broadcast: 64 MB of keys, or a Bloom filter of two million 64-bit words.
@@ -76,7 +76,7 @@ class KeySet:
         """The rows that have one of the keys."""
         if self.is_small:
             return self._join_keys(rows, "left_semi")
-        return self._join_keys(self.screen(rows).candidates, "left_semi", hot_keys(rows, self.columns[0]))
+        return self._join_keys(self.screen(rows).candidates, "left_semi", hot_keys(rows, self.columns))
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
@@ -88,7 +88,7 @@ class KeySet:
         if self.is_small:
             return self._join_keys(rows, "left_anti"), rows.where(F.lit(False))
         strangers, candidates = self.screen(rows)
-        return strangers, self._join_keys(candidates, "left_anti", hot_keys(rows, self.columns[0]))
+        return strangers, self._join_keys(candidates, "left_anti", hot_keys(rows, self.columns))
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that says whether each has one of the keys."""
@@ -98,7 +98,7 @@ class KeySet:
         if self.is_small:
             marked = rows.join(F.broadcast(marks), self.columns, "left")
         else:
-            marked = salted_join(rows, marks.hint("merge"), self.columns, "left", hot_keys(rows, self.columns[0]))
+            marked = salted_join(rows, marks.hint("merge"), self.columns, "left", hot_keys(rows, self.columns))
         return marked.withColumn(name, F.isnotnull(name))
 
     def flag_candidates(self, rows: DataFrame, name: str) -> DataFrame:
@@ -109,7 +109,7 @@ class KeySet:
             return self._join_filter(rows, "left").select(*rows.columns, F.isnotnull("_word").alias(name))
         return rows.withColumn(name, F.lit(True))
 
-    def _join_keys(self, rows: DataFrame, how: str, hot: Sequence[object] = ()) -> DataFrame:
+    def _join_keys(self, rows: DataFrame, how: str, hot: HotKeys = ()) -> DataFrame:
         keys = F.broadcast(self._keys) if self.is_small else self._keys.distinct().hint("merge")
         return salted_join(rows, keys, self.columns, how, hot).select(*rows.columns)
 

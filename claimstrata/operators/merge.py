@@ -39,9 +39,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key the target doesn't have. A hot target key is reduced before it is shuffled."""
-    keys = require_keys(keys)
-    return source.join(target.select(*keys).distinct(), keys, "left_anti").select(*source.columns)
+    """The source rows whose key the target doesn't have.
+
+    A hot target key is reduced before it is shuffled. Rows without a key, which would all meet in one task, go
+    around the join.
+    """
+    keys, is_keyed = require_keys(keys), has_key(keys)
+    new = source.where(is_keyed).join(target.select(*keys).distinct(), keys, "left_anti")
+    return source.where(~is_keyed).unionByName(new)
 
 
 def with_incoming(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

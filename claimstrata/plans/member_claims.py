@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions import money
@@ -60,15 +61,18 @@ def enrich(
     rows = with_claim_month(cleaned)
     rows = lookup(rows, _member_attributes(members), "member_id", spread_by="claim_id")
     rows = lookup(rows, _provider_attributes(providers), "provider_id", spread_by="claim_id", keys_from=cleaned)
+    return rows.withColumns(_derived_measures(threshold))
+
+
+@cache
+def _derived_measures(threshold: float) -> dict[str, Column]:
     unknown = instant(BEGINNING_OF_TIME)
     landed_at = [F.coalesce(name, unknown) for name in ("ingested_at", "member_ingested_at", "provider_ingested_at")]
-    return rows.withColumns(
-        {
-            "patient_responsibility": money.difference("billed_amount", "paid_amount"),
-            "is_high_cost_claim": is_high_cost(threshold),
-            "last_touched_at": F.greatest(*landed_at),
-        }
-    )
+    return {
+        "patient_responsibility": money.difference("billed_amount", "paid_amount"),
+        "is_high_cost_claim": is_high_cost(threshold),
+        "last_touched_at": F.greatest(*landed_at),
+    }
 
 
 def silver_rows(

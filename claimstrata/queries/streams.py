@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstrata.queries.book import Book
-from claimstrata.schemas import feed_schema
 from claimstrata.streaming import landing
 from claimstrata.streaming.layers import LiveMonthlyCost, SilverAppender
 from claimstrata.streaming.monitors import DailyQualityMonitor, SpendMonitor
@@ -32,9 +31,9 @@ def stream_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct claim record on once, however often it is sent."""
     book = Book(spark, data_dir)
-    path = f"{book.scratch.path}/distinct_claims"
-    replay(book.deliveries("claims"), partial(landing.drop_resent_claims, path=path))
-    return spark.read.schema(feed_schema("claims").add("record_hash", "string")).parquet(path)
+    distinct = landing.DistinctClaims(spark, f"{book.scratch.path}/distinct_claims")
+    replay(book.deliveries("claims"), distinct.follow)
+    return distinct.read()
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

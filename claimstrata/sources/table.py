@@ -19,6 +19,7 @@ from claimstrata.sources.filesystem import Document, Location
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STRAY_ROW = "A row lies outside the partitions being replaced"
 _LAYOUT_FILE = "_layout.json"
+_STAGING_PREFIX = ".spark-staging-"
 _BATCH = "batch_id"
 _MOST_SUMMARY_WRITERS = 32
 
@@ -116,6 +117,7 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
             return
+        self._require_whole()
         if partitions is None:
             partitions = partitions_of(self._with_partition(rows), self.partition_by) + self.partitions_holding(removed)
         if partitions := as_partitions(partitions):
@@ -201,7 +203,16 @@ class Table:
         self._claim_folder(layout)
         rows.write.save(self.path, self._format, mode, layout, partitionOverwriteMode="dynamic")
         fields = [field for field in rows.schema.toNullable() if field.name not in subfolders]
-        self._layout.update(schema=StructType(fields).jsonValue())
+        self._layout.update(schema=StructType(fields).jsonValue(), partitions=self.partitions())
+
+    def _require_whole(self) -> None:
+        """Spark swaps a partition in by removing the old folder first. Never build on a crash between the two steps."""
+        lost = as_partitions(set(self._layout.read()["partitions"]) - set(self.partitions()))
+        if lost and any(name.startswith(_STAGING_PREFIX) for name in self._folder.names()):
+            raise OSError(
+                f"A commit to {self.path} was cut off. Move {', '.join(map(self._folder_of, lost))} back from its "
+                f"{_STAGING_PREFIX}* folder, then run the job again."
+            )
 
     def _claim_folder(self, layout: list[str]) -> None:
         """Write only into an empty folder or a table laid out the same way, so a wrong path harms nothing."""

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstrata.functions.fingerprints import record_hash, record_identity
+from claimstrata.functions.dates import month_start, parse_date
+from claimstrata.functions.fingerprints import record_hash
 from claimstrata.operators.frames import stack
 from claimstrata.operators.staging import stage
 from claimstrata.plans.landing import FILE_ORDER, stamp
 from claimstrata.schemas import FEEDS, business_key, source_columns
-from claimstrata.session import session_options
 from claimstrata.settings import Feed
 from claimstrata.sources.csv_lines import parse_lines
 from claimstrata.sources.feeds import stream_files
@@ -25,14 +25,6 @@ from claimstrata.streaming.runtime import StreamRun
 
 DELIVERY_ORDER = ("delivered_at", *FILE_ORDER)
 
-# State that grows with the data lives in RocksDB on the executors' disks, not on their heaps.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _CLAIM_COLUMNS = source_columns("claims")
 
 
@@ -72,18 +64,35 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def drop_resent_claims(deliveries: DataFrame, run: StreamRun, path: str) -> StreamingQuery:
-    """Append each distinct claim record to `path` the first time it is seen.
+class DistinctClaims:
+    """A table that gets each distinct claim record once, the first time it is seen.
 
-    There is no watermark, because a record may be re-sent at any later time. The state is 32 bytes per record.
+    A record may be re-sent at any later time, so none can be forgotten, and the table itself is the memory. It is
+    kept by month of service: a batch looks only into the months that it has records for.
     """
-    first_sightings = (
-        deliveries.select(*_CLAIM_COLUMNS, record_identity(_CLAIM_COLUMNS).alias("identity"))
-        .dropDuplicates(["identity"])
-        .select(*_CLAIM_COLUMNS, record_hash(_CLAIM_COLUMNS).alias("record_hash"))
-    )
-    with session_options(deliveries.sparkSession, _LARGE_STATE):
-        return run.start(first_sightings.writeStream.format("parquet").option("path", path), "drop_resent")
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = Table(spark, path)
+
+    def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Filter a stream of delivered claim rows."""
+        return run.start(deliveries.writeStream.foreachBatch(self.apply_batch), "distinct_claims")
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*_CLAIM_COLUMNS, "record_hash")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Safe to repeat: what the first attempt has stored counts as seen."""
+        month = month_start(parse_date("service_date")).alias("claim_month")
+        records = batch.select(*_CLAIM_COLUMNS, record_hash(_CLAIM_COLUMNS).alias("record_hash"), month).distinct()
+        with Scratch(self._table.spark) as scratch:
+            arrived, hashes, months = stage(scratch, records, ["record_hash"], "claim_month")
+            if self._table.exists():
+                # The values are compared too, because text with the separator in it can share a hash.
+                record = F.struct("record_hash", *_CLAIM_COLUMNS)
+                seen = hashes.screen(self._table.read(months)).candidates.select(record.alias("seen"))
+                arrived = arrived.join(seen, record == F.col("seen"), "left_anti")
+            self._table.append_batch(arrived, batch_id)
 
 
 class LatestClaims:

@@ -64,13 +64,13 @@ def daily_spend(claims: DataFrame) -> DataFrame:
 
 
 def spend_alerts(spend: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
-    """From rows of `daily_spend`, the members and years that reach the threshold, and the day they did."""
-    days = spend.groupBy("member_id", "service_year", "service_date").agg(
-        F.sum("claims").alias("claims"), F.sum("paid_cents").alias("paid_cents")
-    )
+    """From rows of `daily_spend`, the members and years that reach the threshold, and the day they did.
+
+    A day may have one row from each batch; the running total takes all rows of a day together.
+    """
     so_far = Window.partitionBy("member_id", "service_year").orderBy("service_date")
     return (
-        days.withColumn("reached", to_money(F.sum("paid_cents").over(so_far)) >= threshold)
+        spend.withColumn("reached", to_money(F.sum("paid_cents").over(so_far)) >= threshold)
         .groupBy("member_id", "service_year")
         .agg(
             F.min(F.when(F.col("reached"), F.col("service_date"))).alias("crossed_on"),

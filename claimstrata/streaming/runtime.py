@@ -65,7 +65,8 @@ def replay(rows: DataFrame, job: StreamJob, waves: int = 3) -> None:
     with Scratch(spark) as scratch, session_options(spark, _SHARED_CODE):
         waiting, inbox = Location(spark, f"{scratch.path}/waiting"), Location(spark, f"{scratch.path}/inbox")
         wave = F.pmod(F.hash("source_file"), F.lit(waves))
-        rows.withColumn("wave", wave).write.parquet(waiting.path, partitionBy="wave")
+        with session_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
+            rows.withColumn("wave", wave).write.parquet(waiting.path, partitionBy="wave")
         arrivals = sorted(name for name in waiting.names() if name.startswith("wave="))
         if not arrivals:
             # An empty file still makes one batch, in which the job creates its tables.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions import money
 from claimstrata.functions.dates import parse_date, utc_text
-from claimstrata.functions.fingerprints import keyed_token, record_hash, record_identity, row_digest
+from claimstrata.functions.fingerprints import keyed_token, record_hash, row_digest
 from claimstrata.functions.text import as_code, as_title, is_blank
 from claimstrata.operators.frames import literal_rows
 from tests.support import assert_same_rows, rows_of
@@ -87,10 +87,9 @@ def test_record_hash_is_the_sha256_of_the_joined_values(spark):
     assert rows_of(row.select(record_hash(row.columns))) == [(expected,)]
 
 
-@pytest.mark.parametrize("fingerprint", [record_identity, row_digest])
-def test_lookalike_records_are_told_apart(spark, fingerprint):
+def test_row_digest_tells_lookalike_records_apart(spark):
     records = [("a||b", "c"), ("a", "b||c"), (None, "x"), ("x", None), ("<null>", "x"), ("-", "x"), ("", "x")]
-    found = literal_rows(spark, records, "a string, b string").select(fingerprint(["a", "b"]))
+    found = literal_rows(spark, records, "a string, b string").select(row_digest(["a", "b"]))
     assert len(set(rows_of(found))) == len(records)
 
 

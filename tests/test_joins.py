@@ -57,17 +57,23 @@ def test_latest_per_key_reduces_before_it_shuffles(skewed):
     assert rows_of(latest.where("key = 'hot'")) == [("hot", 59_997)]
 
 
-def test_hot_keys_finds_the_frequent_values_and_null(skewed):
-    assert set(hot_keys(skewed, "key")) == {"hot", None}
+def test_hot_keys_finds_the_frequent_values_and_null(spark, skewed):
+    assert set(hot_keys(skewed, "key")) == {spark.sql("SELECT xxhash64('hot')").first()[0], None}
+
+
+def test_a_key_of_several_columns_is_hot_only_as_a_whole(skewed):
+    assert hot_keys(skewed, ["key", "id"]) == [None]
 
 
 @pytest.mark.parametrize("spread_by", [None, "value"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join(spark, how, spread_by):
-    rows = literal_rows(spark, [(key, number) for number, key in enumerate(["a", "b", "c", None] * 9)], PAIRS)
-    table = literal_rows(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, other int")
-    salted = salted_join(rows, table, "key", how, ["a", "c", None], spread_by)
-    assert rows_of(salted) == rows_of(rows.join(table, "key", how))
+def test_salted_join_equals_the_plain_join_also_across_key_types(spark, nothing_fits, how, spread_by):
+    records = [(key, number) for number, key in enumerate([1, 3, None] * 9 + [2])]
+    rows = literal_rows(spark, records, "key int, value int")
+    table = literal_rows(spark, [(1, 1), (1, 2), (2, 3), (None, 4), (2**40, 5)], "key bigint, other int")
+    hot = hot_keys(rows, "key")
+    assert len(hot) == 3
+    assert rows_of(salted_join(rows, table, "key", how, hot, spread_by)) == rows_of(rows.join(table, "key", how))
 
 
 def test_salted_join_refuses_joins_that_would_repeat_right_rows(spark):

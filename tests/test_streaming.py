@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from claimstrata.operators.partitions import partitions_of
 from claimstrata.queries.book import Book
 from claimstrata.queries.expected import expected_sql
-from claimstrata.streaming.landing import LatestClaims
+from claimstrata.schemas import feed_schema
+from claimstrata.streaming.landing import DistinctClaims, LatestClaims
 from claimstrata.streaming.layers import LiveMonthlyCost, SilverAppender
 from claimstrata.streaming.monitors import SpendMonitor
 from claimstrata.streaming.runtime import drain, replay
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -46,6 +47,19 @@ def test_latest_claims_count_a_repeated_batch_once(spark, book, odd_book, tmp_pa
     assert_matches_sql(latest.read(), expected_sql("stream_claims_upsert"), odd_book)
 
 
+def test_distinct_claims_keep_the_records_of_a_repeated_batch(spark, book, odd_book, tmp_path):
+    distinct = DistinctClaims(spark, str(tmp_path))
+    replay_with_crashes(book.deliveries("claims"), distinct)
+    assert_matches_sql(distinct.read(), expected_sql("stream_drop_resent_claims"), odd_book)
+
+
+def test_different_records_with_one_hash_are_both_passed_on(spark, tmp_path):
+    distinct, rest = DistinctClaims(spark, str(tmp_path)), (None,) * 7
+    for batch_id, ids in enumerate([("a||b", "c"), ("a", "b||c"), ("a||b", "c")]):
+        distinct.apply_batch(spark.createDataFrame([(*ids, *rest)], feed_schema("claims")), batch_id)
+    assert rows_of(distinct.read().selectExpr("count(*)", "count(DISTINCT record_hash)")) == [(2, 1)]
+
+
 def test_silver_gets_a_repeated_batch_once_and_lists_its_months(book, odd_book):
     lake, (claims, members, providers) = book.new_lake(), book.landed
     replay_with_crashes(claims, SilverAppender(lake, members, providers))

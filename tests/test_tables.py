@@ -88,6 +88,17 @@ def test_merge_moves_a_row_and_can_be_repeated(table, rows):
     assert data_files(f"{table.path}/claim_month=2025-02-01") == february
 
 
+def test_merge_refuses_a_table_that_lost_a_month_in_a_cut_off_commit(table, rows):
+    january, staging = Path(table.path, "claim_month=2025-01-01"), Path(table.path, ".spark-staging-1")
+    staging.mkdir()
+    waiting, new = january.rename(staging / january.name), rows(("d", JANUARY, 4))
+    with pytest.raises(OSError, match="Move claim_month=2025-01-01 back"):
+        table.merge(new, KeySet(new.select("id")))
+    waiting.rename(january)
+    table.merge(new, KeySet(new.select("id")))
+    assert_same_rows(table.read(), [*STORED, ("d", JANUARY, 4)])
+
+
 def test_a_partial_write_cannot_change_the_columns(table, rows):
     with pytest.raises(ValueError, match="has the columns"):
         table.replace_partitions(rows(STORED[0]).drop("amount"), [JANUARY])
