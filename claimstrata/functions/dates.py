@@ -13,7 +13,7 @@ BEGINNING_OF_TIME = "1900-01-01 00:00:00"
 
 def parse_date(text: str) -> Column:
     """Read a column of `year-month-day` text, ignoring a time after it. Anything unreadable becomes null."""
-    return F.col(text).try_cast("date")
+    return F.try_to_date(text)
 
 
 def month_start(day: Column | str) -> Column:

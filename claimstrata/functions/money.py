@@ -1,8 +1,11 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its terms, and so on partitioning and retries. Here an amount counts as
-the decimal number it prints as. Amounts are added exactly, in cents, and rounded once, halves away from zero,
-when they become money again. NaN, infinity and anything from `LARGEST_AMOUNT` up count as missing.
+A sum of doubles depends on the order of its terms, and so on partitioning and retries. Here an amount counts as a
+decimal number with six places. Amounts are added exactly and rounded once, halves away from zero, when they become
+money again. NaN, infinity and anything from `LARGEST_AMOUNT` up count as missing.
+
+Rows are worked on as integers, because turning a double into a decimal means printing and parsing it. Only the
+result of a group becomes a decimal.
 """
 
 from __future__ import annotations
@@ -14,58 +17,23 @@ from pyspark.sql import functions as F
 
 LARGEST_AMOUNT = 1e16
 
-# Below this a double tells every cent from its neighbours.
-_PRECISE_BELOW = 1e13
-
-# A sum is kept as three integers: billions of cents, cents, and hundred-millionths of a cent.
-_BILLION = 10**9
-_PARTS_PER_CENT = 10**8
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+_PARTS_PER_UNIT = 1_000_000
+_PARTS_PER_CENT = 10_000
 
 
 def finite(amount: Column | str) -> Column:
     """The amount, or null where it is NaN or infinite."""
-    amount = _column(amount)
-    return F.when(F.abs(amount) < float("inf"), amount)
-
-
-def _split(amount: Column | str) -> tuple[Column, Column]:
-    """An amount as two integers: its nearest whole cents, and the parts of a cent by which it differs from them.
-
-    Turning a double into a decimal means printing and parsing it. Whole cents, nearly all amounts, skip that.
-    """
-    amount = _column(amount)
-    size, nearest = F.abs(amount), F.rint(amount * 100)
-    whole = F.when(size < LARGEST_AMOUNT, nearest.cast("long"))
-    rest = ((amount.try_cast("decimal(26,10)") * 100 - whole).cast("decimal(18,8)") * _PARTS_PER_CENT).cast("long")
-    return whole, F.when((nearest / 100 == amount) & (size < _PRECISE_BELOW), 0).otherwise(rest)
-
-
-def _joined(whole: Column, parts: Column) -> Column:
-    return whole.cast("decimal(27,0)") + (parts * F.lit(Decimal(1) / _PARTS_PER_CENT)).cast("decimal(19,8)")
-
-
-def _sums(amount: Column | str) -> tuple[Column, Column, Column]:
-    """Aggregates: the three integers that a sum is kept as. Adding them is as fast as adding doubles."""
-    whole, parts = _split(amount)
-    return F.sum(F.call_function("div", whole, F.lit(_BILLION))), F.sum(whole % _BILLION), F.sum(parts)
-
-
-def _as_cents(billions: Column, whole: Column, parts: Column) -> Column:
-    return _joined(billions.cast("decimal(19,0)") * _BILLION + whole, parts)
+    return F.when(F.abs(amount) < float("inf"), _column(amount))
 
 
 def cents(amount: Column | str) -> Column:
     """The amount as exact decimal cents."""
-    return _joined(*_split(amount))
+    return _as_cents(*_split(amount))
 
 
 def sum_cents(amount: Column | str) -> Column:
     """Aggregate: the exact sum as decimal cents, skipping nulls; null without any value."""
-    return _as_cents(*_sums(amount))
+    return _as_cents(*map(F.sum, _split(amount)))
 
 
 def to_money(exact_cents: Column | str) -> Column:
@@ -75,19 +43,20 @@ def to_money(exact_cents: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null without any value."""
-    billions, whole, parts = _sums(amount)
-    return F.when((billions == 0) & (parts == 0), whole / 100).otherwise(to_money(_as_cents(billions, whole, parts)))
+    return to_money(sum_cents(amount))
 
 
 def mean(amount: Column | str) -> Column:
     """Aggregate: the mean to the cent, skipping nulls; null without any value."""
-    return _nearest_quotient(sum_cents(amount), F.count_if(F.abs(amount) < LARGEST_AMOUNT)) / 100
+    units, _ = _split(amount)
+    return _nearest_quotient(sum_cents(amount), F.count(units)) / 100
 
 
 def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     """One amount minus another, to the cent."""
-    whole, parts = (left - right for left, right in zip(_split(minuend), _split(subtrahend), strict=True))
-    return F.when(parts == 0, whole / 100).otherwise(to_money(_joined(whole, parts)))
+    parts = F.rint(_column(minuend) * _PARTS_PER_UNIT) - F.rint(_column(subtrahend) * _PARTS_PER_UNIT)
+    nearest_cent = (parts / _PARTS_PER_CENT + F.signum(parts) / 2).cast("long")
+    return F.when(F.greatest(F.abs(minuend), F.abs(subtrahend)) < LARGEST_AMOUNT, nearest_cent / 100)
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -96,6 +65,21 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(bottom == 0, 0.0).otherwise(_nearest_quotient(top * 10_000, bottom) / 10_000)
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _split(amount: Column | str) -> tuple[Column, Column]:
+    """An amount as two integers, its whole units and its millionths. Trillions of either add up without overflow."""
+    amount = _column(amount)
+    units = F.when(F.abs(amount) < LARGEST_AMOUNT, amount.cast("long"))
+    return units, F.rint((amount - units) * _PARTS_PER_UNIT).cast("long")
+
+
+def _as_cents(units: Column, parts: Column) -> Column:
+    return units * F.lit(Decimal(100)) + parts * F.lit(Decimal(1) / _PARTS_PER_CENT)
+
+
 def _nearest_quotient(dividend: Column, whole_divisor: Column) -> Column:
     """The whole number nearest to a quotient, halves away from zero; null for a divisor of 0.
 

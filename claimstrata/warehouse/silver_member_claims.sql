@@ -4,7 +4,7 @@ SELECT
     claim.claim_id,
     member_id,
     insured.full_name AS member_name,
-    try_cast(insured.date_of_birth AS DATE) AS date_of_birth,
+    try_to_date(insured.date_of_birth) AS date_of_birth,
     insured.gender,
     initcap(trim(insured.city)) AS member_city,
     upper(trim(insured.state)) AS member_state,
@@ -15,8 +15,8 @@ SELECT
     practice.npi,
     initcap(trim(practice.city)) AS provider_city,
     upper(trim(practice.state)) AS provider_state,
-    try_cast(claim.service_date AS DATE) AS service_date,
-    trunc(try_cast(claim.service_date AS DATE), 'month')::TIMESTAMP_NTZ AS claim_month,
+    try_to_date(claim.service_date) AS service_date,
+    trunc(try_to_date(claim.service_date), 'month')::TIMESTAMP_NTZ AS claim_month,
     claim.diagnosis_code,
     claim.procedure_code,
     upper(trim(claim.claim_status)) AS claim_status,
