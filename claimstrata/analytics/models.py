@@ -41,8 +41,9 @@ class DenialModel:
         """Fit the factors one after another, each to what the earlier ones leave unexplained."""
         scratch = Scratch(decided.sparkSession)
         counts = [F.count("*").alias("claims"), F.count_if(is_denied()).alias("denied")]
-        cells = scratch.keep(decided.groupBy(*RISK_FACTORS).agg(*counts))
-        claims, denied = cells.selectExpr("coalesce(sum(claims), 0)", "coalesce(sum(denied), 0)").first()
+        cells = decided.groupBy(*RISK_FACTORS).agg(*counts)
+        cells, totals = scratch.keep_measured(cells, claims=F.sum("claims"), denied=F.sum("denied"))
+        claims, denied = totals["claims"] or 0, totals["denied"] or 0
         model = cls(math.log((denied + 0.5) / (claims - denied + 0.5)), {})
         cells = cells.withColumn("cell", F.xxhash64(*RISK_FACTORS))
         for factor in RISK_FACTORS:

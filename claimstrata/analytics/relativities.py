@@ -26,15 +26,16 @@ MAX_LOCAL_CELLS = 100_000
 def relativities(silver: DataFrame, sweeps: int = 20, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
     """One factor per dimension and level, after `sweeps` passes over the dimensions starting from 1."""
     scratch = Scratch(silver.sparkSession)
-    cells = scratch.keep(
+    cells, found = scratch.keep_measured(
         silver.dropna(subset=list(DIMENSIONS))
         .groupBy(*DIMENSIONS)
-        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid"))
+        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid")),
+        cells=F.count("*"),
     )
     levels = _by_level(cells, "claims", "paid").agg(
         F.sum("claims").alias("claim_count"), to_money(F.sum("paid")).alias("total_paid_amount")
     )
-    if cells.count() <= max_local_cells:
+    if found["cells"] <= max_local_cells:
         balanced = _balance_in_numpy(cells.collect(), sweeps)
         factors = literal_rows(silver.sparkSession, balanced, "dimension string, level string, relativity double")
     else:

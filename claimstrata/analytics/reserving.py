@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number
-from claimstrata.functions.money import cents, sum_cents, to_money
+from claimstrata.functions.money import sum_cents, to_money
 from claimstrata.plans.cleaning import dated_claims
 from claimstrata.sources.scratch import Scratch
 
@@ -39,15 +39,16 @@ def lag_triangle(claims: DataFrame) -> DataFrame:
 def chain_ladder(claims: DataFrame, horizon: int = 12) -> DataFrame:
     """Each month's final payments, assuming that it will grow as older months did until `horizon` months late.
 
-    The triangle is stored first: it is tiny and read three times, while the claims are read once.
+    The triangle is stored first: it is tiny and read twice, while the claims are read once.
     """
-    cells = Scratch(claims.sparkSession).keep(lag_triangle(claims).where(F.col("lag_months") <= horizon))
-    valuation = cells.agg(F.max(month_number("claim_month") + F.col("lag_months"))).first()[0]
+    cells, found = Scratch(claims.sparkSession).keep_measured(
+        _lag_cells(claims).where(F.col("lag_months") <= horizon),
+        valuation=F.max(month_number("claim_month") + F.col("lag_months")),
+    )
+    age = F.lit(found["valuation"]).cast("int") - month_number("claim_month")
     paid_by = [f"sum(IF(lag_months <= {lag}, paid, 0))" for lag in range(horizon + 1)]
-    months = (
-        cells.withColumn("paid", cents("paid_amount"))
-        .groupBy("claim_month", (F.lit(valuation).cast("int") - month_number("claim_month")).alias("age_months"))
-        .agg(F.transform(F.array(*map(F.expr, paid_by)), lambda paid: to_money(paid)).alias("paid_by"))
+    months = cells.groupBy("claim_month", age.alias("age_months")).agg(
+        F.transform(F.array(*map(F.expr, paid_by)), to_money).alias("paid_by")
     )
     growth = months.selectExpr(
         *[

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import BEGINNING_OF_TIME, instant
@@ -11,8 +11,10 @@ from claimstrata.operators.frames import stack
 from claimstrata.operators.joins import lookup
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.merge import INCOMING, latest_per_key, unmatched, with_incoming
+from claimstrata.operators.staging import stage
 from claimstrata.plans.landing import FILE_ORDER, delivered_changes, delivered_versions, stamp, stored_hash
 from claimstrata.schemas import business_key, source_columns
+from claimstrata.sources.scratch import Scratch
 
 _MEMBER_ATTRIBUTES = source_columns("members")[1:]
 
@@ -52,19 +54,9 @@ def merge_counts(stored: DataFrame, delivered: DataFrame, feed: str) -> DataFram
 def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row each time a delivery replaces a claim row, with the changed columns and the values around it."""
     columns = source_columns("claims")
-    stored = KeySet(delivered.select("claim_id")).screen(stored).candidates
-    stored = stored.select(*columns, stored_hash(stored).alias("record_hash"))
     record = F.struct(*columns, "record_hash")
-    in_time = Window.partitionBy("claim_id", "keyless").orderBy("ingested_at")
-    stamped = stamp(delivered.where(F.isnotnull("claim_id")), "claims")
-    changes = delivered_changes(stamped, ["claim_id"]).select(
-        "claim_id",
-        F.col("ingested_at").alias("delivered_at"),
-        "source_file",
-        record.alias("new"),
-        F.lag(record).over(in_time).alias("previous"),
-        F.row_number().over(in_time).alias("change_no"),
-    )
+    changes, delivered_ids, _ = stage(Scratch(stored.sparkSession), _numbered_changes(delivered, record), ["claim_id"])
+    stored = delivered_ids.screen(stored).candidates.select(*columns, stored_hash(stored).alias("record_hash"))
     change_no, previous = F.col(f"{INCOMING}.change_no"), F.col(f"{INCOMING}.previous")
     still_as_stored = (change_no == 1) | ((change_no == 2) & (previous["record_hash"] == F.col("record_hash")))
     old = F.when(still_as_stored, record).otherwise(previous)
@@ -88,6 +80,20 @@ def claim_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_changes(delivered: DataFrame, record: Column) -> DataFrame:
+    """Each claim's first delivered record and every later change, as `new`, with the `previous` one."""
+    in_time = Window.partitionBy("claim_id", "keyless").orderBy("ingested_at")
+    stamped = stamp(delivered.where(F.isnotnull("claim_id")), "claims")
+    return delivered_changes(stamped, ["claim_id"]).select(
+        "claim_id",
+        F.col("ingested_at").alias("delivered_at"),
+        "source_file",
+        record.alias("new"),
+        F.lag(record).over(in_time).alias("previous"),
+        F.row_number().over(in_time).alias("change_no"),
+    )
+
+
 def member_versions(stored: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Each member's raw record as numbered versions with validity periods. A re-send starts no version.
 

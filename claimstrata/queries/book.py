@@ -12,7 +12,7 @@ from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, partitions_of
-from claimstrata.operators.staging import Staged, stage
+from claimstrata.operators.staging import stage
 from claimstrata.plans.impact import claims_to_rebuild, impacted_since
 from claimstrata.plans.landing import merged_rows, net_changes, stamp
 from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
@@ -100,19 +100,19 @@ class Book:
         return stage(self.scratch, self.impacted.select("claim_id"), ["claim_id"]).keys
 
     @cached_property
-    def _valid_impacted(self) -> Staged:
+    def _valid_impacted(self) -> DataFrame:
         claim_ids = self.impacted_ids
-        return stage(self.scratch, claims_to_rebuild(self.merged.claims, claim_ids), ["claim_id"])
+        return claims_to_rebuild(self.merged.claims, claim_ids)
 
     @cached_property
     def rebuilt(self) -> DataFrame:
         """The new silver rows of the impacted claims."""
-        return silver_rows(self._valid_impacted.rows, self.merged.members, self.merged.providers)
+        return silver_rows(self._valid_impacted, self.merged.members, self.merged.providers)
 
-    @property
+    @cached_property
     def rebuilt_ids(self) -> KeySet:
         """The claims whose silver rows give way to `rebuilt`."""
-        return self._valid_impacted.keys
+        return stage(self.scratch, self._valid_impacted.select("claim_id").distinct(), ["claim_id"]).keys
 
     @cached_property
     def updated_silver(self) -> DataFrame:

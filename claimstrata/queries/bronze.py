@@ -12,6 +12,7 @@ from claimstrata.plans import history
 from claimstrata.plans.landing import stamp, with_record_hash
 from claimstrata.queries.book import Book
 from claimstrata.schemas import FEEDS
+from claimstrata.session import side_by_side
 from claimstrata.sources.csv_lines import parse_lines
 
 
@@ -93,7 +94,11 @@ def bronze_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and delivery, how many rows the merge inserts, updates and ignores."""
     book = Book(spark, data_dir)
-    return stack(history.merge_counts(book.table(feed), book.deliveries(feed), feed) for feed in FEEDS)
+
+    def counts(feed: str) -> DataFrame:
+        return history.merge_counts(book.table(feed), book.deliveries(feed), feed)
+
+    return stack(side_by_side(spark, counts, FEEDS))
 
 
 def claim_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
