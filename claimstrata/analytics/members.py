@@ -161,12 +161,12 @@ def identity_clusters(member_rows: DataFrame) -> DataFrame:
     known = scratch.keep(known.distinct())
     named = known.where(F.isnotnull("identity"))
     anchors = named.groupBy("identity").agg(F.min("member_id").alias("anchor"), F.count("*").alias("ids"))
-    links = lookup(named, anchors.where("ids > 1"), "identity", "inner", spread_by="member_id")
+    links = lookup(named, anchors.where("ids > 1"), "identity", "inner")
     linked = connected_components(links.select("member_id", "anchor"), scratch).toDF("member_id", "person_id")
     sizes = linked.groupBy("person_id").agg((F.count("*") + 1).alias("id_count"))
     clustered = stack(
         [
-            lookup(linked, sizes, "person_id", "inner", spread_by="member_id"),
+            lookup(linked, sizes, "person_id", "inner"),
             sizes.withColumn("member_id", F.col("person_id")),
         ]
     )

@@ -45,21 +45,20 @@ class DenialModel:
         cells, totals = scratch.keep_measured(cells, claims=F.sum("claims"), denied=F.sum("denied"))
         claims, denied = totals["claims"] or 0, totals["denied"] or 0
         model = cls(math.log((denied + 0.5) / (claims - denied + 0.5)), {})
-        cells = cells.withColumn("cell", F.xxhash64(*RISK_FACTORS))
         for factor in RISK_FACTORS:
             expected = F.sum(F.col("claims") * F.col("denial_probability")) / F.sum("claims")
             prior_claims = PRIOR_PRECISION / (expected * (1 - expected))
             observed = (F.sum("denied") + prior_claims * expected) / (F.sum("claims") + prior_claims)
             effect = (_log_odds(observed) - _log_odds(expected)).alias("effect")
-            effects = model.score(cells, spread_by="cell").groupBy(_level(factor).alias("level")).agg(effect)
+            effects = model.score(cells).groupBy(_level(factor).alias("level")).agg(effect)
             model = cls(model.base, {**model.effects, factor: scratch.keep(effects)})
         return model
 
-    def score(self, rows: DataFrame, spread_by: str = "claim_id") -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """The rows with their `denial_probability`. A level that training never saw has no effect."""
         scored = rows.withColumn("log_odds", F.lit(self.base))
         for factor, effects in self.effects.items():
-            scored = lookup(scored.withColumn("level", _level(factor)), effects, "level", spread_by=spread_by)
+            scored = lookup(scored.withColumn("level", _level(factor)), effects, "level")
             scored = scored.withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)")).drop("level", "effect")
         return scored.withColumn("denial_probability", F.expr("1 / (1 + exp(-log_odds))")).drop("log_odds")
 

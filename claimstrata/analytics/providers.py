@@ -36,7 +36,7 @@ def peer_benchmark(claims: DataFrame) -> DataFrame:
     )
     reach = decided.groupBy("provider_id").agg(F.count_distinct("member_id").alias("members"))
     return (
-        stack([lookup(mix, norms, "procedure_code", "inner", spread_by="provider_id"), reach])
+        stack([lookup(mix, norms, "procedure_code", "inner"), reach])
         .groupBy("provider_id")
         .agg(
             F.sum("claims").alias("decided_claims"),
@@ -108,9 +108,9 @@ def care_networks(claims: DataFrame) -> DataFrame:
     membership = find_communities(Graph.of(edges, scratch), scratch).toDF("provider_id", "community")
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (provider_id, partner)", "weight")
     partners = membership.toDF("partner", "partner_community")
-    placed = lookup(ends, membership, "provider_id", "inner", spread_by="partner")
+    placed = lookup(ends, membership, "provider_id", "inner")
     traffic = (
-        lookup(placed, partners, "partner", "inner", spread_by="provider_id", keys_from=ends)
+        lookup(placed, partners, "partner", "inner", keys_from=ends)
         .groupBy("provider_id", "community")
         .agg(
             F.sum("weight").alias("transfers"),
@@ -120,7 +120,7 @@ def care_networks(claims: DataFrame) -> DataFrame:
     groups = membership.groupBy("community").agg(
         F.min("provider_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup(traffic, groups, "community", "inner", spread_by="provider_id", keys_from=membership).selectExpr(
+    return lookup(traffic, groups, "community", "inner", keys_from=membership).selectExpr(
         *("provider_id", "community_id", "community_size", "transfers", "internal_transfers"),
         "internal_transfers / transfers AS internal_share",
     )

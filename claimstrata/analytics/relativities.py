@@ -81,7 +81,7 @@ def _balance_in_spark(cells: DataFrame, sweeps: int, scratch: Scratch) -> DataFr
     correction = F.coalesce(F.try_divide(F.sum("paid"), F.sum("expected")), F.lit(1.0)).alias("correction")
     for name in DIMENSIONS * sweeps:
         corrected = {column: F.col(column) * F.col("correction") for column in ("expected", f"{name}_factor")}
-        cells = lookup(cells, cells.groupBy(name).agg(correction), name, "inner", spread_by="paid")
+        cells = lookup(cells, cells.groupBy(name).agg(correction), name, "inner")
         cells = scratch.keep(cells.withColumns(corrected).drop("correction"))
     cells = cells.withColumn("factors", F.array(*factor_columns))
     return _by_level(cells, "factors").agg(F.expr("max(factors[place]) AS relativity"))

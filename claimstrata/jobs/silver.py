@@ -16,6 +16,7 @@ from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions
 from claimstrata.operators.staging import stage
+from claimstrata.plans.cleaning import clean_claims, with_claim_month
 from claimstrata.plans.impact import claims_to_rebuild, impacted_by_keys, impacted_since
 from claimstrata.plans.member_claims import Bronze, member_claims, silver_rows
 from claimstrata.plans.summaries import METRICS
@@ -91,7 +92,8 @@ def merge_changed_keys(lake: Lake, bronze: Bronze, changed: Bronze) -> list[Part
 def backfill(lake: Lake, bronze: Bronze, months: Iterable[object]) -> None:
     """Replace whole months of the claims table with freshly built rows, leaving all other months alone."""
     months = as_partitions(months)
-    fresh = member_claims(bronze, lake.settings.high_cost_threshold).where(in_partitions("claim_month", months))
+    claims = with_claim_month(clean_claims(bronze.claims)).where(in_partitions("claim_month", months))
+    fresh = silver_rows(claims, bronze.members, bronze.providers, lake.settings.high_cost_threshold)
     _hold_mark(lake)
     _announce(lake, months)
     lake.member_claims.replace_partitions(fresh, months)

@@ -41,9 +41,9 @@ def find_communities(graph: Graph, scratch: Scratch, min_gain: float = 1e-3) ->
     total = found["total"]
     membership = graph.nodes.selectExpr("node", "node AS community")
     while total and (moved := _move_nodes(graph, links, total, scratch, min_gain)) is not None:
-        membership = _relabel(graph, membership, "community", moved, spread_by="node")
-        links = _relabel(graph, links, "source", moved, spread_by="target")
-        links = scratch.keep(_summed(_relabel(graph, links, "target", moved, spread_by="source")))
+        membership = _relabel(graph, membership, "community", moved)
+        links = _relabel(graph, links, "source", moved)
+        links = scratch.keep(_summed(_relabel(graph, links, "target", moved)))
     return scratch.keep(graph.named(membership))
 
 
@@ -51,10 +51,10 @@ def _summed(links: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _relabel(graph: Graph, rows: DataFrame, column: str, nodes: DataFrame, spread_by: str) -> DataFrame:
+def _relabel(graph: Graph, rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     """Put each node's community in the place of the node."""
     labels = nodes.select(F.col("node").alias(column), F.col("community").alias("label"))
-    labelled = graph.attach(rows, labels, column, spread_by, keys_from=rows)
+    labelled = graph.attach(rows, labels, column, keys_from=rows)
     return labelled.withColumn(column, F.col("label")).select(*rows.columns)
 
 
@@ -99,15 +99,15 @@ def _propose(graph: Graph, links: DataFrame, nodes: DataFrame, total: float) ->
     """
     labels = nodes.selectExpr("node AS target", "community AS candidate")
     pulls = (
-        graph.attach(links, labels, "target", spread_by="source")
+        graph.attach(links, labels, "target")
         .groupBy(F.col("source").alias("node"), "candidate")
         .agg(F.sum("weight").alias("pull"))
     )
     volumes = nodes.groupBy(F.col("community").alias("candidate")).agg(
         F.sum("degree").alias("volume"), F.count("*").alias("size")
     )
-    options = graph.attach(pulls, nodes, "node", spread_by="candidate")
-    options = graph.attach(options, volumes, "candidate", spread_by="node", keys_from=labels)
+    options = graph.attach(pulls, nodes, "node")
+    options = graph.attach(options, volumes, "candidate", keys_from=labels)
     stays = F.col("candidate") == F.col("community")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     score = F.col("pull") - F.col("degree") * others / total

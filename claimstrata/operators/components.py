@@ -29,7 +29,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
-    return salted_join(edges, least, "node", "inner", hubs, spread_by="other")
+    return salted_join(edges, least, "node", "inner", hubs)
 
 
 def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:

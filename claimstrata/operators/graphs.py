@@ -69,9 +69,7 @@ class Graph:
         finally:
             held.unpersist()
 
-    def attach(
-        self, rows: DataFrame, values: DataFrame, on: str, spread_by: str, keys_from: DataFrame | None = None
-    ) -> DataFrame:
+    def attach(self, rows: DataFrame, values: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
         """Join rows with a few numbers per node: broadcast in a small graph, else shuffled with the hubs salted.
 
         Where other keys than the hubs may be hot, `keys_from` is a frame to look for them in.
@@ -79,11 +77,11 @@ class Graph:
         if self.size <= MAX_BROADCAST_NODES:
             return rows.join(F.broadcast(values), on)
         hot = self.hubs if keys_from is None else hot_keys(keys_from, on)
-        return salted_join(rows, values, on, "inner", hot, spread_by)
+        return salted_join(rows, values, on, "inner", hot)
 
     def named(self, values: DataFrame) -> DataFrame:
         """Per-node values with the node's `name` in the place of its number."""
-        return self.attach(self.nodes, values, "node", spread_by="name").drop("node")
+        return self.attach(self.nodes, values, "node").drop("node")
 
 
 def _number(name: str, seed: int) -> Column:

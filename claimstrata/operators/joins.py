@@ -17,6 +17,7 @@ MAX_SALTS = 4096
 # A key that is not among this many most frequent ones has less than a thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 1000
 
+ORIGIN = "_origin"
 _SALT = "_salt"
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
@@ -49,14 +50,12 @@ def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
     return [row["key"] for row in counts[1:] if row["rows"] > max(fair_share / 2, 1)]
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, hot: HotKeys, spread_by: str | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     """Join, spreading the left rows of each hot key over many tasks and copying its right rows there.
 
-    The salt is never random, so a retried task sends each row the same way. By default it is the partition that
-    the row comes from, which spreads even exact copies. A hash of the column `spread_by` leaves copies for adaptive
-    execution to split, but lets later filters reach the scan.
+    The salt is the partition that a row comes from. Unlike a hash of the row it spreads exact copies, and unlike a
+    random number it sends each row the same way when a task is retried. Spark moves no filter past it, so filter
+    the rows first.
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"A salted join must be one of {', '.join(_LEFT_DRIVEN)}, not {how!r}.")
@@ -66,20 +65,23 @@ def salted_join(
     salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     key = _digest(rows, keys)
     is_hot = _is_among(key, hot)
-    spread = F.spark_partition_id() if spread_by is None else F.hash(spread_by)
-    salt = F.when(is_hot | key.isNull(), F.pmod(spread, F.lit(salts))).otherwise(0)
+    origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.spark_partition_id()
+    salt = F.when(is_hot | key.isNull(), origin % salts).otherwise(0)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """The rows with their partition in the column `ORIGIN`, so that a chain of salted joins stays evenly spread.
+
+    Each join would otherwise salt by the fewer, less even partitions of the one before. If no join needs a salt,
+    Spark prunes the column.
+    """
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    *,
-    spread_by: str | None = None,
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join many rows to a table that has few rows per key.
 
@@ -87,7 +89,7 @@ def lookup(
     the hot keys salted. `keys_from` is a cheaper frame with the same keys as `rows`, to look for them in.
     """
     hot = [] if fits_broadcast(table) else hot_keys(rows if keys_from is None else keys_from, on)
-    return salted_join(rows, table, on, how, hot, spread_by)
+    return salted_join(rows, table, on, how, hot)
 
 
 def split_by_heat(

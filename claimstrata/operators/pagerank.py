@@ -44,7 +44,7 @@ def pagerank(graph: Graph, scratch: Scratch, damping: float = 0.85, tolerance: f
 def _flows(graph: Graph, damping: float) -> DataFrame:
     """The share that each edge passes on, and for each node a loop without a share, to carry its earlier terms."""
     outgoing = graph.edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = graph.attach(graph.edges, outgoing, "source", spread_by="target").select(
+    shares = graph.attach(graph.edges, outgoing, "source").select(
         "source", "target", (F.col("weight") * damping / F.col("outgoing")).alias("share")
     )
     return stack([shares, graph.nodes.selectExpr("node AS source", "node AS target")])
@@ -56,7 +56,7 @@ def _propagate(graph: Graph, state: DataFrame, flows: DataFrame) -> DataFrame:
         carried = [f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in ("score", *_TERMS[:step])]
         received = f"coalesce(sum(share * {_TERMS[step - 1]}), 0) AS {_TERMS[step]}"
         state = (
-            graph.attach(flows, state, "source", spread_by="target")
+            graph.attach(flows, state, "source")
             .groupBy(F.col("target").alias("source"))
             .agg(*map(F.expr, [*carried, received]))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions import money
 from claimstrata.functions.dates import BEGINNING_OF_TIME, instant
 from claimstrata.functions.fingerprints import keyed_token
-from claimstrata.operators.joins import lookup
+from claimstrata.operators.joins import ORIGIN, lookup, with_origin
 from claimstrata.plans.cleaning import clean_claims, clean_members, clean_providers, is_high_cost, with_claim_month
 from claimstrata.schemas import TABLE_COLUMNS
 from claimstrata.settings import HIGH_COST_THRESHOLD
@@ -58,10 +58,10 @@ def enrich(
     A claim whose member or provider is unknown stays, with nulls, for the quality gate to report. An id that is
     stored twice multiplies its claims.
     """
-    rows = with_claim_month(cleaned)
-    rows = lookup(rows, _member_attributes(members), "member_id", spread_by="claim_id")
-    rows = lookup(rows, _provider_attributes(providers), "provider_id", spread_by="claim_id", keys_from=cleaned)
-    return rows.withColumns(_derived_measures(threshold))
+    rows = with_origin(with_claim_month(cleaned))
+    rows = lookup(rows, _member_attributes(members), "member_id")
+    rows = lookup(rows, _provider_attributes(providers), "provider_id", keys_from=cleaned)
+    return rows.drop(ORIGIN).withColumns(_derived_measures(threshold))
 
 
 @cache

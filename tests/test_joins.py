@@ -13,6 +13,9 @@ from claimstrata.operators.joins import hot_keys, lookup, salted_join
 from claimstrata.operators.keysets import KeySet, matching_any
 from claimstrata.operators.merge import latest_per_key, upsert
 from claimstrata.operators.staging import stage
+from claimstrata.plans.cleaning import is_valid_claim
+from claimstrata.plans.member_claims import Bronze, member_claims
+from claimstrata.queries.book import Book
 from claimstrata.session import session_options
 from claimstrata.sources.scratch import Scratch
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -65,15 +68,14 @@ def test_a_key_of_several_columns_is_hot_only_as_a_whole(skewed):
     assert hot_keys(skewed, ["key", "id"]) == [None]
 
 
-@pytest.mark.parametrize("spread_by", [None, "value"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_the_plain_join_also_across_key_types(spark, nothing_fits, how, spread_by):
+def test_salted_join_equals_the_plain_join_also_across_key_types(spark, nothing_fits, how):
     records = [(key, number) for number, key in enumerate([1, 3, None] * 9 + [2])]
     rows = literal_rows(spark, records, "key int, value int")
     table = literal_rows(spark, [(1, 1), (1, 2), (2, 3), (None, 4), (2**40, 5)], "key bigint, other int")
     hot = hot_keys(rows, "key")
     assert len(hot) == 3
-    assert rows_of(salted_join(rows, table, "key", how, hot, spread_by)) == rows_of(rows.join(table, "key", how))
+    assert rows_of(salted_join(rows, table, "key", how, hot)) == rows_of(rows.join(table, "key", how))
 
 
 def test_salted_join_refuses_joins_that_would_repeat_right_rows(spark):
@@ -116,6 +118,13 @@ def test_large_key_set_spreads_the_copies_of_one_row(spark, nothing_fits, skewed
     assert largest_share(keys.matching(skewed.select("key"))) < 1 / 3
 
 
+def test_silver_spreads_the_copies_of_one_claim(spark, nothing_fits, small_book):
+    claims, members, providers = Book(spark, small_book).landed
+    one = claims.where(is_valid_claim()).first()
+    copies = spark.range(0, 10_000, 1, 32).select(*[F.lit(one[name]).cast(kind) for name, kind in claims.dtypes])
+    assert largest_share(member_claims(Bronze(claims.union(copies), members, providers))) < 1 / 3
+
+
 def test_staging_learns_keys_and_partitions_from_its_write(spark):
     records = [("a", date(2025, 2, 1)), ("b", None), (None, date(2025, 1, 1))]
     rows = literal_rows(spark, records, "key string, month date")

@@ -27,11 +27,22 @@ def test_small_dimensions_are_joined_without_shuffling_the_claims(spark, small_b
     assert "hashpartitioning" not in plan_of(Book(spark, small_book).silver)
 
 
+def test_without_salts_a_filter_on_silver_reaches_the_scan(spark, small_book):
+    plan = plan_of(Book(spark, small_book).silver.where("procedure_code = '001'"))
+    assert "EqualTo(procedure_code,001)" in plan and "_origin" not in plan
+
+
 def test_large_dimensions_are_never_broadcast(spark, nothing_fits, small_book):
     plan = plan_of(Book(spark, small_book).silver)
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(provider_id#\d+, _salt", plan)
 
 
+def test_salted_joins_still_read_only_the_needed_columns_and_valid_rows(spark, nothing_fits, small_book):
+    plan = plan_of(summarize(Book(spark, small_book).silver, MONTHLY_COST))
+    assert "_salt" in plan and "GreaterThanOrEqual(paid_amount,0.0)" in plan
+    assert "diagnosis_code" not in plan and "full_name" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
