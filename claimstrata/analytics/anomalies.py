@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.text import as_code
-from claimstrata.operators.joins import lookup
+from claimstrata.operators.joins import lookup, with_origin
 from claimstrata.operators.merge import latest_per_key
 from claimstrata.session import side_by_side
 from claimstrata.sources.scratch import Scratch
@@ -52,8 +52,7 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     billing, diagnoses = side_by_side(
         silver.sparkSession, lambda habits: scratch.keep(habits(rows, scratch)), (_billing_habits, _rare_diagnoses)
     )
-    # Most often the provider is the hot key of the first join and the member that of the second.
-    scored = lookup(rows, billing, ["provider_id", "procedure_code"])
+    scored = lookup(with_origin(rows), billing, ["provider_id", "procedure_code"])
     scored = lookup(scored, diagnoses, ["member_id", "diagnosis_code"], keys_from=rows)
     signals = {
         "price": F.abs(F.col("log_price") - F.col("expected_price")) / F.col("price_spread"),

@@ -83,7 +83,10 @@ def test_referral_rank_equals_the_solved_walk(spark, small_book, odd_book):
         assert_same_rows(provider_referral_rank(spark, data_dir), expected, 1e-9)
 
 
-def test_planted_communities_are_found_although_a_hub_links_them_all(spark, scratch):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_planted_communities_are_found_although_a_hub_links_them_all(spark, scratch, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("nothing_fits")
     groups = [[f"{group}{number}" for number in range(7)] for group in "abcd"]
     weights = Counter({ends: 3 for group in groups for ends in combinations(group, 2)})
     weights.update({(node, "hub"): 4 for group in groups for node in group})
