@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -50,11 +55,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a draft and rename it into place, so that no reader sees half a file."""
         draft = self.hadoop_path.suffix(".draft")
         stream = self.file_system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         jvm = self.spark._jvm
