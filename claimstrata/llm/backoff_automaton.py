@@ -92,7 +92,7 @@ class BackoffAutomaton:
         self._failure[_ROOT] = _ROOT
 
         self._target = np.where(lengths < order, np.arange(len(seen), dtype=np.int32), self._failure)
-        for row in arcs:
+        for row in arcs[1:]:
             self._target[row[stream == END]] = arcs[0][0]
         self._target[_ROOT] = _ROOT
 
