@@ -60,17 +60,22 @@ def scan_licenses(
     known = ", ".join(sorted({f"{bigram}L" for template in compiled for bigram in template.bigrams})) or "NULL"
     best = F.get("matches", 0)
     scanned = (
-        wrapped(docs, lines=_lines(F.col(text)))
+        wrapped(docs, lines=_once(_lines(F.col(text))))
         .selectExpr(ROW, "lines", f"{_GAPS} AS gaps")
         .selectExpr(ROW, f"{_WITH_WORDS.format(passages=_PASSAGES)} AS passages")
         .selectExpr(ROW, f"{_MEASURED.format(bigrams=_BIGRAMS.format(words='passage.words'), known=known)} AS passages")
-        .select(ROW, _matches(F.col("passages"), compiled, min_dice).alias("found"))
+        .select(ROW, _once(_matches(F.col("passages"), compiled, min_dice)).alias("found"))
         .select(ROW, _outermost(F.col("found")).alias("matches"))
         .withColumns({"license": best["license"], "dice": best["dice"]})
     )
     return unwrapped(scanned, "license", "dice", "matches")
 
 
+def _once(value: Column) -> Column:
+    """The value itself, behind a generator, so that Spark cannot copy its expression into a caller's filter."""
+    return F.explode(F.array(value))
+
+
 def _lines(text: Column) -> Column:
     normal = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
     lines = F.split(F.regexp_replace(normal, _COPYRIGHT_STATEMENT, ""), "\n")
