@@ -13,7 +13,10 @@ _FOLDS = 4
 _TEMPERATURES = np.geomspace(0.25, 8, 61)
 
 # The weight of the squared weights in the loss, as a number of rows. So it matters less as the rows grow.
-_PRIOR_ROWS = 4.0
+_PRIOR_ROWS = 0.5
+
+# Inputs that hardly vary are not blown up. With few rows, their noise would drown the ones that tell something.
+_LEAST_SCALE = 0.25
 
 # Inputs are cut off at this many standard deviations, so that one freak value cannot decide alone.
 _MOST_DEVIATIONS = 6.0
@@ -64,7 +67,7 @@ class Network:
             random.normal(0, hidden**-0.5, hidden),
             np.zeros(1),
         )
-        network = cls(inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 0.01), weights)
+        network = cls(inputs.mean(axis=0), np.maximum(inputs.std(axis=0), _LEAST_SCALE), weights)
         inputs = network._standardised(inputs)
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
         for step in range(1, _STEPS + 1):
