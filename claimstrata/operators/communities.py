@@ -73,11 +73,13 @@ def _move_nodes(graph: Graph, links: DataFrame, total: float, scratch: Scratch,
             return _Assignment(rated, round(found["modularity"], 9), round(found["prospect"], 9))
 
         start = assess(singletons)
-        best = _climb(start, assess, min_gain)
+        best = _climb(start, assess, min_gain, scratch)
     return None if best is start else best.nodes.select("node", "community")
 
 
-def _climb(best: _Assignment, assess: Callable[[DataFrame], _Assignment], min_gain: float) -> _Assignment:
+def _climb(
+    best: _Assignment, assess: Callable[[DataFrame], _Assignment], min_gain: float, scratch: Scratch
+) -> _Assignment:
     """Let nodes follow their proposals for as long as that pays, and never accept a worse assignment."""
     one_in, attempt = 1, 0
     while best.prospect > min_gain and one_in <= _FEWEST_MOVERS:
@@ -88,7 +90,8 @@ def _climb(best: _Assignment, assess: Callable[[DataFrame], _Assignment], min_ga
         if tried.modularity < best.modularity + min_gain / one_in:
             one_in *= 2
         if tried.modularity > best.modularity:
-            best = tried
+            best, tried = tried, best
+        scratch.release(tried.nodes)
     return best
 
 

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.keep(ends.where("node != other").distinct())
     while not _only_stars(edges):
         hubs = [] if fits_broadcast(edges) else hot_keys(_both_ways(edges), "node")
-        edges = scratch.keep(_small_star(_large_star(edges, hubs), hubs))
+        previous, edges = edges, scratch.keep(_small_star(_large_star(edges, hubs), hubs))
+        scratch.release(previous)
     return edges.withColumnRenamed("other", "root")
 
 

@@ -30,10 +30,12 @@ def pagerank(graph: Graph, scratch: Scratch, damping: float = 0.85, tolerance: f
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1.")
     state = graph.nodes.selectExpr("node AS source", "0d AS score", "1d AS term_0")
-    worst = 1.0
+    worst, terms = 1.0, None
     with graph.held_by("target", _flows(graph, damping), scratch) as flows:
         while graph.size and worst > tolerance:
-            terms = scratch.keep(_propagate(graph, state, flows))
+            previous, terms = terms, scratch.keep(_propagate(graph, state, flows))
+            if previous is not None:
+                scratch.release(previous)
             weights, worst = _best_weights(terms)
             score = F.col("score") + _blend(weights)
             state = terms.select("source", score.alias("score"), _residual(weights).alias("term_0"))

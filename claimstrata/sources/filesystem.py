@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,13 +32,15 @@ class Location:
         """Whether something exists at this path below the folder."""
         return self.file_system.exists(self.hadoop_path.suffix(f"/{name}"))
 
-    def names(self, subfolder: str = "") -> Iterator[str]:
-        """The entries of the folder or of a subfolder, fetched as they are asked for. None if it is missing."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """The entries of the folder or of a subfolder, none if it is missing. They leave the JVM in one piece."""
         folder = self.hadoop_path.suffix(f"/{subfolder}")
-        if self.file_system.exists(folder):
-            entries = self.file_system.listStatusIterator(folder)
-            while entries.hasNext():
-                yield entries.next().getPath().getName()
+        if not self.file_system.exists(folder):
+            return []
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(folder))
+        text = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in text.split("\0") if path)
 
     def move_to(self, target: Location) -> None:
         """Move to a place where nothing exists yet."""

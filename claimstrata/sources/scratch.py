@@ -49,6 +49,7 @@ class Scratch:
         self._folder.file_system.mkdirs(self._folder.hadoop_path)
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         self.path = self._folder.path
+        self._kept: dict[DataFrame, Location] = {}
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: this cuts their lineage and tells the planner their true size."""
@@ -56,7 +57,15 @@ class Scratch:
 
     def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `keep`, with the values of some aggregates of the rows, as `store` gathers them."""
-        return store(rows, f"{self.path}/rows-{uuid.uuid4().hex}", **measures)
+        folder = self._folder / f"rows-{uuid.uuid4().hex}"
+        stored, found = store(rows, folder.path, **measures)
+        self._kept[stored] = folder
+        return stored, found
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove the files of a frame that `keep` returned, once nothing will read it again."""
+        folder = self._kept.pop(stored)
+        folder.file_system.delete(folder.hadoop_path, True)
 
     def __enter__(self) -> Scratch:
         return self
