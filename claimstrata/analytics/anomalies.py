@@ -109,9 +109,9 @@ def _billing_habits(rows: DataFrame, scratch: Scratch) -> DataFrame:
         F.sum("uses").alias("all_uses"), F.expr("sum(uses * uses) / pow(sum(uses), 2) AS typical_share")
     )
     mix = mix.join(specialties, "provider_specialty").withColumn("general_share", F.expr("uses / all_uses"))
+    rated = lookup(habits, providers, "provider_id", "inner")
     return (
-        habits.join(providers, "provider_id")
-        .join(scratch.keep(mix), ["provider_specialty", "procedure_code"])
+        lookup(rated, scratch.keep(mix), ["provider_specialty", "procedure_code"], "inner", keys_from=habits)
         .groupBy("provider_id", "procedure_code")
         .agg(
             F.max(F.col("usual_price") + F.col("price_level")).alias("expected_price"),
@@ -132,6 +132,6 @@ def _rare_diagnoses(rows: DataFrame, scratch: Scratch) -> DataFrame:
         typical_share=F.sum(uses * uses) / F.sum(uses) ** 2,
     )
     mix = mix.withColumns({"general_share": uses / overall["uses"], "typical_share": F.lit(overall["typical_share"])})
-    rated = lookup(habits, mix, "diagnosis_code").join(members, "member_id")
+    rated = lookup(lookup(habits, mix, "diagnosis_code"), members, "member_id", "inner", keys_from=habits)
     rarity = _rarity("claims", "member_claims", "general_share", "typical_share")
     return rated.select("member_id", "diagnosis_code", rarity.alias("diagnosis_rarity")).where("diagnosis_rarity > 0")

@@ -7,17 +7,21 @@ times the mean basket size, however many baskets there are, and that bounds ever
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.frames import literal_rows
+from claimstrata.operators.frames import literal_rows, stack
 from claimstrata.sources.scratch import Scratch
 
 _NO_PREFIX = -1
 
+# The most pair counters that a task holds, 256 MB. Triples that need more are counted in several passes.
+MAX_COUNTERS = 2**25
+
 
 def frequent_sets(contents: DataFrame, min_percent: int, min_baskets: int, scratch: Scratch) -> DataFrame:
     """The sets of two or three items that enough baskets hold in full, from rows of `basket` and `item`.
@@ -28,7 +32,9 @@ def frequent_sets(contents: DataFrame, min_percent: int, min_baskets: int, scrat
     contents = scratch.keep(contents.select("basket", "item").distinct())
     basket_count = contents.select("basket").distinct().count()
     needed = max(min_baskets, -(-basket_count * min_percent // 100))
-    frequent = sorted(contents.groupBy("item").count().where(F.col("count") >= needed).collect())
+    frequent = sorted(contents.groupBy("item").count().where(F.col("count") >= needed).take(isqrt(MAX_COUNTERS) + 1))
+    if len(frequent) ** 2 > MAX_COUNTERS:
+        raise ValueError(f"More than {isqrt(MAX_COUNTERS):,} items are frequent; ask for a higher support.")
     numbered = [(item, number) for number, (item, _) in enumerate(frequent)]
     numbers = literal_rows(contents.sparkSession, numbered, "item string, number int")
     baskets = contents.join(numbers, "item").groupBy("basket").agg(F.collect_list("number").alias("numbers"))
@@ -36,7 +42,8 @@ def frequent_sets(contents: DataFrame, min_percent: int, min_baskets: int, scrat
 
     pairs = scratch.keep(_count_pairs(baskets, {_NO_PREFIX: range(len(frequent))}, len(frequent), needed))
     partners = pairs.groupBy("first").agg(F.sort_array(F.collect_list("second")).alias("later"))
-    triples = _count_pairs(baskets, dict(partners.where(F.size("later") > 1).collect()), len(frequent), needed)
+    passes = _in_passes(partners.where(F.size("later") > 1).collect())
+    triples = stack(_count_pairs(baskets, candidates, len(frequent), needed) for candidates in passes)
 
     names = F.lit([item for item, _ in frequent]).cast("array<string>")
     supports = F.lit([count / basket_count for _, count in frequent]).cast("array<double>")
@@ -50,6 +57,18 @@ def frequent_sets(contents: DataFrame, min_percent: int, min_baskets: int, scrat
     )
 
 
+def _in_passes(candidates: Sequence[tuple[int, Sequence[int]]]) -> Iterator[dict[int, Sequence[int]]]:
+    """The prefixes and their candidates, in groups whose matrices together have at most `MAX_COUNTERS` cells."""
+    group, counters = {}, 0
+    for prefix, items in candidates:
+        if counters + len(items) ** 2 > MAX_COUNTERS:
+            yield group
+            group, counters = {}, 0
+        group[prefix] = items
+        counters += len(items) ** 2
+    yield group
+
+
 def _count_pairs(baskets: DataFrame, candidates: Mapping[int, Sequence[int]], width: int, needed: int) -> DataFrame:
     """For each prefix item, how many of the baskets that hold it also hold each pair of its candidates.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions import money
-from claimstrata.functions.fingerprints import row_digest
 from claimstrata.functions.text import is_blank
 from claimstrata.operators.frames import stack
 from claimstrata.operators.staging import without_singles
@@ -50,7 +49,7 @@ def duplicate_keys(bronze: Bronze) -> DataFrame:
         rows.select(
             F.lit(feed).alias("dataset"),
             F.col(business_key(feed)).alias("business_key"),
-            row_digest(source_columns(feed)).alias("version"),
+            F.array(*[F.col(name).cast("string") for name in source_columns(feed)]).alias("version"),
             "ingested_at",
         )
         for feed, rows in bronze._asdict().items()
