@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.operators.frames import literal_rows
+
 # The text form behind record_hash. Stored hashes stay comparable only while these two stay the same.
 FIELD_SEPARATOR = "||"
 NULL_MARKER = "<null>"
@@ -29,14 +31,15 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
 
 
-def keyed_token(value: Column | str, secret: str) -> Column:
+def keyed_token(spark: SparkSession, value: Column | str, secret: str) -> Column:
     """The HMAC-SHA-256 in hex of a text column: stable under one secret and unguessable without it.
 
-    The key is the SHA-256 of the secret, so the secret's own text never enters a query plan.
+    The key is the SHA-256 of the secret. It travels as a row of data, so query plans and event logs don't show it.
     """
     if not secret:
         raise ValueError("A token needs a secret that is not empty.")
     key = hashlib.sha256(secret.encode()).digest().ljust(_HMAC_BLOCK, b"\0")
-    inner_key, outer_key = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (_INNER_PAD, _OUTER_PAD))
-    inner = F.unhex(F.sha2(F.concat(inner_key, F.encode(value, "UTF-8")), 256))
-    return F.sha2(F.concat(outer_key, inner), 256)
+    padded = [bytes(byte ^ pad for byte in key) for pad in (_INNER_PAD, _OUTER_PAD)]
+    keys = literal_rows(spark, [padded], "inner_key binary, outer_key binary")
+    inner = F.unhex(F.sha2(F.concat(keys.select("inner_key").scalar(), F.encode(value, "UTF-8")), 256))
+    return F.sha2(F.concat(keys.select("outer_key").scalar(), inner), 256)

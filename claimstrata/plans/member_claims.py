@@ -91,7 +91,7 @@ def masked_claims(silver: DataFrame, secret: str) -> DataFrame:
     """Silver rows for analysts: a keyed token for the member, and no name, city, birthday or day of service."""
     return silver.select(
         "claim_id",
-        keyed_token("member_id", secret).alias("member_token"),
+        keyed_token(silver.sparkSession, "member_id", secret).alias("member_token"),
         F.year("date_of_birth").alias("birth_year"),
         *("gender", "member_state", "plan_id", "provider_id", "provider_specialty", "claim_month"),
         *("diagnosis_code", "procedure_code", "claim_status", "billed_amount", "paid_amount"),
