@@ -3,11 +3,22 @@
 import logging
 
 from claimstrata.jobs.lake import Lake
-from claimstrata.jobs.runner import run_layers
+from claimstrata.jobs.runner import run_layers, withdraw_delivery
 from claimstrata.quality.gate import QualityGateError
 from claimstrata.session import build_session
-from claimstrata.settings import Feed, Gates, Settings, load_settings
+from claimstrata.settings import Feed, Gates, Settings, Storage, load_settings
 
-__all__ = ["Feed", "Gates", "Lake", "QualityGateError", "Settings", "build_session", "load_settings", "run_layers"]
+__all__ = [
+    "Feed",
+    "Gates",
+    "Lake",
+    "QualityGateError",
+    "Settings",
+    "Storage",
+    "build_session",
+    "load_settings",
+    "run_layers",
+    "withdraw_delivery",
+]
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

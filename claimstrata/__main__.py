@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from claimstrata.jobs.runner import ALL_LAYERS, run_layers
+from claimstrata.jobs.runner import ALL_LAYERS, run_layers, withdraw_delivery
 from claimstrata.quality.gate import QualityGateError
 from claimstrata.session import build_session
 from claimstrata.settings import LAYERS, load_settings
@@ -22,13 +22,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--config", required=True, help="YAML file with the lake's settings")
     parser.add_argument("--layer", default=ALL_LAYERS, choices=(*LAYERS, ALL_LAYERS))
     parser.add_argument("--run-time", help="scheduled time of the run in ISO form; pass the same on a retry")
+    parser.add_argument("--withdraw", metavar="TIME", help="take the delivery of this time back out, in place of a run")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimstrata").setLevel(logging.INFO)
     settings = load_settings(options.config)
     try:
-        run_layers(build_session(settings.spark), settings, options.layer, options.run_time)
+        if options.withdraw:
+            withdraw_delivery(build_session(settings.spark), settings, options.withdraw)
+        else:
+            run_layers(build_session(settings.spark), settings, options.layer, options.run_time)
     except QualityGateError as failure:
         print(failure, file=sys.stderr)
         return GATE_FAILED

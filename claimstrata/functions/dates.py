@@ -37,21 +37,16 @@ def in_utc(moment: Column) -> Column:
 
 
 def utc_text(moment: datetime | str | None = None) -> str:
-    """A moment, or the present one, as ISO text in UTC. A moment without a zone is taken to be in UTC."""
+    """A moment, or the present one, as Spark prints it in UTC. A moment without a zone is taken to be in UTC."""
     if moment is None:
         moment = datetime.now(timezone.utc)
     elif isinstance(moment, str):
         moment = datetime.fromisoformat(moment)
     if moment.tzinfo is not None:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return moment.isoformat(sep=" ")
+    return moment.isoformat(sep=" ", timespec="microseconds").rstrip("0").rstrip(".")
 
 
 def high_water_mark(rows: DataFrame, column: str) -> str | None:
     """The latest value of a timestamp column as ISO text, or None without any."""
     return rows.agg(F.max(column).cast("string")).first()[0]
-
-
-def time_span(rows: DataFrame, column: str) -> tuple[str | None, str | None]:
-    """The earliest and the latest value of a timestamp column as ISO text, both None without any."""
-    return tuple(rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first())

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+from claimstrata.operators.frames import stack
 from claimstrata.plans.landing import ingest_month
 from claimstrata.plans.member_claims import Bronze
 from claimstrata.plans.summaries import GOLD_TABLES
-from claimstrata.schemas import FEEDS
+from claimstrata.schemas import FEEDS, business_key
 from claimstrata.session import Item, Result, side_by_side
-from claimstrata.settings import Settings
+from claimstrata.settings import Settings, Storage
 from claimstrata.sources.filesystem import Document
 from claimstrata.sources.manifest import MonthManifest
 from claimstrata.sources.table import Table
@@ -39,21 +40,36 @@ class Lake:
         self.settings = settings
         self._should_stop = should_stop
         self._system = settings.folder("system")
-        self.member_claims = self.table("silver", "member_claims")
+        self.member_claims = self.table("silver", "member_claims", bucket_by=["claim_id"])
         self.manifest = MonthManifest(spark, f"{self._system}/months_for_gold.json")
         self.metrics_manifest = MonthManifest(spark, f"{self._system}/months_for_metrics.json")
 
     def table(self, layer: str, name: str, **layout: object) -> Table:
-        """A table of a layer, by claim month unless `layout` says otherwise."""
-        path = f"{self.settings.folder(layer)}/{name}"
-        return Table(self.spark, path, file_format=self.settings.table_format(layer), **layout)
+        """A table of a layer, by claim month unless `layout` or the table's own settings say otherwise."""
+        storage = self.settings.tables.get(name, Storage())
+        if storage.partition_by is not None and list(storage.partition_by) != ["claim_month"]:
+            layout = {"partition_by": storage.partition_by}
+        return Table(
+            self.spark,
+            f"{self.settings.folder(layer)}/{name}",
+            file_format=storage.format or self.settings.table_format(layer),
+            options=storage.options,
+            buckets=storage.buckets,
+            **layout,
+        )
 
     def bronze(self, feed: str) -> Table:
-        """A feed's table, by month of ingestion: new rows go to one partition and old ones are rarely touched."""
-        return self.table("bronze", feed, partition_by="ingest_month", derive=ingest_month)
+        """A feed's table, by month of ingestion and by the hash of what a merge finds replaced rows by."""
+        keys = {own.name: own.merge_keys for own in self.settings.feeds}
+        bucket_by = [*(keys[feed] if feed in keys else [business_key(feed)]), "record_hash"]
+        return self.table("bronze", feed, partition_by="ingest_month", derive=ingest_month, bucket_by=bucket_by)
+
+    def receipt(self, feed: str, number: int) -> str:
+        """The Parquet folder with the rows, as they came, of the files that were new to one merge."""
+        return f"{self._system}/receipts/{feed}/receipt={number}"
 
     def change_log(self, feed: str, version: int) -> str:
-        """The Parquet folder with the rows that the merge which made a version wrote to a feed's table."""
+        """The Parquet folder with the rows that a version added to a feed's table, and those that it removed."""
         return f"{self._system}/change_log/{feed}/version={version}"
 
     def summary(self, name: str) -> Table:
@@ -67,6 +83,10 @@ class Lake:
     def read_bronze(self) -> Bronze:
         return Bronze(*(self.bronze(feed).read() for feed in FEEDS))
 
+    def count_bronze(self) -> int:
+        """The rows of the three bronze tables together."""
+        return stack(rows.select() for rows in self.read_bronze()).count()
+
     def each(self, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
         """Work on independent tables at the same time, as far as the settings allow."""
         return side_by_side(self.spark, action, items, self.settings.parallel_writes)

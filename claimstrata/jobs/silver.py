@@ -11,10 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from claimstrata.functions.dates import high_water_mark
-from claimstrata.jobs.bronze import changed_keys, settled_version
+from claimstrata.jobs.bronze import Progress, changed_keys, settled
 from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
-from claimstrata.operators.partitions import Partition, as_partitions, in_partitions
+from claimstrata.operators.partitions import Partition, as_partitions, in_partitions, partitions_of
 from claimstrata.operators.staging import stage
 from claimstrata.plans.cleaning import clean_claims, with_claim_month
 from claimstrata.plans.impact import claims_to_rebuild, impacted_by_keys, impacted_since
@@ -37,36 +37,47 @@ def run(lake: Lake) -> dict[str, DataFrame]:
 
 
 def sync_claims(lake: Lake) -> None:
-    """Update the claims table in the cheapest way that is safe. If bronze hasn't changed, nothing is read."""
-    settings, progress = lake.settings, lake.progress(CLAIMS_STEP)
-    versions = {feed: settled_version(lake, feed) for feed in FEEDS}
-    rules = {"high_cost_threshold": settings.high_cost_threshold, "exact": settings.exact_silver}
-    known = progress.read()
-    built_from = known.get("bronze_versions", {})
-    if not _can_merge(lake) or known.get("rules", rules) != rules:
+    """Update the claims table in the cheapest way that is safe. If bronze hasn't changed, nothing is read.
+
+    The high-water mark cannot show a file that came late or a delivery that was withdrawn. Bronze's change log is
+    followed then, as it always is for exact silver.
+    """
+    states, known = _bronze_states(lake), lake.progress(CLAIMS_STEP).read()
+    current, built_from = _description(lake, states), known.get("bronze_versions", {})
+    since = [(state, built_from.get(feed, 0)) for feed, state in states.items()]
+    is_late = any(state.changed_by(known.get("merged_through", ""), version) for state, version in since)
+    deletes = lake.settings.exact_silver or any(state.withdrawn_version > version for state, version in since)
+    if not _can_merge(lake) or known.get("rules", current["rules"]) != current["rules"]:
         build(lake, lake.read_bronze())
-    elif built_from == versions and "mark" not in known:
+    elif built_from == current["bronze_versions"] and "mark" not in known:
         return
-    elif not settings.exact_silver:
+    elif not (is_late or deletes):
         merge_since_mark(lake, lake.read_bronze())
     else:
         changed = [changed_keys(lake, feed, built_from.get(feed, -1)) for feed in FEEDS]
         if any(keys is None for keys in changed):
             build(lake, lake.read_bronze())
         else:
-            merge_changed_keys(lake, lake.read_bronze(), Bronze(*changed))
-    progress.write({"bronze_versions": versions, "rules": rules})
+            merge_changed_keys(lake, lake.read_bronze(), Bronze(*changed), deletes)
+    lake.progress(CLAIMS_STEP).write(current)
+
+
+def note_as_current(lake: Lake) -> None:
+    """Record that the claims table was built from what bronze holds now."""
+    lake.progress(CLAIMS_STEP).write(_description(lake, _bronze_states(lake)))
 
 
 def build(lake: Lake, bronze: Bronze) -> None:
-    """Write the claims table in full and list all its months, emptied ones too, for refreshing."""
+    """Write the claims table in full and list all its months, before and after, for refreshing."""
     settings, progress = lake.settings, lake.progress(CLAIMS_STEP)
     mode = "overwrite" if settings.incremental else settings.write_mode
     if not lake.member_claims.accepts(mode):
         return
     progress.write({"building": True})
+    _announce(lake, _stored_months(lake))
+    lake.member_claims.size_for(bronze.claims)
     lake.member_claims.write(member_claims(bronze, settings.high_cost_threshold), mode)
-    _announce(lake, lake.member_claims.partitions())
+    _announce(lake, _stored_months(lake))
     progress.write({})
 
 
@@ -78,15 +89,15 @@ def merge_since_mark(lake: Lake, bronze: Bronze) -> list[Partition]:
     """
     if not _can_merge(lake):
         build(lake, bronze)
-        return lake.member_claims.partitions()
+        return _stored_months(lake)
     months = _merge(lake, bronze, impacted_since(bronze, _hold_mark(lake)), delete_invalid=False)
     lake.progress(CLAIMS_STEP).forget("mark")
     return months
 
 
-def merge_changed_keys(lake: Lake, bronze: Bronze, changed: Bronze) -> list[Partition]:
-    """Rebuild the claims that the changed keys reach and delete those that are no longer valid."""
-    return _merge(lake, bronze, impacted_by_keys(bronze.claims, changed), delete_invalid=True)
+def merge_changed_keys(lake: Lake, bronze: Bronze, changed: Bronze, delete_invalid: bool = True) -> list[Partition]:
+    """Rebuild the claims that the changed keys reach, by default deleting those that are gone or no longer valid."""
+    return _merge(lake, bronze, impacted_by_keys(bronze.claims, changed), delete_invalid)
 
 
 def backfill(lake: Lake, bronze: Bronze, months: Iterable[object]) -> None:
@@ -108,6 +119,26 @@ def refresh_metrics(lake: Lake) -> list[Partition]:
     return months
 
 
+def _bronze_states(lake: Lake) -> dict[str, Progress]:
+    return {feed: settled(lake, feed) for feed in FEEDS}
+
+
+def _description(lake: Lake, states: dict[str, Progress]) -> dict[str, object]:
+    """What a claims table that is up to date was built from, and by which rules."""
+    return {
+        "bronze_versions": {feed: state.version for feed, state in states.items()},
+        "merged_through": max(state.merged_through or "" for state in states.values()),
+        "rules": {"high_cost_threshold": lake.settings.high_cost_threshold, "exact": lake.settings.exact_silver},
+    }
+
+
+def _stored_months(lake: Lake) -> list[Partition]:
+    table = lake.member_claims
+    if table.partition_by == ["claim_month"] or not table.exists():
+        return table.partitions()
+    return partitions_of(table.read())
+
+
 def _can_merge(lake: Lake) -> bool:
     settings = lake.settings
     is_whole = lake.member_claims.exists() and not lake.progress(CLAIMS_STEP).read().get("building")
@@ -133,13 +164,13 @@ def _merge(lake: Lake, bronze: Bronze, impacted: DataFrame, delete_invalid: bool
         claim_ids = stage(scratch, impacted.select("claim_id"), ["claim_id"]).keys
         if claim_ids.is_empty():
             return []
-        valid, old_months = together(
+        valid, losing = together(
             lake.spark,
-            lambda: stage(scratch, claims_to_rebuild(bronze.claims, claim_ids), settings.silver_keys, "claim_month"),
-            lambda: table.partitions_holding(claim_ids),
+            lambda: stage(scratch, claims_to_rebuild(bronze.claims, claim_ids), settings.silver_keys, table.folder()),
+            lambda: table.folders_holding(claim_ids),
         )
-        months = as_partitions(old_months + valid.partitions)
+        months = table.partitions(losing + valid.partitions)
         _announce(lake, months)
         rebuilt = silver_rows(valid.rows, bronze.members, bronze.providers, settings.high_cost_threshold)
-        table.merge(rebuilt, claim_ids if delete_invalid else valid.keys, months)
+        table.merge(rebuilt, claim_ids if delete_invalid else valid.keys, losing, valid.partitions)
     return months

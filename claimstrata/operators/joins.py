@@ -93,7 +93,10 @@ def lookup(
 
 
 def split_by_heat(
-    rows: DataFrame, on: str, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    on: str | Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Compute a result per key in two ways that give the same rows.
 
@@ -103,7 +106,7 @@ def split_by_heat(
     frequent = hot_keys(rows, on)
     if not frequent:
         return ordinary(rows)
-    is_hot = F.isnull(on) | _is_among(_digest(rows, on), frequent)
+    is_hot = _digest(rows, on).isNull() | _is_among(_digest(rows, on), frequent)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

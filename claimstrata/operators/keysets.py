@@ -1,4 +1,4 @@
-"""Filtering a large table by the keys of a change, without shuffling the rows that the change doesn't touch."""
+"""Filtering a large table by the keys of a change, which are broadcast only after they have been measured."""
 
 from __future__ import annotations
 
@@ -10,24 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.operators.joins import HotKeys, hot_keys, salted_join
+from claimstrata.operators.joins import hot_keys, salted_join, split_by_heat
 from claimstrata.operators.merge import has_key
 
-# The most that is broadcast: 64 MB of keys, or a Bloom filter of two million 64-bit words.
+# The most keys that are broadcast, in bytes.
 MAX_KEY_BYTES = 64 * 2**20
-MAX_FILTER_WORDS = 2**21
 
-# Four keys to a word let one stranger in 200 pass. Sixteen let one in 6 pass, and more are not worth the scan.
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
-_BITS_PER_KEY = 4
 _BYTES_PER_ROW = 16
 
 
-def key_volume(columns: Sequence[str]) -> Column:
-    """Aggregate: how many rows have a whole key, and about how many bytes those keys take."""
-    is_whole = has_key(columns)
-    width = F.when(is_whole, F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_ROW)
-    return F.struct(F.count_if(is_whole), F.coalesce(F.sum(width), F.lit(0)))
+def key_volume(columns: Sequence[str], where: Column | None = None) -> Column:
+    """Aggregate: how many rows have a whole key and meet the condition, and about how many bytes their keys take."""
+    counts = has_key(columns) if where is None else has_key(columns) & where
+    width = F.when(counts, F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_ROW)
+    return F.struct(F.count_if(counts), F.coalesce(F.sum(width), F.lit(0)))
 
 
 class Screened(NamedTuple):
@@ -45,14 +41,9 @@ class Screened(NamedTuple):
 class KeySet:
     """The rows of a DataFrame as a set of keys. Repeats don't matter, and a key with a null matches nothing.
 
-    The keys should be cheap to read again. They are measured first, unless their `key_volume` is given, and their
-    size decides how a table meets them:
-
-    - Up to `MAX_KEY_BYTES` they are broadcast, and no row of the table is shuffled.
-    - Beyond that a Bloom filter is broadcast, and only the rows that pass it are shuffled for the exact join.
-    - Beyond what that filter can tell apart, all rows are shuffled.
-
-    The results are exact in each case, and a shuffle spreads the rows of a hot key over many tasks.
+    The keys should be cheap to read again. They are measured first, unless their `key_volume` is given. Up to
+    `MAX_KEY_BYTES` they are broadcast, and no row of the table is shuffled. Beyond that both sides are shuffled,
+    with the rows of a hot key spread over many tasks. The results are the same.
     """
 
     def __init__(self, keys: DataFrame, volume: Sequence[int] | None = None) -> None:
@@ -60,84 +51,53 @@ class KeySet:
         self._keys = keys.where(has_key(self.columns))
         self._count, size = volume or self._keys.agg(key_volume(self.columns)).first()[0]
         self.is_small = size <= MAX_KEY_BYTES
-        self._fits_filter = self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD
 
     def is_empty(self) -> bool:
         return self._count == 0
 
     def screen(self, rows: DataFrame) -> Screened:
         """Set aside as many rows as possible without a shuffle, ahead of an exact join on the keys."""
-        if not (self.is_small or self._fits_filter):
-            return Screened(rows.where(F.lit(False)), rows)
-        join = self._join_keys if self.is_small else self._join_filter
-        return Screened(join(rows, "left_anti"), join(rows, "left_semi"))
+        if self.is_small:
+            return Screened(self.without(rows), self.matching(rows))
+        return Screened(rows.where(F.lit(False)), rows)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self.is_small:
-            return self._join_keys(rows, "left_semi")
-        return self._join_keys(self.screen(rows).candidates, "left_semi", hot_keys(rows, self.columns))
+        return self._filter(rows, "left_semi")
 
-    def without(self, rows: DataFrame) -> DataFrame:
-        """The rows that have none of the keys."""
-        in_place, shuffled = self.remainder(rows)
-        return in_place.union(shuffled)
+    def without(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The rows that have none of the keys.
 
-    def remainder(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of `without`: those still grouped as they were read, and those that a shuffle had to rule out."""
-        if self.is_small:
-            return self._join_keys(rows, "left_anti"), rows.where(F.lit(False))
-        strangers, candidates = self.screen(rows)
-        return strangers, self._join_keys(candidates, "left_anti", hot_keys(rows, self.columns))
+        If they have to be shuffled and `tasks` is given, all but those of hot keys end up in the task with the
+        number `hash(key) mod tasks`. A writer can rely on that and needs no shuffle of its own.
+        """
+        if self.is_small or tasks is None:
+            return self._filter(rows, "left_anti")
+
+        def dealt_by_key(ordinary: DataFrame) -> DataFrame:
+            keys = self._keys.distinct().hint("merge")
+            return ordinary.repartition(tasks, *self.columns).join(keys, self.columns, "left_anti")
+
+        return split_by_heat(rows, self.columns, dealt_by_key, self.without).select(*rows.columns)
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """All rows, with a column that says whether each has one of the keys."""
         if self.is_empty():
             return rows.withColumn(name, F.lit(False))
         marks = self._keys.distinct().withColumn(name, F.lit(True))
-        if self.is_small:
-            marked = rows.join(F.broadcast(marks), self.columns, "left")
-        else:
-            marked = salted_join(rows, marks.hint("merge"), self.columns, "left", hot_keys(rows, self.columns))
-        return marked.withColumn(name, F.isnotnull(name))
+        return self._join(rows, marks, "left").withColumn(name, F.isnotnull(name))
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        return self._join(rows, self._keys if self.is_small else self._keys.distinct(), how).select(*rows.columns)
 
-    def flag_candidates(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like `flag`, but true for all candidates of `screen`. It needs no shuffle and is exact if `is_small`."""
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self.is_small:
-            return self.flag(rows, name)
-        if self._fits_filter:
-            return self._join_filter(rows, "left").select(*rows.columns, F.isnotnull("_word").alias(name))
-        return rows.withColumn(name, F.lit(True))
-
-    def _join_keys(self, rows: DataFrame, how: str, hot: HotKeys = ()) -> DataFrame:
-        keys = F.broadcast(self._keys) if self.is_small else self._keys.distinct().hint("merge")
-        return salted_join(rows, keys, self.columns, how, hot).select(*rows.columns)
-
-    def _join_filter(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join with the Bloom filter, in which a key's hash picks one word and sets a few of its bits."""
-        words = min(self._count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-        digest = F.xxhash64(*[F.col(name).cast("string") for name in self.columns])
-        word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % words
-        chosen = [_bit(F.shiftright(digest, 6 * place)) for place in range(_BITS_PER_KEY)]
-        bits = reduce(lambda left, right: left.bitwiseOR(right), chosen)
-        bloom = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), how)
+            return rows.join(F.broadcast(keys), self.columns, how)
+        return salted_join(rows, keys.hint("merge"), self.columns, how, hot_keys(rows, self.columns))
 
 
 def matching_any(rows: DataFrame, key_sets: Mapping[str, KeySet], or_where: Column) -> DataFrame:
-    """The rows that have a key of any set or meet a condition, with a flag named for each set.
-
-    The rows are read once, and only those that are a candidate for something reach a shuffle.
-    """
-    is_wanted = reduce(or_, map(F.col, key_sets), or_where)
+    """The rows that have a key of any set or meet a condition, with a flag named for each set."""
     for name, keys in key_sets.items():
-        rows = keys.flag_candidates(rows, name)
-    for name, keys in key_sets.items():
-        if not keys.is_small:
-            rows = keys.flag(rows.where(is_wanted).drop(name), name)
-    return rows.where(is_wanted)
-
-
-def _bit(number: Column) -> Column:
-    """A word in which only the bit that the number's last six bits name is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+        rows = keys.flag(rows, name)
+    return rows.where(reduce(or_, map(F.col, key_sets), or_where))

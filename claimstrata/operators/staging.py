@@ -21,10 +21,10 @@ class Staged(NamedTuple):
     partitions: list[Partition]
 
 
-def stage(scratch: Scratch, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> Staged:
-    """Write the rows to scratch space. Without `partition_by` no partitions are listed."""
+def stage(scratch: Scratch, rows: DataFrame, keys: Sequence[str], partition_by: Column | str | None = None) -> Staged:
+    """Write the rows to scratch space, and list the values of `partition_by`, such as a table's folders."""
     measures = {"volume": key_volume(keys)}
-    if partition_by:
+    if partition_by is not None:
         measures["partitions"] = partition_set(partition_by)
     stored, found = scratch.keep_measured(rows, **measures)
     return Staged(stored, KeySet(stored.select(*keys), found["volume"]), partitions_in(found.get("partitions", [])))

@@ -99,30 +99,39 @@ def member_versions(stored: DataFrame, delivered: DataFrame | None = None) -> Da
 
     Of several rows with the same time, the last delivered one counts, or else the stored one with the greatest
     hash. That leaves at most one row per member and load, which is all that the window over a member sees.
+    `seen_at` lists the loads in which each version was sent, so that a late delivery can be fitted in between.
     """
     observed = stored.select(
         *source_columns("members"),
         F.coalesce("ingested_at", instant(BEGINNING_OF_TIME)).alias("valid_from"),
         stored_hash(stored).alias("record_hash"),
     )
-    precedence = ["record_hash"]
+    return _versions(observed.withColumn("version_no", F.lit(1)), delivered, "record_hash")
+
+
+def continued_versions(versions: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What the latest stored versions of some members become through a delivery. The numbering goes on from them."""
+    observed = versions.select(*source_columns("members"), "version_no", F.explode("seen_at").alias("valid_from"))
+    return _versions(observed, delivered, "version_no")
+
+
+def _versions(observed: DataFrame, delivered: DataFrame | None, tie_break: str) -> DataFrame:
+    precedence = [tie_break]
     if delivered is not None:
         observed = stack([observed, delivered.withColumnRenamed("delivered_at", "valid_from")])
-        precedence = [*FILE_ORDER, "record_hash"]
+        precedence = [*FILE_ORDER, tie_break]
     observed = latest_per_key(observed.where(F.isnotnull("member_id")), ["member_id", "valid_from"], precedence)
-    in_time = Window.partitionBy("member_id").orderBy("valid_from")
-    record = F.struct(*_MEMBER_ATTRIBUTES)
+    member = Window.partitionBy("member_id")
+    in_time, record = member.orderBy("valid_from"), F.struct(*_MEMBER_ATTRIBUTES)
+    earlier_versions = F.coalesce(F.min("version_no").over(member), F.lit(1)) - 1
     return (
-        observed.withColumn("is_resend", record.eqNullSafe(F.lag(record).over(in_time)))
-        .where("NOT is_resend")
-        .select(
-            "member_id",
-            F.row_number().over(in_time).alias("version_no"),
-            *_MEMBER_ATTRIBUTES,
-            "valid_from",
-            F.lead("valid_from").over(in_time).alias("valid_to"),
-        )
+        observed.withColumn("is_change", ~record.eqNullSafe(F.lag(record).over(in_time)))
+        .withColumn("version_no", earlier_versions + F.count_if("is_change").over(in_time).cast("int"))
+        .withColumn("seen_at", F.collect_list("valid_from").over(Window.partitionBy("member_id", "version_no")))
+        .where("is_change")
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
         .withColumn("is_current", F.isnull("valid_to"))
+        .select("member_id", "version_no", *_MEMBER_ATTRIBUTES, "valid_from", "valid_to", "is_current", "seen_at")
     )
 
 

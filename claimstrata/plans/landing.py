@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_start
 from claimstrata.functions.fingerprints import record_hash
-from claimstrata.operators.frames import stack
+from claimstrata.operators.joins import lookup
 from claimstrata.operators.merge import (
     INCOMING,
     UpdateCondition,
@@ -28,6 +28,9 @@ from claimstrata.schemas import INGESTION_COLUMNS, bronze_columns, source_column
 
 FILE_ORDER = ("source_file", "line_no")
 
+# Which record a bronze row is, and which delivered file it came from.
+PROVENANCE = ("source_file", "record_hash", "ingested_at")
+
 
 def ingest_month() -> Column:
     """The month in which a row landed, which bronze is partitioned by."""
@@ -103,18 +106,17 @@ def merged_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     return upsert(stored, changes, keys, _replaces(stored))
 
 
-def written_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only the rows that `merged_rows` writes: the entries of the change log.
+def log_entries(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `merged_rows` writes, flagged as `added`, and the stored rows that they replace."""
+    updates = with_incoming(stored, changes, keys, "inner").where(_replaces(stored)(F.col(INCOMING)))
+    old = F.struct(*stored.columns, F.lit(False).alias("added"))
+    new = F.struct(*[F.col(INCOMING)[name].alias(name) for name in stored.columns], F.lit(True).alias("added"))
+    inserts = unmatched(changes, stored, keys).select(*stored.columns, F.lit(True))
+    return updates.select(F.inline(F.array(old, new))).union(inserts)
 
-    `replaced` describes the stored row that each takes the place of, and is null for an insert.
-    """
-    incoming = F.col(INCOMING)
-    replaced = F.struct(
-        F.col(stored.columns[0]).alias("business_key"), "record_hash", ingest_month().alias("ingest_month")
-    )
-    updates = (
-        with_incoming(stored, changes, keys, "inner")
-        .where(_replaces(stored)(incoming))
-        .select(f"{INCOMING}.*", replaced.alias("replaced"))
-    )
-    return stack([updates, unmatched(changes, stored, keys)]).select(*stored.columns, "replaced")
+
+def differing_keys(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key whose rows differ between two states, all rows of both. Those of `after` are flagged as `added`."""
+    both = before.withColumn("added", F.lit(False)).union(after.withColumn("added", F.lit(True)))
+    balance = both.groupBy(*keys, *PROVENANCE).agg(F.expr("sum(IF(added, 1, -1)) AS gained"))
+    return lookup(both, balance.where("gained != 0").select(*keys).distinct(), keys, "left_semi").select(*both.columns)

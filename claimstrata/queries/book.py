@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
+from claimstrata.jobs.silver import build
+from claimstrata.operators.frames import stack
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, partitions_of
 from claimstrata.operators.staging import stage
@@ -54,10 +56,20 @@ class Book:
         """Feeds that read the typed deliveries."""
         return [Feed(name, input_path(self._data_dir, DELIVERY_TABLES[name]), "deliveries") for name in names]
 
-    def new_lake(self, gates: Gates = Gates(fail_on_error=False), **settings: object) -> Lake:
-        """An empty lake in the shared scratch folder, whose gates report but don't stop unless told to."""
+    def delivery_times(self) -> list[str]:
+        """The times of the deliveries of all feeds, in order."""
+        return partitions_of(stack(self.deliveries(feed).select("delivered_at") for feed in FEEDS), "delivered_at")
+
+    def new_lake(self, gates: Gates = Gates(fail_on_error=False, offending_values=0), **settings: object) -> Lake:
+        """An empty lake in the shared scratch folder, whose gates only count failures unless told to do more."""
         return Lake(self.spark, Settings(Scratch(self.spark).path, gates=gates, **settings))
 
+    def lake_with_silver(self) -> Lake:
+        """A new lake with silver stored as it was before the deliveries, whose net changes are worked out meanwhile."""
+        lake = self.new_lake()
+        together(self.spark, lambda: build(lake, self.landed), lambda: self.merged)
+        return lake
+
     @cached_property
     def scratch(self) -> Scratch:
         return Scratch(self.spark)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstrata.functions.dates import instant
 from claimstrata.jobs import bronze
+from claimstrata.jobs.member_history import MemberHistory
 from claimstrata.operators.frames import stack
-from claimstrata.operators.keysets import KeySet
+from claimstrata.operators.partitions import partitions_of
 from claimstrata.plans import history
 from claimstrata.plans.landing import stamp, with_record_hash
 from claimstrata.queries.book import Book
@@ -108,14 +110,13 @@ def claim_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the members as versions, then close and add versions for the members that the deliveries name."""
+    """Store the members as versions, then let each delivery in turn close and add versions in that table."""
     book = Book(spark, data_dir)
-    landed, delivered = book.table("members"), book.deliveries("members")
-    table = book.new_lake().table("silver", "member_history", partition_by="year", derive=lambda: F.year("valid_from"))
-    table.overwrite(history.member_versions(landed))
-    named = KeySet(delivered.select("member_id"))
-    table.merge(book.scratch.keep(history.member_versions(named.matching(landed), delivered)), named)
-    return table.read()
+    versions, delivered = MemberHistory(book.new_lake()), book.deliveries("members")
+    versions.start_from(book.table("members"))
+    for time in partitions_of(delivered, "delivered_at"):
+        versions.advance(delivered.where(F.col("delivered_at") == instant(time)))
+    return versions.read()
 
 
 def claims_with_plan_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.jobs import silver
-from claimstrata.jobs.lake import Lake
 from claimstrata.jobs.publish import publish_summary
 from claimstrata.operators.frames import literal_rows
-from claimstrata.operators.partitions import flag_partitions, partitions_of
+from claimstrata.operators.partitions import flag_partitions
 from claimstrata.plans import audits, cleaning, impact
 from claimstrata.plans.member_claims import Bronze, masked_claims
 from claimstrata.plans.summaries import METRICS
 from claimstrata.queries.book import Book
-from claimstrata.session import together
 
 # Where the masking secret is looked for. Spark redacts settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.claimstrata.masking.secret"
@@ -65,16 +63,10 @@ def impacted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.month_traffic(book.silver, book.impacted_ids, book.rebuilt)
 
 
-def _before_the_deliveries(book: Book, lake: Lake) -> None:
-    """Store silver as built from the landed tables, while the deliveries' net changes are worked out."""
-    together(book.spark, lambda: silver.build(lake, book.landed), lambda: book.merged)
-
-
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored silver after the deliveries by rebuilding only the claims touched since its mark."""
     book = Book(spark, data_dir)
-    lake = book.new_lake()
-    _before_the_deliveries(book, lake)
+    lake = book.lake_with_silver()
     silver.merge_since_mark(lake, book.merged)
     return lake.member_claims.read()
 
@@ -85,8 +77,7 @@ def silver_incremental_with_deletes(spark: SparkSession, data_dir: str) -> DataF
     The backlog is taken in one step. Day by day, as under `Settings.exact_silver`, the rows come out the same.
     """
     book = Book(spark, data_dir)
-    lake = book.new_lake()
-    _before_the_deliveries(book, lake)
+    lake = book.lake_with_silver()
     silver.merge_changed_keys(lake, book.merged, Bronze(*(rows.where("written") for rows in book.merged)))
     return lake.member_claims.read()
 
@@ -94,8 +85,7 @@ def silver_incremental_with_deletes(spark: SparkSession, data_dir: str) -> DataF
 def silver_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the claim deliveries, recompute the stored metrics of the affected months only."""
     book = Book(spark, data_dir, delivering=["claims"])
-    lake = book.new_lake()
-    _before_the_deliveries(book, lake)
+    lake = book.lake_with_silver()
     silver.refresh_metrics(lake)
     silver.merge_since_mark(lake, book.merged)
     refreshed = silver.refresh_metrics(lake)
@@ -105,11 +95,11 @@ def silver_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_manifest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after a silver run has added its months to those that gold has not yet worked off."""
     book = Book(spark, data_dir, delivering=["claims"])
-    manifest, pending = book.new_lake().manifest, book.pending_months()
-    manifest.add(pending)
-    added = partitions_of(impact.month_traffic(book.silver, book.impacted_ids, book.rebuilt))
-    manifest.add(added)
-    months = [(month, month in pending, month in added) for month in manifest.read()]
+    lake, pending = book.lake_with_silver(), book.pending_months()
+    lake.manifest.clear()
+    lake.manifest.add(pending)
+    added = silver.merge_since_mark(lake, book.merged)
+    months = [(month, month in pending, month in added) for month in lake.manifest.months()]
     listed = literal_rows(spark, months, "claim_month string, was_pending boolean, added_by_run boolean")
     return listed.withColumn("claim_month", F.col("claim_month").cast("date"))
 
@@ -117,16 +107,15 @@ def month_manifest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild just the pending months of stored silver from merged bronze, and list what each month holds."""
     book = Book(spark, data_dir)
-    lake = book.new_lake()
-    _before_the_deliveries(book, lake)
+    lake = book.lake_with_silver()
     if months := book.pending_months():
         silver.backfill(lake, book.merged, months)
     return flag_partitions(audits.month_inventory(lake.member_claims.read()), months, "replaced")
 
 
-def masked_member_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_member_claims(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Publish the silver claims with each member replaced by a token. There is no default secret."""
-    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
+    secret = secret or spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"Give the masking secret in the setting {SECRET_SETTING} or in {SECRET_VARIABLE}.")
     book = Book(spark, data_dir)

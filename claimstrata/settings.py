@@ -35,6 +35,7 @@ class Feed:
         schema: The declared schema to read with; the feed's name if left out.
         options: Reader options. CSV files are taken to have a header unless these say otherwise.
         keys: The columns to merge on; the business key if left out. An empty list reloads the table instead.
+        base: For plain files, a folder above them. `source_file` is then the path below it, not the whole URI.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Feed:
     schema: str = ""
     options: Mapping[str, str] = field(default_factory=dict)
     keys: Sequence[str] | None = None
+    base: str = ""
 
     def __post_init__(self) -> None:
         columns = self.columns
@@ -65,10 +67,39 @@ class Feed:
 
 @dataclass(frozen=True)
 class Gates:
-    """Whether each layer is validated after it is written, and whether a failed rule ends the run."""
+    """The checks that follow each layer.
+
+    Attributes:
+        enabled: Validate each layer after it is written.
+        fail_on_error: End the run when a rule fails.
+        offending_values: How many of a failed rule's most frequent values its report lists. Finding them costs a
+            second scan of a table that has failed; 0 spares it.
+    """
 
     enabled: bool = True
     fail_on_error: bool = True
+    offending_values: int = 20
+
+
+@dataclass(frozen=True)
+class Storage:
+    """How one table is stored. Whatever is left out follows the layer's defaults.
+
+    Attributes:
+        format: `parquet` or `orc`.
+        options: Options of Spark's writer, such as `compression` and `maxRecordsPerFile`.
+        partition_by: Other partition columns than the month, or none. Such a table is always written in full.
+        buckets: Into how many folders a hash of the key divides each month of a bronze table or of the silver
+            claims. By default the size of the first load decides. The number is fixed once the table exists.
+    """
+
+    format: str | None = None
+    options: Mapping[str, object] = field(default_factory=dict)
+    partition_by: Sequence[str] | None = None
+    buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        require_one_of("table format", self.format or TABLE_FORMATS[0], TABLE_FORMATS)
 
 
 @dataclass(frozen=True)
@@ -80,6 +111,7 @@ class Settings:
         feeds: What bronze lands.
         paths: Other locations for any of those folders.
         formats: The table format per layer; Parquet if left out.
+        tables: The storage of single tables, by their names.
         incremental: Merge changes into stored tables. When off, every run builds every table in full.
         write_mode: What a run with `incremental` off does with existing bronze and silver tables.
         silver_keys: The claim columns on which rebuilt rows replace stored silver rows. Empty means full builds.
@@ -95,6 +127,7 @@ class Settings:
     feeds: Sequence[Feed] = ()
     paths: Mapping[str, str] = field(default_factory=dict)
     formats: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, Storage] = field(default_factory=dict)
     incremental: bool = True
     write_mode: str = "overwrite"
     silver_keys: Sequence[str] = ("claim_id",)
@@ -113,6 +146,9 @@ class Settings:
         for layer, table_format in self.formats.items():
             require_one_of("layer", layer, LAYERS)
             require_one_of("table format", table_format, TABLE_FORMATS)
+        for name, storage in self.tables.items():
+            if self.incremental and storage.partition_by is not None and list(storage.partition_by) != ["claim_month"]:
+                raise ValueError(f"Incremental runs work month by month; turn them off to partition {name} otherwise.")
         if self.silver_keys and "claim_id" not in self.silver_keys:
             raise ValueError("Silver is rebuilt claim by claim, so its merge keys must include claim_id.")
         for key in self.silver_keys:
@@ -131,7 +167,7 @@ class Settings:
 def load_settings(path: str | Path) -> Settings:
     """Read settings from a YAML file whose keys are the attributes of `Settings`.
 
-    `feeds` maps each feed's name to its attributes. Relative locations start at the file's own folder.
+    `feeds` and `tables` map names to attributes. Relative locations start at the file's own folder.
     """
     import yaml
 
@@ -144,7 +180,9 @@ def load_settings(path: str | Path) -> Settings:
     values["root"] = locate(values["root"])
     values["paths"] = {name: locate(location) for name, location in values.get("paths", {}).items()}
     values["gates"] = Gates(**values.get("gates", {}))
+    values["tables"] = {name: Storage(**storage) for name, storage in values.get("tables", {}).items()}
     values["feeds"] = [
-        Feed(name, **{**feed, "path": locate(feed["path"])}) for name, feed in values.get("feeds", {}).items()
+        Feed(name, **feed | {place: locate(feed[place]) for place in ("path", "base") if place in feed})
+        for name, feed in values.get("feeds", {}).items()
     ]
     return Settings(**values)

@@ -20,8 +20,12 @@ class MonthManifest:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._document = Document(spark, path)
 
+    def months(self) -> list[str]:
+        """The pending months in order, never None. A missing or cleared manifest is empty."""
+        return self._document.read().get("months", [])
+
     def read(self) -> list[Partition]:
-        """The pending months in order. A missing or cleared manifest is empty."""
+        """The partitions to refresh: the pending months, followed by None if undated claims have changed."""
         stored = self._document.read()
         return stored.get("months", []) + ([None] if stored.get("undated") else [])
 

@@ -1,13 +1,14 @@
-"""Partitioned Parquet or ORC tables, changed a partition at a time by Spark's dynamic overwrite."""
+"""Parquet or ORC tables, changed a folder at a time by Spark's dynamic overwrite and by appending."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, as_partitions, in_partitions, partitions_of
@@ -15,45 +16,60 @@ from claimstrata.session import shuffle_partitions, side_by_side
 from claimstrata.settings import TABLE_FORMATS, WRITE_MODES, require_one_of
 from claimstrata.sources.filesystem import Document, Location
 
+# A new table gets one key bucket for each so many bytes of the files that it is built from, if that makes two.
+SOURCE_BYTES_PER_BUCKET = 4 * 2**30
+MAX_BUCKETS = 1024
+
 # The folder name that Spark gives to the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STRAY_ROW = "A row lies outside the partitions being replaced"
 _LAYOUT_FILE = "_layout.json"
 _STAGING_PREFIX = ".spark-staging-"
+_BUCKET = "key_bucket"
 _BATCH = "batch_id"
 _MOST_SUMMARY_WRITERS = 32
 
 
 class Table:
-    """A folder with one subfolder per value of a date or integer column, which any Spark job can read.
+    """A folder with a subfolder for each partition and, below those, for each key bucket. Any Spark job can read it.
 
-    Spark writes new files aside and swaps whole partitions in when the job commits. So a table can be
-    rewritten from its own rows, lost tasks are simply retried, and a failed job leaves the table as it was.
-    A small layout file records the schema, which keeps the column order and spares readers the inference.
+    Spark writes new files aside and swaps whole folders in when the job commits. So a table can be rewritten from
+    its own rows, lost tasks are simply retried, and a failed job leaves the table as it was. A table with neither
+    partitions nor buckets has no folder to swap, and can only be written whole, from other tables. A small layout
+    file records the schema, which keeps the column order and spares readers the inference.
 
     Args:
-        partition_by: The partition column.
-        derive: Computes the partition column where it is not part of the rows; readers then don't see it.
+        partition_by: The partition columns, if any. Changing a part of the table needs dates or integers in them.
+        derive: Computes the one partition column where it is not part of the rows; readers then don't see it.
         summary: The partitions are known to be small, so each is written by a task of its own. Otherwise Spark
-            splits large partitions and combines small ones by their measured size.
+            splits large folders and combines small ones by their measured size.
+        options: Options of Spark's writer, such as `compression` and `maxRecordsPerFile`.
+        bucket_by, buckets: The columns whose hash divides each partition, and into how many folders. The number is
+            fixed by the first write, or before that by `size_for`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str = "claim_month",
+        partition_by: str | Sequence[str] = "claim_month",
         file_format: str = "parquet",
         derive: Callable[[], Column] | None = None,
         summary: bool = False,
+        options: Mapping[str, object] | None = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
     ) -> None:
         require_one_of("table format", file_format, TABLE_FORMATS)
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         self._format = file_format
         self._derive = derive
         self._summary = summary
+        self._options = dict(options or {})
+        self._bucket_by = list(bucket_by)
+        self._wanted_buckets = buckets if bucket_by else 0
         self._folder = Location(spark, path)
         self._layout = Document(spark, f"{path}/{_LAYOUT_FILE}")
 
@@ -61,16 +77,46 @@ class Table:
         """Whether a first write has completed, even one without rows."""
         return "schema" in self._layout.read()
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that have a folder, emptied ones included."""
-        prefix = f"{self.partition_by}="
-        values = [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
-        return as_partitions(None if value == _NULL_PARTITION else value for value in values)
+    def size_for(self, source: DataFrame) -> None:
+        """Give a new table as many buckets as the files of its source call for, unless the number is set."""
+        if self._wanted_buckets is None:
+            needed = min(math.ceil(_file_bytes(source) / SOURCE_BYTES_PER_BUCKET), MAX_BUCKETS)
+            self._wanted_buckets = needed if needed > 1 else 0
+
+    def folder(self) -> Column:
+        """The folder that a row belongs in."""
+        computed = self._computed_columns()
+        values = {name: computed.get(name, F.col(name)).cast("string") for name in self._levels()}
+        parts = [F.concat(F.lit(f"{name}="), F.nvl(value, F.lit(_NULL_PARTITION))) for name, value in values.items()]
+        return F.concat_ws("/", *parts)
+
+    def folders(self) -> list[str]:
+        """The folders that hold rows."""
+        emptied = self._emptied()
+        return [folder for folder in self._all_folders() if folder not in emptied]
+
+    def folders_holding(self, keys: KeySet) -> list[str]:
+        """Where rows with these keys are stored. Only the key columns are scanned."""
+        return [] if keys.is_empty() or not self.exists() else self._folders_of(keys.matching(self._scan()))
+
+    def folders_in_buckets_of(self, rows: DataFrame) -> list[str]:
+        """The folders, of any partition, in which stored rows with the keys of these rows would lie."""
+        if not self._buckets():
+            return self.folders()
+        buckets = {f"{_BUCKET}={value}" for value in partitions_of(rows.select(self._bucket().alias(_BUCKET)), _BUCKET)}
+        return [folder for folder in self.folders() if folder.rpartition("/")[2] in buckets]
+
+    def partitions(self, folders: Iterable[str] | None = None) -> list[Partition]:
+        """The values of the first partition column that have rows, or those of some folders."""
+        return as_partitions(map(_partition_of, self.folders() if folders is None else folders))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the columns in the order they were written in."""
-        rows = self._scan(partitions)
-        return rows.drop(self.partition_by) if self._derive else rows
+        return self.read_folders(None if partitions is None else self._folders_in(partitions))
+
+    def read_folders(self, folders: Collection[str] | None) -> DataFrame:
+        """The rows in those of the folders that exist. No other folder's files are listed."""
+        return self._scan(folders).drop(*self._computed_columns())
 
     def accepts(self, mode: str) -> bool:
         """Whether a write in one of Spark's save modes would take place; `error` raises if it wouldn't."""
@@ -90,72 +136,141 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows, and their schema, the whole table."""
-        self._replace(self._grouped(self._with_partition(rows)), self.partitions())
+        self._replace(self._grouped(rows.withColumns(self._computed_columns())), self.folders())
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
-        """Make these rows the content of the given partitions; one that gets no rows ends up empty.
+        """Make these rows the content of the given partitions; one that gets no rows is no longer listed.
 
         Raises:
             ValueError: No partition is given, or a row belongs to another one. The table stays as it was.
         """
-        partitions = as_partitions(partitions)
-        self._replace(self._grouped(self._confined(rows, partitions)), partitions)
-
-    def partitions_holding(self, keys: KeySet) -> list[Partition]:
-        """Where rows with these keys are stored. Only the key columns are scanned."""
-        if keys.is_empty() or not self.exists():
-            return []
-        return partitions_of(keys.matching(self._scan()), self.partition_by)
+        if not self.partition_by:
+            raise ValueError(f"The table at {self.path} has no partitions to replace.")
+        partitions, column = as_partitions(partitions), self.partition_by[0]
+        checked = F.when(in_partitions(column, partitions), F.col(column)).otherwise(F.raise_error(_STRAY_ROW))
+        try:
+            self._replace(self._grouped(self._conformed(rows).withColumn(column, checked)), self._folders_in(partitions))
+        except PySparkException as error:
+            if _STRAY_ROW in str(error):
+                raise ValueError(f"{_STRAY_ROW} in {self.path}.") from error
+            raise
 
-    def merge(self, rows: DataFrame, removed: KeySet, partitions: Iterable[object] | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        removed: KeySet,
+        rewritten: Collection[str] | None = None,
+        gaining: Collection[str] | None = None,
+    ) -> None:
         """Take out the stored rows with the removed keys and add the new rows, creating a missing table.
 
-        Only the partitions that lose or gain a row are rewritten; pass them if they are already known. The rows
-        that stay are written back by the tasks that read them, without a shuffle. If `removed` covers the keys
-        of `rows`, repeating an interrupted merge completes it without doubling anything.
+        Only the folders that lose a row are rewritten, and their other rows cross one shuffle at most. New rows for
+        other folders are appended afterwards. If `removed` covers the keys of `rows`, repeating an interrupted
+        merge completes it without doubling anything.
+
+        Args:
+            rewritten: The folders to rewrite, if known. They must include `folders_holding(removed)`.
+            gaining: The folders of the new rows, if known. When all of them are rewritten, there is a single commit.
         """
         if not self.exists():
             self.overwrite(rows)
             return
-        self._require_whole()
-        if partitions is None:
-            partitions = partitions_of(self._with_partition(rows), self.partition_by) + self.partitions_holding(removed)
-        if partitions := as_partitions(partitions):
-            in_place, shuffled = removed.remainder(self._scan(partitions))
-            self._replace(in_place.union(self._grouped(shuffled.union(self._confined(rows, partitions)))), partitions)
+        if not self._levels():
+            raise ValueError(f"The table at {self.path} needs partitions or buckets to be merged into.")
+        rows, rewritten = self._conformed(rows), set(self.folders_holding(removed) if rewritten is None else rewritten)
+        all_rewritten = gaining is not None and rewritten.issuperset(gaining)
+        if rewritten:
+            is_rewritten = F.lit(True) if all_rewritten else self.folder().isin(sorted(rewritten))
+            self._replace(self._staying(removed, rewritten).union(self._grouped(rows.where(is_rewritten))), rewritten)
+            rows = rows.where(~is_rewritten)
+        if not all_rewritten:
+            self._save(self._grouped(rows), "append")
 
     def delete(self, removed: KeySet) -> None:
         """Take out the stored rows with these keys. Nothing is written if there are none."""
-        self.merge(self.read([]), removed, self.partitions_holding(removed))
+        self.merge(self.read().where(F.lit(False)), removed, gaining=[])
+
+    def claim_for_stream(self) -> None:
+        """Inside `foreachBatch`, note which stream writes the table. Its batch numbers mean nothing to another one.
+
+        Raises:
+            ValueError: A stream with another checkpoint has written the table.
+        """
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._claim_folder()
+        if self._layout.read().get("stream", stream) != stream:
+            raise ValueError(f"The table at {self.path} was written by a stream with another checkpoint.")
+        self._layout.update(stream=stream)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a micro-batch in subfolders of its own, so that a replayed batch overwrites itself."""
-        self._save(self._grouped(self._conformed(rows)).withColumn(_BATCH, F.lit(batch_id)), "overwrite", [_BATCH])
+        """Append a micro-batch. Its files carry its number, so that a replay can first take back what it wrote."""
+        self.claim_for_stream()
+        if self.exists() and self._layout.read().get("last_batch") == batch_id:
+            is_own = F.col(_BATCH).eqNullSafe(batch_id)
+            if folders := self._folders_of(self._scan(with_batch=True).where(is_own)):
+                self._replace(self._scan(folders, with_batch=True).where(~is_own).drop(_BATCH), folders)
+        self._layout.update(last_batch=batch_id)
+        numbered = self._grouped(self._conformed(rows)).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        self._save(numbered, "append" if self.exists() else "overwrite")
 
     def _schema(self) -> StructType | None:
         stored = self._layout.read().get("schema")
         return None if stored is None else StructType.fromJson(stored)
 
-    def _scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The stored rows with their partition column. Only the folders of the wanted partitions are listed."""
+    def _buckets(self) -> int:
+        stored = self._layout.read() if self._bucket_by else {}
+        return stored.get("buckets", 0) if stored else self._wanted_buckets or 0
+
+    def _bucket(self) -> Column:
+        """It uses the hash of Spark's shuffles, so a shuffle into a multiple of the buckets keeps them apart."""
+        return F.pmod(F.hash(*self._bucket_by), F.lit(self._buckets()))
+
+    def _levels(self) -> list[str]:
+        return [*self.partition_by, _BUCKET] if self._buckets() else self.partition_by
+
+    def _computed_columns(self) -> dict[str, Column]:
+        derived = {self.partition_by[0]: self._derive()} if self._derive else {}
+        return derived | ({_BUCKET: self._bucket()} if self._buckets() else {})
+
+    def _all_folders(self) -> list[str]:
+        folders = [""]
+        for level in self._levels():
+            entries = ((parent, name) for parent in folders for name in self._folder.names(parent))
+            folders = [f"{parent}/{name}".lstrip("/") for parent, name in entries if name.startswith(f"{level}=")]
+        return sorted(filter(None, folders))
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in self._folder.names(folder) if name.startswith("part-")]
+
+    def _emptied(self) -> dict[str, list[str]]:
+        """The folders that still hold nothing but the empty file that they were overwritten with."""
+        noted = self._layout.read().get("emptied", {})
+        return {folder: files for folder, files in noted.items() if self._data_files(folder) == files}
+
+    def _folders_in(self, partitions: Iterable[object]) -> list[str]:
+        wanted = set(as_partitions(partitions))
+        return [folder for folder in self.folders() if _partition_of(folder) in wanted]
+
+    def _folders_of(self, scanned: DataFrame) -> list[str]:
+        levels = self._levels()
+        found = scanned.select(*levels).distinct().select(*[F.col(name).cast("string") for name in levels]).collect()
+        return sorted("/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in levels) for row in found)
+
+    def _scan(self, folders: Collection[str] | None = None, with_batch: bool = False) -> DataFrame:
+        """The stored rows with the columns that their folders stand for."""
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}; run the job that writes it first.")
+        self._require_whole()
+        schema = schema.add(_BATCH, "long") if with_batch else schema
         paths = [self.path]
-        if partitions is not None:
-            wanted = set(as_partitions(partitions))
-            paths = [f"{self.path}/{self._folder_of(value)}" for value in self.partitions() if value in wanted]
+        if folders is not None:
+            paths = [f"{self.path}/{folder}" for folder in sorted(set(folders).intersection(self._all_folders()))]
         return self.spark.read.load(paths, self._format, schema, basePath=self.path).to(schema)
 
-    def _folder_of(self, partition: Partition) -> str:
-        return f"{self.partition_by}={partition or _NULL_PARTITION}"
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition_by, self._derive()) if self._derive else rows
-
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The rows with the stored columns, in order. A write that keeps old files must not change the columns."""
-        rows, schema = self._with_partition(rows), self._schema()
+        rows, schema = rows.withColumns(self._computed_columns()), self._schema()
         if schema is None:
             return rows
         types = {field.name: field.dataType.simpleString() for field in schema}
@@ -163,64 +278,76 @@ class Table:
             raise ValueError(f"The table at {self.path} has the columns {types}, not {dict(rows.dtypes)}.")
         return rows if rows.columns == schema.names else rows.to(schema)
 
-    def _confined(self, rows: DataFrame, partitions: Sequence[Partition]) -> DataFrame:
-        """The conformed rows, with a check that fails the write if one lies outside the partitions."""
-        belongs = in_partitions(self.partition_by, partitions)
-        checked = F.when(belongs, F.col(self.partition_by)).otherwise(F.raise_error(_STRAY_ROW))
-        return self._conformed(rows).withColumn(self.partition_by, checked)
-
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        """The rows gathered by partition, so that a task writes few large files instead of one to each."""
-        if self._summary:
-            return rows.repartition(min(shuffle_partitions(self.spark), _MOST_SUMMARY_WRITERS), self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
-
-    def _replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Overwrite the partitions that get rows, then overwrite the other given ones with no rows.
-
-        Dynamic overwrite skips a partition that gets nothing. It is known by still holding an old file, which
-        saves computing the rows a second time.
+        """The rows gathered by folder, so that a task writes few large files instead of one to each."""
+        if self._summary and self.partition_by:
+            return rows.repartition(min(shuffle_partitions(self.spark), _MOST_SUMMARY_WRITERS), *self.partition_by)
+        return rows.hint("rebalance", *self._levels())
+
+    def _staying(self, removed: KeySet, folders: Collection[str]) -> DataFrame:
+        """The rows that a merge writes back. If the anti join shuffles them, that also sorts them into buckets."""
+        buckets = self._buckets() or 1
+        if removed.is_small or buckets == 1:
+            return removed.without(self._scan(folders))
+        if removed.columns != self._bucket_by:
+            return self._grouped(removed.without(self._scan(folders)))
+        return removed.without(self._scan(folders), tasks=buckets * math.ceil(shuffle_partitions(self.spark) / buckets))
+
+    def _replace(self, rows: DataFrame, folders: Collection[str]) -> None:
+        """Overwrite the folders that get rows, then overwrite the other given ones with no rows.
+
+        Dynamic overwrite skips a folder that gets nothing. It is known by still holding an old file, which saves
+        computing the rows a second time.
         """
-        old_files = {folder: next(self._folder.names(folder), None) for folder in map(self._folder_of, partitions)}
-        try:
-            self._save(rows, "overwrite")
-        except PySparkException as error:
-            if _STRAY_ROW in str(error):
-                raise ValueError(f"{_STRAY_ROW} in {self.path}.") from error
-            raise
-        skipped = [folder for folder, name in old_files.items() if name and self._folder.holds(f"{folder}/{name}")]
+        old_files = {folder: name for folder in folders for name in self._data_files(folder)[:1]}
+        self._save(rows, "overwrite")
+        skipped = [folder for folder, name in old_files.items() if self._folder.holds(f"{folder}/{name}")]
 
-        def empty(folder: str) -> None:
-            nothing = rows.drop(self.partition_by).where(F.lit(False))
-            nothing.write.save(f"{self.path}/{folder}", self._format, "overwrite")
+        def empty(folder: str) -> tuple[str, list[str]]:
+            nothing = rows.drop(*self._levels()).where(F.lit(False))
+            nothing.write.save(f"{self.path}/{folder}", self._format, "overwrite", **self._options)
+            return folder, self._data_files(folder)
 
-        side_by_side(self.spark, empty, skipped)
+        if skipped:
+            self._layout.update(emptied=self._emptied() | dict(side_by_side(self.spark, empty, skipped)))
 
-    def _save(self, rows: DataFrame, mode: str, subfolders: Sequence[str] = ()) -> None:
-        if not isinstance(rows.schema[self.partition_by].dataType, (DateType, IntegralType)):
-            raise ValueError(f"The partition column {self.partition_by} must hold dates or integers.")
-        layout = [self.partition_by, *subfolders]
-        self._claim_folder(layout)
-        rows.write.save(self.path, self._format, mode, layout, partitionOverwriteMode="dynamic")
-        fields = [field for field in rows.schema.toNullable() if field.name not in subfolders]
-        self._layout.update(schema=StructType(fields).jsonValue(), partitions=self.partitions())
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        layout, levels = self._claim_folder(), self._levels()
+        self._require_whole()
+        rows.write.save(self.path, self._format, mode, levels, **self._options, partitionOverwriteMode="dynamic")
+        schema = StructType([field for field in rows.schema.toNullable() if field.name != _BATCH])
+        self._layout.update(**layout, schema=schema.jsonValue(), folders=self._all_folders())
 
     def _require_whole(self) -> None:
-        """Spark swaps a partition in by removing the old folder first. Never build on a crash between the two steps."""
-        lost = as_partitions(set(self._layout.read()["partitions"]) - set(self.partitions()))
-        if lost and any(name.startswith(_STAGING_PREFIX) for name in self._folder.names()):
+        """Spark swaps a folder in by removing the old one first. Never build on a crash between the two steps."""
+        if not any(name.startswith(_STAGING_PREFIX) for name in self._folder.names()):
+            return
+        if lost := sorted(set(self._layout.read().get("folders", [])) - set(self._all_folders())):
             raise OSError(
-                f"A commit to {self.path} was cut off. Move {', '.join(map(self._folder_of, lost))} back from its "
+                f"A commit to {self.path} was cut off. Move {', '.join(lost)} back from its "
                 f"{_STAGING_PREFIX}* folder, then run the job again."
             )
 
-    def _claim_folder(self, layout: list[str]) -> None:
+    def _claim_folder(self) -> dict[str, object]:
         """Write only into an empty folder or a table laid out the same way, so a wrong path harms nothing."""
-        wanted = {"format": self._format, "partition_by": layout}
+        wanted = {"format": self._format, "partition_by": self._levels(), "buckets": self._buckets()}
         stored = self._layout.read()
         if not stored:
-            if any(_LAYOUT_FILE not in name for name in self._folder.names()):
+            if any(_LAYOUT_FILE not in name and name != "_temporary" for name in self._folder.names()):
                 raise FileExistsError(f"{self.path} holds files that are not a table of this library.")
             self._layout.write(wanted)
-        elif any(stored[name] != value for name, value in wanted.items()):
+        elif any(stored[name] != wanted[name] for name in ("format", "partition_by")):
             raise ValueError(f"{self.path} is stored as {stored['format']} by {stored['partition_by']}.")
+        return wanted
+
+
+def _partition_of(folder: str) -> Partition:
+    value = folder.partition("/")[0].partition("=")[2]
+    return None if value == _NULL_PARTITION else value
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plan reads."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(leaf.relation().sizeInBytes() for leaf in files)

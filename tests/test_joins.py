@@ -89,12 +89,9 @@ def test_lookup_spreads_hot_and_null_keys_when_it_must_shuffle(spark, nothing_fi
     assert largest_share(lookup(skewed, table, "key")) < 1 / 4
 
 
-@pytest.mark.parametrize(
-    ("key_bytes", "filter_words"), [(2**20, 64), (0, 64), (0, 1)], ids=["broadcast", "bloom filter", "shuffle"]
-)
-def test_key_set_is_exact_at_every_size(spark, monkeypatch, key_bytes, filter_words):
+@pytest.mark.parametrize("key_bytes", [2**20, 0], ids=["broadcast", "shuffle"])
+def test_key_set_is_exact_at_every_size(spark, monkeypatch, key_bytes):
     monkeypatch.setattr(keysets, "MAX_KEY_BYTES", key_bytes)
-    monkeypatch.setattr(keysets, "MAX_FILTER_WORDS", filter_words)
     records = [(str(number % 1500), number % 2) for number in range(3000)]
     records += [("7", 1)] * 1500 + [(None, 1), ("7", None)]
     wanted = [(str(number), 1) for number in range(900)] + [("7", 1), (None, 1), ("7", None)]
@@ -102,17 +99,12 @@ def test_key_set_is_exact_at_every_size(spark, monkeypatch, key_bytes, filter_wo
     whole = {key for key in wanted if None not in key}
     assert_same_rows(keys.matching(rows), [row for row in records if row in whole])
     assert_same_rows(keys.without(rows), [row for row in records if row not in whole])
+    assert_same_rows(keys.without(rows, tasks=3), [row for row in records if row not in whole])
     assert_same_rows(keys.flag(rows, "found"), [(*row, row in whole) for row in records])
     either = [(*row, row in whole) for row in records if row in whole or row[0] is None]
     assert_same_rows(matching_any(rows, {"found": keys}, F.isnull("key")), either)
 
 
-def test_bloom_filter_keeps_most_other_rows_out_of_the_shuffle(spark, nothing_fits):
-    strangers, candidates = KeySet(spark.range(1000)).screen(spark.range(100_000))
-    assert 1000 <= candidates.count() < 3000
-    assert strangers.count() + candidates.count() == 100_000
-
-
 def test_large_key_set_spreads_the_copies_of_one_row(spark, nothing_fits, skewed):
     keys = KeySet(literal_rows(spark, [("hot",)], "key string"))
     assert largest_share(keys.matching(skewed.select("key"))) < 1 / 3

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from claimstrata.operators.partitions import in_partitions
 from claimstrata.sources.manifest import MonthManifest
 from claimstrata.sources.scratch import Scratch, shared_folder
 from claimstrata.sources.table import Table
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import assert_same_rows, data_files, plan_of, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 COLUMNS = "id string, claim_month date, amount int"
@@ -67,6 +68,47 @@ def test_replacing_months_empties_those_without_rows_and_leaves_the_others(table
     assert data_files(f"{table.path}/claim_month=2025-02-01") == february
 
 
+def test_an_emptied_month_is_no_longer_listed_or_written_until_it_gets_rows_again(table, rows):
+    table.replace_partitions(rows(), [JANUARY])
+    assert table.partitions() == ["2025-02-01", None]
+    january = data_files(f"{table.path}/claim_month=2025-01-01")
+    table.overwrite(rows(*STORED[1:]))
+    assert data_files(f"{table.path}/claim_month=2025-01-01") == january
+    table.write(rows(STORED[0]), "append")
+    assert table.partitions() == ["2025-01-01", "2025-02-01", None]
+
+
+def test_writer_options_apply_and_a_table_may_have_no_partitions(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), (), options={"compression": "gzip", "maxRecordsPerFile": 1})
+    for _ in range(2):
+        table.overwrite(rows(*STORED))
+    assert [name.endswith(".gz.parquet") and "/" not in name for name in data_files(tmp_path)] == [True] * 3
+    assert_same_rows(table.read(), STORED)
+    with pytest.raises(ValueError, match="needs partitions or buckets"):
+        table.delete(KeySet(rows(STORED[0]).select("id")))
+
+
+def test_a_large_source_gives_a_new_table_buckets_for_good(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr("claimstrata.sources.table.SOURCE_BYTES_PER_BUCKET", 500)
+    first, second = (Table(spark, str(tmp_path / "large"), bucket_by=["id"]) for _ in range(2))
+    first.size_for(table.read())
+    first.overwrite(table.read())
+    assert all("/key_bucket=" in folder for folder in second.folders()) and len(second.folders()) == 3
+    assert_same_rows(second.read(), STORED)
+
+
+def test_without_broadcasts_unchanged_rows_cross_one_shuffle_and_stay_together(spark, nothing_fits, tmp_path, monkeypatch):
+    stored = spark.range(4000).selectExpr("string(id) AS id", "DATE '2025-01-01' AS claim_month", "1 AS wide")
+    table, changed = Table(spark, str(tmp_path), bucket_by=["id"], buckets=8), stored.where("id % 10 = 0")
+    table.overwrite(stored)
+    plans, save = [], Table._save
+    monkeypatch.setattr(Table, "_save", lambda own, rows, mode: (plans.append(plan_of(rows)), save(own, rows, mode)))
+    table.delete(KeySet(changed.select("id")))
+    (plan,) = plans
+    assert len(re.findall(r"\) Exchange\nInput.*wide", plan)) == 1
+    assert len(data_files(tmp_path)) == 8 and table.read().count() == 3600
+
+
 @pytest.mark.parametrize(("months", "message"), [([], "at least one"), ([JANUARY], "outside")])
 def test_replacing_refuses_no_months_and_rows_outside_them(table, rows, months, message):
     with pytest.raises(ValueError, match=message):
@@ -88,12 +130,13 @@ def test_merge_moves_a_row_and_can_be_repeated(table, rows):
     assert data_files(f"{table.path}/claim_month=2025-02-01") == february
 
 
-def test_merge_refuses_a_table_that_lost_a_month_in_a_cut_off_commit(table, rows):
+def test_nothing_reads_or_writes_a_table_that_lost_a_month_in_a_cut_off_commit(table, rows):
     january, staging = Path(table.path, "claim_month=2025-01-01"), Path(table.path, ".spark-staging-1")
     staging.mkdir()
     waiting, new = january.rename(staging / january.name), rows(("d", JANUARY, 4))
-    with pytest.raises(OSError, match="Move claim_month=2025-01-01 back"):
-        table.merge(new, KeySet(new.select("id")))
+    for use in (table.read, lambda: table.write(new, "append"), lambda: table.merge(new, KeySet(new.select("id")))):
+        with pytest.raises(OSError, match="Move claim_month=2025-01-01 back"):
+            use()
     waiting.rename(january)
     table.merge(new, KeySet(new.select("id")))
     assert_same_rows(table.read(), [*STORED, ("d", JANUARY, 4)])
@@ -143,6 +186,7 @@ def test_manifest_is_sorted_has_no_repeats_and_keeps_earlier_months(spark, tmp_p
     manifest.add([FEBRUARY])
     manifest.add([None, "2025-02-01", JANUARY])
     assert manifest.read() == ["2025-01-01", "2025-02-01", None]
+    assert manifest.months() == ["2025-01-01", "2025-02-01"]
     manifest.clear([JANUARY, None])
     assert manifest.read() == ["2025-02-01"]
     manifest.clear()
@@ -153,7 +197,10 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     other = Scratch(spark)
     with Scratch(spark) as scratch:
         assert Path(scratch.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-        assert scratch.keep(spark.range(3)).count() == 3
+        kept = scratch.keep(spark.range(3))
+        assert kept.count() == 3
+        scratch.release(kept)
+        assert not data_files(scratch.path)
     assert not Path(scratch.path).exists() and Path(other.path).exists()
 
 
