@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number
-from claimstrata.functions.money import sum_cents, to_money, total
+from claimstrata.functions.money import exact_sum, to_money, total
 from claimstrata.operators.frames import stack
 from claimstrata.operators.ordered import block_offsets, percent_rounded_up
 from claimstrata.plans.cleaning import dated_claims
@@ -17,8 +17,8 @@ from claimstrata.plans.cleaning import dated_claims
 # The dimensions of the cost report, each with the flag that says it is totalled over.
 _SUBTOTAL_FLAGS = {"claim_month": "all_months", "plan_id": "all_plans", "member_state": "all_states"}
 
-# Yearly totals are ranked in blocks of this many cents, so a block has at most as many different totals.
-_BLOCK_CENTS = 100_000
+# Yearly totals are ranked in blocks of this width, so a block has at most one different total for each cent.
+_BLOCK_AMOUNT = 1000
 
 
 def plan_trend(silver: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def plan_trend(silver: DataFrame) -> DataFrame:
     monthly = (
         silver.where(F.isnotnull("claim_month"))
         .groupBy("plan_id", "claim_month")
-        .agg(sum_cents("paid_amount").alias("paid"))
+        .agg(exact_sum("paid_amount").alias("paid"))
     )
     calendar = Window.partitionBy("plan_id").orderBy(month_number("claim_month"))
     this_year = Window.partitionBy("plan_id", F.year("claim_month")).orderBy("claim_month")
@@ -45,6 +45,41 @@ def plan_trend(silver: DataFrame) -> DataFrame:
     ).withColumn("year_over_year_ratio", F.try_divide("total_paid_amount", "previous_year_paid"))
 
 
+def change_drivers(silver: DataFrame) -> DataFrame:
+    """The growth of each plan's paid claims over the same month a year earlier, as three indexes that multiply to it.
+
+    Volume is the growth in claims. Mix is what this month's procedures would have cost at last year's prices,
+    beyond that. Price is the rest. A procedure without claims last year is valued at this month's price.
+    """
+    cells = (
+        silver.where((F.col("claim_status") == "PAID") & F.isnotnull("claim_month"))
+        .groupBy("plan_id", "procedure_code", "claim_month")
+        .agg(F.count("*").alias("claims"), exact_sum("paid_amount").alias("paid"))
+        .withColumn("now", F.explode(F.lit([True, False])))
+        .withColumn("claim_month", F.add_months("claim_month", F.expr("IF(now, 0, 12)")))
+    )
+    sides = {"before": ~F.col("now"), "now": F.col("now")}
+    sums = {f"{name}_{side}": F.when(sides[side], F.col(name)) for name in ("claims", "paid") for side in sides}
+    at_base_prices = F.expr("coalesce(double(paid_before) / claims_before * claims_now, double(paid_now))")
+    return (
+        cells.groupBy("plan_id", "procedure_code", "claim_month")
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .groupBy("plan_id", "claim_month")
+        .agg(
+            *[F.sum(f"claims_{side}").alias(f"claims_{side}") for side in sides],
+            *[to_money(F.sum(f"paid_{side}")).alias(f"paid_{side}") for side in sides],
+            F.sum(at_base_prices).alias("paid_at_base_prices"),
+        )
+        .dropna(subset=["claims_before", "claims_now"])
+        .selectExpr(
+            "*",
+            "claims_now / claims_before AS volume_index",
+            "try_divide(paid_at_base_prices, paid_before * volume_index) AS mix_index",
+            "try_divide(paid_now, paid_at_base_prices) AS price_index",
+        )
+    )
+
+
 def subtotals(silver: DataFrame) -> DataFrame:
     """The cost report for every subset of month, plan and state, with exact distinct counts.
 
@@ -55,7 +90,7 @@ def subtotals(silver: DataFrame) -> DataFrame:
     dimensions = list(_SUBTOTAL_FLAGS)
     group = [*_SUBTOTAL_FLAGS.values(), *dimensions]
     cells = silver.groupBy(*dimensions).agg(
-        F.count("*").alias("claims"), sum_cents("billed_amount").alias("billed"), sum_cents("paid_amount").alias("paid")
+        F.count("*").alias("claims"), exact_sum("billed_amount").alias("billed"), exact_sum("paid_amount").alias("paid")
     )
     parties = (
         silver.selectExpr(*dimensions, "stack(2, true, provider_id, false, member_id) AS (is_provider, id)")
@@ -114,10 +149,10 @@ def concentration(claims: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50
     levels = (
         dated_claims(claims)
         .groupBy(F.year("service_date").alias("service_year"), "member_id")
-        .agg(F.round(sum_cents("paid_amount")).alias("level"))
+        .agg(F.round(exact_sum("paid_amount"), 2).alias("level"))
         .groupBy("service_year", "level")
         .agg(F.count("*").alias("members"))
-        .withColumns({"block": -F.floor(F.col("level") / _BLOCK_CENTS), "paid": F.expr("level * members")})
+        .withColumns({"block": -F.floor(F.col("level") / _BLOCK_AMOUNT), "paid": F.expr("level * members")})
     )
     cut_offs = (
         block_offsets(levels, ["service_year"], "block", {"members": F.col("members"), "paid": F.col("paid")})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number, parse_date
-from claimstrata.functions.money import sum_cents, to_money, total
+from claimstrata.functions.money import exact_sum, to_money, total
 from claimstrata.functions.text import as_code
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.frames import stack
@@ -31,7 +31,7 @@ def utilization(claims: DataFrame, members: DataFrame, year: int) -> DataFrame:
         clean_claims(claims)
         .where(F.year("service_date") == year)
         .groupBy("member_id")
-        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid"))
+        .agg(F.count("*").alias("claims"), exact_sum("paid_amount").alias("paid"))
     )
     return (
         enrolled.join(used, "member_id", "left")
@@ -96,7 +96,7 @@ def _features(rows: DataFrame) -> DataFrame:
     """Every window sees at most two rows per calendar month, and every group lies within one member."""
     months = rows.groupBy("member_id", "month", "claim_month").agg(
         F.count("*").alias("claim_count"),
-        sum_cents("paid_amount").alias("paid"),
+        exact_sum("paid_amount").alias("paid"),
         F.count_if(is_denied()).alias("denied"),
         F.count_if(is_high_cost()).alias("high_cost"),
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.functions.money import sum_cents, to_money
+from claimstrata.functions.money import exact_sum, to_money
 from claimstrata.operators.communities import find_communities
 from claimstrata.operators.frames import stack
 from claimstrata.operators.graphs import Graph
@@ -27,11 +27,11 @@ def peer_benchmark(claims: DataFrame) -> DataFrame:
         decided.groupBy("provider_id", "procedure_code").agg(
             F.count("*").alias("claims"),
             F.count_if(is_denied()).alias("denied"),
-            sum_cents("paid_amount").alias("paid"),
+            exact_sum("paid_amount").alias("paid"),
         )
     )
     norms = mix.groupBy("procedure_code").agg(
-        (F.sum("paid").cast("double") / 100 / F.sum("claims")).alias("usual_paid"),
+        (F.sum("paid").cast("double") / F.sum("claims")).alias("usual_paid"),
         (F.sum("denied") / F.sum("claims")).alias("usual_denied"),
     )
     reach = decided.groupBy("provider_id").agg(F.count_distinct("member_id").alias("members"))
@@ -54,12 +54,41 @@ def peer_benchmark(claims: DataFrame) -> DataFrame:
     )
 
 
+def panel_cost(claims: DataFrame) -> DataFrame:
+    """Per provider and year, the members who saw it on more days than any other, and the cost of all their care.
+
+    Ties go to the provider seen last, then to the smaller id. Every step is an aggregation, so a member or provider
+    with very many claims is reduced before each shuffle.
+    """
+    preference = F.struct(-F.col("days"), -F.unix_date("last_day"), "provider_id", "paid")
+    return (
+        dated_claims(claims)
+        .groupBy("member_id", F.year("service_date").alias("service_year"), "provider_id")
+        .agg(
+            F.count_distinct("service_date").alias("days"),
+            F.max("service_date").alias("last_day"),
+            F.count("*").alias("claims"),
+            exact_sum("paid_amount").alias("paid"),
+        )
+        .groupBy("member_id", "service_year")
+        .agg(F.min(preference).alias("main"), F.sum("claims").alias("claims"), F.sum("paid").alias("paid"))
+        .groupBy("main.provider_id", "service_year")
+        .agg(
+            F.count("*").alias("panel_members"),
+            F.sum("claims").alias("claim_count"),
+            to_money(F.sum("paid")).alias("total_paid_amount"),
+            to_money(F.sum("paid") - F.sum("main.paid")).alias("outside_paid_amount"),
+        )
+        .withColumn("paid_per_member", F.col("total_paid_amount") / F.col("panel_members"))
+    )
+
+
 def practice_segments(claims: DataFrame, segments: int = 5, min_claims: int = 20, seed: int = 1) -> DataFrame:
     """Peer groups of providers, by k-means on standardized volume, price level, denials and high-cost share."""
     count = F.count("*")
     profiles = clean_claims(claims).groupBy("provider_id").agg(
         count.alias("claim_count"),
-        (sum_cents("paid_amount").cast("double") / 100 / count).alias("mean_paid_amount"),
+        (exact_sum("paid_amount").cast("double") / count).alias("mean_paid_amount"),
         (F.count_if(is_denied()) / count).alias("denied_share"),
         (F.count_if(is_high_cost()) / count).alias("high_cost_share"),
     )

@@ -1,87 +1,70 @@
 """How much plan, member state and specialty each raise or lower the payment per claim, the others held equal.
 
-This is Bailey's minimum-bias method. It needs only the count and the payments of each combination of levels,
-so the claims are scanned once however many sweeps follow.
+This is Bailey's minimum-bias method. It needs only the count and the payments of each combination of levels, so
+the claims are scanned once. Those cells are stored once too, and each sweep writes nothing but the factors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.functions.money import sum_cents, to_money
-from claimstrata.operators.frames import literal_rows
-from claimstrata.operators.joins import lookup
+from claimstrata.functions.money import exact_sum, to_money
+from claimstrata.operators.frames import stack
+from claimstrata.operators.joins import HotKeys, fits_broadcast, hot_keys, salted_join
 from claimstrata.sources.scratch import Scratch
 
 DIMENSIONS = ("plan_id", "member_state", "provider_specialty")
 
-# Up to this many combinations, a few megabytes, are balanced in NumPy. Beyond it each step is a Spark job.
-MAX_LOCAL_CELLS = 100_000
+# Once a sweep changes no factor by more than this share, further ones would only stir the rounding errors.
+_SETTLED = 1e-13
 
 
-def relativities(silver: DataFrame, sweeps: int = 20, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def relativities(silver: DataFrame, sweeps: int = 20) -> DataFrame:
     """One factor per dimension and level, after `sweeps` passes over the dimensions starting from 1."""
     scratch = Scratch(silver.sparkSession)
     cells, found = scratch.keep_measured(
         silver.dropna(subset=list(DIMENSIONS))
         .groupBy(*DIMENSIONS)
-        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid")),
-        cells=F.count("*"),
+        .agg(F.count("*").alias("claims"), exact_sum("paid_amount").alias("paid")),
+        mean=F.sum("paid").cast("double") / F.sum("claims"),
     )
-    levels = _by_level(cells, "claims", "paid").agg(
-        F.sum("claims").alias("claim_count"), to_money(F.sum("paid")).alias("total_paid_amount")
+    levels = ", ".join(f"'{name}', {name}" for name in DIMENSIONS)
+    factors = scratch.keep(
+        cells.selectExpr(f"stack({len(DIMENSIONS)}, {levels}) AS (dimension, level)", "claims", "paid")
+        .groupBy("dimension", "level")
+        .agg(F.sum("claims").alias("claims"), F.sum("paid").alias("paid"), F.lit(1.0).alias("relativity"))
+    )
+    hot = None if fits_broadcast(factors) else {name: hot_keys(cells, name) for name in DIMENSIONS}
+    for _ in range(sweeps):
+        swept, moved = scratch.keep_measured(_sweep(cells, factors, found["mean"], hot), most=F.max("change"))
+        scratch.release(factors)
+        factors = swept
+        if (moved["most"] or 0) < _SETTLED:
+            break
+    return factors.select(
+        "dimension",
+        "level",
+        F.col("claims").alias("claim_count"),
+        to_money("paid").alias("total_paid_amount"),
+        "relativity",
     )
-    if found["cells"] <= max_local_cells:
-        balanced = _balance_in_numpy(cells.collect(), sweeps)
-        factors = literal_rows(silver.sparkSession, balanced, "dimension string, level string, relativity double")
-    else:
-        factors = _balance_in_spark(cells, sweeps, scratch)
-    return levels.join(factors, ["dimension", "level"])
-
-
-def _by_level(cells: DataFrame, *columns: str) -> GroupedData:
-    """The cells once for each dimension, grouped by their level in it; `place` is the dimension's position."""
-    levels = ", ".join(f"{place}, '{name}', {name}" for place, name in enumerate(DIMENSIONS))
-    stacked = cells.selectExpr(f"stack({len(DIMENSIONS)}, {levels}) AS (place, dimension, level)", *columns)
-    return stacked.groupBy("dimension", "level")
-
-
-def _balance_in_numpy(cells: Sequence[Row], sweeps: int) -> list[tuple[str, str, float]]:
-    if not cells:
-        return []
-    cells = sorted(cells)
-    claims, paid = (np.array([float(cell[name]) for cell in cells]) for name in ("claims", "paid"))
-    expected = claims * paid.sum() / claims.sum()
-    coded = {
-        name: np.unique(np.array([cell[name] for cell in cells], object), return_inverse=True) for name in DIMENSIONS
-    }
-    factors = {name: np.ones(len(levels)) for name, (levels, _) in coded.items()}
-    for name in DIMENSIONS * sweeps:
-        level_of = coded[name][1]
-        actual, modelled = np.bincount(level_of, paid), np.bincount(level_of, expected)
-        correction = np.divide(actual, modelled, out=np.ones_like(actual), where=modelled != 0)
-        factors[name] *= correction
-        expected *= correction[level_of]
-    return [
-        (name, level, float(factor))
-        for name in DIMENSIONS
-        for level, factor in zip(coded[name][0], factors[name], strict=True)
-    ]
 
 
-def _balance_in_spark(cells: DataFrame, sweeps: int, scratch: Scratch) -> DataFrame:
-    factor_columns = [f"{name}_factor" for name in DIMENSIONS]
-    cells = cells.withColumn("paid", F.col("paid").cast("double"))
-    mean = cells.agg(F.sum("paid") / F.sum("claims")).first()[0]
-    cells = cells.withColumns({"expected": F.col("claims") * mean, **dict.fromkeys(factor_columns, F.lit(1.0))})
-    correction = F.coalesce(F.try_divide(F.sum("paid"), F.sum("expected")), F.lit(1.0)).alias("correction")
-    for name in DIMENSIONS * sweeps:
-        corrected = {column: F.col(column) * F.col("correction") for column in ("expected", f"{name}_factor")}
-        cells = lookup(cells, cells.groupBy(name).agg(correction), name, "inner")
-        cells = scratch.keep(cells.withColumns(corrected).drop("correction"))
-    cells = cells.withColumn("factors", F.array(*factor_columns))
-    return _by_level(cells, "factors").agg(F.expr("max(factors[place]) AS relativity"))
+def _sweep(cells: DataFrame, factors: DataFrame, mean: float | None, hot: dict[str, HotKeys] | None) -> DataFrame:
+    """Balance one dimension after the other. The factors are broadcast, unless `hot` names the levels to salt."""
+    by_name = {name: factors.where(F.col("dimension") == name) for name in DIMENSIONS}
+    expected = F.sum(F.expr(" * ".join(["claims", *(f"{name}_factor" for name in DIMENSIONS)]))) * F.lit(mean)
+    correction = F.coalesce(F.try_divide(F.sum("paid").cast("double"), expected), F.lit(1.0))
+    for balanced in DIMENSIONS:
+        rated = cells
+        for name, own in by_name.items():
+            own = own.select(F.col("level").alias(name), F.col("relativity").alias(f"{name}_factor"))
+            rated = salted_join(rated, own, name, "inner", hot[name]) if hot else rated.join(F.broadcast(own), name)
+        by_name[balanced] = rated.groupBy(F.lit(balanced).alias("dimension"), F.col(balanced).alias("level")).agg(
+            F.sum("claims").alias("claims"),
+            F.sum("paid").alias("paid"),
+            (F.max(f"{balanced}_factor") * correction).alias("relativity"),
+            F.abs(correction - 1).alias("change"),
+        )
+    return stack(by_name.values())

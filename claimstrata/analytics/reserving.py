@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_number
-from claimstrata.functions.money import sum_cents, to_money
+from claimstrata.functions.money import exact_sum, to_money
 from claimstrata.plans.cleaning import dated_claims
 from claimstrata.sources.scratch import Scratch
 
@@ -20,7 +20,7 @@ def _lag_cells(claims: DataFrame) -> DataFrame:
         .withColumn("lag_months", lag)
         .where("lag_months >= 0")
         .groupBy("claim_month", "lag_months")
-        .agg(F.count("*").alias("claim_count"), sum_cents("paid_amount").alias("paid"))
+        .agg(F.count("*").alias("claim_count"), exact_sum("paid_amount").alias("paid"))
     )
 
 

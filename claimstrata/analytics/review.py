@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_start
-from claimstrata.functions.money import cents, to_money, total
+from claimstrata.functions.money import exact, to_money, total
 from claimstrata.operators.ordered import stratified_sample
 from claimstrata.operators.staging import without_singles
 from claimstrata.plans.cleaning import clean_claims, dated_claims, is_decided, is_denied, is_high_cost
@@ -37,7 +37,7 @@ def billed_twice(claims: DataFrame) -> DataFrame:
     """Services billed under several claim ids, and what was paid beyond the greatest single payment."""
     coded = dated_claims(claims).where(F.isnotnull("procedure_code"))
     repeated = without_singles(Scratch(claims.sparkSession), coded, _SERVICE)
-    per_claim = repeated.groupBy(*_SERVICE, "claim_id").agg(cents(F.max("paid_amount")).alias("paid"))
+    per_claim = repeated.groupBy(*_SERVICE, "claim_id").agg(exact(F.max("paid_amount")).alias("paid"))
     services = per_claim.groupBy(*_SERVICE).agg(
         F.count("*").alias("claim_count"),
         F.min("claim_id").alias("first_claim_id"),

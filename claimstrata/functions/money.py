@@ -1,11 +1,9 @@
 """Exact arithmetic on amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its terms, and so on partitioning and retries. Here an amount counts as a
-decimal number with six places. Amounts are added exactly and rounded once, halves away from zero, when they become
-money again. NaN, infinity and anything from `LARGEST_AMOUNT` up count as missing.
-
-Rows are worked on as integers, because turning a double into a decimal means printing and parsing it. Only the
-result of a group becomes a decimal.
+A sum of doubles depends on the order of its terms, and so on partitioning and retries. Here an amount counts as the
+decimal number that it prints as. Amounts are added exactly and rounded once, halves away from zero, when they become
+money again. NaN and infinity count as missing. No other amount is ever skipped: one that `EXACT_TYPE` cannot hold,
+from 1e21 up, fails the job, and so does such a sum.
 """
 
 from __future__ import annotations
@@ -15,10 +13,14 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LARGEST_AMOUNT = 1e16
+# It has all the places of any double from 1 up, and leaves a digit for the carry, so that Spark adds without rounding.
+# The warehouse SQL uses the same type.
+EXACT_TYPE = "decimal(37,16)"
+
+_TOO_LARGE = f"An amount of money is too large for {EXACT_TYPE}."
 
-_PARTS_PER_UNIT = 1_000_000
-_PARTS_PER_CENT = 10_000
+# Below this, a double that is a whole number of cents has at most 15 digits, and so prints as just those.
+_PLAIN_BELOW = 1e13
 
 
 def finite(amount: Column | str) -> Column:
@@ -26,64 +28,52 @@ def finite(amount: Column | str) -> Column:
     return F.when(F.abs(amount) < float("inf"), _column(amount))
 
 
-def cents(amount: Column | str) -> Column:
-    """The amount as exact decimal cents."""
-    return _as_cents(*_split(amount))
+def exact(amount: Column | str) -> Column:
+    """The amount as a decimal. Whole cents, as nearly all amounts are, get there without being printed and parsed."""
+    amount = _column(amount)
+    cents = F.rint(amount * 100)
+    is_plain = (cents / 100 == amount) & (F.abs(amount) < _PLAIN_BELOW)
+    return F.when(is_plain, (cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(EXACT_TYPE)).when(
+        F.abs(amount) < float("inf"), _held(amount)
+    )
 
 
-def sum_cents(amount: Column | str) -> Column:
-    """Aggregate: the exact sum as decimal cents, skipping nulls; null without any value."""
-    return _as_cents(*map(F.sum, _split(amount)))
+def exact_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum as a decimal, skipping nulls; null without any value."""
+    return F.when(F.count(finite(amount)) > 0, _held(F.sum(exact(amount))))
 
 
-def to_money(exact_cents: Column | str) -> Column:
-    """Decimal cents as an amount to the cent."""
-    return F.round(exact_cents).cast("double") / 100
+def to_money(exact_amount: Column | str) -> Column:
+    """A decimal as an amount to the cent."""
+    return F.round(exact_amount, 2).cast("double")
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum to the cent, skipping nulls; null without any value."""
-    return to_money(sum_cents(amount))
+    return to_money(exact_sum(amount))
 
 
 def mean(amount: Column | str) -> Column:
     """Aggregate: the mean to the cent, skipping nulls; null without any value."""
-    units, _ = _split(amount)
-    return _nearest_quotient(sum_cents(amount), F.count(units)) / 100
+    # With a divisor of few digits, Spark keeps 17 places of the quotient.
+    return to_money(F.try_divide(exact_sum(amount), F.count(finite(amount)).cast("decimal(13,0)")))
 
 
 def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
     """One amount minus another, to the cent."""
-    parts = F.rint(_column(minuend) * _PARTS_PER_UNIT) - F.rint(_column(subtrahend) * _PARTS_PER_UNIT)
-    nearest_cent = (parts / _PARTS_PER_CENT + F.signum(parts) / 2).cast("long")
-    return F.when(F.greatest(F.abs(minuend), F.abs(subtrahend)) < LARGEST_AMOUNT, nearest_cent / 100)
+    return to_money(exact(minuend) - exact(subtrahend))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """One amount to the cent over another, to four places; 0 when the second is 0."""
-    top, bottom = (_column(amount).try_cast("decimal(26,2)") * 100 for amount in (numerator, denominator))
-    return F.when(bottom == 0, 0.0).otherwise(_nearest_quotient(top * 10_000, bottom) / 10_000)
+    top, bottom = (_column(amount).cast("decimal(24,2)") for amount in (numerator, denominator))
+    return F.when(bottom == 0, 0.0).otherwise(F.round(F.try_divide(top, bottom), 4).cast("double"))
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _split(amount: Column | str) -> tuple[Column, Column]:
-    """An amount as two integers, its whole units and its millionths. Trillions of either add up without overflow."""
-    amount = _column(amount)
-    units = F.when(F.abs(amount) < LARGEST_AMOUNT, amount.cast("long"))
-    return units, F.rint((amount - units) * _PARTS_PER_UNIT).cast("long")
-
-
-def _as_cents(units: Column, parts: Column) -> Column:
-    return units * F.lit(Decimal(100)) + parts * F.lit(Decimal(1) / _PARTS_PER_CENT)
-
-
-def _nearest_quotient(dividend: Column, whole_divisor: Column) -> Column:
-    """The whole number nearest to a quotient, halves away from zero; null for a divisor of 0.
-
-    Decimal division keeps few places and would be rounded twice. Cutting off after one place does no harm.
-    """
-    tenths = F.call_function("div", dividend, F.nullifzero(whole_divisor.cast("decimal(30,0)") * F.expr("0.1")))
-    return F.round(tenths, -1) / 10
+def _held(number: Column) -> Column:
+    """A number that is not null as `EXACT_TYPE`. An overflow is an error, whether or not ANSI mode is on."""
+    return F.coalesce(number.try_cast(EXACT_TYPE), F.raise_error(_TOO_LARGE))

@@ -13,6 +13,11 @@ def plan_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.plan_trend(Book(spark, data_dir).silver)
 
 
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's change in monthly cost since the year before, split into volume, mix of procedures and price."""
+    return cost.change_drivers(Book(spark, data_dir).silver)
+
+
 def cost_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal of the cost report, with the exact distinct counts that cannot be added up from gold."""
     return cost.subtotals(Book(spark, data_dir).silver)

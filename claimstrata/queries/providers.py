@@ -13,6 +13,11 @@ def provider_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.peer_benchmark(Book(spark, data_dir).table("claims"))
 
 
+def provider_panel_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly cost of all care for the members who see each provider most, wherever it was billed."""
+    return providers.panel_cost(Book(spark, data_dir).table("claims"))
+
+
 def provider_practice_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups of providers by volume, price level, denials and high-cost share."""
     return providers.practice_segments(Book(spark, data_dir).table("claims"))

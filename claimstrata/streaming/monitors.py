@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstrata.functions.money import sum_cents, to_money
+from claimstrata.functions.money import EXACT_TYPE, exact_sum, to_money
 from claimstrata.operators.staging import stage
 from claimstrata.plans.cleaning import dated_claims, is_valid_claim, standardize_claims
 from claimstrata.schemas import CLAIM_STATUSES
-from claimstrata.session import session_options
+from claimstrata.session import session_options, shuffle_partitions
 from claimstrata.sources.scratch import Scratch
 from claimstrata.sources.table import Table
 from claimstrata.streaming.runtime import StreamRun
@@ -59,23 +59,20 @@ def daily_spend(claims: DataFrame) -> DataFrame:
     return (
         dated_claims(claims)
         .groupBy("member_id", F.year("service_date").alias("service_year"), "service_date")
-        .agg(F.count("*").alias("claims"), sum_cents("paid_amount").alias("paid_cents"))
+        .agg(F.count("*").alias("claims"), exact_sum("paid_amount").alias("paid"))
     )
 
 
 def spend_alerts(spend: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFrame:
-    """From rows of `daily_spend`, the members and years that reach the threshold, and the day they did.
-
-    A day may have one row from each batch; the running total takes all rows of a day together.
-    """
+    """From rows of `daily_spend`, the members and years that reach the threshold, and the day they did."""
     so_far = Window.partitionBy("member_id", "service_year").orderBy("service_date")
     return (
-        spend.withColumn("reached", to_money(F.sum("paid_cents").over(so_far)) >= threshold)
+        spend.withColumn("reached", to_money(F.sum("paid").over(so_far)) >= threshold)
         .groupBy("member_id", "service_year")
         .agg(
             F.min(F.when(F.col("reached"), F.col("service_date"))).alias("crossed_on"),
             F.sum("claims").alias("claim_count"),
-            to_money(F.sum("paid_cents")).alias("total_paid_amount"),
+            to_money(F.sum("paid")).alias("total_paid_amount"),
         )
         .where(F.isnotnull("crossed_on"))
     )
@@ -84,22 +81,45 @@ def spend_alerts(spend: DataFrame, threshold: float = SPEND_THRESHOLD) -> DataFr
 class SpendMonitor:
     """One current alert per member and year whose payments have reached a threshold.
 
-    A late claim can move the day of crossing, so daily subtotals are kept in a ledger. Each batch adds its own
-    and recomputes the alerts of just the members and years that it has claims for.
+    A late claim can move the day of crossing, so a ledger keeps one subtotal per member and day. Both tables are
+    divided into `buckets` by member, by default one per shuffle partition, and a batch reads and rewrites only its
+    own. A subtotal remembers the last batch that it includes, so a replayed batch adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = SPEND_THRESHOLD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: float = SPEND_THRESHOLD, buckets: int | None = None
+    ) -> None:
         self._threshold = threshold
-        self._ledger = Table(spark, f"{folder}/ledger", "service_year")
-        self.alerts = Table(spark, f"{folder}/alerts", "service_year")
+        self._ledger, self.alerts = (
+            Table(spark, f"{folder}/{name}", (), bucket_by=["member_id"], buckets=buckets or shuffle_partitions(spark))
+            for name in ("ledger", "alerts")
+        )
 
     def follow(self, claims: DataFrame, run: StreamRun) -> StreamingQuery:
         """Watch a stream of bronze claim rows."""
         return run.start(claims.writeStream.foreachBatch(self.apply_batch), "spend_alerts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.alerts.spark) as scratch:
-            spend, touched, years = stage(scratch, daily_spend(batch), ["member_id", "service_year"], "service_year")
-            self._ledger.append_batch(spend, batch_id)
-            history = touched.matching(self._ledger.read(years))
-            self.alerts.merge(spend_alerts(history, self._threshold), touched, years)
+        ledger = self._ledger
+        ledger.claim_for_stream()
+        with Scratch(ledger.spark) as scratch:
+            spend, members, folders = stage(scratch, daily_spend(batch), ["member_id"], ledger.folder())
+            days = spend.withColumn("last_batch", F.lit(None).cast("long"))
+            if ledger.exists():
+                days = days.unionByName(members.matching(ledger.read_folders(folders)))
+            days = scratch.keep(_one_per_day(days, batch_id))
+            ledger.merge(days, members, folders, folders)
+            self.alerts.merge(spend_alerts(days, self._threshold), members, folders, folders)
+
+
+def _one_per_day(days: DataFrame, batch_id: int) -> DataFrame:
+    """Add new subtotals to the stored ones. A stored one that already includes this batch is kept as it is."""
+
+    def added_up(name: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("last_batch") == batch_id, F.col(name))), F.sum(name))
+
+    return days.groupBy("member_id", "service_year", "service_date").agg(
+        added_up("claims").alias("claims"),
+        added_up("paid").cast(EXACT_TYPE).alias("paid"),
+        F.lit(batch_id).cast("long").alias("last_batch"),
+    )

@@ -1,7 +1,8 @@
 """The profiles, silver tables and gold reports as plain Spark SQL, for users who work in a warehouse.
 
 Each `NAME.sql` here is one SELECT over `bronze_claims`, `bronze_members`, `bronze_providers` or
-`silver_member_claims`, and can be pasted into a view or a CREATE TABLE statement as it is.
+`silver_member_claims`, and can be pasted into a view or a CREATE TABLE statement as it is. Run them in ANSI
+mode, Spark's default, in which an amount from 1e21 up is an error and is not skipped.
 """
 
 from __future__ import annotations
@@ -15,15 +16,8 @@ from claimstrata.settings import require_one_of
 
 SILVER_VIEW = "silver_member_claims"
 
-STATEMENTS = (
-    "claims_profile",
-    "members_profile",
-    "providers_profile",
-    SILVER_VIEW,
-    "claim_quality_metrics",
-    "monthly_cost_summary",
-    "provider_specialty_summary",
-)
+SUMMARIES = ("claim_quality_metrics", "monthly_cost_summary", "provider_specialty_summary")
+STATEMENTS = ("claims_profile", "members_profile", "providers_profile", SILVER_VIEW, *SUMMARIES)
 
 
 def statement(name: str) -> str:
@@ -36,7 +30,12 @@ def register_views(bronze: Bronze) -> None:
     """Make the bronze tables, and the silver claims that SQL derives from them, known to the session by name."""
     for feed, rows in bronze._asdict().items():
         rows.createOrReplaceTempView(f"bronze_{feed}")
-    report(bronze.claims.sparkSession, SILVER_VIEW).createOrReplaceTempView(SILVER_VIEW)
+    register_silver(report(bronze.claims.sparkSession, SILVER_VIEW))
+
+
+def register_silver(member_claims: DataFrame) -> None:
+    """Make silver claims, such as the lake's stored table, known by name. The summaries then read nothing else."""
+    member_claims.createOrReplaceTempView(SILVER_VIEW)
 
 
 def report(spark: SparkSession, name: str) -> DataFrame:

@@ -1,13 +1,13 @@
 -- Claim counts and amounts by month, plan and status. Sums are exact decimals.
--- DIV cuts a quotient off one place further than is shown, so that it is rounded only once.
+-- With a divisor of few digits, a quotient keeps enough places to be rounded only once.
 SELECT
     claim_month, plan_id, claim_status,
     count(*) AS claim_count,
-    round(sum(try_cast(billed_amount AS DECIMAL(28, 10))), 2)::DOUBLE AS total_billed_amount,
-    round(sum(try_cast(paid_amount AS DECIMAL(28, 10))), 2)::DOUBLE AS total_paid_amount,
+    round(sum(billed_amount::DECIMAL(37, 16)), 2)::DOUBLE AS total_billed_amount,
+    round(sum(paid_amount::DECIMAL(37, 16)), 2)::DOUBLE AS total_paid_amount,
     round(
-        sum(try_cast(patient_responsibility AS DECIMAL(20, 2))) * 1000 DIV nullif(count(patient_responsibility), 0), -1
-    ) / 1000 AS average_patient_responsibility,
+        try_divide(sum(patient_responsibility::DECIMAL(37, 16)), count(patient_responsibility)::DECIMAL(13)), 2
+    )::DOUBLE AS average_patient_responsibility,
     max(last_touched_at) AS source_max_last_touched_at
 FROM silver_member_claims
 GROUP BY ALL

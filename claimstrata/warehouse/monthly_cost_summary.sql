@@ -1,10 +1,10 @@
 -- Monthly cost and reach by plan and member state. Sums are exact decimals.
--- DIV cuts a quotient off one place further than is shown, so that it is rounded only once.
+-- With a divisor of few digits, a quotient keeps enough places to be rounded only once.
 WITH exact AS (
     SELECT
         *,
-        try_cast(billed_amount AS DECIMAL(28, 10)) AS billed,
-        try_cast(paid_amount AS DECIMAL(28, 10)) AS paid
+        billed_amount::DECIMAL(37, 16) AS billed,
+        paid_amount::DECIMAL(37, 16) AS paid
     FROM silver_member_claims
 )
 SELECT
@@ -14,11 +14,11 @@ SELECT
     count(DISTINCT provider_id) AS distinct_providers,
     round(sum(billed), 2)::DOUBLE AS total_billed_amount,
     round(sum(paid), 2)::DOUBLE AS total_paid_amount,
-    round(sum(paid) DIV (nullif(count(paid), 0) * 0.001), -1) / 1000 AS average_paid_amount,
+    round(try_divide(sum(paid), count(paid)::DECIMAL(13)), 2)::DOUBLE AS average_paid_amount,
     IF(
         round(sum(billed), 2) = 0,
         0,
-        round(round(sum(paid), 2) * 100000 DIV round(sum(billed), 2), -1) / 100000
+        round(try_divide(round(sum(paid), 2), round(sum(billed), 2)), 4)::DOUBLE
     ) AS paid_to_billed_ratio,
     max(last_touched_at) AS source_max_last_touched_at
 FROM exact

@@ -1,14 +1,14 @@
 -- Monthly volume, cost and high-cost claims by specialty and provider state. Sums are exact decimals.
--- DIV cuts a quotient off one place further than is shown, so that it is rounded only once.
+-- With a divisor of few digits, a quotient keeps enough places to be rounded only once.
 SELECT
     claim_month, provider_specialty, provider_state,
     count(*) AS total_claims,
     count(DISTINCT provider_id) AS distinct_providers,
     count(DISTINCT member_id) AS distinct_members,
-    round(sum(try_cast(paid_amount AS DECIMAL(28, 10))), 2)::DOUBLE AS total_paid_amount,
+    round(sum(paid_amount::DECIMAL(37, 16)), 2)::DOUBLE AS total_paid_amount,
     round(
-        sum(try_cast(patient_responsibility AS DECIMAL(20, 2))) * 1000 DIV nullif(count(patient_responsibility), 0), -1
-    ) / 1000 AS average_patient_responsibility,
+        try_divide(sum(patient_responsibility::DECIMAL(37, 16)), count(patient_responsibility)::DECIMAL(13)), 2
+    )::DOUBLE AS average_patient_responsibility,
     count_if(is_high_cost_claim) AS high_cost_claim_count,
     max(last_touched_at) AS source_max_last_touched_at
 FROM silver_member_claims

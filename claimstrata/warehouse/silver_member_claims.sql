@@ -23,7 +23,7 @@ SELECT
     IF(abs(claim.billed_amount) < double('inf'), claim.billed_amount, NULL) AS billed_amount,
     claim.paid_amount,
     round(
-        try_cast(claim.billed_amount AS DECIMAL(28, 10)) - try_cast(claim.paid_amount AS DECIMAL(28, 10)), 2
+        claim.billed_amount::DECIMAL(37, 16) - claim.paid_amount::DECIMAL(37, 16), 2
     )::DOUBLE AS patient_responsibility,
     claim.paid_amount >= 200 AS is_high_cost_claim,
     claim.source_file,

@@ -44,8 +44,8 @@ def test_relativities_equal_balancing_row_by_row(spark, data_dir):
     assert_same_rows(found, balanced_factors(data_dir, sweeps=20), 1e-9)
 
 
-def test_relativities_of_very_many_cells_are_balanced_in_spark(spark, odd_book):
-    found = relativities(Book(spark, odd_book).silver, sweeps=2, max_local_cells=0).drop("total_paid_amount")
+def test_relativities_are_the_same_when_no_factor_can_be_broadcast(spark, nothing_fits, odd_book):
+    found = relativities(Book(spark, odd_book).silver, sweeps=2).drop("total_paid_amount")
     assert_same_rows(found, balanced_factors(odd_book, sweeps=2), 1e-9)
 
 

@@ -10,6 +10,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimstrata.functions import money
@@ -17,6 +18,7 @@ from claimstrata.functions.dates import parse_date, utc_text
 from claimstrata.functions.fingerprints import keyed_token, record_hash, row_digest
 from claimstrata.functions.text import as_code, as_title, is_blank
 from claimstrata.operators.frames import literal_rows
+from claimstrata.session import session_options
 from tests.support import assert_same_rows, rows_of
 
 
@@ -47,6 +49,13 @@ def test_differences_are_those_of_exact_decimals(spark):
     assert_same_rows(found, [(a, rounded(Decimal(str(a)) - Decimal(str(b)))) for a, b in pairs], tolerance=0)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amounts", [[1e21, 5.0], [9e20] * 20], ids=["one amount", "their sum"])
+def test_money_beyond_the_exact_type_is_an_error_and_never_null(spark, amounts, ansi):
+    with session_options(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException):
+        literal_rows(spark, [(amount,) for amount in amounts], "amount double").agg(money.total("amount")).collect()
+
+
 def test_amounts_that_are_not_numbers_count_as_missing(spark):
     amounts = literal_rows(spark, [(float("nan"),), (float("inf"),), (None,)], "amount double")
     assert rows_of(amounts.agg(money.total("amount"), money.mean("amount"))) == [(None, None)]
@@ -93,10 +102,13 @@ def test_row_digest_tells_lookalike_records_apart(spark):
     assert len(set(rows_of(found))) == len(records)
 
 
-def test_keyed_token_is_an_hmac(spark):
+def test_keyed_token_is_an_hmac_whose_key_is_in_no_plan(spark):
     # The secret is made up for the test.
     secret = "not-a-real-secret"
     expected = hmac.new(hashlib.sha256(secret.encode()).digest(), "Mé1".encode(), "sha256").hexdigest()
-    assert rows_of(spark.range(1).select(keyed_token(F.lit("Mé1"), secret))) == [(expected,)]
+    tokens = spark.range(1).select(keyed_token(spark, F.concat(F.lit("Mé"), F.expr("string(id + 1)")), secret))
+    assert rows_of(tokens) == [(expected,)]
+    plans, key = tokens._jdf.queryExecution().toString().lower(), hashlib.sha256(secret.encode()).digest()
+    assert not any(bytes(byte ^ pad for byte in key[:4]).hex() in plans for pad in (0, 0x36, 0x5C))
     with pytest.raises(ValueError, match="secret"):
-        keyed_token("id", "")
+        keyed_token(spark, "id", "")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from claimstrata import warehouse
 from claimstrata.plans import profiles
 from claimstrata.plans.summaries import METRICS, MONTHLY_COST, PROVIDER_SUMMARY, summarize
 from claimstrata.queries.book import Book
-from tests.support import assert_same_rows, rows_of
+from claimstrata.session import session_options
+from tests.books import write_book
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SAME_AS = {
     "claims_profile": lambda book: profiles.claims_profile(book.landed.claims),
@@ -33,6 +37,47 @@ def test_statement_gives_the_rows_of_the_job(spark, odd_book, name):
     assert_same_rows(found.select(*expected.columns), rows_of(expected))
 
 
+def test_extreme_amounts_are_exact_in_the_jobs_and_in_sql(spark, tmp_path):
+    months = {1: [1e16, 5.0], 2: [9e15] * 2000, 3: [0.0049996], 4: [0.0049999999999999], 5: [1e18, 0.25], 6: [0.004, 0.001]}
+    claims = [
+        ("C", "M", "P", f"2025-{month}-1", "D", "1", 2 * paid, paid, "paid", "file", None, "claims")
+        for month, payments in months.items()
+        for paid in payments
+    ]
+    book = Book(spark, write_book(tmp_path, {"claims": claims}))
+    warehouse.register_views(book.landed)
+
+    def to_the_cent(amount: Decimal) -> Decimal:
+        return amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    expected = []
+    for month, payments in months.items():
+        paid = sum(Decimal(str(amount)) for amount in payments)
+        owed = sum(to_the_cent(Decimal(str(2 * amount)) - Decimal(str(amount))) for amount in payments)
+        expected.append((month, *(float(to_the_cent(x)) for x in (paid, paid / len(payments), owed / len(payments)))))
+    for report in (lambda name: SAME_AS[name](book), lambda name: warehouse.report(spark, name)):
+        owed = report("provider_specialty_summary").select("claim_month", "average_patient_responsibility")
+        found = report("monthly_cost_summary").join(owed, "claim_month")
+        columns = ["total_paid_amount", "average_paid_amount", "average_patient_responsibility"]
+        assert_same_rows(found.select(F.month("claim_month"), *columns), expected, tolerance=0)
+
+
+def test_spark_splits_a_hot_provider_in_the_sql_join(spark, nothing_fits, medium_book):
+    """The thresholds are scaled down with the data."""
+    adaptive = {
+        "coalescePartitions.enabled": "false",
+        "advisoryPartitionSizeInBytes": "10k",
+        "skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    landed = Book(spark, medium_book).landed
+    hot = landed.claims.withColumn("provider_id", F.expr("IF(hash(claim_id) % 2 = 0, 'hot', provider_id)"))
+    with session_options(spark, {f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()}):
+        warehouse.register_views(landed._replace(claims=hot))
+        silver = warehouse.report(spark, warehouse.SILVER_VIEW)
+        silver.toArrow()
+        assert "skew=true" in plan_of(silver)
+
+
 def test_an_unknown_statement_is_refused():
     with pytest.raises(ValueError, match="Unknown statement"):
         warehouse.statement("../settings")
