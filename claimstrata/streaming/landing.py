@@ -15,6 +15,7 @@ from claimstrata.operators.frames import stack
 from claimstrata.operators.staging import stage
 from claimstrata.plans.landing import FILE_ORDER, stamp
 from claimstrata.schemas import FEEDS, business_key, source_columns
+from claimstrata.session import shuffle_partitions
 from claimstrata.settings import Feed
 from claimstrata.sources.csv_lines import parse_lines
 from claimstrata.sources.feeds import stream_files
@@ -81,8 +82,8 @@ class DistinctClaims:
     def read(self) -> DataFrame:
         return self._table.read().select(*_CLAIM_COLUMNS, "record_hash")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Safe to repeat: what the first attempt has stored counts as seen."""
+    def apply_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        """Safe to repeat, even from a new checkpoint: whatever was stored before counts as seen."""
         month = month_start(parse_date("service_date")).alias("claim_month")
         records = batch.select(*_CLAIM_COLUMNS, record_hash(_CLAIM_COLUMNS).alias("record_hash"), month).distinct()
         with Scratch(self._table.spark) as scratch:
@@ -92,18 +93,19 @@ class DistinctClaims:
                 record = F.struct("record_hash", *_CLAIM_COLUMNS)
                 seen = hashes.screen(self._table.read(months)).candidates.select(record.alias("seen"))
                 arrived = arrived.join(seen, record == F.col("seen"), "left_anti")
-            self._table.append_batch(arrived, batch_id)
+            self._table.write(arrived, "append")
 
 
 class LatestClaims:
     """A table with the last delivered version of each claim, in whatever order the deliveries arrive.
 
-    The table is the only state. A claim stays in the partition of the delivery day it was first seen with, and
-    remembers the last batch that counted it, so a replayed batch changes nothing.
+    The table is the only state. It is divided into `buckets` by claim id, by default one per shuffle partition, and
+    a batch reads and rewrites only its own. A claim remembers the last batch that counted it, so a replayed batch
+    changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, partition_by="first_seen_on")
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self._table = Table(spark, path, (), bucket_by=["claim_id"], buckets=buckets or shuffle_partitions(spark))
 
     def follow(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
         """Upsert a stream of delivered claim rows."""
@@ -119,19 +121,17 @@ class LatestClaims:
             {
                 "first_delivered_at": F.col("delivered_at"),
                 "times_delivered": F.lit(1),
-                "first_seen_on": F.lit(None).cast("date"),
                 "last_batch": F.lit(None).cast("bigint"),
             }
         )
+        table.claim_for_stream()
         if not table.exists():
             table.overwrite(combine(sightings))
             return
         with Scratch(table.spark) as scratch:
-            arrived, claim_ids, new_days = stage(scratch, combine(sightings), ["claim_id"], "first_seen_on")
-            old_days = table.partitions_holding(claim_ids)
-            known = claim_ids.matching(table.read(old_days))
-            latest = combine(stack([known, arrived.drop("first_seen_on", "last_batch")]))
-            table.merge(latest, claim_ids, old_days + new_days)
+            arrived, claim_ids, folders = stage(scratch, combine(sightings), ["claim_id"], table.folder())
+            known = claim_ids.matching(table.read_folders(folders))
+            table.merge(combine(stack([known, arrived.drop("last_batch")])), claim_ids, folders, folders)
 
 
 def _one_per_claim(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -142,6 +142,5 @@ def _one_per_claim(rows: DataFrame, batch_id: int) -> DataFrame:
         F.max_by(version, F.struct(*DELIVERY_ORDER)).alias("latest"),
         F.min("first_delivered_at").alias("first_delivered_at"),
         F.coalesce(already_counted, F.sum("times_delivered")).alias("times_delivered"),
-        F.coalesce(F.min("first_seen_on"), F.min("first_delivered_at").cast("date")).alias("first_seen_on"),
     )
     return folded.select("*", "latest.*", F.lit(batch_id).cast("bigint").alias("last_batch")).drop("latest")

@@ -26,8 +26,7 @@ _NO_DELIVERY = "struct<delivered_at: timestamp_ntz, source_file: string, line_no
 class SilverAppender:
     """Cleans and enriches landing claims and appends them to silver, listing their months for gold.
 
-    The table gets a subfolder per batch inside each month, so it is fed by this stream or by the batch job,
-    not by both.
+    It can go on from a table that the batch job has built. It refuses one that another stream has written.
     """
 
     def __init__(self, lake: Lake, members: DataFrame, providers: DataFrame) -> None:
@@ -51,18 +50,21 @@ class LiveMonthlyCost:
     """The monthly cost report, kept exact while new and corrected claims stream in out of order.
 
     A narrow table holds the current rows of every claim with the delivery they came from. A claim that turned
-    invalid stays in it, marked, so that an older version arriving late cannot bring it back.
+    invalid stays in it, marked, so that an older version arriving late cannot bring it back. A batch looks for its
+    claims only in their key buckets and rewrites only the folders that they lie in. Distinct counts cannot be
+    adjusted, so the report's touched months are then counted again in full.
     """
 
     def __init__(self, lake: Lake, members: DataFrame, providers: DataFrame) -> None:
         self._parties = (members, providers)
-        self._current = lake.table("silver", "current_claims")
+        self._current = lake.table("silver", "current_claims", bucket_by=["claim_id"])
         self._stale = MonthManifest(lake.spark, f"{lake.settings.folder('system')}/months_for_live_cost.json")
         self.report = lake.table("gold", "live_monthly_cost", summary=True)
 
     def start_from(self, claims: DataFrame) -> None:
         """Build both tables from the claims landed before the stream begins."""
         landed = clean_claims(claims).withColumn("delivery", F.lit(None).cast(_NO_DELIVERY))
+        self._current.size_for(claims)
         self._current.overwrite(self._current_rows(landed))
         self.report.overwrite(aggregate(self._current.read(), _REPORT_COLUMNS))
 
@@ -74,14 +76,17 @@ class LiveMonthlyCost:
         """Safe to repeat: a row is only ever beaten by a later one, and months stay listed until refreshed."""
         latest = latest_per_key(batch.where(F.isnotnull("claim_id")), ["claim_id"], DELIVERY_ORDER)
         latest = latest.withColumns({"delivery": F.struct(*DELIVERY_ORDER), "ingested_at": F.col("delivered_at")})
-        stored = self._current.read().where(F.isnotnull("delivery.delivered_at"))
-        stored = stored.selectExpr("claim_id AS stored_id", "delivery AS stored_delivery")
-        winners = latest.join(stored, F.expr("claim_id = stored_id AND stored_delivery > delivery"), "left_anti")
-        with Scratch(self._current.spark) as scratch:
-            new = stage(scratch, self._current_rows(standardize_claims(winners)), ["claim_id"], "claim_month")
-            touched = self._current.partitions_holding(new.keys) + new.partitions
-            self._stale.add(touched)
-            self._current.merge(new.rows, new.keys, touched)
+        table = self._current
+        with Scratch(table.spark) as scratch:
+            latest, claim_ids, _ = stage(scratch, latest, ["claim_id"])
+            known = claim_ids.matching(table.read_folders(table.folders_in_buckets_of(latest)))
+            known = known.select("claim_id", "claim_month", "delivery").distinct()
+            old = stage(scratch, known, ["claim_id"], table.folder())
+            stored = old.rows.selectExpr("claim_id AS stored_id", "delivery AS stored_delivery")
+            winners = latest.join(stored, F.expr("claim_id = stored_id AND stored_delivery > delivery"), "left_anti")
+            new = stage(scratch, self._current_rows(standardize_claims(winners)), ["claim_id"], table.folder())
+            self._stale.add(table.partitions(old.partitions + new.partitions))
+            table.merge(new.rows, new.keys, old.partitions, new.partitions)
         if months := self._stale.read():
             counting = self._current.read(months).where("is_valid")
             self.report.replace_partitions(aggregate(counting, _REPORT_COLUMNS), months)

@@ -57,14 +57,14 @@ def drain(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
 
 
 def replay(rows: DataFrame, job: StreamJob, waves: int = 3) -> None:
-    """Send a table through a streaming job, its source files arriving in waves and in no order of time.
+    """Send a table through a streaming job, its rows arriving in waves and in no order of time.
 
     The job ends after each wave and is started again from its checkpoint, as under a scheduler.
     """
     spark = rows.sparkSession
     with Scratch(spark) as scratch, session_options(spark, _SHARED_CODE):
         waiting, inbox = Location(spark, f"{scratch.path}/waiting"), Location(spark, f"{scratch.path}/inbox")
-        wave = F.pmod(F.hash("source_file"), F.lit(waves))
+        wave = F.pmod(F.hash(*rows.columns), F.lit(waves))
         with session_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
             rows.withColumn("wave", wave).write.parquet(waiting.path, partitionBy="wave")
         arrivals = sorted(name for name in waiting.names() if name.startswith("wave="))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from claimstrata import Storage
+from claimstrata.jobs import silver
 from claimstrata.operators.partitions import partitions_of
+from claimstrata.plans.cleaning import is_valid_claim
 from claimstrata.queries.book import Book
 from claimstrata.queries.expected import expected_sql
 from claimstrata.schemas import feed_schema
+from claimstrata.sources.table import Table
 from claimstrata.streaming.landing import DistinctClaims, LatestClaims
 from claimstrata.streaming.layers import LiveMonthlyCost, SilverAppender
 from claimstrata.streaming.monitors import SpendMonitor
 from claimstrata.streaming.runtime import drain, replay
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, data_files, rows_of
 
 
 @pytest.fixture
@@ -79,3 +85,40 @@ def test_spend_alerts_add_a_repeated_batch_once(spark, book, odd_book, tmp_path)
     monitor = SpendMonitor(spark, str(tmp_path))
     replay_with_crashes(book.table("claims"), monitor)
     assert_matches_sql(monitor.alerts.read(), expected_sql("stream_member_spend_alerts"), odd_book)
+
+
+def test_the_silver_stream_follows_a_batch_build_but_not_another_stream(book, odd_book):
+    lake, (claims, members, providers) = book.new_lake(), book.landed
+    silver.build(lake, book.landed._replace(claims=claims.where("source_file < 'old_3'")))
+    later, appender = claims.where("source_file >= 'old_3'"), SilverAppender(lake, members, providers)
+    replay(later, appender.follow, waves=1)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replay(later, appender.follow, waves=1)
+    assert_matches_sql(lake.member_claims.read(), expected_sql("silver_member_claims"), odd_book)
+
+
+@pytest.mark.parametrize("state", ["latest_claims", "spend", "current_claims"])
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_bucket(spark, book, tmp_path, monkeypatch, state):
+    folder, rows = tmp_path / state, book.deliveries("claims").where(is_valid_claim()).where("service_date LIKE '2025-03-0_'")
+    if state == "current_claims":
+        lake = book.new_lake(tables={state: Storage(buckets=4)}, paths={"silver": str(tmp_path)})
+        job = LiveMonthlyCost(lake, *book.landed[1:])
+        job.start_from(book.landed.claims.limit(0))
+    else:
+        job = (LatestClaims if state == "latest_claims" else SpendMonitor)(spark, str(folder), buckets=4)
+    job.apply_batch(rows, 0)
+    before, scan, read = data_files(folder), Table._scan, []
+
+    def buckets(files) -> set[str]:
+        return {Path(name).parent.name for name in files}
+
+    def noting_scan(table, *arguments, **options):
+        read.append(scan(table, *arguments, **options).inputFiles())
+        return scan(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_scan", noting_scan)
+    job.apply_batch(rows.orderBy("delivered_at", "source_file", "line_no", ascending=False).limit(1), 1)
+    rewritten = buckets(before ^ data_files(folder))
+    assert len(rewritten) == 1 < len(buckets(before))
+    # The live report counts its touched months again in full, which is the last scan.
+    assert all(buckets(files) <= rewritten for files in (read[:-1] if state == "current_claims" else read))
