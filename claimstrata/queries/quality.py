@@ -17,6 +17,8 @@ from claimstrata.quality.rules import failures_by, frequent_violations, rules_by
 from claimstrata.quality.suites import suite
 from claimstrata.queries.book import Book
 from claimstrata.schemas import FEEDS
+from claimstrata.session import side_by_side
+from claimstrata.settings import Gates
 
 _COUNTS = ("element_count", "unexpected_count", "success")
 
@@ -46,6 +48,25 @@ def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gate(book, "gold", {name: summarize(book.silver, name) for name in GOLD_TABLES})
 
 
+def quality_gate_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gates of all layers; returns from their stored reports each failed rule's most frequent values."""
+    book = Book(spark, data_dir)
+    settings, silver = book.new_lake(Gates(fail_on_error=False)).settings, book.scratch.keep(book.silver)
+    summaries = side_by_side(spark, lambda name: book.scratch.keep(summarize(silver, name)), (METRICS, *GOLD_TABLES))
+    layers = {
+        "bronze": {feed: with_record_hash(book.table(feed), feed) for feed in FEEDS},
+        "silver": {"member_claims": silver, METRICS: summaries[0]},
+        "gold": dict(zip(GOLD_TABLES, summaries[1:], strict=True)),
+    }
+    side_by_side(spark, lambda layer: run_gate(spark, settings, layer, layers[layer]), layers)
+    return (
+        read_reports(spark, settings.folder("quality"))
+        .select("*", F.posexplode("offending_values").alias("place", "value"))
+        .withColumn("value_rank", F.col("place") + 1)
+        .select("layer", "dataset", "rule_type", "column_name", "value_rank", "value.*", "unexpected_count")
+    )
+
+
 def quality_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source files break which bronze rules, so that a failed gate can be traced to its senders."""
     book = Book(spark, data_dir)

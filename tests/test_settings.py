@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from claimstrata import Feed, Gates, Settings, load_settings
+from claimstrata import Feed, Gates, Settings, Storage, load_settings
 from claimstrata.__main__ import GATE_FAILED, main
 
 EXAMPLE = Path(__file__).resolve().parents[1] / "examples" / "lake.yml"
@@ -27,7 +27,13 @@ def test_locations_with_a_scheme_stay_as_they_are(tmp_path):
 
 @pytest.mark.parametrize(
     "options",
-    [{"write_mode": "merge"}, {"formats": {"gold": "xlsx"}}, {"paths": {"tin": "x"}}, {"silver_keys": ["member_id"]}],
+    [
+        {"write_mode": "merge"},
+        {"formats": {"gold": "xlsx"}},
+        {"paths": {"tin": "x"}},
+        {"silver_keys": ["member_id"]},
+        {"tables": {"claims": Storage(partition_by=[])}},
+    ],
 )
 def test_wrong_settings_are_refused_before_anything_runs(options):
     with pytest.raises(ValueError):
@@ -47,4 +53,5 @@ def test_exit_status_tells_whether_the_gate_passed(spark, tmp_path, npi, status)
     feed = "{path: providers.csv, options: {header: false, sep: ';'}}"
     (tmp_path / "lake.yml").write_text(f"root: lake\nfeeds:\n  providers: {feed}")
     assert main(["--config", str(tmp_path / "lake.yml"), "--layer", "bronze"]) == status
-    assert (tmp_path / "lake" / "quality" / "bronze" / "providers.json").exists()
+    report = (tmp_path / "lake" / "quality" / "bronze" / "providers.json").read_text()
+    assert (f'"text_value": "{npi}"' in report) == (status == GATE_FAILED)
