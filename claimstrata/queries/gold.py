@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata import warehouse
-from claimstrata.jobs import gold
+from claimstrata.jobs import gold, silver
 from claimstrata.jobs.publish import publish_summary
 from claimstrata.operators.partitions import Partition, flag_partitions, in_partitions
 from claimstrata.plans import audits
 from claimstrata.plans.impact import months_after_mark
 from claimstrata.plans.summaries import MONTHLY_COST, PROVIDER_SUMMARY, summarize
 from claimstrata.queries.book import Book
-from claimstrata.session import together
+from claimstrata.session import side_by_side
 
 
 def _publish(book: Book, report: str) -> DataFrame:
@@ -35,11 +35,13 @@ def gold_provider_specialty_summary(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _refresh(book: Book, manifest: Sequence[Partition], report: str) -> DataFrame:
-    """Build gold from the landed tables and refresh it from updated silver; returns one of the reports."""
-    lake, before = book.new_lake(), book.silver
-    _, after = together(book.spark, lambda: gold.refresh(lake, before), lambda: book.updated_silver)
+    """Build gold, merge the deliveries into stored silver, and refresh gold by this manifest; returns one report."""
+    lake = book.lake_with_silver()
+    gold.refresh(lake)
+    silver.merge_since_mark(lake, book.merged)
+    lake.manifest.clear()
     lake.manifest.add(manifest)
-    refreshed = gold.refresh(lake, after)
+    refreshed = gold.refresh(lake)
     return flag_partitions(lake.summary(report).read(), refreshed, "refreshed")
 
 
@@ -69,3 +71,13 @@ def warehouse_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost summary, computed from the named bronze tables by SQL text alone."""
     warehouse.register_views(Book(spark, data_dir).landed)
     return warehouse.report(spark, "monthly_cost_summary")
+
+
+def warehouse_sql_on_stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three SQL summaries on stored silver as the deliveries leave it; returns the provider summary."""
+    book = Book(spark, data_dir)
+    lake = book.lake_with_silver()
+    silver.merge_since_mark(lake, book.merged)
+    warehouse.register_silver(lake.member_claims.read())
+    reports = [warehouse.report(spark, name) for name in warehouse.SUMMARIES]
+    return side_by_side(spark, book.scratch.keep, reports)[warehouse.SUMMARIES.index(PROVIDER_SUMMARY)]
