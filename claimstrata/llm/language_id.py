@@ -69,8 +69,11 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The unchanged rows that are mostly in one of the languages, by default in any that was learned."""
         wanted = list(self.languages if languages is None else languages)
-        prediction = self._prediction(docs, text)
-        return rows_where(docs, prediction, lambda found: found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+
+        def is_wanted(prediction: Column) -> Column:
+            return prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score)
+
+        return rows_where(docs, self._prediction(docs, text), is_wanted)
 
     def _prediction(self, docs: DataFrame, text: str) -> Column:
         # A run's arrays have a column for each language.

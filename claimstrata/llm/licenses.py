@@ -20,21 +20,24 @@ _GAPS = """concat(array(0), filter(transform(lines, (words, i) -> IF(size(words)
 
 _PASSAGES = """filter(array_distinct(concat(
         array(named_struct('first_line', 1, 'last_line', size(lines))),
-        transform(slice(gaps, 2, size(gaps)), (gap, i) -> named_struct('first_line', gaps[i] + 1, 'last_line', gap - 1)),
+        transform(slice(gaps, 2, size(gaps)),
+            (gap, i) -> named_struct('first_line', gaps[i] + 1, 'last_line', gap - 1)),
         transform(lines, (words, i) -> named_struct('first_line', i + 1, 'last_line', i + 1)))),
     span -> span.first_line <= span.last_line)"""
 
 _WITH_WORDS = """transform({passages}, span -> named_struct(
     'span', span, 'words', flatten(slice(lines, span.first_line, span.last_line - span.first_line + 1))))"""
 
-_BIGRAMS = """array_distinct(zip_with(slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, size({words})),
+_BIGRAMS = """array_distinct(zip_with(
+    slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, size({words})),
     (word, next) -> shiftleft(word, 1) ^ next))"""
 
 # Only a bigram that some template has can be shared. Few are, and the others count only towards the size.
 _MEASURED = """transform(
     transform(passages, passage -> named_struct('span', passage.span, 'bigrams', {bigrams})),
     passage -> named_struct(
-        'span', passage.span, 'size', size(passage.bigrams), 'known', filter(passage.bigrams, one -> one IN ({known}))))"""
+        'span', passage.span, 'size', size(passage.bigrams),
+        'known', filter(passage.bigrams, one -> one IN ({known}))))"""
 
 
 def scan_licenses(

@@ -7,16 +7,18 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from importlib.metadata import version
 from pathlib import Path
 from typing import Any
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import one_row_per_key, releasing_shuffles
-from claimstrata.llm.tasks import per_text
+from claimstrata.llm.tasks import Columns, per_text
 from claimstrata.operators.joins import lookup
 from claimstrata.sources.filesystem import Location
 from claimstrata.sources.scratch import Scratch
@@ -144,10 +146,7 @@ class TokenCache:
             .agg(F.min("witness").alias("witness"), F.min_by("copies", "witness").alias("copies"))
             .join(self.entries(), "digest", "left_anti")
         )
-        counter = self._counter
-        encoded = per_text(
-            self._spark, "text", lambda run: [[counter.value.count(text.decode()) for text in run.to_pylist()]], "n long"
-        )
+        encoded = per_text(self._spark, "text", partial(_count_run, self._counter), "n long")
         with releasing_shuffles(self._spark), Scratch(self._spark) as scratch:
             misses, found = scratch.keep_measured(misses.drop("digest"), misses=F.count("*"))
             if found["misses"]:
@@ -155,6 +154,10 @@ class TokenCache:
                 chosen.select("digest", encoded["n"].alias("n_tokens")).write.parquet(self._folder.path, mode="append")
 
 
+def _count_run(counter: Broadcast[TokenCounter], texts: pa.Array) -> Columns:
+    return [[counter.value.count(text.decode()) for text in texts.to_pylist()]]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in a folder, by default the one that the environment variable `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -33,7 +33,7 @@ def test_marginals_are_sums_over_all_labellings():
     marginals, moves, first = np.zeros_like(scores), np.zeros((3, 3)), 0
     for length in filter(None, lengths):
         words, paths = np.arange(first, first + length), list(product(range(3), repeat=length))
-        weights = np.exp([scores[words, path].sum() + sum(transitions[move] for move in pairwise(path)) for path in paths])
+        weights = np.exp([scores[words, path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, share in zip(paths, weights / weights.sum(), strict=True):
             marginals[words, path] += share
             for move in pairwise(path):

@@ -66,8 +66,8 @@ def test_ties_go_to_the_first_name_and_short_templates_match_nothing(spark):
 
 def test_odd_repeated_and_no_rows(spark):
     docs = with_clashes(texts_frame(spark, ODD_TEXTS))
-    found = scan_licenses(docs.union(docs))
-    assert rows_of(found.select("license", "dice", "matches", "lines")) == [(None, None, [], "mine")] * 2 * len(ODD_TEXTS)
+    found = scan_licenses(docs.union(docs)).select("license", "dice", "matches", "lines")
+    assert rows_of(found) == [(None, None, [], "mine")] * 2 * len(ODD_TEXTS)
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
@@ -75,5 +75,5 @@ def test_every_notice_in_the_documents_is_found_without_shuffle_or_python(spark,
     found = queries.license_scan(spark, medium_book)
     plan = plan_of(found.where("license IS NOT NULL"))
     assert not re.findall("Exchange|Python|Arrow|from_json", plan) and plan.count("regexp_extract_all") == 1
-    noticed = corpus_sql("SELECT doc_id FROM documents WHERE regexp_matches(text, 'License|rights reserved')", medium_book)
-    assert rows_of(found.where("license IS NOT NULL").select("doc_id")) == rows_of(noticed)
+    noticed = "SELECT doc_id FROM documents WHERE regexp_matches(text, 'License|rights reserved')"
+    assert rows_of(found.where("license IS NOT NULL").select("doc_id")) == rows_of(corpus_sql(noticed, medium_book))

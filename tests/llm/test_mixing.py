@@ -31,7 +31,8 @@ def test_no_source_is_ever_a_whole_block_from_its_share():
         assert sorted(slot for own in slots for slot in own) == list(range(period))
         for part, own in zip(parts, slots, strict=True):
             for sent, slot in enumerate(own):
-                assert abs(sent * period - slot * part) < period and abs((sent + 1) * period - (slot + 1) * part) < period
+                assert abs(sent * period - slot * part) < period
+                assert abs((sent + 1) * period - (slot + 1) * part) < period
 
 
 def test_weights_become_exact_parts_where_they_can():

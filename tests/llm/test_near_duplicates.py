@@ -42,8 +42,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     long_text, chain = prose(chance, 200_000), [prose(chance, 150)]
     for _ in range(12):
         chain.append(edited(chance, chain[-1], 3))
-    at_the_threshold = [numbered_words(0, 104), numbered_words(0, 79), numbered_words(200, 304), numbered_words(200, 278)]
-    texts = [*ODD_TEXTS * 2, *chain, *at_the_threshold, "A b", "a\tB ", "a b c", long_text, edited(chance, long_text, 9)]
+    at_the_threshold = [numbered_words(*ends) for ends in ((0, 104), (0, 79), (200, 304), (200, 278))]
+    texts = [*ODD_TEXTS * 2, *chain, *at_the_threshold, "A b", "a\tB ", "a b c"]
+    texts += [long_text, edited(chance, long_text, 9)]
     chance.shuffle(texts)
     assert_same_rows(duplicate_groups(texts_frame(spark, texts)), all_pairs_groups(texts))
 

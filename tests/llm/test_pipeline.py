@@ -16,7 +16,7 @@ LABELS, ITEMS = "doc_id long, quality int", "item_id long, text string"
 CLEAN, JUNK = range(90), range(100, 140)
 
 # The documents that each filtering stage must drop, and no others.
-PLANTED = {"language_id": {200, 201, 202}, "quality": set(JUNK), "near_duplicates": {203, 204}, "decontamination": {205}}
+PLANTED = {"language_id": {200, 201, 202}, "quality": {*JUNK}, "near_duplicates": {203, 204}, "decontamination": {205}}
 
 
 @pytest.fixture(scope="module")

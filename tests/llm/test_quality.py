@@ -66,7 +66,8 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, classifier):
 
 def test_odd_and_very_long_texts_get_a_probability(spark, classifier):
     texts = [*ODD_TEXTS, junk(random.Random(3), 300_000)]
-    scores = [row.score for row in classifier.score(with_clashes(texts_frame(spark, texts))).orderBy("doc_id").collect()]
+    scored = classifier.score(with_clashes(texts_frame(spark, texts)))
+    scores = [score for _, score in rows_of(scored.select("doc_id", "score"))]
     assert all(0 <= score <= 1 for score in scores) and scores[-1] < 0.3
     assert scores[1:3] == pytest.approx([scores[0]] * 2)
     assert classifier.score(texts_frame(spark, [])).collect() == []

@@ -39,7 +39,7 @@ def test_each_distinct_text_is_encoded_once_ever(spark, tmp_path, request, broad
     if not broadcast:
         request.getfixturevalue("nothing_fits")
     count, cache = library_count(BYTE_LEVEL), TokenCache(spark, str(tmp_path), tokenizer_path(BYTE_LEVEL))
-    records = [*enumerate(ODD_TEXTS), *[(None, "no id"), (7, "sent twice")] * 2, *((8 + copy, "hot") for copy in range(30))]
+    records = [*enumerate(ODD_TEXTS), *[(None, "no id"), (7, "sent twice")] * 2, *enumerate(["hot"] * 30, 8)]
     for batch in (records, records, [*records, (99, "a new text")]):
         docs = with_clashes(literal_rows(spark, batch, "doc_id long, text string"))
         assert_same_rows(cache.count(docs), [(name, len((text or "").encode()), count(text)) for name, text in batch])
@@ -49,9 +49,10 @@ def test_each_distinct_text_is_encoded_once_ever(spark, tmp_path, request, broad
 def test_counts_come_from_the_cache_of_the_same_tokenizer_only(spark, tmp_path):
     docs, other = texts_frame(spark, ["Hello,   World"]), "word_bpe_49k.json"
     folder = tmp_path / f"tokenizer={TokenCounter(tokenizer_path(BYTE_LEVEL)).version}"
-    for _ in range(2):
-        docs.selectExpr("unhex(sha2(text, 256)) AS digest", "999L AS n_tokens").write.parquet(str(folder), mode="append")
-    counts = [rows_of(TokenCache(spark, str(tmp_path), tokenizer_path(name)).count(docs)) for name in (BYTE_LEVEL, other)]
+    entry = docs.selectExpr("unhex(sha2(text, 256)) AS digest", "999L AS n_tokens")
+    entry.union(entry).write.parquet(str(folder))
+    caches = [TokenCache(spark, str(tmp_path), tokenizer_path(name)) for name in (BYTE_LEVEL, other)]
+    counts = [rows_of(cache.count(docs)) for cache in caches]
     assert counts == [[(0, 14, 999)], [(0, 14, library_count(other)("Hello,   World"))]]
 
 

@@ -46,7 +46,8 @@ def test_pruning_spares_most_products_and_changes_no_result(dimensions, spread):
 
 
 def test_odd_rows_negative_scores_and_huge_components(spark):
-    usable = [(1, [1, 2]), (2, [-1, -2, 5]), (3, []), (4, [2**62, 2**62]), (5, [-3]), (6, [2**27 + 1, 1]), (7, [2**27 + 3])]
+    usable = [(1, [1, 2]), (2, [-1, -2, 5]), (3, []), (4, [2**62, 2**62]), (5, [-3])]
+    usable += [(6, [2**27 + 1, 1]), (7, [2**27 + 3])]
     odd = [(None, [9, 9]), (8, None), (9, [1, None]), (1, [1, 2]), (1, [0, 7])]
     frame = with_clashes(literal_rows(spark, usable + odd, VECTORS))
     assert_same_rows(top_k_products(frame, frame, k=10), all_products(usable, usable, 10))

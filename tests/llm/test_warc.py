@@ -65,7 +65,8 @@ def test_a_record_inside_a_block_is_payload_and_one_member_may_hold_many():
 
 def test_a_bomb_is_quarantined():
     bomb = encode_record(FIELDS, bytes(10**6))
-    assert read(bomb + encode_record(FIELDS, b"x"), max_bytes=1000) == ([b"x"], [(0, len(bomb), "gzip member is too large")])
+    found = read(bomb + encode_record(FIELDS, b"x"), max_bytes=1000)
+    assert found == ([b"x"], [(0, len(bomb), "gzip member is too large")])
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -92,7 +93,8 @@ def test_repeated_rows_and_null_ids_are_responses_and_revisits_name_theirs(spark
     found = records.selectExpr("headers['page-id']", "record_type", "payload")
     assert_same_rows(found, [("1", "response", b"a")] * 2 + [(None, "response", b"a"), ("2", "revisit", b"")])
     named = records.where("record_type = 'revisit'").selectExpr("headers['warc-refers-to']")
-    assert rows_of(named) * 2 == rows_of(records.where("headers['page-id'] = 1").selectExpr("headers['warc-record-id']"))
+    originals = records.where("headers['page-id'] = 1").selectExpr("headers['warc-record-id']")
+    assert rows_of(named) * 2 == rows_of(originals)
     with pytest.raises(FileExistsError):
         write_archives(pages, folder)
 
