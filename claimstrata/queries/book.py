@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import high_water_mark
 from claimstrata.jobs.lake import Lake
-from claimstrata.jobs.silver import build
+from claimstrata.jobs.silver import build, merge_since_mark
 from claimstrata.operators.frames import stack
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import Partition, partitions_of
@@ -128,5 +128,7 @@ class Book:
 
     @cached_property
     def updated_silver(self) -> DataFrame:
-        """Silver after one incremental run."""
-        return self.rebuilt_ids.without(self.silver).union(self.rebuilt)
+        """Stored silver after one incremental run."""
+        lake = self.lake_with_silver()
+        merge_since_mark(lake, self.merged)
+        return lake.member_claims.read()

@@ -76,8 +76,6 @@ def warehouse_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sql_on_stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three SQL summaries on stored silver as the deliveries leave it; returns the provider summary."""
     book = Book(spark, data_dir)
-    lake = book.lake_with_silver()
-    silver.merge_since_mark(lake, book.merged)
-    warehouse.register_silver(lake.member_claims.read())
+    warehouse.register_silver(book.updated_silver)
     reports = [warehouse.report(spark, name) for name in warehouse.SUMMARIES]
     return side_by_side(spark, book.scratch.keep, reports)[warehouse.SUMMARIES.index(PROVIDER_SUMMARY)]

@@ -148,8 +148,9 @@ class Table:
             raise ValueError(f"The table at {self.path} has no partitions to replace.")
         partitions, column = as_partitions(partitions), self.partition_by[0]
         checked = F.when(in_partitions(column, partitions), F.col(column)).otherwise(F.raise_error(_STRAY_ROW))
+        confined = self._conformed(rows).withColumn(column, checked)
         try:
-            self._replace(self._grouped(self._conformed(rows).withColumn(column, checked)), self._folders_in(partitions))
+            self._replace(self._grouped(confined), self._folders_in(partitions))
         except PySparkException as error:
             if _STRAY_ROW in str(error):
                 raise ValueError(f"{_STRAY_ROW} in {self.path}.") from error

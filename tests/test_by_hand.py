@@ -51,7 +51,11 @@ def test_cost_change_drivers(spark, book):
 
 
 def test_a_tie_in_days_goes_to_the_provider_seen_last(spark, book):
-    expected = [("X", 2024, 1, 2, 120.0, 0.0, 120.0), ("X", 2025, 1, 1, 50.0, 0.0, 50.0), ("Y", 2025, 1, 3, 270.0, 240.0, 270.0)]
+    expected = [
+        ("X", 2024, 1, 2, 120.0, 0.0, 120.0),
+        ("X", 2025, 1, 1, 50.0, 0.0, 50.0),
+        ("Y", 2025, 1, 3, 270.0, 240.0, 270.0),
+    ]
     assert_same_rows(providers.provider_panel_cost(spark, book), expected)
 
 
@@ -70,7 +74,8 @@ def test_cost_concentration(spark, book):
 
 def test_the_scan_that_was_billed_twice(spark, book):
     found = review.duplicate_billing_suspects(spark, book)
-    assert_same_rows(found.select("procedure_code", "total_paid_amount", "excess_paid_amount"), [("scan", 240.0, 110.0)])
+    amounts = found.select("procedure_code", "total_paid_amount", "excess_paid_amount")
+    assert_same_rows(amounts, [("scan", 240.0, 110.0)])
 
 
 def test_a_year_without_claims_ends_an_episode(spark, book):

@@ -99,7 +99,8 @@ def test_the_silver_stream_follows_a_batch_build_but_not_another_stream(book, od
 
 @pytest.mark.parametrize("state", ["latest_claims", "spend", "current_claims"])
 def test_a_batch_of_one_row_reads_and_rewrites_only_its_bucket(spark, book, tmp_path, monkeypatch, state):
-    folder, rows = tmp_path / state, book.deliveries("claims").where(is_valid_claim()).where("service_date LIKE '2025-03-0_'")
+    folder = tmp_path / state
+    rows = book.deliveries("claims").where(is_valid_claim()).where("service_date LIKE '2025-03-0_'")
     if state == "current_claims":
         lake = book.new_lake(tables={state: Storage(buckets=4)}, paths={"silver": str(tmp_path)})
         job = LiveMonthlyCost(lake, *book.landed[1:])

@@ -97,7 +97,7 @@ def test_a_large_source_gives_a_new_table_buckets_for_good(spark, tmp_path, tabl
     assert_same_rows(second.read(), STORED)
 
 
-def test_without_broadcasts_unchanged_rows_cross_one_shuffle_and_stay_together(spark, nothing_fits, tmp_path, monkeypatch):
+def test_without_broadcasts_unchanged_rows_cross_one_shuffle(spark, nothing_fits, tmp_path, monkeypatch):
     stored = spark.range(4000).selectExpr("string(id) AS id", "DATE '2025-01-01' AS claim_month", "1 AS wide")
     table, changed = Table(spark, str(tmp_path), bucket_by=["id"], buckets=8), stored.where("id % 10 = 0")
     table.overwrite(stored)

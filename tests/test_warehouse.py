@@ -38,7 +38,8 @@ def test_statement_gives_the_rows_of_the_job(spark, odd_book, name):
 
 
 def test_extreme_amounts_are_exact_in_the_jobs_and_in_sql(spark, tmp_path):
-    months = {1: [1e16, 5.0], 2: [9e15] * 2000, 3: [0.0049996], 4: [0.0049999999999999], 5: [1e18, 0.25], 6: [0.004, 0.001]}
+    cases = [[1e16, 5.0], [9e15] * 2000, [0.0049996], [0.0049999999999999], [1e18, 0.25], [0.004, 0.001]]
+    months = dict(enumerate(cases, 1))
     claims = [
         ("C", "M", "P", f"2025-{month}-1", "D", "1", 2 * paid, paid, "paid", "file", None, "claims")
         for month, payments in months.items()
