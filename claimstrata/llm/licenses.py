@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import ROW, constant, constant_rows, unwrapped, wrapped
@@ -13,139 +14,116 @@ from claimstrata.llm.license_templates import standard_templates
 _WORD = r"[\p{L}\p{N}]+"
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ (c)©]{0,8}\d{4}[^.\n]*"
 
-# The steps of the scan, as SQL over one row. `lines` holds the word hashes of each line, and `gaps` the numbers of the
-# lines without words, between which the paragraphs lie.
-_GAPS = """concat(array(0), filter(transform(lines, (words, i) -> IF(size(words) = 0, i + 1, 0)), i -> i > 0),
-    array(size(lines) + 1))"""
-
-_PASSAGES = """filter(array_distinct(concat(
-        array(named_struct('first_line', 1, 'last_line', size(lines))),
-        transform(slice(gaps, 2, size(gaps)),
-            (gap, i) -> named_struct('first_line', gaps[i] + 1, 'last_line', gap - 1)),
-        transform(lines, (words, i) -> named_struct('first_line', i + 1, 'last_line', i + 1)))),
-    span -> span.first_line <= span.last_line)"""
-
-_WITH_WORDS = """transform({passages}, span -> named_struct(
-    'span', span, 'words', flatten(slice(lines, span.first_line, span.last_line - span.first_line + 1))))"""
-
+# The distinct bigrams of the word hashes in `words`.
 _BIGRAMS = """array_distinct(zip_with(
-    slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, size({words})),
+    slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)),
     (word, next) -> shiftleft(word, 1) ^ next))"""
 
-# Only a bigram that some template has can be shared. Few are, and the others count only towards the size.
-_MEASURED = """transform(
-    transform(passages, passage -> named_struct('span', passage.span, 'bigrams', {bigrams})),
-    passage -> named_struct(
-        'span', passage.span, 'size', size(passage.bigrams),
-        'known', filter(passage.bigrams, one -> one IN ({known}))))"""
+# The numbers of the `lines` without words, and of those just outside the text. The paragraphs lie between them.
+_GAPS = "filter(sequence(0, size(lines) + 1), line -> coalesce(size(get(lines, line - 1)), 0) <= 0)"
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8, text: str = "text"
 ) -> DataFrame:
-    """Every row, in place, with `matches`, `license` and `dice`, which replace columns of the same name.
+    """Every row, in place, with `license`, `dice` and `matches`, which replace columns of the same name.
 
-    The whole text, each paragraph and each line are compared with the templates, so a licence file is recognised
-    as well as a notice inside a long document. Case, punctuation, the spelling "licence" and dated copyright
-    statements are ignored. A passage matches its most similar template if the Dice coefficient of their distinct
-    word bigrams is at least `min_dice`; ties go to the licence that comes first in the alphabet.
+    The whole text is compared with the templates. If it matches none, each paragraph is, and then each line of a
+    paragraph that matches none. So a licence file is recognised as well as a notice inside a long document. Case,
+    punctuation, the spelling "licence" and dated copyright statements are ignored. A passage matches its most
+    similar template if the Dice coefficient of their distinct word bigrams is at least `min_dice`; ties go to the
+    licence that comes first in the alphabet.
 
-    `matches` lists `license`, `dice`, `first_line` and `last_line` of the matches that lie inside no other, the
-    most similar first. `license` and `dice` are those of the first, or null. A null or empty text, and a template
-    of fewer than two words, match nothing.
+    `matches` lists `license`, `dice`, `first_line` and `last_line` of each, the most similar first. `license` and
+    `dice` are those of the first, or null. A null or empty text, and a template of fewer than two words, match
+    nothing.
 
     Args:
         templates: Pairs of a licence and one of its wordings; by default `standard_templates()`.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError(f"min_dice must be above 0 and at most 1, not {min_dice}.")
-    compiled = _compile(docs.sparkSession, standard_templates() if templates is None else templates)
-    known = ", ".join(sorted({f"{bigram}L" for template in compiled for bigram in template.bigrams})) or "NULL"
-    best = F.get("matches", 0)
+    templates = sorted(standard_templates() if templates is None else templates)
+    if not templates or not 0 < min_dice <= 1:
+        raise ValueError("Give at least one licence template, and a min_dice above 0 and at most 1.")
+    names = constant([name for name, _ in templates], "string")
+    found = _outermost_matches(_template_bigrams(docs.sparkSession, templates), float(min_dice))
+
+    def described(match: Column) -> Column:
+        lines = [match[name].alias(name) for name in ("first_line", "last_line")]
+        return F.struct(names[match["template"]].alias("license"), (-match["minus_dice"]).alias("dice"), *lines)
+
     scanned = (
         wrapped(docs, lines=_once(_lines(F.col(text))))
-        .selectExpr(ROW, "lines", f"{_GAPS} AS gaps")
-        .selectExpr(ROW, f"{_WITH_WORDS.format(passages=_PASSAGES)} AS passages")
-        .selectExpr(ROW, f"{_MEASURED.format(bigrams=_BIGRAMS.format(words='passage.words'), known=known)} AS passages")
-        .select(ROW, _once(_matches(F.col("passages"), compiled, min_dice)).alias("found"))
-        .select(ROW, _outermost(F.col("found")).alias("matches"))
-        .withColumns({"license": best["license"], "dice": best["dice"]})
+        .select(ROW, _once(F.transform(F.sort_array(F.expr(found)), described)).alias("matches"))
+        .withColumns({name: F.get("matches", 0)[name] for name in ("license", "dice")})
     )
     return unwrapped(scanned, "license", "dice", "matches")
 
 
-def _once(value: Column) -> Column:
-    """The value itself, behind a generator, so that Spark cannot copy its expression into a caller's filter."""
-    return F.explode(F.array(value))
-
-
 def _lines(text: Column) -> Column:
+    """The word hashes of each line of the normalised text."""
     normal = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
     lines = F.split(F.regexp_replace(normal, _COPYRIGHT_STATEMENT, ""), "\n")
-    words = F.transform(lines, lambda line: F.regexp_extract_all(line, F.lit(_WORD), 0))
-    return F.transform(words, lambda line: F.transform(line, lambda word: F.xxhash64(word)))
-
-
-def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
-    """The `license` and `bigrams` of each template, by the same expressions as those of the documents."""
-    if not templates:
-        raise ValueError("Give at least one licence template.")
-    pairs = [{"license": name, "text": wording} for name, wording in templates]
-    return (
-        constant_rows(spark, pairs, "struct<license: string, text: string>")
-        .select("value.*")
-        .select("license", F.flatten(_lines(F.col("text"))).alias("words"))
-        .selectExpr("license", f"{_BIGRAMS.format(words='words')} AS bigrams")
-        .collect()
-    )
 
+    def hashed_words(line: Column) -> Column:
+        return F.transform(F.regexp_extract_all(line, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
-def _matches(passages: Column, compiled: list[Row], min_dice: float) -> Column:
-    """The best template of each passage that has one, in structs that sort with the most similar first."""
-    templates = constant([template.asDict() for template in compiled], "struct<license: string, bigrams: array<long>>")
+    return F.transform(lines, hashed_words)
 
-    def best_of(passage: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (passage["size"] + F.size(template["bigrams"]))
 
-        def within_size_bounds(template: Column) -> Column:
-            return dice(F.least(F.size(passage["known"]), F.size(template["bigrams"])), template) >= min_dice
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[list[int]]:
+    """The bigrams of each template, by the same expressions as those of the documents."""
+    wordings = constant_rows(spark, [wording for _, wording in templates], "string")
+    words = wordings.select("number", F.flatten(_lines(F.col("value"))).alias("words"))
+    return [bigrams for _, bigrams in sorted(words.selectExpr("number", _BIGRAMS).collect())]
 
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(template["bigrams"], passage["known"]))
-            return F.struct(
-                (-dice(shared, template)).alias("minus_dice"),
-                template["license"].alias("license"),
-                passage["span"].alias("span"),
-            )
 
-        return F.array_min(F.transform(F.filter(templates, within_size_bounds), compared))
+def _outermost_matches(templates: list[list[int]], min_dice: float) -> str:
+    """SQL for the matches of a text. A passage is not compared twice if it is also its own only part."""
+    match = _match(templates, min_dice)
+    by_line = f"""flatten(transform(sequence(first_line, last_line),
+        first_line -> {_let({"last_line": "first_line"}, f"coalesce({match}, array())")}))"""
+    paragraph = _let(
+        {"first_line": "gaps[place] + 1", "last_line": "gap - 1"},
+        f"IF(first_line > last_line, array(), coalesce(IF(first_line < last_line, {match}, NULL), {by_line}))",
+    )
+    by_paragraph = f"flatten(transform(slice(gaps, 2, size(gaps)), (gap, place) -> {paragraph}))"
+    whole_text = {"gaps": _GAPS, "first_line": "1", "last_line": "size(lines)"}
+    return _let(whole_text, f"coalesce(IF(size(gaps) > 2, {match}, NULL), {by_paragraph})")
 
-    def could_match_any(passage: Column) -> Column:
-        """Even a template of just the known bigrams has to reach the threshold."""
-        known = F.size(passage["known"])
-        return F.try_divide(2 * known, passage["size"] + known) >= min_dice
 
-    best = F.transform(F.filter(passages, could_match_any), best_of)
-    return F.filter(best, lambda match: -match["minus_dice"] >= min_dice)
+def _match(templates: list[list[int]], min_dice: float) -> str:
+    """SQL for the best template of the passage from `first_line` to `last_line`: an array of one match, or null.
 
+    Only a bigram that some template has can be shared. The number of those, and a template's size, bound its Dice
+    coefficient. That rules out most passages at once, and most templates for the others.
+    """
+    known = ", ".join(sorted({f"{bigram}L" for bigrams in templates for bigram in bigrams})) or "NULL"
+    numbered = json.dumps([{"number": number, "bigrams": bigrams} for number, bigrams in enumerate(templates)])
 
-def _outermost(found: Column) -> Column:
-    """Leave out a match inside another one, such as "All rights reserved" in a BSD licence."""
+    def dice(shared: str, template_size: str = "size(template.bigrams)") -> str:
+        return f"try_divide(2 * {shared}, size(bigrams) + {template_size})"
 
-    def is_nested(match: Column) -> Column:
-        first, last = match["span"]["first_line"], match["span"]["last_line"]
-        return F.exists(
-            found["span"],
-            lambda span: (span != match["span"]) & (span["first_line"] <= first) & (span["last_line"] >= last),
-        )
+    steps = {
+        "words": "flatten(transform(sequence(first_line, last_line), line -> lines[line - 1]))",
+        "bigrams": _BIGRAMS,
+        "known": f"filter(bigrams, bigram -> bigram IN ({known}))",
+        "candidates": f"""IF({dice("size(known)", "size(known)")} >= {min_dice}d, filter(
+            from_json('{numbered}', 'array<struct<number: int, bigrams: array<long>>>'),
+            template -> {dice("least(size(known), size(template.bigrams))")} >= {min_dice}d), NULL)""",
+        "best": f"""array_min(transform(candidates, template -> named_struct(
+            'minus_dice', -{dice("size(array_intersect(template.bigrams, known))")},
+            'template', template.number, 'first_line', first_line, 'last_line', last_line)))""",
+    }
+    return _let(steps, f"IF(-best.minus_dice >= {min_dice}d, array(best), NULL)")
 
-    return F.transform(
-        F.sort_array(F.filter(found, lambda match: ~is_nested(match))),
-        lambda match: F.struct(
-            match["license"].alias("license"),
-            (-match["minus_dice"]).alias("dice"),
-            match["span"]["first_line"].alias("first_line"),
-            match["span"]["last_line"].alias("last_line"),
-        ),
-    )
+
+def _let(values: dict[str, str], result: str) -> str:
+    """SQL in which each value is computed once, and is known by its name to the later ones and to the result."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+def _once(value: Column) -> Column:
+    """The value itself, behind a generator, so that Spark cannot copy its expression to wherever it is used."""
+    return F.explode(F.array(value))

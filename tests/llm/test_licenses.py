@@ -56,6 +56,12 @@ def test_files_paragraphs_and_lines_are_recognised_with_their_place(spark):
     ]
 
 
+def test_a_text_of_very_many_notices_takes_linear_time(spark):
+    text = "All rights reserved.\nsome words\n\nReleased under\nthe MIT License.\n\n" * 20_000
+    counts = scan_licenses(texts_frame(spark, [text])).selectExpr("inline(matches)").groupBy("license").count()
+    assert rows_of(counts) == [("LicenseRef-All-Rights-Reserved", 20_000), ("MIT", 20_000)]
+
+
 def test_ties_go_to_the_first_name_and_short_templates_match_nothing(spark):
     templates = [("b", "free for all"), ("a", "Free, for ALL"), ("c", "free"), ("d", "")]
     found = scan_licenses(texts_frame(spark, ["free for all", "free", ""]), templates)
