@@ -112,6 +112,10 @@ class MinHash:
         alike_in_size = (100 * size >= self.percent * other_size) & (100 * other_size >= self.percent * size)
         return alike_in_size & (self.estimate(differing) >= threshold - _MARGIN * deviation)
 
+    def links(self, shared: Column | np.ndarray, both_sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether two sets reach the threshold, in integers. Their union is both sizes less what they share."""
+        return (100 + self.percent) * shared >= self.percent * both_sizes
+
     @property
     def _lowest_bits(self) -> int:
         """A signed 64-bit word in which the lowest bit of each minimum is set."""

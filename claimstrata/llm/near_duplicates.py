@@ -3,8 +3,9 @@
 1. Documents with the same shingle set are folded into one, so exact copies cost nothing further.
 2. Sets that agree in a band of minima share a bucket. Each is compared with the bucket's most central member only,
    which joins a group of near copies of any size with a linear number of comparisons.
-3. Where that leaves a bucket with members of several groups, the signatures of those outside its largest group are
-   compared with all the others, in tiles of bounded size. So no bucket is capped and no link is given up.
+3. Where that leaves a bucket with members of several groups, those outside its largest group are compared with all
+   the others, in tiles of bounded size: first by signature, then the suspects by their whole sets. Pairs never leave
+   a tile, only the links that join its groups. So no bucket is capped and no link is given up.
 """
 
 from __future__ import annotations
@@ -15,19 +16,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import one_row_per_key, releasing_shuffles, unwrapped, wrapped
 from claimstrata.llm.minhash import SKETCH_FIELDS, MinHash
-from claimstrata.llm.tasks import Columns, as_matrix, map_tasks, per_text
+from claimstrata.llm.tasks import Columns, as_matrix, fold_groups, map_tasks, per_text
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.joins import lookup
 from claimstrata.operators.staging import stage
 from claimstrata.sources.scratch import Scratch
 
-# About how many signatures lie along each side of a tile.
+# About how many members lie along each side of a tile. A longer one counts once for each so many shingles.
 TILE_SIDE = 512
+_SHINGLES_PER_PLACE = 1024
 
 
 def duplicate_groups(
@@ -87,17 +90,18 @@ class _Linker:
         """Each linked `node` but the least of its group, with that one as its `root`."""
         members = self._bucket_members()
         roots = connected_components(self._confirmed(self._pairs_with_leaders(members)), self._scratch)
-        more = self._confirmed(self._pairs_across_groups(_with_root(members, roots)))
+        more = self._links_among(self._suspects(_with_root(members, roots)))
         return roots if more.isEmpty() else connected_components(roots.union(more), self._scratch)
 
     def _bucket_members(self) -> DataFrame:
         """The members of each shared bucket but its `leader`: the one that meets most others over all its buckets."""
-        entries = self._sets.select("node", F.posexplode("bands").alias("band", "bucket"))
+        places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
+        entries = self._sets.select("node", places, F.posexplode("bands").alias("band", "bucket"))
         shared = self._scratch.keep(entries.groupBy("bucket").count().where("count > 1"))
         company = F.sum("count").over(Window.partitionBy("node"))
         members = self._scratch.keep(lookup(entries, shared, "bucket", "inner").withColumn("company", company))
         leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("leader"))
-        led = lookup(members.select("node", "band", "bucket"), leaders, "bucket", "inner")
+        led = lookup(members.select("node", "places", "band", "bucket"), leaders, "bucket", "inner")
         return self._scratch.keep(led.where("node != leader"))
 
     def _pairs_with_leaders(self, members: DataFrame) -> DataFrame:
@@ -107,22 +111,22 @@ class _Linker:
         may_link = self._minhash.may_link(differing, F.col("n_shingles"), F.col("other_n_shingles"))
         return sketched.where(may_link).select("node", "other")
 
-    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
-        """The plausible pairs that share a bucket and are not yet in one group.
+    def _suspects(self, members: DataFrame) -> DataFrame:
+        """The members of each tile whose signature is close to that of one from another group.
 
         A large bucket is dealt into sides: first those of the outsiders, then those of its largest group. There is
         a tile for every two sides, unless both belong to that group.
         """
-        size, inside = F.sum("count"), F.max("count")
+        size, inside = F.sum("places"), F.max("places")
         fits = size <= TILE_SIDE
         outer_sides = F.when(fits, 1).otherwise(F.ceil((size - inside) / TILE_SIDE))
         unsettled = (
             members.groupBy("bucket", "root")
-            .count()
+            .agg(F.sum("places").alias("places"))
             .groupBy("bucket")
             .agg(
                 F.count("*").alias("groups"),
-                F.when(~fits, F.max(F.struct("count", "root"))["root"]).alias("largest"),
+                F.when(~fits, F.max(F.struct("places", "root"))["root"]).alias("largest"),
                 outer_sides.alias("outer_sides"),
                 F.when(fits, 0).otherwise(F.ceil(inside / TILE_SIDE)).alias("inner_sides"),
             )
@@ -130,34 +134,47 @@ class _Linker:
         )
         is_inside, draw = F.col("root") == F.col("largest"), F.xxhash64("node")
         outer, inner = F.col("outer_sides"), F.col("inner_sides")
+        faced_sides = F.when(is_inside, outer).otherwise(outer + inner)
         tiles = (
             lookup(members, unsettled, "bucket", "inner")
             .join(self._sets, "node")
             .withColumn("side", F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
-            .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)))
+            .withColumn("facing", F.explode(F.sequence(F.lit(0), faced_sides - 1)))
             .withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
             .repartition("bucket", "low", "high")
             .groupBy("band", "bucket", "low", "high")
             .agg(F.collect_list(F.struct("node", "root", "side", "n_shingles", "signature", "bands")).alias("members"))
         )
         id_type = members.schema["node"].dataType.simpleString()
-        return map_tasks(tiles, partial(_compare_tiles, self._minhash), f"node {id_type}, other {id_type}")
+        returns = f"tile long, node {id_type}, root {id_type}, probes boolean"
+        tiles = tiles.withColumn("tile", F.xxhash64("bucket", "low", "high"))
+        return map_tasks(tiles, partial(_screen_tiles, self._minhash), returns)
+
+    def _links_among(self, suspects: DataFrame) -> DataFrame:
+        suspects, found = self._scratch.keep_measured(suspects, count=F.count("*"))
+        links = suspects.select("node", F.col("root").alias("other"))
+        if not found["count"]:
+            return links
+        with_sets = suspects.join(self._whole_sets(suspects.select("node")), "node")
+        link = partial(_link_tile, self._minhash)
+        return self._scratch.keep(fold_groups(with_sets, "tile", link, links.schema.toDDL()))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole shingle sets reach the threshold. Only their own texts are shingled again."""
-        pairs, found = self._scratch.keep_measured(pairs, pairs=F.count("*"))
-        if not found["pairs"]:
+        """The pairs whose whole shingle sets reach the threshold."""
+        pairs, found = self._scratch.keep_measured(pairs, count=F.count("*"))
+        if not found["count"]:
             return pairs
-        involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        texts = stage(self._scratch, involved, ["node"]).keys.matching(self._texts).distinct()
-        shingles = per_text(texts.sparkSession, "text", self._minhash.shingle_lists, "shingles array<long>")
-        sets = self._scratch.keep(texts.select("node", shingles["shingles"].alias("shingles")))
-        # With union = both sizes - shared, 100 * shared >= percent * union needs the intersection only once.
+        sets = self._whole_sets(pairs.select(F.explode(F.array("node", "other")).alias("node")))
         shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-        both_sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-        is_link = (100 + self._minhash.percent) * shared >= self._minhash.percent * both_sizes
+        is_link = self._minhash.links(shared, F.size("shingles").cast("long") + F.size("other_shingles"))
         return self._scratch.keep(_with_both(pairs, sets).where(is_link).select("node", "other"))
 
+    def _whole_sets(self, nodes: DataFrame) -> DataFrame:
+        """The `shingles` of some nodes. Only their own texts are shingled again."""
+        texts = stage(self._scratch, nodes.distinct(), ["node"]).keys.matching(self._texts).distinct()
+        shingles = per_text(texts.sparkSession, "text", self._minhash.shingle_lists, "shingles array<long>")
+        return self._scratch.keep(texts.select("node", shingles["shingles"].alias("shingles")))
+
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -169,23 +186,48 @@ def _with_both(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, by_node, "node", "inner"), by_other, "other", "inner", keys_from=pairs)
 
 
-def _compare_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The plausible pairs of each tile. A pair that shares several bands is left to the first of them."""
+def _screen_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The members of each tile's plausible pairs. A pair that shares several bands is left to the first of them.
+
+    Of each pair, the one with more partners `probes`: it will be compared with all the others.
+    """
     for tiles in batches:
         members = tiles["members"].values
-        nodes, roots = members.field("node"), members.field("root").dictionary_encode().indices.to_numpy()
+        groups = members.field("root").dictionary_encode().indices.to_numpy()
         sides, sizes = members.field("side").to_numpy(), members.field("n_shingles").to_numpy()
         signatures, bands = as_matrix(members.field("signature")), as_matrix(members.field("bands"))
+        partners, probes = np.zeros(len(members), int), np.zeros(len(members), bool)
+        bounds = tiles["members"].offsets.to_numpy()
         places = zip(*(tiles[name].to_pylist() for name in ("band", "low", "high")))
-        for (band, low, high), (start, stop) in zip(places, pairwise(tiles["members"].offsets.to_pylist())):
+        for (band, low, high), (start, stop) in zip(places, pairwise(bounds)):
             ours, theirs = (start + np.flatnonzero(sides[start:stop] == side) for side in (low, high))
             differing = minhash.differing_minima_of_all(signatures[ours], signatures[theirs])
             rows, columns = np.nonzero(minhash.may_link(differing, sizes[ours, None], sizes[theirs]))
-            ours, theirs = ours[rows], theirs[columns]
-            is_open = (roots[ours] != roots[theirs]) & ((ours < theirs) | (low != high))
-            if is_open.any():
-                ours, theirs = ours[is_open], theirs[is_open]
+            pairs = np.stack([ours[rows], theirs[columns]])
+            pairs = pairs[:, groups[pairs[0]] != groups[pairs[1]]]
+            if pairs.size:
                 for earlier in bands.T[:band]:
-                    unmet = earlier[ours] != earlier[theirs]
-                    ours, theirs = ours[unmet], theirs[unmet]
-                yield nodes.take(ours), nodes.take(theirs)
+                    pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+                np.add.at(partners, pairs, 1)
+                probes[np.where(partners[pairs[0]] >= partners[pairs[1]], *pairs)] = True
+        suspects = np.flatnonzero(partners)
+        tile = tiles["tile"].take(np.searchsorted(bounds, suspects, side="right") - 1)
+        yield tile, members.field("node").take(suspects), members.field("root").take(suspects), probes[suspects]
+
+
+def _link_tile(minhash: MinHash, _tile: int, batches: Iterator[pa.RecordBatch]) -> Columns:
+    """Just enough links, confirmed on whole sets, to join all groups of a tile that can be joined."""
+    members = pa.concat_batches(list(batches))
+    groups = members["root"].dictionary_encode().indices.to_numpy().copy()
+    sizes = pc.list_value_length(members["shingles"]).to_numpy().astype(np.int64)
+    starts, shingles = np.cumsum(sizes) - sizes, members["shingles"].flatten().dictionary_encode().indices.to_numpy()
+    links = []
+    for one in np.flatnonzero(members["probes"].to_numpy(zero_copy_only=False)):
+        is_own = np.zeros(len(shingles), bool)
+        is_own[shingles[starts[one] : starts[one] + sizes[one]]] = True
+        shared = np.add.reduceat(is_own[shingles], starts, dtype=np.int64)
+        for other in np.flatnonzero(minhash.links(shared, sizes + sizes[one]) & (groups != groups[one])):
+            if groups[other] != groups[one]:
+                groups[groups == groups[other]] = groups[one]
+                links.append((one, other))
+    return [members["node"].take(ends) for ends in np.array(links, np.int64).reshape(-1, 2).T]
