@@ -23,11 +23,14 @@ from claimstrata.llm.frames import releasing_shuffles
 from claimstrata.llm.hashing import word_hashes
 from claimstrata.llm.tasks import Columns, equal_runs, fold_groups, map_tasks, pair_groups, regrouped, run_starts, utf8
 from claimstrata.session import shuffle_partitions
+from claimstrata.sources.filesystem import Document
 from claimstrata.sources.scratch import Scratch
 
 # The text in one block, and the training text for each shard of the model.
 BLOCK_BYTES = 8 * 2**20
 
+_SIZES_FILE = "_model.json"
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -64,6 +67,17 @@ class NgramModel:
         counts = counts.select("shard", "keys", "counts")
         return cls(counts, order, shards, found["tokens"] or 0, found["vocabulary"] or 0)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NgramModel:
+        """The model that `save` has written to a folder."""
+        return cls(spark.read.parquet(folder), **Document(spark, f"{folder}/{_SIZES_FILE}").read())
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, so that a later application can score other corpora with it."""
+        self.counts.write.parquet(folder)
+        sizes = {name: value for name, value in vars(self).items() if name != "counts"}
+        Document(self.counts.sparkSession, f"{folder}/{_SIZES_FILE}").write(sizes)
+
     def score(
         self,
         docs: DataFrame,

@@ -62,11 +62,13 @@ def test_the_formula_sums_to_one_in_every_state():
         assert sum(following) == pytest.approx(1)
 
 
-def test_null_and_repeated_ids_all_get_a_row(spark):
+def test_null_and_repeated_ids_all_get_a_row_from_a_saved_model(spark, tmp_path):
     records = [("x", "a b"), ("x", "a b"), (None, "b"), ("y", None)]
     docs = with_clashes(literal_rows(spark, records, "doc_id string, text string"))
     plain = PlainModel([text for _, text in records], 2)
-    assert_same_rows(NgramModel.fit(docs).score(docs), [(name, *plain.row(text)) for name, text in records], 1e-9)
+    NgramModel.fit(docs).save(str(tmp_path / "model"))
+    found = NgramModel.load(spark, str(tmp_path / "model")).score(docs)
+    assert_same_rows(found, [(name, *plain.row(text)) for name, text in records], 1e-9)
 
 
 def test_without_training_texts_everything_scores_zero(spark):
