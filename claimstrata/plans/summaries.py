@@ -20,6 +20,12 @@ MONTHLY_COST = "monthly_cost_by_plan_state"
 PROVIDER_SUMMARY = "provider_specialty_summary"
 GOLD_TABLES = (MONTHLY_COST, PROVIDER_SUMMARY)
 
+# The silver columns that the gold reports are made from.
+GOLD_INPUTS = (
+    *("claim_month", "plan_id", "member_id", "member_state", "provider_id", "provider_specialty", "provider_state"),
+    *("billed_amount", "paid_amount", "patient_responsibility", "is_high_cost_claim", "last_touched_at"),
+)
+
 # Every measure is defined once, so that it means the same in each table that has it.
 MEASURES: dict[str, Callable[[], Column]] = {
     "claim_count": lambda: F.count("*"),

@@ -11,7 +11,7 @@ from claimstrata.operators.frames import stack
 from claimstrata.plans import profiles
 from claimstrata.plans.cleaning import rejected_claims
 from claimstrata.plans.landing import ingest_month, with_record_hash
-from claimstrata.plans.summaries import GOLD_TABLES, METRICS, summarize
+from claimstrata.plans.summaries import GOLD_INPUTS, GOLD_TABLES, METRICS, summarize
 from claimstrata.quality.gate import read_reports, run_gate, validate
 from claimstrata.quality.rules import failures_by, frequent_violations, rules_by_dataset
 from claimstrata.quality.suites import suite
@@ -39,13 +39,15 @@ def quality_gate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both silver tables, which reveals orphan claims and overpayments; returns the stored reports."""
     book = Book(spark, data_dir)
-    return _gate(book, "silver", {"member_claims": book.silver, METRICS: summarize(book.silver, METRICS)})
+    silver = book.scratch.keep(book.silver)
+    return _gate(book, "silver", {"member_claims": silver, METRICS: summarize(silver, METRICS)})
 
 
 def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both gold reports against their suites; returns the stored reports, one row per rule."""
     book = Book(spark, data_dir)
-    return _gate(book, "gold", {name: summarize(book.silver, name) for name in GOLD_TABLES})
+    silver = book.scratch.keep(book.silver.select(*GOLD_INPUTS))
+    return _gate(book, "gold", {name: summarize(silver, name) for name in GOLD_TABLES})
 
 
 def quality_gate_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:

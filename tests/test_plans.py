@@ -7,8 +7,9 @@ import re
 import pytest
 
 from claimstrata.plans.summaries import MONTHLY_COST, summarize
-from claimstrata.queries import bronze, finance, members, quality, review, silver
+from claimstrata.queries import bronze, finance, members, providers, quality, review, silver
 from claimstrata.queries.book import Book
+from claimstrata.sources import scratch
 from tests.support import plan_of
 
 
@@ -49,10 +50,12 @@ def test_salted_joins_still_read_only_the_needed_columns_and_valid_rows(spark, n
         bronze.claim_change_log,
         bronze.claims_with_plan_at_arrival,
         bronze.merge_audit_counts,
+        finance.cost_change_drivers,
         finance.cost_concentration,
         finance.cost_subtotals,
         finance.top_cost_members,
         members.care_episodes,
+        providers.provider_panel_cost,
         quality.csv_file_audit,
         quality.duplicate_key_report,
         quality.orphan_references,
@@ -61,6 +64,13 @@ def test_salted_joins_still_read_only_the_needed_columns_and_valid_rows(spark, n
         review.duplicate_billing_suspects,
     ],
 )
-def test_no_cross_join_single_task_or_python_in_the_plan(spark, small_book, query):
-    plan = plan_of(query(spark, small_book))
-    assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+def test_no_cross_join_single_task_or_python_in_any_plan(spark, small_book, monkeypatch, query):
+    stored, store = [], scratch.store
+
+    def noting_store(rows, path, **measures):
+        stored.append(rows)
+        return store(rows, path, **measures)
+
+    monkeypatch.setattr(scratch, "store", noting_store)
+    plans = "".join(map(plan_of, [query(spark, small_book), *stored]))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plans)
