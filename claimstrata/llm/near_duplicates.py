@@ -155,7 +155,7 @@ class _Linker:
         links = suspects.select("node", F.col("root").alias("other"))
         if not found["count"]:
             return links
-        with_sets = suspects.join(self._whole_sets(suspects.select("node")), "node")
+        with_sets = lookup(suspects, self._whole_sets(suspects.select("node")), "node", "inner")
         link = partial(_link_tile, self._minhash)
         return self._scratch.keep(fold_groups(with_sets, "tile", link, links.schema.toDDL()))
 
