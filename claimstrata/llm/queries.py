@@ -18,6 +18,7 @@ from claimstrata.llm.quality import QualityClassifier
 from claimstrata.llm.token_counts import TokenCache, tokenizer_path
 from claimstrata.llm.top_k import quantized, top_k_products
 from claimstrata.llm.warc import ORIGINAL_ID_FIELD, PAGE_ID_FIELD, read_archives, write_archives
+from claimstrata.sources.filesystem import Location
 from claimstrata.sources.inputs import input_path
 from claimstrata.sources.scratch import Scratch
 
@@ -25,12 +26,24 @@ MIXING_BLOCK_ROWS = 4
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
+_BYTES_WORTH_A_TASK = 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the data folder."""
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. Those of a single small file, which one task would have to itself, are dealt out to several."""
+    location = Location(spark, input_path(data_dir, "documents"))
+    docs, status = spark.read.parquet(location.path), location.file_system.getFileStatus(location.hadoop_path)
+    tasks = min(status.getLen() // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    is_one_row_group = status.isFile() and status.getLen() <= _ROW_GROUP_BYTES
+    return docs.repartition(tasks) if is_one_row_group and tasks > 1 else docs
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document lies in a fold, by the CRC-32 of its id. One without an id lies in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -38,12 +51,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document carries, if any, and the lines that say so."""
-    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a bigram model of the corpus, from which a seventh is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
     model = NgramModel.fit(docs.where(~held_out))
     return model.score(docs).select(
         "doc_id",
@@ -59,19 +72,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one of them to keep."""
-    return duplicate_groups(read_table(spark, data_dir, "documents"))
+    return duplicate_groups(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality. The labels of a fifth are held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     classifier = QualityClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document and of its passages. A third of the documents are held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
     identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
@@ -94,7 +107,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of each document come from benchmark items, and from which items."""
-    scanned = Benchmark(read_table(spark, data_dir, "benchmark")).scan(read_table(spark, data_dir, "documents"))
+    scanned = Benchmark(read_table(spark, data_dir, "benchmark")).scan(read_documents(spark, data_dir))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return scanned.select(
         "doc_id",
@@ -121,5 +134,5 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and tokens. Without `cache_dir` the cache starts empty, in a scratch folder."""
     cache = TokenCache(spark, cache_dir or Scratch(spark).path, tokenizer_path(TOKENIZER_FILE))
-    counts = cache.count(read_table(spark, data_dir, "documents"))
+    counts = cache.count(read_documents(spark, data_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
