@@ -12,7 +12,7 @@ from claimstrata.llm.language_id import LanguageIdentifier
 from claimstrata.llm.mixing import mix_sources, temperature_weights
 from claimstrata.llm.near_duplicates import drop_near_duplicates
 from claimstrata.llm.quality import QualityClassifier
-from claimstrata.llm.queries import MIXING_BLOCK_ROWS, read_table
+from claimstrata.llm.queries import MIXING_BLOCK_ROWS, read_documents, read_table
 from claimstrata.sources.scratch import Scratch
 
 
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is stored in the shared folder until the next one is."""
-    docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    docs, previous = read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         current = Scratch(spark)
         with previous:
