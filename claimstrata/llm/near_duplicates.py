@@ -6,6 +6,8 @@
 3. Where that leaves a bucket with members of several groups, those outside its largest group are compared with all
    the others, in tiles of bounded size: first by signature, then the suspects by their whole sets. Pairs never leave
    a tile, only the links that join its groups. So no bucket is capped and no link is given up.
+4. A passage that very many documents share crowds its buckets with texts that are otherwise unrelated. Before such
+   a bucket is tiled, an exact count takes out the members that have too many shingles of their own to link at all.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from claimstrata.sources.scratch import Scratch
 TILE_SIDE = 512
 _SHINGLES_PER_PLACE = 1024
 
+# With more sides of outsiders than this, tiling a bucket costs more than counting its members' shingles.
+_CROWDED_SIDES = 4
+
 
 def duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
@@ -90,7 +95,7 @@ class _Linker:
         """Each linked `node` but the least of its group, with that one as its `root`."""
         members = self._bucket_members()
         roots = connected_components(self._confirmed(self._pairs_with_leaders(members)), self._scratch)
-        more = self._links_among(self._suspects(_with_root(members, roots)))
+        more = self._links_among(self._suspects(self._unsettled_members(_with_root(members, roots))))
         return roots if more.isEmpty() else connected_components(roots.union(more), self._scratch)
 
     def _bucket_members(self) -> DataFrame:
@@ -111,33 +116,42 @@ class _Linker:
         may_link = self._minhash.may_link(differing, F.col("n_shingles"), F.col("other_n_shingles"))
         return sketched.where(may_link).select("node", "other")
 
+    def _unsettled_members(self, members: DataFrame) -> DataFrame:
+        """The members of the buckets that hold several groups, with their bucket's columns from `_unsettled`."""
+        is_crowded = F.col("outer_sides") > _CROWDED_SIDES
+        buckets, found = self._scratch.keep_measured(_unsettled(members), crowded=F.count_if(is_crowded))
+        unsettled = lookup(members, buckets, "bucket", "inner")
+        if not found["crowded"]:
+            return unsettled
+        crowd = unsettled.where(is_crowded)
+        crowd = crowd.join(self._loners(crowd.select("node")), "node", "left_anti")
+        members = self._scratch.keep(unsettled.where(~is_crowded).unionByName(crowd).select(*members.columns))
+        return lookup(members, _unsettled(members), "bucket", "inner")
+
+    def _loners(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share too few of their shingles with all the others together."""
+        sets = self._whole_sets(nodes)
+        return (
+            sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.count("*").alias("owners"), F.min("node").alias("node"), F.min("size").alias("size"))
+            .where("owners = 1")
+            .groupBy("node", "size")
+            .agg(F.count("*").alias("own"))
+            .where(100 * (F.col("size") - F.col("own")) < self._minhash.percent * F.col("size"))
+            .select("node")
+        )
+
     def _suspects(self, members: DataFrame) -> DataFrame:
         """The members of each tile whose signature is close to that of one from another group.
 
-        A large bucket is dealt into sides: first those of the outsiders, then those of its largest group. There is
-        a tile for every two sides, unless both belong to that group.
+        A bucket has a tile for every two of its sides, unless both belong to its largest group.
         """
-        size, inside = F.sum("places"), F.max("places")
-        fits = size <= TILE_SIDE
-        outer_sides = F.when(fits, 1).otherwise(F.ceil((size - inside) / TILE_SIDE))
-        unsettled = (
-            members.groupBy("bucket", "root")
-            .agg(F.sum("places").alias("places"))
-            .groupBy("bucket")
-            .agg(
-                F.count("*").alias("groups"),
-                F.when(~fits, F.max(F.struct("places", "root"))["root"]).alias("largest"),
-                outer_sides.alias("outer_sides"),
-                F.when(fits, 0).otherwise(F.ceil(inside / TILE_SIDE)).alias("inner_sides"),
-            )
-            .where("groups > 1")
-        )
         is_inside, draw = F.col("root") == F.col("largest"), F.xxhash64("node")
         outer, inner = F.col("outer_sides"), F.col("inner_sides")
         faced_sides = F.when(is_inside, outer).otherwise(outer + inner)
         tiles = (
-            lookup(members, unsettled, "bucket", "inner")
-            .join(self._sets, "node")
+            members.join(self._sets, "node")
             .withColumn("side", F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
             .withColumn("facing", F.explode(F.sequence(F.lit(0), faced_sides - 1)))
             .withColumns({"low": F.least("side", "facing"), "high": F.greatest("side", "facing")})
@@ -176,6 +190,27 @@ class _Linker:
         return self._scratch.keep(texts.select("node", shingles["shingles"].alias("shingles")))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, and into how many sides each is dealt.
+
+    A large bucket has `inner_sides` for its `largest` group and `outer_sides` for all others. A small one has one side.
+    """
+    size, inside = F.sum("places"), F.max("places")
+    fits = size <= TILE_SIDE
+    return (
+        members.groupBy("bucket", "root")
+        .agg(F.sum("places").alias("places"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("groups"),
+            F.when(~fits, F.max(F.struct("places", "root"))["root"]).alias("largest"),
+            F.when(fits, 1).otherwise(F.ceil((size - inside) / TILE_SIDE)).alias("outer_sides"),
+            F.when(fits, 0).otherwise(F.ceil(inside / TILE_SIDE)).alias("inner_sides"),
+        )
+        .where("groups > 1")
+    )
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

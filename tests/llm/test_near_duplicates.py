@@ -64,6 +64,18 @@ def test_no_link_is_lost_in_crowded_buckets_of_near_misses(spark, nothing_fits,
     assert_same_rows(duplicate_groups(texts_frame(spark, texts)), expected)
 
 
+def test_texts_that_share_only_a_passage_stay_out_of_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 2)
+    suspects, tiled = near_duplicates._Linker._suspects, []
+    monkeypatch.setattr(
+        near_duplicates._Linker, "_suspects", lambda linker, rows: tiled.append(rows.count()) or suspects(linker, rows)
+    )
+    texts = [f"{numbered_words(0, 110)} {numbered_words(100 * own, 100 * own + 40)}" for own in range(2, 202)]
+    texts += [f"{text} and more" for text in texts[:4]]
+    assert_same_rows(duplicate_groups(texts_frame(spark, texts)), all_pairs_groups(texts))
+    assert tiled[0] < len(texts)
+
+
 def with_every_third_leader_pair():
     """Leaves most links to be found in the tiles."""
     all_pairs = near_duplicates._Linker._pairs_with_leaders
