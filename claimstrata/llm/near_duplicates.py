@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import one_row_per_key, releasing_shuffles, unwrapped, wrapped
 from claimstrata.llm.minhash import SKETCH_FIELDS, MinHash
-from claimstrata.llm.tasks import Columns, as_matrix, fold_groups, map_tasks, per_text
+from claimstrata.llm.tasks import Columns, as_matrix, fold_groups, map_tasks, per_text, small_batches
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.joins import lookup
 from claimstrata.operators.staging import stage
@@ -50,7 +50,7 @@ def duplicate_groups(
     """
     spark, texts = docs.sparkSession, docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text"))
     lasting = Scratch(spark)
-    with releasing_shuffles(spark), Scratch(spark) as scratch:
+    with releasing_shuffles(spark), small_batches(spark), Scratch(spark) as scratch:
         sketch = per_text(spark, "text", minhash.sketch, SKETCH_FIELDS)
         sketches = lasting.keep(
             texts.select("node", sketch.alias("sketch"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimstrata.session import session_options
 from claimstrata.sources.filesystem import Location
 from claimstrata.sources.scratch import Scratch
 
@@ -44,6 +46,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.uri)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark sends Python one run at a time, which bounds the buffers on both sides."""
+    return session_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(RUN_BYTES)})
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text. Null is the empty text."""
     return F.coalesce(text, F.lit("")).cast("binary")
