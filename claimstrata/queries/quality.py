@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.operators.frames import stack
+from claimstrata.operators.joins import fits_broadcast
 from claimstrata.plans import profiles
 from claimstrata.plans.cleaning import rejected_claims
 from claimstrata.plans.landing import ingest_month, with_record_hash
@@ -30,6 +31,11 @@ def _gate(book: Book, layer: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return results.select("layer", "dataset", "rule_type", "column_name", *_COUNTS)
 
 
+def _for_two_scans(book: Book, silver: DataFrame) -> DataFrame:
+    """Silver rows, stored if deriving them shuffles the claims. Broadcast joins are cheaper to repeat than to store."""
+    return silver if all(map(fits_broadcast, book.landed[1:])) else book.scratch.keep(silver)
+
+
 def quality_gate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the three bronze tables against their suites; returns the stored reports, one row per rule."""
     book = Book(spark, data_dir)
@@ -39,14 +45,14 @@ def quality_gate_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both silver tables, which reveals orphan claims and overpayments; returns the stored reports."""
     book = Book(spark, data_dir)
-    silver = book.scratch.keep(book.silver)
+    silver = _for_two_scans(book, book.silver)
     return _gate(book, "silver", {"member_claims": silver, METRICS: summarize(silver, METRICS)})
 
 
 def quality_gate_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both gold reports against their suites; returns the stored reports, one row per rule."""
     book = Book(spark, data_dir)
-    silver = book.scratch.keep(book.silver.select(*GOLD_INPUTS))
+    silver = _for_two_scans(book, book.silver.select(*GOLD_INPUTS))
     return _gate(book, "gold", {name: summarize(silver, name) for name in GOLD_TABLES})
 
 
