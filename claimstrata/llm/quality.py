@@ -66,17 +66,17 @@ class QualityClassifier:
 
         They replace columns of the same name. Null, empty and blank texts all get the score of a text without words.
         """
-        return with_fields(docs, self._verdict(docs, threshold, text))
+        return with_fields(docs, self._rating(docs, threshold, text))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
         """The unchanged rows whose score reaches the threshold."""
-        return rows_where(docs, self._verdict(docs, threshold, text), lambda verdict: verdict["predicted"] == 1)
+        return rows_where(docs, self._rating(docs, threshold, text), lambda rating: rating["predicted"] == 1)
 
-    def _verdict(self, docs: DataFrame, threshold: float, text: str) -> Column:
+    def _rating(self, docs: DataFrame, threshold: float, text: str) -> Column:
         vectors, network = self._vectors, self.network
 
-        def judge(texts: pa.Array) -> Columns:
+        def rate(texts: pa.Array) -> Columns:
             scores = network.probabilities(vectors.value.pool(texts))
             return scores, (scores >= threshold).astype(np.int32)
 
-        return per_text(docs.sparkSession, text, judge, "score double, predicted int")
+        return per_text(docs.sparkSession, text, rate, "score double, predicted int")
