@@ -26,10 +26,14 @@ from claimstrata.sources.scratch import Scratch
 # The library that reads each kind of tokenizer file.
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# Byte-level BPE never merges across a space that follows a visible character.
-_WORD_BREAK = re.compile(r"(?<=[\w!-~])(?= )")
-_LONG_PIECE = re.compile(r".{1,262144}.*?(?:(?<=[\w!-~])(?= )|\Z)", re.DOTALL)
+# Byte-level BPE never merges across a space or line end that follows a visible character. U+180E is white space
+# in older releases of Unicode.
+_WORD_BREAK = re.compile(r"(?=[ \n])(?<=[^\s᠎])")
+_LONG_PIECE = re.compile(rf".{{1,262144}}.*?(?:{_WORD_BREAK.pattern}|\Z)", re.DOTALL)
+
+# How many counts of words a worker holds. A longer word, such as a line of Chinese, will hardly come again.
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
 
 
 class TokenCounter:
@@ -85,20 +89,23 @@ class TokenCounter:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not any(
-                token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]
+                token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
+                for token in settings["added_tokens"]
             )
         )
         return _Memo(self._encoded_length) if is_plain else None
 
 
 class _Memo(dict):
-    """The results of a function by argument. It starts afresh when it has grown large."""
+    """The results of a function for short words. It starts afresh when it has grown large."""
 
     def __init__(self, compute: Callable[[str], int]) -> None:
         super().__init__()
         self._compute = compute
 
     def __missing__(self, word: str) -> int:
+        if len(word) > _LONGEST_REMEMBERED:
+            return self._compute(word)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         return self.setdefault(word, self._compute(word))

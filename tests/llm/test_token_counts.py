@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -34,6 +35,19 @@ def test_counts_equal_those_of_the_library_on_the_whole_text(name):
     assert list(map(TokenCounter(tokenizer_path(name)).count, texts)) == list(map(library_count(name), texts))
 
 
+def test_texts_without_spaces_are_counted_right_and_not_held_on_to():
+    chance, counter = random.Random(2), TokenCounter(tokenizer_path(BYTE_LEVEL))
+    lines = ["".join(chance.choices("山川日月火水木金土", k=200)) + chance.choice(["。", "。\r", ""]) for _ in range(1500)]
+    texts = [*lines[:300], "\n".join(lines)]
+    counter.count("load the tokenizer")
+    tracemalloc.start()
+    counts = list(map(counter.count, texts))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts == list(map(library_count(BYTE_LEVEL), texts))
+    assert held < len(texts[-1])
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_each_distinct_text_is_encoded_once_ever(spark, tmp_path, request, broadcast):
     if not broadcast:
