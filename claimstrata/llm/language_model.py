@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 from claimstrata.llm.backoff_automaton import END, MAX_ORDER, BackoffAutomaton, Smoothing, ngram_counts, ngram_length
 from claimstrata.llm.frames import releasing_shuffles
 from claimstrata.llm.hashing import word_hashes
-from claimstrata.llm.tasks import Columns, equal_runs, fold_groups, map_tasks, pair_groups, regrouped, run_starts, utf8
+from claimstrata.llm.tasks import (
+    Columns,
+    equal_runs,
+    fold_groups,
+    map_tasks,
+    pair_groups,
+    regrouped,
+    run_starts,
+    small_batches,
+    utf8,
+)
 from claimstrata.session import shuffle_partitions
 from claimstrata.sources.filesystem import Document
 from claimstrata.sources.scratch import Scratch
@@ -96,13 +106,13 @@ class NgramModel:
         id_type = texts.schema["id"].dataType.simpleString()
         encoded = map_tasks(texts, partial(_encode, block_bytes), f"ids array<{id_type}>, words binary, stream binary")
         scratch = Scratch(spark)
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), small_batches(spark):
             blocks = scratch.keep(encoded.withColumn("block", F.monotonically_increasing_id()))
             ask = partial(_ask, self.order, self.shards)
             questions = map_tasks(blocks.drop("ids"), ask, "shard int, block long, keys binary")
-            answers = scratch.keep(
-                pair_groups(questions, self.counts, ["shard"], _answer, "block long, shard int, counts binary")
-            )
+            by_shard = questions.unionByName(self.counts, allowMissingColumns=True).repartition("shard")
+            counts_first = by_shard.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+            answers = scratch.keep(map_tasks(counts_first, _answer, "block long, shard int, counts binary"))
         traverse = partial(_score_block, self.order, self.tokens + self.vocabulary + 1, smoothing)
         returns = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
         return pair_groups(blocks, answers, ["block"], traverse, returns).withColumnRenamed("id", doc_id)
@@ -177,16 +187,26 @@ def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield owners, [block] * len(parts), [_pack_sorted(keys[part]) for part in parts]
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> Columns:
-    """The counts in the order that they were asked for, which spares sending the keys back."""
-    unseen = np.zeros(1, np.uint64)
-    keys = np.concatenate([unseen, *map(_unpack_sorted, shard["keys"])])
-    counts = np.concatenate([unseen, *map(_unpack, shard["counts"])])
-    answers = []
-    for asked in map(_unpack_sorted, questions["keys"]):
-        places = np.searchsorted(keys, asked, side="right") - 1
-        answers.append(_pack(np.where(keys[places] == asked, counts[places], unseen)))
-    return questions["block"].to_numpy(), questions["shard"].to_numpy(), answers
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The counts in the order that they were asked for, which spares sending the keys back.
+
+    A shard's own row, which has no block, comes before its questions. So these pass batch by batch, however many
+    blocks ask for a frequent word.
+    """
+    unseen, held = np.zeros(1, np.uint64), None
+    for batch in batches:
+        answers = []
+        for row, (shard, block) in enumerate(zip(batch["shard"].to_pylist(), batch["block"].to_pylist())):
+            if shard != held:
+                held, keys, counts = shard, unseen, unseen
+            listed = _unpack_sorted(batch["keys"][row])
+            if block is None:
+                keys, counts = np.append(unseen, listed), np.append(unseen, _unpack(batch["counts"][row]))
+            else:
+                places = np.searchsorted(keys, listed, side="right") - 1
+                answers.append((block, shard, _pack(np.where(keys[places] == listed, counts[places], unseen))))
+        if answers:
+            yield list(zip(*answers))
 
 
 def _score_block(order: int, total: int, smoothing: Smoothing, block: pa.Table, answers: pa.Table) -> Columns:

@@ -13,6 +13,7 @@ from claimstrata.llm import queries
 from claimstrata.llm.backoff_automaton import Smoothing
 from claimstrata.llm.language_model import NgramModel
 from claimstrata.operators.frames import literal_rows
+from claimstrata.session import session_options
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -55,6 +56,16 @@ def test_scores_equal_the_formula_across_blocks_and_lanes(spark, order):
     assert_same_rows(found, [(number, *plain.row(text)) for number, text in enumerate(texts)], 1e-9)
 
 
+def test_a_shard_answers_over_many_batches_and_an_empty_one_knows_nothing(spark):
+    chance, training = random.Random(3), ["ka ki", "ka"]
+    texts = [f"ka ki {prose(chance, 20)}" for _ in range(60)]
+    plain, model = PlainModel(training, 2), NgramModel.fit(texts_frame(spark, training))
+    assert model.counts.count() < model.shards
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = model.score(texts_frame(spark, texts), block_bytes=100)
+        assert_same_rows(found, [(number, *plain.row(text)) for number, text in enumerate(texts)], 1e-9)
+
+
 def test_the_formula_sums_to_one_in_every_state():
     plain = PlainModel(["a b a c", "b a", "", "c c c"], order=3)
     for history in [(), (END,), (b"a",), (END, b"b"), (b"b", b"a"), (b"new", b"c"), (b"a", b"new")]:
