@@ -94,7 +94,8 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
     Every row has the `path`, `offset` and `length` of its bytes. A gap has the reason in `damage`, and is also
     logged. A record has its `record_type`, its `headers` and `http_headers` by names in lower case, and its
     `payload`. A record is sound if its gzip checksum, version line, mandatory fields, length and block digest are,
-    and it holds no more than `max_record_bytes`. Empty files and folders give no rows.
+    and it holds no more than `max_record_bytes`. A file that was gzipped as a whole may have any size, and if it
+    breaks off, the records before the break count by their block digests. Empty files and folders give no rows.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return map_tasks(files.select("_metadata.file_path"), partial(_read_files, max_record_bytes), _ENTRY_FIELDS)
@@ -191,4 +192,4 @@ def _file_rows(uri: str, max_record_bytes: int) -> Iterator[tuple[tuple[Any, ...
                 yield (uri, offset, length, damage, None, None, None, None), len(uri)
             else:
                 row = (uri, offset, length, None, fields["warc-type"], fields, *split_http(fields, block))
-                yield row, length + len(block)
+                yield row, len(block) + sum(map(len, fields.values()))

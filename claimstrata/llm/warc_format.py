@@ -7,11 +7,13 @@ import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, takewhile
 from typing import BinaryIO, NamedTuple
 
-# The most that one record or gzip member may hold. It keeps a corrupt length or a bomb from using up the memory.
+from claimstrata.llm.gzip_members import Member
+
+# The most that one record may hold. It keeps a corrupt length or a bomb from using up the memory.
 MAX_RECORD_BYTES = 512 * 2**20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -38,6 +40,14 @@ class Entry(NamedTuple):
     damage: str | None = None
 
 
+class _Stretch(NamedTuple):
+    """Some bytes that could be read, their entries, and the `damage` of what follows if that is known already."""
+
+    length: int
+    entries: Iterable[Entry]
+    damage: str | None = None
+
+
 class _Damage(Exception):
     """A check has failed at the place being read."""
 
@@ -67,7 +77,8 @@ def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool =
     """Every sound record of a plain or gzipped file, and the gaps between them, so that each byte is accounted for.
 
     After a failed check, the search for a gzip member or a version line goes on from the next byte. The damaged
-    record's own length is never trusted, so records that it claims to cover are recovered too.
+    record's own length is never trusted, so records that it claims to cover are recovered too. A member may hold
+    any number of records. If it breaks off, those before the break are recovered as far as their digests prove them.
     """
     size, offset, gap = stream.seek(0, io.SEEK_END), 0, None
     while offset < size:
@@ -75,38 +86,50 @@ def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool =
         is_member = inflate and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(offset)
         try:
-            entries = _read_member(stream, max_bytes) if is_member else [_read_record(stream, size, max_bytes)]
+            found = _read_member(stream, max_bytes) if is_member else _read_record(stream, size, max_bytes)
         except _Damage as damage:
             gap = gap or Entry(offset, 0, damage=str(damage))
             offset = _next_start(stream, offset + 1, size)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        yield from entries
-        offset, gap = offset + entries[0].length, None
+        yield from (entry._replace(offset=offset, length=found.length) for entry in found.entries)
+        offset += found.length
+        gap = Entry(offset, 0, damage=found.damage) if found.damage else None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> list[Entry]:
-    offset, inflater, content = stream.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := stream.read(_CHUNK_BYTES)):
-            raise _Damage("gzip member is cut off")
+def _read_member(stream: BinaryIO, max_bytes: int) -> _Stretch:
+    member = Member(stream, max_bytes)
+    content = member.content()
+    entries = salvage(content, max_bytes, inflate=False)
+    if member.damage:
+        if not (proven := _proven_bytes(content, member.size, max_bytes)):
+            raise _Damage(member.damage)
+        return _Stretch(member.length_of(proven), takewhile(lambda one: one.offset < proven, entries), member.damage)
+    first = next(entries, Entry(0, 0, damage="gzip member is empty"))
+    if first.damage and first.length == member.size:
+        raise _Damage(first.damage)
+    return _Stretch(member.length, chain([first], entries))
+
+
+def _proven_bytes(content: BinaryIO, size: int, max_bytes: int) -> int:
+    """How far content without a checksum is trusted: while each record has its digest and another begins after it."""
+    proven = 0
+    while True:
+        content.seek(proven)
         try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        if content.tell() > max_bytes:
-            raise _Damage("gzip member is too large")
-    length = stream.tell() - len(inflater.unused_data) - offset
-    entries = list(salvage(content, max_bytes, inflate=False))
-    if all(entry.damage for entry in entries):
-        raise _Damage(entries[0].damage if entries else "gzip member is empty")
-    return [entry._replace(offset=offset, length=length) for entry in entries]
-
-
-def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> Entry:
+            (record,) = _read_record(content, size, max_bytes).entries
+        except _Damage:
+            return proven
+        algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
+        if algorithm not in _CHECKED_DIGESTS or not _VERSION_LINE.fullmatch(content.read(_VERSION_BYTES)):
+            return proven
+        proven += record.length
+
+
+def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> _Stretch:
     offset = stream.tell()
     fields = _read_header(stream)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
@@ -121,7 +144,8 @@ def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> Entry:
         raise _Damage("block does not end at its length")
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("block digest differs")
-    return Entry(offset, stream.tell() - offset, fields, block)
+    record = Entry(offset, stream.tell() - offset, fields, block)
+    return _Stretch(record.length, [record])
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str]:

@@ -7,11 +7,12 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pytest
 
-from claimstrata.llm import queries
+from claimstrata.llm import gzip_members, queries
 from claimstrata.llm.warc import read_archives, salvage_archives, write_archives
 from claimstrata.llm.warc_format import encode_record, salvage
 from claimstrata.operators.frames import literal_rows
@@ -63,6 +64,41 @@ def test_a_record_inside_a_block_is_payload_and_one_member_may_hold_many():
     assert read(b"") == ([], [])
 
 
+def gzipped_whole(count: int, level: int = 6) -> tuple[list[bytes], bytes]:
+    """Some blocks, and their records in a single gzip member."""
+    blocks = [random.Random(number).randbytes(500).hex().encode() for number in range(count)]
+    return blocks, gzip.compress(b"".join(encode_record(FIELDS, block, compress=False) for block in blocks), level)
+
+
+def test_a_file_gzipped_as_a_whole_is_read_page_by_page(monkeypatch):
+    monkeypatch.setattr(gzip_members, "PAGE_BYTES", 500_000)
+    blocks, content = gzipped_whole(8000)
+    assert read(content, max_bytes=2000) == (blocks, [])
+    tracemalloc.start()
+    assert sum(1 for _ in salvage(io.BytesIO(content))) == len(blocks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sum(map(len, blocks)) / 3
+
+
+@pytest.mark.parametrize("page_bytes", [1, gzip_members.PAGE_BYTES])
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_member_that_breaks_off_gives_its_earlier_records_once(monkeypatch, page_bytes, level):
+    monkeypatch.setattr(gzip_members, "PAGE_BYTES", page_bytes)
+    (blocks, content), chance = gzipped_whole(300, level), random.Random(level)
+    found, gaps = read(content[:-100])
+    assert found == blocks[:-1] and [gap[2] for gap in gaps] == ["gzip member is cut off"]
+    for cut in chance.sample(range(len(content) // 2, len(content) - 100), 20):
+        (*found, last), gaps = read(content[:cut] + encode_record(FIELDS, b"next"))
+        assert found == blocks[: len(found)] and len(found) > 100 and last == b"next" and len(gaps) == 1
+
+
+def test_a_broken_member_proves_no_record_without_a_digest():
+    plain = b"".join(encode_record(FIELDS, b"x" * 50, compress=False) for _ in range(9))
+    content = gzip.compress(plain.replace(b"WARC-Block-Digest", b"Remark"))[:-10]
+    assert read(content) == ([], [(0, len(content), "gzip member is cut off")])
+
+
 def test_a_bomb_is_quarantined():
     bomb = encode_record(FIELDS, bytes(10**6))
     found = read(bomb + encode_record(FIELDS, b"x"), max_bytes=1000)
