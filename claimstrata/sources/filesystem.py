@@ -49,9 +49,12 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
