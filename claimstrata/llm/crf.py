@@ -83,20 +83,24 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 class WordTagger:
     """The weights of the field: for affixes, character n-grams and lexicons, and for each change of language."""
 
-    def __init__(self, words: Words, labels: np.ndarray, languages: int, seed: int = 0) -> None:
+    def __init__(self, weights: np.ndarray, transitions: np.ndarray, lexicons: list[pa.Array]) -> None:
+        self.weights, self.transitions, self.lexicons = weights, transitions, lexicons
+
+    @classmethod
+    def fit(cls, words: Words, labels: np.ndarray, languages: int, seed: int = 0) -> WordTagger:
         """Train by Adagrad on code-switched sequences, spliced from words whose `labels` are sorted by language."""
-        self._weights = np.zeros((languages, _HASHED_FEATURES + languages))
-        self.transitions = np.zeros((languages, languages))
         bounds = np.searchsorted(labels, np.arange(languages + 1))
-        self._lexicons = [
+        lexicons = [
             _frequent(words.spellings.take(words.spelling[start:stop])) for start, stop in zip(bounds, bounds[1:])
         ]
+        tagger = cls(np.zeros((languages, _HASHED_FEATURES + languages)), np.zeros((languages, languages)), lexicons)
         random = np.random.default_rng(seed)
-        squares = [np.zeros_like(weights) for weights in (self._weights, self.transitions)]
+        squares = [np.zeros_like(weights) for weights in (tagger.weights, tagger.transitions)]
         for _ in range(_STEPS_PER_LANGUAGE * languages):
             chosen, lengths = _spliced(bounds, random)
             used, spelling = np.unique(words.spelling[chosen], return_inverse=True)
-            self._learn(words.spellings.take(used), spelling, labels[chosen], lengths, *squares)
+            tagger._learn(words.spellings.take(used), spelling, labels[chosen], lengths, *squares)
+        return tagger
 
     def marginals(self, words: Words, texts: int) -> np.ndarray:
         """The probability of each language at each word, given the whole text that it is in."""
@@ -120,14 +124,14 @@ class WordTagger:
                 long_enough = np.flatnonzero(sizes >= width)
                 for starts in (ends - sizes, ends - width):
                     yield long_enough, _HASHED_FEATURES - 1 - numbers[starts[long_enough]], np.ones(len(long_enough))
-        for language, lexicon in enumerate(self._lexicons):
+        for language, lexicon in enumerate(self.lexicons):
             listed = np.flatnonzero(pc.is_in(spellings, lexicon).to_numpy(zero_copy_only=False))
             yield listed, np.full(len(listed), _HASHED_FEATURES + language), np.ones(len(listed))
 
     def _scores(self, features: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], words: int) -> np.ndarray:
-        scores = np.zeros((words, len(self._weights)))
+        scores = np.zeros((words, len(self.weights)))
         for owners, numbers, values in features:
-            for language, weights in enumerate(self._weights):
+            for language, weights in enumerate(self.weights):
                 scores[:, language] += np.bincount(owners, weights[numbers] * values, words)
         return scores
 
@@ -145,7 +149,7 @@ class WordTagger:
         scores = self._scores([(owners, numbers, values)], len(spellings))
         marginals, expected = forward_backward(scores[spelling], lengths, self.transitions)
         used, feature = np.unique(numbers, return_inverse=True)
-        for language, (weights, squares) in enumerate(zip(self._weights, weight_squares)):
+        for language, (weights, squares) in enumerate(zip(self.weights, weight_squares)):
             by_word = np.bincount(spelling, (labels == language) - marginals[:, language])
             gradient = np.bincount(feature, by_word[owners] * values)
             squares[used] += gradient**2

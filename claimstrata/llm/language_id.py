@@ -8,11 +8,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstrata.llm.crf import Words, WordTagger
 from claimstrata.llm.frames import rows_where, with_fields
+from claimstrata.llm.model_files import load_arrays, save_arrays
 from claimstrata.llm.tasks import RUN_BYTES, Columns, lists_of, per_text, run_starts
 from claimstrata.operators.frames import literal_rows
 
@@ -52,9 +53,32 @@ class LanguageIdentifier:
         if not len(words.text):
             return cls([], None)
         codes = sample["lang"].combine_chunks().take(words.text).dictionary_encode()
-        tagger = WordTagger(words, codes.indices.to_numpy(), len(codes.dictionary), seed)
+        tagger = WordTagger.fit(words, codes.indices.to_numpy(), len(codes.dictionary), seed)
         return cls(codes.dictionary.to_pylist(), docs.sparkSession.sparkContext.broadcast(tagger))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """The identifier that `save` has written to a file."""
+        stored = load_arrays(spark, path)
+        if not stored:
+            return cls([], None)
+        lexicons = [pa.array(words.split(), pa.string()) for words in stored["lexicons"].tolist()]
+        tagger = WordTagger(stored["weights"], stored["transitions"], lexicons)
+        return cls(stored["languages"].tolist(), spark.sparkContext.broadcast(tagger))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the identifier to a new file, so that a later application can use it on texts without a language."""
+        arrays = {}
+        if self._tagger is not None:
+            tagger = self._tagger.value
+            arrays = {
+                "languages": self.languages,
+                "weights": tagger.weights,
+                "transitions": tagger.transitions,
+                "lexicons": [" ".join(lexicon.to_pylist()) for lexicon in tagger.lexicons],
+            }
+        save_arrays(spark, path, **arrays)
+
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Every row, in place, with three more columns that replace any of the same name.
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import rows_where, with_fields
+from claimstrata.llm.model_files import load_arrays, save_arrays
 from claimstrata.llm.network import Network
 from claimstrata.llm.random_indexing import RandomIndexing, WordVectors
 from claimstrata.llm.tasks import Columns, as_matrix, matrix_rows, per_text
 
+_LAYERS = ("hidden", "hidden_bias", "output", "output_bias")
+
 
 class QualityClassifier:
     """Gives each text the probability that it is good. Nothing but the text enters a score."""
@@ -61,6 +66,29 @@ class QualityClassifier:
         inputs = as_matrix(examples["inputs"]).reshape(len(examples), vectors.value.width)
         return cls(vectors, Network.fit(inputs, examples["label"].to_numpy(), seed=indexing.seed))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """The classifier that `save` has written to a file."""
+        stored = load_arrays(spark, path)
+        vectors = WordVectors(RandomIndexing(*stored["indexing"].tolist()), stored["table"])
+        weights = tuple(stored[name] for name in _LAYERS)
+        network = Network(stored["centre"], stored["scale"], weights, float(stored["temperature"]))
+        return cls(spark.sparkContext.broadcast(vectors), network)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new file, so that a later application can use it on a corpus without labels."""
+        vectors, network = self._vectors.value, self.network
+        save_arrays(
+            spark,
+            path,
+            indexing=astuple(vectors.indexing),
+            table=vectors.table,
+            centre=network.centre,
+            scale=network.scale,
+            temperature=network.temperature,
+            **dict(zip(_LAYERS, network.weights, strict=True)),
+        )
+
     def score(self, docs: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
         """Every row, in place, with its `score` and with `predicted`: 1 from the threshold on, and 0 below it.
 

@@ -89,3 +89,12 @@ def test_held_out_documents_are_identified(spark, medium_book):
     docs = queries.read_table(spark, medium_book, "documents")
     held_out = queries.document_languages(spark, medium_book).where("held_out").join(docs, "doc_id")
     assert held_out.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.99
+
+
+def test_a_saved_identifier_predicts_alike_even_if_it_has_learned_nothing(spark, identifier, tmp_path):
+    chance = random.Random(5)
+    docs = texts_frame(spark, [f"{prose(chance, 9, lang)} {prose(chance, 4)}" for lang in SYLLABLES] + ODD_TEXTS)
+    for name, model in {"fitted": identifier, "blank": LanguageIdentifier([], None)}.items():
+        model.save(spark, str(tmp_path / name))
+        loaded = LanguageIdentifier.load(spark, str(tmp_path / name))
+        assert rows_of(loaded.identify(docs)) == rows_of(model.identify(docs))

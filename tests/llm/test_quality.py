@@ -85,3 +85,11 @@ def test_held_out_documents_are_classified_right(spark, medium_book):
     held_out = queries.quality_scores(spark, medium_book).where("held_out").join(labels, "doc_id")
     recalls = held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert [recall > 0.9 for _, recall in rows_of(recalls)] == [True, True]
+
+
+def test_a_saved_classifier_scores_alike_and_is_never_overwritten(spark, classifier, tmp_path):
+    docs, path = texts_frame(spark, examples(5, 12) + ODD_TEXTS), str(tmp_path / "models" / "quality.npz")
+    classifier.save(spark, path)
+    assert rows_of(QualityClassifier.load(spark, path).score(docs)) == rows_of(classifier.score(docs))
+    with pytest.raises(FileExistsError):
+        classifier.save(spark, path)
