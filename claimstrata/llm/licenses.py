@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from claimstrata.llm.frames import ROW, constant, constant_rows, unwrapped, wrapped
 from claimstrata.llm.license_templates import standard_templates
 
+# The most wording that is read from files. The templates become constants of the query.
+MAX_TEMPLATE_BYTES = 2**20
+
 _WORD = r"[\p{L}\p{N}]+"
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ (c)©]{0,8}\d{4}[^.\n]*"
 
@@ -23,6 +26,20 @@ _BIGRAMS = """array_distinct(zip_with(
 _GAPS = "filter(sequence(0, size(lines) + 1), line -> coalesce(size(get(lines, line - 1)), 0) <= 0)"
 
 
+def read_templates(spark: SparkSession, folder: str, max_bytes: int = MAX_TEMPLATE_BYTES) -> list[tuple[str, str]]:
+    """A template for each file of a folder. The file's name, without `.txt` or `.md`, names the licence.
+
+    Raises:
+        ValueError: The files take more than `max_bytes`.
+    """
+    files = spark.read.load(folder, "binaryFile")
+    size = files.agg(F.sum("length")).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"The templates in {folder} take {size:,} bytes, and one scan may have {max_bytes:,}.")
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"\.(txt|md)$", "")
+    return sorted(map(tuple, files.select(name, F.make_valid_utf8(F.col("content").cast("string"))).collect()))
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8, text: str = "text"
 ) -> DataFrame:

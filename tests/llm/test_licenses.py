@@ -10,7 +10,7 @@ import pytest
 
 from claimstrata.llm import queries
 from claimstrata.llm.license_templates import standard_templates
-from claimstrata.llm.licenses import scan_licenses
+from claimstrata.llm.licenses import read_templates, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, edited, prose, texts_frame, with_clashes
 from tests.support import plan_of, rows_of
 
@@ -83,3 +83,18 @@ def test_every_notice_in_the_documents_is_found_without_shuffle_or_python(spark,
     assert not re.findall("Exchange|Python|Arrow|from_json", plan) and plan.count("regexp_extract_all") == 1
     noticed = "SELECT doc_id FROM documents WHERE regexp_matches(text, 'License|rights reserved')"
     assert rows_of(found.where("license IS NOT NULL").select("doc_id")) == rows_of(corpus_sql(noticed, medium_book))
+
+
+def test_long_templates_come_from_the_files_of_a_folder(spark, tmp_path):
+    # Both licences are made up for the test.
+    chance = random.Random(7)
+    wordings = {"House-1.0": prose(chance, 1500), "House-2.0": prose(chance, 900)}
+    for name, wording in wordings.items():
+        (tmp_path / f"{name}.txt").write_text(wording)
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == list(wordings.items())
+    texts = [*(edited(chance, wording, 20) for wording in wordings.values()), prose(chance, 1500)]
+    found = scan_licenses(texts_frame(spark, texts), templates).select("doc_id", "license")
+    assert rows_of(found) == list(enumerate([*wordings, None]))
+    with pytest.raises(ValueError, match="one scan may have 10"):
+        read_templates(spark, str(tmp_path), max_bytes=10)
