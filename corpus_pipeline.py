@@ -5,7 +5,10 @@ Each stage takes what the one before it kept. All but the last return the column
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimstrata.llm.decontamination import Benchmark
 from claimstrata.llm.language_id import LanguageIdentifier
@@ -13,7 +16,8 @@ from claimstrata.llm.mixing import mix_sources, temperature_weights
 from claimstrata.llm.near_duplicates import drop_near_duplicates
 from claimstrata.llm.quality import QualityClassifier
 from claimstrata.llm.queries import MIXING_BLOCK_ROWS, read_documents, read_table
-from claimstrata.sources.scratch import Scratch
+from claimstrata.sources.filesystem import Document, Location
+from claimstrata.sources.scratch import Scratch, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = current.keep(stage(spark, docs, sf_dir))
         previous = current
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but every result stays below `folder`, and a run that was cut off goes on after its last stage.
+
+    `report.json` there names the table of each finished stage, with its number of documents and bytes of text.
+    Every attempt writes a table of its own, so nothing is overwritten. The input must not change in between.
+
+    Raises:
+        ValueError: The folder holds a run over another data folder.
+    """
+    report, source = Document(spark, f"{folder}/report.json"), Location(spark, sf_dir).uri
+    known = {"source": source, "stages": {}} | report.read()
+    if known["source"] != source:
+        raise ValueError(f"{folder} holds a run over {known['source']}; take a new folder for {source}.")
+    docs, finished = read_documents(spark, sf_dir), known["stages"]
+    sizes = {"documents": F.count("*"), "text_bytes": F.coalesce(F.sum(F.octet_length("text")), F.lit(0))}
+    for name, stage in STAGES:
+        if name not in finished:
+            table = f"{name}-{uuid.uuid4().hex}"
+            _, found = store(stage(spark, docs, sf_dir), f"{folder}/{table}", **sizes)
+            finished[name] = {"table": table, **found}
+            report.write(known)
+        docs = spark.read.parquet(f"{folder}/{finished[name]['table']}")
+    return docs
