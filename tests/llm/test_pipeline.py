@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -56,3 +57,23 @@ def test_the_run_ends_in_a_mixture_of_what_was_kept(spark, corpus):
 def test_empty_tables_give_an_empty_mixture(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, documents=(DOCUMENTS, []), labels=(LABELS, []), benchmark=(ITEMS, []))
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_run_into_a_folder_goes_on_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    def keep_below(limit: int):
+        return lambda spark, docs, sf_dir: docs.where(f"doc_id < {limit}")
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_below(5)), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keep_below(9))])
+    kept = corpus_pipeline.run_into(spark, corpus, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(5))
+    stages = json.loads((tmp_path / "report.json").read_text())["stages"].values()
+    sizes = (5, sum(len(row.text.encode()) for row in kept))
+    assert [(stage["documents"], stage["text_bytes"]) for stage in stages] == [sizes, sizes]
+    with pytest.raises(ValueError, match="take a new folder"):
+        corpus_pipeline.run_into(spark, f"{corpus}/other", str(tmp_path))
