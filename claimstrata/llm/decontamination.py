@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
+from functools import cached_property, partial
 from typing import Any
 
 import ahocorasick
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstrata.llm.frames import rows_where, with_fields
-from claimstrata.llm.tasks import per_text, utf8
+from claimstrata.llm.frames import ROW, rows_where, unwrapped, wrapped
+from claimstrata.llm.tasks import Columns, per_text, utf8
+from claimstrata.sources.scratch import Scratch
 
 # The most benchmark text in one automaton. A task needs about 80 times as much memory for it.
 MAX_BENCHMARK_BYTES = 8 * 2**20
@@ -23,6 +27,9 @@ _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _BYTES_PER_ITEM = 16
 
+# What an automaton finds in a text, as ascending lists: the items, and each hit word's number, start and end.
+_FINDINGS = ("item_ids", "places", "starts", "ends")
+
 
 class Benchmark:
     """The test items that training texts must not contain.
@@ -33,9 +40,11 @@ class Benchmark:
 
     Args:
         texts: The columns to take windows from, such as a question and its answer.
+        max_bytes: The most text in one automaton. A larger benchmark is cut into parts of this size, and the
+            documents are read once for each. The results are the same.
 
     Raises:
-        ValueError: The items take more than `max_bytes`. Raise the limit, or apply them in several parts.
+        ValueError: A single item takes more than `max_bytes`.
     """
 
     def __init__(
@@ -48,31 +57,81 @@ class Benchmark:
     ) -> None:
         if window < 1:
             raise ValueError("A window needs at least one word.")
-        items = items.select(F.col(item_id).alias("id"), F.explode(F.array(*map(utf8, texts))).alias("text")).distinct()
-        size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
-        if size > max_bytes:
-            raise ValueError(f"The benchmark takes {size:,} bytes, and one automaton may hold {max_bytes:,}.")
-        self._spark = items.sparkSession
-        self._id_type = items.schema["id"].dataType.simpleString()
-        self._matcher = self._spark.sparkContext.broadcast(_Matcher([tuple(row) for row in items.collect()], window))
+        items = items.select(F.col(item_id).alias("id"), F.explode(F.array(*map(utf8, texts))).alias("text"))
+        items = items.withColumn("size", F.octet_length("text") + _BYTES_PER_ITEM)
+        largest = items.agg(F.max("size")).first()[0] or 0
+        if largest > max_bytes:
+            raise ValueError(f"An item takes {largest:,} bytes, and one automaton may hold {max_bytes:,}.")
+        self._items, self._window, self._max_bytes = items.distinct(), window, max_bytes
 
     def scan(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Every row, in place, with four more columns that replace any of the same name.
+        """Every row, unshuffled, with four more columns that replace any of the same name.
 
         `n_words` counts the text's words and `n_hit` those inside an occurrence of a window. `item_ids` are the
         sorted items with such an occurrence. `spans` are the runs of hit words, as a `start` and an exclusive `end`
         in the characters of the original text, counted from 0. A null text has no words.
         """
-        return with_fields(docs, self._findings(text))
+        found = self._in_passes(wrapped(docs), F.col(f"{ROW}.{text}"), _with_findings)
+        found = found.withColumns({"n_hit": F.size("places").cast("long"), "spans": _spans()})
+        return unwrapped(found, "n_words", "n_hit", "item_ids", "spans")
 
     def drop_contaminated(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The unchanged rows in whose text no window occurs."""
-        return rows_where(docs, self._findings(text), lambda found: found["n_hit"] == 0)
-
-    def _findings(self, text: str) -> Column:
-        matcher = self._matcher
-        returns = f"n_words long, n_hit long, item_ids array<{self._id_type}>, spans array<struct<start:int, end:int>>"
-        return per_text(self._spark, text, lambda run: list(zip(*map(matcher.value.scan, run.to_pylist()))), returns)
+        return self._in_passes(docs, text, partial(rows_where, condition=lambda found: F.size(found["places"]) == 0))
+
+    def _in_passes(
+        self, rows: DataFrame, text: Column | str, apply: Callable[[DataFrame, Column], DataFrame]
+    ) -> DataFrame:
+        """Apply the findings of each part. The rows are stored between two parts, so a task holds one automaton."""
+        spark, id_type = rows.sparkSession, self._items.schema["id"].dataType.simpleString()
+        returns = f"n_words long, item_ids array<{id_type}>, places array<int>, starts array<int>, ends array<int>"
+        previous, matcher = nullcontext(), None
+        for part in self._parts():
+            if matcher is not None:
+                current = Scratch(spark)
+                with previous:
+                    rows = current.keep(rows)
+                previous = current
+                matcher.destroy()
+            matcher = spark.sparkContext.broadcast(_Matcher(part, self._window))
+            rows = apply(rows, per_text(spark, text, partial(_scan_run, matcher), returns))
+        return rows
+
+    def _parts(self) -> Iterator[list[tuple[Any, bytes]]]:
+        """The items in lists of at most `max_bytes`, fetched one partition at a time. There is at least one list."""
+        part, room = [], self._max_bytes
+        for item, text, size in self._items.toLocalIterator():
+            if size > room:
+                yield part
+                part, room = [], self._max_bytes
+            part.append((item, text))
+            room -= size
+        yield part
+
+
+def _with_findings(rows: DataFrame, findings: Column) -> DataFrame:
+    """The wrapped rows with the findings as columns, joined to those that earlier parts have left."""
+    lists = {name: F.col("found")[name] for name in _FINDINGS}
+    if "places" in rows.columns:
+        lists = {name: F.sort_array(F.array_union(name, found)) for name, found in lists.items()}
+    named = [found.alias(name) for name, found in lists.items()]
+    return rows.withColumn("found", findings).select(ROW, "found.n_words", *named)
+
+
+def _spans() -> Column:
+    """The runs of hit words: each starts at one that follows no hit word, and ends at one that none follows."""
+    places = F.col("places")
+
+    def at_edges(offsets: str, step: int) -> Column:
+        return F.filter(offsets, lambda _, index: ~F.get(places, index + step).eqNullSafe(places[index] + step))
+
+    return F.zip_with(
+        at_edges("starts", -1), at_edges("ends", 1), lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    )
+
+
+def _scan_run(matcher: Broadcast[_Matcher], texts: pa.Array) -> Columns:
+    return list(zip(*map(matcher.value.scan, texts.to_pylist())))
 
 
 class _Matcher:
@@ -86,7 +145,8 @@ class _Matcher:
     def __init__(self, items: list[tuple[Any, bytes]], window: int) -> None:
         self._items, self._window = items, window
 
-    def scan(self, text: bytes) -> tuple[int, int, list[Any], list[tuple[int, int]]]:
+    def scan(self, text: bytes) -> tuple[int, list[Any], list[int], list[int], list[int]]:
+        """The number of words, followed by the lists that `_FINDINGS` names."""
         words = _words(text)
         hit: set[int] = set()
         items: set[Any] = set()
@@ -94,7 +154,7 @@ class _Matcher:
             if owners := self._owners.get(b" ".join(words[first:stop])):
                 hit.update(range(first, stop))
                 items.update(owners)
-        return len(words), len(hit), sorted(items - {None}), _character_spans(text, hit) if hit else []
+        return len(words), sorted(items - {None}), sorted(hit), *_character_offsets(text, hit)
 
     def _possible_windows(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
         """For each occurrence of a piece: its own words, which may be a short item, and each window around it."""
@@ -139,12 +199,8 @@ def _as_line(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _character_spans(text: bytes, hit: set[int]) -> list[tuple[int, int]]:
-    starts, ends = [], []
-    for place, word in enumerate(_WORD.finditer(text.decode(errors="replace"))):
-        if place in hit:
-            if place - 1 not in hit:
-                starts.append(word.start())
-            if place + 1 not in hit:
-                ends.append(word.end())
-    return list(zip(starts, ends))
+def _character_offsets(text: bytes, places: set[int]) -> tuple[list[int], list[int]]:
+    """Where in the original text the words with these numbers start, and where they end."""
+    words = _WORD.finditer(text.decode(errors="replace")) if places else ()
+    chosen = [word for place, word in enumerate(words) if place in places]
+    return [word.start() for word in chosen], [word.end() for word in chosen]

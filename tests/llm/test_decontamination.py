@@ -54,7 +54,21 @@ def test_odd_items_and_odd_rows(spark):
     assert benchmark.scan(docs.limit(0)).collect() == []
 
 
-def test_an_empty_benchmark_finds_nothing_and_a_huge_one_is_refused(spark):
+def test_a_benchmark_in_parts_finds_what_one_automaton_finds(spark):
+    questions = [(1, "a b c d"), (2, "c d e f"), (3, "g h é"), (1, "x y z"), (None, "12")]
+    items = literal_rows(spark, questions * 2, ITEMS)
+    docs = with_clashes(texts_frame(spark, ["no A b c d e f, g h é no x y z", "a b no c d", *ODD_TEXTS]))
+    docs = docs.union(docs)
+    whole, in_parts = Benchmark(items, window=3), Benchmark(items, window=3, max_bytes=30)
+    scanned = in_parts.scan(docs)
+    assert rows_of(scanned) == rows_of(whole.scan(docs))
+    leak = scanned.where("doc_id = 0").first()
+    assert (leak.n_hit, leak.item_ids, leak.spans) == (12, [1, 2, 3], [(3, 21), (25, 30)])
+    assert rows_of(in_parts.drop_contaminated(docs)) == rows_of(whole.drop_contaminated(docs))
+    assert in_parts.scan(docs.limit(0)).collect() == []
+
+
+def test_an_empty_benchmark_finds_nothing_and_a_huge_item_is_refused(spark):
     docs = texts_frame(spark, ODD_TEXTS)
     assert rows_of(Benchmark(literal_rows(spark, [], ITEMS)).drop_contaminated(docs)) == rows_of(docs)
     with pytest.raises(ValueError, match="one automaton may hold 10"):
