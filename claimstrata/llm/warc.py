@@ -10,11 +10,11 @@ import io
 import logging
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from typing import Any
+from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import releasing_shuffles
 from claimstrata.llm.tasks import RUN_BYTES, Columns, map_tasks, regrouped, utf8
-from claimstrata.llm.warc_format import MAX_RECORD_BYTES, encode_record, salvage, sha1_label, split_http
+from claimstrata.llm.warc_format import MAX_RECORD_BYTES, encode_record, piece_bounds, salvage, sha1_label, split_http
+from claimstrata.operators.frames import literal_rows
 from claimstrata.operators.joins import lookup
 from claimstrata.sources.filesystem import Location
 from claimstrata.sources.scratch import Scratch
@@ -36,11 +37,15 @@ log = logging.getLogger(__name__)
 PAGE_ID_FIELD = "Page-ID"
 ORIGINAL_ID_FIELD = "Refers-To-Page-ID"
 
+# A file is never cut into pieces smaller than this.
+MIN_PIECE_BYTES = 64 * 2**20
+
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY_FIELDS = (
     "path string, offset long, length long, damage string, record_type string, "
     "headers map<string, string>, http_headers map<string, string>, payload binary"
 )
+_PIECE_FIELDS = "path string, start long, stop long"
 _BUFFER_BYTES = 2**20
 
 
@@ -88,7 +93,9 @@ def write_archives(
         return written.agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, min_piece_bytes: int = MIN_PIECE_BYTES
+) -> DataFrame:
     """One row for each sound record and each damaged gap of the `.warc` and `.warc.gz` files below a folder.
 
     Every row has the `path`, `offset` and `length` of its bytes. A gap has the reason in `damage`, and is also
@@ -96,9 +103,20 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
     `payload`. A record is sound if its gzip checksum, version line, mandatory fields, length and block digest are,
     and it holds no more than `max_record_bytes`. A file that was gzipped as a whole may have any size, and if it
     breaks off, the records before the break count by their block digests. Empty files and folders give no rows.
+
+    A file with more than twice one core's share of all bytes is cut into pieces that are read side by side. Finding
+    the cuts takes one more pass over that file, and the rows are the same as if a single task had read it.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return map_tasks(files.select("_metadata.file_path"), partial(_read_files, max_record_bytes), _ENTRY_FIELDS)
+    pieces = files.selectExpr("_metadata.file_path AS path", "0L AS start", "length AS stop")
+    total, largest = pieces.agg(F.sum("stop"), F.max("stop")).fillna(0).first()
+    piece_bytes = max(total // spark.sparkContext.defaultParallelism + 1, min_piece_bytes)
+    if largest > 2 * piece_bytes:
+        is_large = F.col("stop") > 2 * piece_bytes
+        sizes = dict(pieces.where(is_large).select("path", "stop").collect())
+        cut = list(_cut_files(spark, sizes, piece_bytes, max_record_bytes))
+        pieces = pieces.where(~is_large).union(literal_rows(spark, cut, _PIECE_FIELDS))
+    return map_tasks(pieces, partial(_read_pieces, max_record_bytes), _ENTRY_FIELDS)
 
 
 def salvage_archives(spark: SparkSession, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
@@ -169,10 +187,46 @@ def _field_value(value: object) -> str | None:
     return None if value is None else quote(str(value), safe=string.punctuation).replace("WARC/1.", "WARC/1%2E")
 
 
-def _read_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _open(uri: str) -> BinaryIO:
+    file_system, path = _file_system(uri)
+    return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _cut_files(
+    spark: SparkSession, sizes: Mapping[str, int], piece_bytes: int, max_record_bytes: int
+) -> Iterator[tuple[str, int, int]]:
+    """Pieces that cover the files and are cut only where a reader from the start finds a record, a few per core.
+
+    Each task reads on from the first record in its range. That one may be the payload of another, so a piece counts
+    only if the piece before it ends there. Ends at which no piece begins are read on from in a further round.
+    """
+    find_bounds = partial(_find_bounds, piece_bytes, max_record_bytes)
+    starts = {(uri, start) for uri, size in sizes.items() for start in range(0, size, piece_bytes)}
+    stops: dict[tuple[str, int], int] = {}
+    while starts:
+        found = map_tasks(literal_rows(spark, sorted(starts), "path string, start long"), find_bounds, _PIECE_FIELDS)
+        new = {(uri, start): stop for uri, start, stop in found.collect()}
+        stops |= new
+        starts = {(uri, stop) for (uri, _), stop in new.items() if stop < sizes[uri]} - stops.keys()
+    for uri, size in sizes.items():
+        start = 0
+        while start < size:
+            yield uri, start, stops[uri, start]
+            start = stops[uri, start]
+
+
+def _find_bounds(piece_bytes: int, max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for uri, start in (row.values() for batch in batches for row in batch.to_pylist()):
+        with _open(uri) as stream:
+            bounds = piece_bounds(stream, start, (start // piece_bytes + 1) * piece_bytes, max_record_bytes)
+        if bounds:
+            yield [[value] for value in (uri, *bounds)]
+
+
+def _read_pieces(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, size = [], 0
-    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
-        for row, row_bytes in _file_rows(uri, max_record_bytes):
+    for uri, start, stop in (piece.values() for batch in batches for piece in batch.to_pylist()):
+        for row, row_bytes in _piece_rows(uri, start, stop, max_record_bytes):
             rows.append(row)
             size += row_bytes
             if size >= RUN_BYTES:
@@ -182,11 +236,10 @@ def _read_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield list(zip(*rows))
 
 
-def _file_rows(uri: str, max_record_bytes: int) -> Iterator[tuple[tuple[Any, ...], int]]:
-    """Each entry of a file as a row, with about the memory that it takes."""
-    file_system, path = _file_system(uri)
-    with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stream:
-        for offset, length, fields, block, damage in salvage(stream, max_record_bytes):
+def _piece_rows(uri: str, start: int, stop: int, max_record_bytes: int) -> Iterator[tuple[tuple[Any, ...], int]]:
+    """Each entry of a piece of a file as a row, with about the memory that it takes."""
+    with _open(uri) as stream:
+        for offset, length, fields, block, damage in salvage(stream, max_record_bytes, start=start, stop=stop):
             if damage:
                 log.warning("Quarantined %d bytes at offset %d of %s: %s", length, offset, uri, damage)
                 yield (uri, offset, length, damage, None, None, None, None), len(uri)

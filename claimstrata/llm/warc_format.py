@@ -73,15 +73,21 @@ def split_http(fields: Mapping[str, str], block: bytes) -> tuple[dict[str, str]
     return _parse_fields(head.partition(b"\r\n")[2]), payload
 
 
-def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool = True) -> Iterator[Entry]:
+def salvage(
+    stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool = True, start: int = 0, stop: int | None = None
+) -> Iterator[Entry]:
     """Every sound record of a plain or gzipped file, and the gaps between them, so that each byte is accounted for.
 
     After a failed check, the search for a gzip member or a version line goes on from the next byte. The damaged
     record's own length is never trusted, so records that it claims to cover are recovered too. A member may hold
     any number of records. If it breaks off, those before the break are recovered as far as their digests prove them.
+
+    Args:
+        start, stop: Read only what begins between these offsets. The last record may reach beyond `stop`.
     """
-    size, offset, gap = stream.seek(0, io.SEEK_END), 0, None
-    while offset < size:
+    size, offset, gap = stream.seek(0, io.SEEK_END), start, None
+    stop = size if stop is None else min(stop, size)
+    while offset < stop:
         stream.seek(offset)
         is_member = inflate and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(offset)
@@ -89,7 +95,7 @@ def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool =
             found = _read_member(stream, max_bytes) if is_member else _read_record(stream, size, max_bytes)
         except _Damage as damage:
             gap = gap or Entry(offset, 0, damage=str(damage))
-            offset = _next_start(stream, offset + 1, size)
+            offset = _next_start(stream, offset + 1, stop)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
@@ -97,7 +103,23 @@ def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool =
         offset += found.length
         gap = Entry(offset, 0, damage=found.damage) if found.damage else None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
+
+
+def piece_bounds(stream: BinaryIO, start: int, stop: int, max_bytes: int = MAX_RECORD_BYTES) -> tuple[int, int] | None:
+    """Where the first record in a range of bytes begins, and the first one past the range that reading on reaches.
+
+    The file's own start and end count as such places. A range in which no record begins gives None.
+    """
+
+    def record_offsets(first: int, last: int | None = None) -> Iterator[int]:
+        return (entry.offset for entry in salvage(stream, max_bytes, start=first, stop=last) if not entry.damage)
+
+    size = stream.seek(0, io.SEEK_END)
+    first = next(record_offsets(start, stop), None) if start else 0
+    if first is None:
+        return None
+    return first, next((offset for offset in record_offsets(first) if offset >= stop), size)
 
 
 def _read_member(stream: BinaryIO, max_bytes: int) -> _Stretch:
@@ -177,10 +199,10 @@ def _has_digest(block: bytes, label: str) -> bool:
     return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
 
 
-def _next_start(stream: BinaryIO, offset: int, size: int) -> int:
-    """Where the next gzip member or version line may begin, or the size of the file."""
-    for start in range(offset, size, _CHUNK_BYTES):
+def _next_start(stream: BinaryIO, offset: int, stop: int) -> int:
+    """Where the next gzip member or version line may begin. The search is given up at `stop`."""
+    for start in range(offset, stop, _CHUNK_BYTES):
         stream.seek(start)
         if found := _POSSIBLE_START.search(stream.read(_CHUNK_BYTES + _VERSION_BYTES)):
             return start + found.start()
-    return size
+    return stop

@@ -140,6 +140,33 @@ def test_no_pages_give_no_files(spark, tmp_path):
     assert read_archives(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_large_file_read_in_pieces_gives_the_rows_of_a_single_reader(spark, tmp_path, seed):
+    chance = random.Random(seed)
+
+    def record() -> bytes:
+        return encode_record(FIELDS, chance.randbytes(chance.randrange(900)), compress=chance.random() < 0.5)
+
+    def stretch() -> bytes:
+        nested = encode_record(FIELDS, b"".join(record() for _ in range(12)), compress=False)
+        return chance.choice([record(), record()[:-30], chance.randbytes(2000), nested, gzipped_whole(4, level=0)[1]])
+
+    (tmp_path / "large.warc").write_bytes(b"".join(stretch() for _ in range(60)))
+    (tmp_path / "small.warc").write_bytes(record())
+    in_pieces, whole = read_archives(spark, str(tmp_path), min_piece_bytes=1), read_archives(spark, str(tmp_path))
+    assert rows_of(in_pieces) == rows_of(whole)
+    tasks = in_pieces.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks >= min(spark.sparkContext.defaultParallelism // 2, 4)
+
+
+def test_a_large_file_without_a_place_to_cut_is_read_whole(spark, tmp_path):
+    blocks, content = gzipped_whole(200, level=0)
+    (tmp_path / "one member.warc.gz").write_bytes(content)
+    (tmp_path / "junk.warc").write_bytes(bytes(len(content)))
+    found = read_archives(spark, str(tmp_path), min_piece_bytes=1).select("offset", "length", "payload")
+    assert_same_rows(found, [(0, len(content), block) for block in [*blocks, None]])
+
+
 def test_salvage_stores_records_and_logs_gaps(spark, tmp_path):
     pages = literal_rows(spark, [(number, "u", "small") for number in range(5)], PAGES).coalesce(1)
     write_archives(pages, str(tmp_path / "archives"), min_revisit_bytes=6, compress=False)
