@@ -21,13 +21,18 @@ from pyspark.sql import functions as F
 
 from claimstrata.llm.frames import constant_rows, unwrapped, wrapped
 from claimstrata.operators.ordered import block_offsets
+from claimstrata.operators.staging import stage
 from claimstrata.session import shuffle_partitions
+from claimstrata.sources.scratch import Scratch
 
 MAX_SOURCES = 100_000
 
 # Weights that need a longer period than this are rounded to so many parts, each source keeping at least one.
 MAX_PARTS = 100_000
 
+# Up to this many rows with the same id, or with none, are numbered by one task and stay next to each other.
+MAX_ADJACENT_ROWS = 10_000
+
 _RANGES_PER_PARTITION = 8
 _SOURCE_PLAN = "struct<name: string, number: int, size: long, parts: long, quota: long, ranges: long>"
 
@@ -92,7 +97,8 @@ def mix_sources(
 
     Weights need not sum to 1. A source without a positive weight is left out, and the weight of one without rows is
     shared among the others. The key None weights the rows without a source. Rows with equal or null ids all take
-    part, next to each other in their source's order. Texts play no role.
+    part: next to each other in their source's order, or scattered over it if there are more than
+    `MAX_ADJACENT_ROWS` of them. Only then does the order depend on how the input is partitioned. Texts play no role.
     """
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("A block needs at least one row, and weights must be finite and not negative.")
@@ -117,7 +123,7 @@ def mix_sources(
     sources = constant_rows(spark, plan, _SOURCE_PLAN).select("value.*")
     turns = constant_rows(spark, slots, "array<long>").select("number", F.posexplode("value").alias("turn", "offset"))
 
-    rows = wrapped(docs, origin=F.col(source).cast("string"), draw=F.xxhash64(F.lit(seed), doc_id))
+    rows = _scattered(wrapped(docs, origin=F.col(source).cast("string"), draw=F.xxhash64(F.lit(seed), doc_id)))
     rows = _numbered(rows.join(F.broadcast(sources), F.col("origin").eqNullSafe(F.col("name"))))
     block, own_parts = F.col("source_block"), F.col("parts")
     mixed = (
@@ -147,6 +153,16 @@ def _quota(slots: list[int], period: int, total_rows: int, block_rows: int) -> i
     return blocks * block_rows + (last_rows if last_slot in slots else 0)
 
 
+def _scattered(rows: DataFrame) -> DataFrame:
+    """Give the rows of a crowded draw new draws of their own. They are stored, so that a retried task sees the same."""
+    scratch = Scratch(rows.sparkSession)
+    crowded = stage(scratch, rows.groupBy("draw").count().where(F.col("count") > MAX_ADJACENT_ROWS), ["draw"]).keys
+    if crowded.is_empty():
+        return rows
+    redrawn = crowded.matching(rows).withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    return crowded.without(rows).union(scratch.keep(redrawn))
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """The rows with their `place` in their source, in the order of the draws.
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from claimstrata.llm import mixing, queries
-from claimstrata.llm.mixing import mix_sources, period_slots, temperature_weights, whole_parts
+from claimstrata.llm.mixing import MAX_ADJACENT_ROWS, mix_sources, period_slots, temperature_weights, whole_parts
 from claimstrata.operators.frames import literal_rows
 from claimstrata.session import session_options
 from tests.llm.corpora import with_clashes
@@ -81,3 +81,13 @@ def test_the_plan_has_no_python_and_no_task_for_a_whole_source(spark, small_book
     plan = plan_of(queries.source_mixture(spark, small_book))
     assert not re.findall("Python|Arrow|SinglePartition|NestedLoopJoin", plan)
     assert re.search(r"hashpartitioning\(number#\d+, range#", plan)
+
+
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_an_id_with_a_third_of_the_rows_is_scattered_and_loses_none(spark, hot_id):
+    size = 6 * MAX_ADJACENT_ROWS
+    docs = spark.range(size).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "'web' AS source", "id")
+    mixed = mix_sources(docs, {"web": 1}).toArrow().sort_by("position").to_pydict()
+    assert mixed["position"] == sorted(mixed["id"]) == list(range(size))
+    tenths = [mixed["id"][first : first + size // 10] for first in range(0, size, size // 10)]
+    assert all(0.3 < sum(number % 3 == 0 for number in tenth) / len(tenth) < 0.37 for tenth in tenths)
