@@ -27,8 +27,11 @@ def record_hash(columns: Sequence[str]) -> Column:
 
 
 def row_digest(columns: Sequence[str]) -> Column:
-    """A cheap 64-bit digest for comparing the rows of one key without shuffling the rows themselves."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    """The SHA-256 of the values as a JSON list, for comparing rows without shuffling the rows themselves.
+
+    Unlike in `record_hash`, no text can pass for a null or for the border between two columns.
+    """
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])), 256))
 
 
 def keyed_token(spark: SparkSession, value: Column | str, secret: str) -> Column:

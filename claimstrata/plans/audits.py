@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimstrata.functions.dates import month_start, parse_date
 from claimstrata.functions.fingerprints import row_digest
-from claimstrata.functions.money import difference, total
+from claimstrata.functions.money import difference, exact_sum, to_money, total
 from claimstrata.operators.frames import stack
 from claimstrata.operators.keysets import KeySet
 from claimstrata.plans.cleaning import is_valid_claim
@@ -76,25 +76,29 @@ def restatements(stored: DataFrame, replaced: KeySet, rebuilt: DataFrame) -> Dat
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The claims whose stored silver rows differ from a rebuild, in any column or in how often a row occurs.
 
-    Each side's rows are compared by the sum of their digests, so one shuffle carries an id and a few numbers
-    instead of the wide rows.
+    Each side's rows are counted by their SHA-256, so the shuffles carry an id, a digest and a few numbers instead
+    of the wide rows.
     """
-    digest = row_digest(stored.columns).cast("decimal(20,0)").alias("digest")
     both = stack(
-        rows.select("claim_id", digest, "paid_amount", F.lit(sign).alias("sign"))
+        rows.select("claim_id", row_digest(stored.columns).alias("digest"), "paid_amount", F.lit(sign).alias("sign"))
         for sign, rows in ((1, stored), (-1, rebuilt))
     )
     sign, stored_rows, rebuilt_rows = F.col("sign"), F.col("stored_rows"), F.col("rebuilt_rows")
     kind = F.when(rebuilt_rows == 0, "stale").when(stored_rows == 0, "missing").otherwise("different")
+    versions = both.groupBy("claim_id", "digest").agg(
+        F.count_if(sign > 0).alias("stored"),
+        F.count_if(sign < 0).alias("rebuilt"),
+        exact_sum(sign * F.col("paid_amount")).alias("paid"),
+    )
     return (
-        both.groupBy("claim_id")
+        versions.groupBy("claim_id")
         .agg(
-            F.sum(sign * F.col("digest")).alias("imbalance"),
-            F.count_if(sign > 0).alias("stored_rows"),
-            F.count_if(sign < 0).alias("rebuilt_rows"),
-            total(sign * F.col("paid_amount")).alias("paid_difference"),
+            F.bool_or(F.col("stored") != F.col("rebuilt")).alias("differs"),
+            F.sum("stored").alias("stored_rows"),
+            F.sum("rebuilt").alias("rebuilt_rows"),
+            to_money(F.sum("paid")).alias("paid_difference"),
         )
-        .where((F.col("imbalance") != 0) | (stored_rows != rebuilt_rows))
+        .where("differs")
         .select("claim_id", kind.alias("drift"), "stored_rows", "rebuilt_rows", "paid_difference")
     )
 

@@ -7,6 +7,8 @@ from datetime import date, datetime
 import pytest
 
 from claimstrata.jobs.member_history import MemberHistory
+from claimstrata.operators.frames import literal_rows
+from claimstrata.plans.audits import drift
 from claimstrata.queries import finance, members, providers, review
 from claimstrata.queries.book import Book
 from tests.books import write_book
@@ -100,3 +102,23 @@ def test_member_history_goes_on_from_its_table_when_deliveries_come_late_or_twic
             ("B", 2, "BASIC", SECOND, None),
         ],
     )
+
+
+def test_drift_sees_a_microsecond_a_null_and_how_often_a_row_occurs(spark):
+    def silver(*rows: tuple):
+        return literal_rows(spark, rows, "claim_id string, plan_id string, paid_amount double, touched timestamp_ntz")
+
+    same = [("same", None, 1.0, FIRST)] * 2
+    gold, basic = ("repeats", "GOLD", 0.1, FIRST), ("repeats", "BASIC", 0.3, FIRST)
+    stored = [("null", None, 1.0, FIRST), ("time", "GOLD", 1.0, FIRST), ("gone", "GOLD", 5.0, FIRST)]
+    later = FIRST.replace(microsecond=1)
+    rebuilt = [("null", "null", 1.0, FIRST), ("time", "GOLD", 1.0, later), ("new", "", 7.0, None)]
+    expected = [
+        ("repeats", "different", 3, 3, -0.2),
+        ("null", "different", 1, 1, 0.0),
+        ("time", "different", 1, 1, 0.0),
+        ("gone", "stale", 1, 0, 5.0),
+        ("new", "missing", 0, 1, -7.0),
+    ]
+    found = drift(silver(*same, gold, gold, basic, *stored), silver(*same, gold, basic, basic, *rebuilt))
+    assert_same_rows(found, expected)
