@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +17,14 @@ MAX_TEMPLATE_BYTES = 2**20
 
 _WORD = r"[\p{L}\p{N}]+"
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ (c)©]{0,8}\d{4}[^.\n]*"
+_SENTENCE_END = r"[.!?](?![\p{L}\p{N}])|[|·•。！？]"
 
-# The distinct bigrams of the word hashes in `words`.
-_BIGRAMS = """array_distinct(zip_with(
+# The bigrams of the word hashes in `words`, each at the place of its first word.
+_BIGRAMS = """zip_with(
     slice(words, 1, greatest(size(words) - 1, 0)), slice(words, 2, size(words)),
-    (word, next) -> shiftleft(word, 1) ^ next))"""
+    (word, next) -> shiftleft(word, 1) ^ next)"""
 
-# The numbers of the `lines` without words, and of those just outside the text. The paragraphs lie between them.
-_GAPS = "filter(sequence(0, size(lines) + 1), line -> coalesce(size(get(lines, line - 1)), 0) <= 0)"
+_TEMPLATE = "struct<number: int, bigrams: array<long>, fewest: int, most: int>"
 
 
 def read_templates(spark: SparkSession, folder: str, max_bytes: int = MAX_TEMPLATE_BYTES) -> list[tuple[str, str]]:
@@ -45,11 +46,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row, in place, with `license`, `dice` and `matches`, which replace columns of the same name.
 
-    The whole text is compared with the templates. If it matches none, each paragraph is, and then each line of a
-    paragraph that matches none. So a licence file is recognised as well as a notice inside a long document. Case,
-    punctuation, the spelling "licence" and dated copyright statements are ignored. A passage matches its most
-    similar template if the Dice coefficient of their distinct word bigrams is at least `min_dice`; ties go to the
-    licence that comes first in the alphabet.
+    The whole text is compared with the templates. If it matches none, every run of consecutive sentences is, within
+    a line or across lines and paragraphs, and of runs that overlap the most similar is kept. A sentence ends at its
+    closing mark, at a bar or bullet, or with its line. So a licence file is recognised as well as a licence or a
+    notice inside a long document. Case, punctuation, the spelling "licence" and dated copyright statements are
+    ignored. A passage matches its most similar template if the Dice coefficient of their distinct word bigrams is
+    at least `min_dice`; ties go to the licence that comes first in the alphabet, and then to the shorter run.
 
     `matches` lists `license`, `dice`, `first_line` and `last_line` of each, the most similar first. `license` and
     `dice` are those of the first, or null. A null or empty text, and a template of fewer than two words, match
@@ -62,76 +64,141 @@ def scan_licenses(
     if not templates or not 0 < min_dice <= 1:
         raise ValueError("Give at least one licence template, and a min_dice above 0 and at most 1.")
     names = constant([name for name, _ in templates], "string")
-    found = _outermost_matches(_template_bigrams(docs.sparkSession, templates), float(min_dice))
+    steps = _steps(_template_bigrams(docs.sparkSession, templates), float(min_dice))
 
     def described(match: Column) -> Column:
         lines = [match[name].alias(name) for name in ("first_line", "last_line")]
         return F.struct(names[match["template"]].alias("license"), (-match["minus_dice"]).alias("dice"), *lines)
 
-    scanned = (
-        wrapped(docs, lines=_once(_lines(F.col(text))))
-        .select(ROW, _once(F.transform(F.sort_array(F.expr(found)), described)).alias("matches"))
-        .withColumns({name: F.get("matches", 0)[name] for name in ("license", "dice")})
-    )
+    scanned = wrapped(docs, sentences=_once(_sentences(F.col(text))))
+    for name, value in steps.items():
+        scanned = scanned.withColumn(name, _once(F.expr(value)))
+    scanned = scanned.select(ROW, _once(F.transform(F.sort_array("found"), described)).alias("matches"))
+    scanned = scanned.withColumns({name: F.get("matches", 0)[name] for name in ("license", "dice")})
     return unwrapped(scanned, "license", "dice", "matches")
 
 
-def _lines(text: Column) -> Column:
-    """The word hashes of each line of the normalised text."""
+def _sentences(text: Column) -> Column:
+    """The `line` and the hashed `words` of each sentence of the normalised text. Every line has at least one."""
     normal = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licence"), F.lit("license"))
     lines = F.split(F.regexp_replace(normal, _COPYRIGHT_STATEMENT, ""), "\n")
 
-    def hashed_words(line: Column) -> Column:
-        return F.transform(F.regexp_extract_all(line, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+    def of_line(line: Column, place: Column) -> Column:
+        def hashed(sentence: Column) -> Column:
+            words = F.transform(F.regexp_extract_all(sentence, F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+            return F.struct((place + 1).alias("line"), words.alias("words"))
+
+        return F.transform(F.split(line, _SENTENCE_END), hashed)
 
-    return F.transform(lines, hashed_words)
+    return F.flatten(F.transform(lines, of_line))
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[list[int]]:
-    """The bigrams of each template, by the same expressions as those of the documents."""
+    """The distinct bigrams of each template, by the same expressions as those of the documents."""
     wordings = constant_rows(spark, [wording for _, wording in templates], "string")
-    words = wordings.select("number", F.flatten(_lines(F.col("value"))).alias("words"))
-    return [bigrams for _, bigrams in sorted(words.selectExpr("number", _BIGRAMS).collect())]
-
-
-def _outermost_matches(templates: list[list[int]], min_dice: float) -> str:
-    """SQL for the matches of a text. A passage is not compared twice if it is also its own only part."""
-    match = _match(templates, min_dice)
-    by_line = f"""flatten(transform(sequence(first_line, last_line),
-        first_line -> {_let({"last_line": "first_line"}, f"coalesce({match}, array())")}))"""
-    paragraph = _let(
-        {"first_line": "gaps[place] + 1", "last_line": "gap - 1"},
-        f"IF(first_line > last_line, array(), coalesce(IF(first_line < last_line, {match}, NULL), {by_line}))",
-    )
-    by_paragraph = f"flatten(transform(slice(gaps, 2, size(gaps)), (gap, place) -> {paragraph}))"
-    whole_text = {"gaps": _GAPS, "first_line": "1", "last_line": "size(lines)"}
-    return _let(whole_text, f"coalesce(IF(size(gaps) > 2, {match}, NULL), {by_paragraph})")
+    words = wordings.select("number", F.flatten(_sentences(F.col("value"))["words"]).alias("words"))
+    return [bigrams for _, bigrams in sorted(words.selectExpr("number", f"array_distinct({_BIGRAMS})").collect())]
 
 
-def _match(templates: list[list[int]], min_dice: float) -> str:
-    """SQL for the best template of the passage from `first_line` to `last_line`: an array of one match, or null.
+def _steps(templates: list[list[int]], min_dice: float) -> dict[str, str]:
+    """SQL for the columns that lead from a text's `sentences` to the matches `found`, each using earlier ones.
 
-    Only a bigram that some template has can be shared. The number of those, and a template's size, bound its Dice
-    coefficient. That rules out most passages at once, and most templates for the others.
+    A passage that matches a template shares at least `fewest` distinct bigrams with it, and has at most `most`.
+    The first bound, applied to the whole text, rules out most texts at once, and most templates for the others.
     """
     known = ", ".join(sorted({f"{bigram}L" for bigrams in templates for bigram in bigrams})) or "NULL"
-    numbered = json.dumps([{"number": number, "bigrams": bigrams} for number, bigrams in enumerate(templates)])
+    bounded = [
+        {
+            "number": number,
+            "bigrams": bigrams,
+            "fewest": next(shared for shared in range(1, size + 1) if 2 * shared / (shared + size) >= min_dice),
+            "most": math.ceil(min(size * (2 / min_dice - 1), 2**28)),
+        }
+        for number, bigrams in enumerate(templates)
+        if (size := len(bigrams))
+    ]
+    whole_text = _match("0", "size(words) - 1", "1", "element_at(sentences, -1).line")
+    best = _let({"own": "array_distinct(bigrams)"}, f"array_min(transform(candidates, template -> {whole_text}))")
+    return {
+        "words": "flatten(sentences.words)",
+        "bigrams": _BIGRAMS,
+        "known_places": f"array_compact(transform(bigrams, (bigram, place) -> IF(bigram IN ({known}), place, NULL)))",
+        "known": "array_distinct(transform(known_places, place -> bigrams[place]))",
+        "candidates": f"""filter(from_json('{json.dumps(bounded)}', 'array<{_TEMPLATE}>'), template ->
+            size(known) >= template.fewest AND size(array_intersect(template.bigrams, known)) >= template.fewest)""",
+        "whole": f"IF(size(candidates) > 0, {best}, NULL)",
+        "worded": f"IF(-whole.minus_dice < {min_dice}d, filter(sentences, one -> size(one.words) > 0), array())",
+        "sentence_of": "flatten(transform(worded, (one, n) -> array_repeat(n, size(one.words))))",
+        "starts": "array_compact(transform(sentence_of, (own, n) -> IF(own = get(sentence_of, n - 1), NULL, n)))",
+        "passages": f"""IF(-whole.minus_dice >= {min_dice}d, array(whole),
+            flatten(transform(candidates, template -> {_matching_runs(min_dice)})))""",
+        **_disjoint_passages(),
+    }
 
-    def dice(shared: str, template_size: str = "size(template.bigrams)") -> str:
-        return f"try_divide(2 * {shared}, size(bigrams) + {template_size})"
 
-    steps = {
-        "words": "flatten(transform(sequence(first_line, last_line), line -> lines[line - 1]))",
-        "bigrams": _BIGRAMS,
-        "known": f"filter(bigrams, bigram -> bigram IN ({known}))",
-        "candidates": f"""IF({dice("size(known)", "size(known)")} >= {min_dice}d, filter(
-            from_json('{numbered}', 'array<struct<number: int, bigrams: array<long>>>'),
-            template -> {dice("least(size(known), size(template.bigrams))")} >= {min_dice}d), NULL)""",
-        "best": f"""array_min(transform(candidates, template -> named_struct(
-            'minus_dice', -{dice("size(array_intersect(template.bigrams, known))")},
-            'template', template.number, 'first_line', first_line, 'last_line', last_line)))""",
+def _matching_runs(min_dice: float) -> str:
+    """SQL for the runs of sentences that match `template`.
+
+    A hit is a place with a bigram of the template. A run loses nothing by dropping its sentences after the last
+    hit, and those before the first hit whose bigram it does not repeat. So only runs from a hit to a later one are
+    tried, and only until the first one's bigram comes again. Their number is linear in the length of the text.
+    """
+
+    def distinct_until(stop: str) -> str:
+        return f"array_distinct(transform(sequence(first_word, {stop} - 1), place -> bigrams[place]))"
+
+    # A run is the numbers of its first and last sentence in one long, which Spark can make distinct by hashing.
+    runs_from_hit = _let(
+        {
+            "soonest": "hit.number + template.fewest - 1",
+            "again": "IF(get(alike, rank + 1).bigram = hit.bigram, get(alike, rank + 1).number, size(hits))",
+        },
+        """IF(soonest >= again, array(), array_distinct(transform(sequence(soonest, again - 1),
+            later -> bigint(sentence_of[hits[hit.number]]) * size(worded) + sentence_of[hits[later] + 1])))""",
+    )
+    compared = _let(
+        {
+            "opening": "int(run div size(worded))",
+            "closing": "int(run % size(worded))",
+            "first_word": "starts[opening]",
+            "last_word": "starts[closing] + size(worded[closing].words) - 1",
+            "early": distinct_until("least(last_word, first_word + 2 * template.most)"),
+            "own": f"IF(size(early) > template.most, NULL, {distinct_until('last_word')})",
+        },
+        f"IF(own IS NULL, NULL, {_match('first_word', 'last_word', 'worded[opening].line', 'worded[closing].line')})",
+    )
+    return _let(
+        {
+            "hits": "filter(known_places, place -> array_contains(template.bigrams, bigrams[place]))",
+            "alike": "sort_array(transform(hits, (place, n) -> named_struct('bigram', bigrams[place], 'number', n)))",
+            "runs": f"array_distinct(flatten(transform(alike, (hit, rank) -> {runs_from_hit})))",
+        },
+        f"filter(transform(runs, run -> {compared}), run -> -run.minus_dice >= {min_dice}d)",
+    )
+
+
+def _match(first_word: str, last_word: str, first_line: str, last_line: str) -> str:
+    """SQL for how well a passage with the distinct bigrams `own` matches `template`. Better matches sort first."""
+    return f"""named_struct(
+        'minus_dice', -2 * size(array_intersect(own, template.bigrams)) / (size(own) + size(template.bigrams)),
+        'template', template.number, 'span', {last_word} - {first_word}, 'first_word', {first_word},
+        'last_word', {last_word}, 'first_line', {first_line}, 'last_line', {last_line})"""
+
+
+def _disjoint_passages() -> dict[str, str]:
+    """Steps that take the `passages` best first, except those that overlap one taken, chain by chain of overlaps."""
+    best_first = _let(
+        {"chain": "sort_array(transform(sequence(coalesce(get(ends, n - 1) + 1, 0), stop), i -> placed[i].run))"},
+        """aggregate(chain, slice(chain, 1, 0), (taken, run) -> IF(
+            exists(taken, other -> other.first_word <= run.last_word AND run.first_word <= other.last_word),
+            taken, concat(taken, array(run))))""",
+    )
+    return {
+        "placed": "sort_array(transform(passages, run -> named_struct('place', run.first_word, 'run', run)))",
+        "last_words": "sort_array(transform(placed, one -> one.run.last_word))",
+        "ends": "array_compact(transform(last_words, (word, n) -> IF(get(placed, n + 1).place <= word, NULL, n)))",
+        "found": f"flatten(transform(ends, (stop, n) -> {best_first}))",
     }
-    return _let(steps, f"IF(-best.minus_dice >= {min_dice}d, array(best), NULL)")
 
 
 def _let(values: dict[str, str], result: str) -> str:

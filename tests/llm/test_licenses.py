@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import pairwise
+from functools import cache
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -17,6 +18,7 @@ from tests.support import plan_of, rows_of
 FULL_TEXTS = {name: wording for name, wording in standard_templates() if len(wording) > 500}
 
 
+@cache
 def bigrams(text: str) -> set[tuple[str, str]]:
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
@@ -28,6 +30,15 @@ def best_template(text: str) -> tuple[str | None, float | None]:
     return (name, -minus_dice) if -minus_dice >= 0.8 else (None, None)
 
 
+def best_passage(text: str) -> tuple[str | None, float | None]:
+    """The match of the whole text, or else the best of all runs of its sentences."""
+    if (whole := best_template(text))[0]:
+        return whole
+    sentences = re.split(r"[.!?](?!\w)|\n", text)
+    runs = [best_template(" ".join(sentences[a:b])) for a, b in combinations(range(len(sentences) + 1), 2)]
+    return min((run for run in runs if run[0]), key=lambda run: (-run[1], run[0]), default=whole)
+
+
 def test_pruning_by_size_loses_no_match(spark):
     chance, texts = random.Random(1), []
     for _, wording in standard_templates()[::3] + list(FULL_TEXTS.items()) * 8:
@@ -35,7 +46,7 @@ def test_pruning_by_size_loses_no_match(spark):
         texts.append(edited(chance, wording, chance.randrange(size // 6 + 1)))
         texts.append(" ".join(wording.split()[: chance.randint(size // 2, size)]))
         texts.append(" ".join([*wording.split(), prose(chance, chance.randrange(size))]))
-    expected = [(number, *best_template(text)) for number, text in enumerate(texts)]
+    expected = [(number, *best_passage(text)) for number, text in enumerate(texts)]
     assert 0.2 < sum(name is None for _, name, _ in expected) / len(texts) < 0.8
     assert sorted(rows_of(scan_licenses(texts_frame(spark, texts)).select("doc_id", "license", "dice"))) == expected
 
@@ -56,6 +67,33 @@ def test_files_paragraphs_and_lines_are_recognised_with_their_place(spark):
     ]
 
 
+@pytest.mark.parametrize("name", sorted(FULL_TEXTS))
+def test_a_licence_of_several_paragraphs_is_found_inside_a_long_text(spark, name):
+    filler, wording = prose(random.Random(3), 2000), FULL_TEXTS[name]
+    header = f"Copyright 2031 Quill and Rook\nAll rights reserved.\n\n{wording}".replace("\n", "\n * ")
+    texts = [f"{filler}\n{wording}\n{filler}", f"{header}\n{filler}", f"{filler}. {' '.join(wording.split())} {filler}"]
+    found = [row.matches for row in scan_licenses(texts_frame(spark, texts)).orderBy("doc_id").collect()]
+    assert [[tuple(match) for match in matches if match.license == name] for matches in found] == [
+        [(name, 1.0, 2, 2 + wording.count("\n"))],
+        [(name, 1.0, 4, 4 + wording.count("\n"))],
+        [(name, 1.0, 1, 1)],
+    ]
+    assert [len(matches) for matches in found] == [1, 2, 1]
+
+
+def test_notices_within_a_line_and_adjacent_licences_are_each_found_once(spark):
+    filler, mit = prose(random.Random(4), 300), FULL_TEXTS["MIT"]
+    texts = [
+        f"{filler}. Released under the MIT License. {filler} | Licensed under CC BY 4.0 | {filler}",
+        "\n".join([filler, mit, mit.replace("substantial", "large"), FULL_TEXTS["BSD-3-Clause"]]),
+    ]
+    found = [row.matches for row in scan_licenses(texts_frame(spark, texts)).orderBy("doc_id").collect()]
+    assert [[(match.license, match.first_line) for match in matches] for matches in found] == [
+        [("CC-BY-4.0", 1), ("MIT", 1)],
+        [("BSD-3-Clause", 26), ("MIT", 2), ("MIT", 14)],
+    ]
+
+
 def test_a_text_of_very_many_notices_takes_linear_time(spark):
     text = "All rights reserved.\nsome words\n\nReleased under\nthe MIT License.\n\n" * 20_000
     counts = scan_licenses(texts_frame(spark, [text])).selectExpr("inline(matches)").groupBy("license").count()
