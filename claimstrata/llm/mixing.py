@@ -4,22 +4,23 @@ A source of weight w may send its block number j, counted from 0, from slot floo
 before slot ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. So after any number
 of slots, every source is less than one block away from its share.
 
-With weights in whole parts the order repeats after as many slots as there are parts. That one period follows from
-the weights alone. Spark numbers each source's documents and looks up their slots, with its own functions only.
+With weights in whole parts the order repeats after as many slots as there are parts, which for most weights is far
+more than a mixture has. The schedule follows from the weights alone, and a long one is worked out in stretches, side
+by side. Spark numbers each source's documents and looks up their slots, with its own functions only.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimstrata.llm.frames import constant_rows, unwrapped, wrapped
+from claimstrata.llm.frames import constant, constant_rows, unwrapped, wrapped
 from claimstrata.operators.ordered import block_offsets
 from claimstrata.operators.staging import stage
 from claimstrata.session import shuffle_partitions
@@ -27,14 +28,22 @@ from claimstrata.sources.scratch import Scratch
 
 MAX_SOURCES = 100_000
 
-# Weights that need a longer period than this are rounded to so many parts, each source keeping at least one.
-MAX_PARTS = 100_000
+# The longest period that Spark's decimals can multiply by a block number. A share that needs a longer one is off by
+# 1e-24 or so, which comes to 1e-12 blocks in a trillion.
+MAX_PARTS = 10**24
+
+# A schedule of up to this many slots is a constant of the query. A longer one, in the same order, is a table.
+MAX_LISTED_SLOTS = 100_000
 
 # Up to this many rows with the same id, or with none, are numbered by one task and stay next to each other.
 MAX_ADJACENT_ROWS = 10_000
 
 _RANGES_PER_PARTITION = 8
-_SOURCE_PLAN = "struct<name: string, number: int, size: long, parts: long, quota: long, ranges: long>"
+_SLOTS_PER_PIECE = 256
+_MAX_START_COUNTS = 1_000_000
+_PARTS = "decimal(25, 0)"
+_SOURCE_PLAN = f"""struct<
+    name: string, number: int, size: long, parts: {_PARTS}, target_weight: double, quota: long, ranges: long>"""
 
 Weights = Mapping[str | None, float]
 
@@ -65,20 +74,30 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     return [max(round(share * period), 1) for share in shares]
 
 
-def period_slots(parts: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, earliest deadline first. Ties go to the earlier source."""
-    period, slots = sum(parts), [[] for _ in parts]
-    unreleased, released = [(0, number) for number in range(len(parts))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            number = heapq.heappop(unreleased)[1]
-            heapq.heappush(released, (-(-(len(slots[number]) + 1) * period // parts[number]), number))
-        number = heapq.heappop(released)[1]
+def period_slots(parts: Sequence[int], length: int | None = None) -> list[list[int]]:
+    """The slots that each source gets in one period, or among the first `length`."""
+    slots = [[] for _ in parts]
+    for slot, number in enumerate(_senders(parts, [0] * len(parts), sum(parts) if length is None else length)):
         slots[number].append(slot)
-        heapq.heappush(unreleased, (len(slots[number]) * period // parts[number], number))
     return slots
 
 
+def sent_before(parts: Sequence[int], slots: Sequence[int]) -> Iterator[list[int]]:
+    """How many blocks each source has sent before each of the ascending slots.
+
+    Only a source's first block that is not yet due is in doubt. Blocks released before all of those go ahead of
+    them and fill the same slots in whatever order, so the schedule is followed only from that release on.
+    """
+    period, sent = sum(parts), [0] * len(parts)
+    for slot in slots:
+        release = min((slot * part // period * period // part for part in parts), default=0)
+        if release > sum(sent):
+            sent = [-(-release * part // period) for part in parts]
+        for number in _senders(parts, tuple(sent), slot):
+            sent[number] += 1
+        yield list(sent)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -106,8 +125,9 @@ def mix_sources(
     sizes = {name: size for name, size in source_sizes(docs, source).items() if weights.get(name, 0) > 0}
     names = sorted(sizes, key=lambda name: (name is None, name))
     parts = whole_parts([weights[name] for name in names])
-    slots, period, available = period_slots(parts), max(sum(parts), 1), sum(sizes.values())
-    total_rows = available if total_rows is None else total_rows
+    period, available = max(sum(parts), 1), sum(sizes.values())
+    total_rows = available if total_rows is None or not names else max(total_rows, 0)
+    quotas = _quotas(parts, total_rows, block_rows)
     ranges = _RANGES_PER_PARTITION * shuffle_partitions(spark)
     plan = [
         {
@@ -115,42 +135,99 @@ def mix_sources(
             "number": number,
             "size": sizes[name],
             "parts": parts[number],
-            "quota": _quota(slots[number], period, total_rows, block_rows),
+            "target_weight": parts[number] / period,
+            "quota": quotas[number],
             "ranges": math.ceil(ranges * sizes[name] / available),
         }
         for number, name in enumerate(names)
     ]
     sources = constant_rows(spark, plan, _SOURCE_PLAN).select("value.*")
-    turns = constant_rows(spark, slots, "array<long>").select("number", F.posexplode("value").alias("turn", "offset"))
+    turns = _turns(spark, parts, min(-(-total_rows // block_rows), period))
 
     rows = _scattered(wrapped(docs, origin=F.col(source).cast("string"), draw=F.xxhash64(F.lit(seed), doc_id)))
     rows = _numbered(rows.join(F.broadcast(sources), F.col("origin").eqNullSafe(F.col("name"))))
-    block, own_parts = F.col("source_block"), F.col("parts")
+    block, own_parts, all_parts = F.col("source_block"), F.col("parts"), F.lit(Decimal(period))
     mixed = (
         rows.where("place < quota")
         .withColumn("place", F.explode(F.sequence("place", F.col("quota") - 1, "size")))
         .withColumns({"epoch": _div("place", F.col("size")), "source_block": _div("place", F.lit(block_rows))})
-        .withColumn("turn", block % own_parts)
-        .join(F.broadcast(turns), ["number", "turn"])
-        .withColumn("slot", _div(block, own_parts) * period + F.col("offset"))
-        .withColumns(
-            {
-                "position": F.col("slot") * block_rows + F.col("place") % block_rows,
-                "release": _div(block * period, own_parts),
-                "deadline": _div((block + 1) * period + own_parts - 1, own_parts),
-                "target_weight": own_parts / period,
-            }
-        )
+        .withColumn("turn", (block % own_parts).cast("long"))
+        .join(turns, ["number", "turn"])
+        .withColumn("slot", (_div(block, own_parts) * all_parts).cast("long") + F.col("offset"))
+        .withColumn("position", F.col("slot") * block_rows + F.col("place") % block_rows)
+        .withColumns(_window(block, own_parts, all_parts))
     )
     return unwrapped(mixed, "position", "slot", "source_block", "release", "deadline", "epoch", "target_weight")
 
 
-def _quota(slots: list[int], period: int, total_rows: int, block_rows: int) -> int:
-    """How many rows the source with these slots has among the first `total_rows`. The last block may be cut short."""
+def _senders(parts: Sequence[int], sent: Sequence[int], stop: int) -> Iterator[int]:
+    """The source of each slot from the blocks `sent` to `stop`, earliest deadline first. Ties go to the earlier one."""
+    period, released = sum(parts), []
+    unreleased = sorted((block * period // parts[number], number, block) for number, block in enumerate(sent))
+    for slot in range(sum(sent), stop):
+        while unreleased and unreleased[0][0] <= slot:
+            _, number, block = heapq.heappop(unreleased)
+            heapq.heappush(released, (-(-(block + 1) * period // parts[number]), number, block))
+        _, number, block = heapq.heappop(released)
+        heapq.heappush(unreleased, ((block + 1) * period // parts[number], number, block + 1))
+        yield number
+
+
+def _quotas(parts: Sequence[int], total_rows: int, block_rows: int) -> list[int]:
+    """How many rows each source has among the first `total_rows`. The last block may be cut short."""
     whole_blocks, last_rows = divmod(total_rows, block_rows)
-    periods, last_slot = divmod(whole_blocks, period)
-    blocks = periods * len(slots) + bisect_left(slots, last_slot)
-    return blocks * block_rows + (last_rows if last_slot in slots else 0)
+    counts = sent_before(parts, [whole_blocks, whole_blocks + bool(last_rows)])
+    return [whole * block_rows + (begun - whole) * last_rows for whole, begun in zip(*counts, strict=True)]
+
+
+def _window(block: Column, own_parts: Column, all_parts: Column) -> dict[str, Column]:
+    """The `deadline` and the `release` of a source's block."""
+    deadline = _div((block + 1) * all_parts + own_parts - 1, own_parts)
+    return {"deadline": deadline, "release": _div(block * all_parts, own_parts)}
+
+
+def _turns(spark: SparkSession, parts: Sequence[int], length: int) -> DataFrame:
+    """For each `offset` below `length`, the `number` of the source that gets this slot, and which `turn` it is."""
+    if length <= MAX_LISTED_SLOTS:
+        slots = constant_rows(spark, period_slots(parts, length), "array<long>")
+        return F.broadcast(slots.select("number", F.posexplode("value").alias("turn", "offset")))
+    return Scratch(spark).keep(_scheduled(spark, parts, length))
+
+
+def _scheduled(spark: SparkSession, parts: Sequence[int], length: int) -> DataFrame:
+    """The turns of a long schedule. Each task follows one stretch, from the exact counts at its start."""
+    tasks = min(shuffle_partitions(spark), _MAX_START_COUNTS // len(parts), length)
+    bounds = [length * task // tasks for task in range(tasks + 1)]
+    first, last = constant(bounds, "long")[F.col("id")], constant(bounds, "long")[F.col("id") + 1] - 1
+    sent = constant(list(sent_before(parts, bounds[:-1])), "array<long>")[F.col("id")]
+    turn_type = "struct<number: int, turn: long, offset: long>"
+
+    def waiting(block: Column, number: Column) -> Column:
+        window = _window(block, constant(parts, _PARTS)[number], F.lit(Decimal(sum(parts))))
+        return _struct(deadline=window["deadline"], number=number, release=window["release"], turn=block)
+
+    def fill_slot(state: Column, slot: Column) -> Column:
+        def send(block: Column) -> Column:
+            following = waiting(block["turn"] + 1, block["number"])
+            heads = F.transform(state["heads"], lambda head, n: F.when(n == block["number"], following).otherwise(head))
+            turn = _struct(number=block["number"], turn=block["turn"], offset=slot)
+            return _struct(heads=heads, turns=F.concat(state["turns"], F.array(turn)))
+
+        earliest = F.array_min(F.filter(state["heads"], lambda head: head["release"] <= slot))
+        return F.transform(F.array(earliest), send)[0]
+
+    # Appending copies an array, so the turns are gathered in short pieces.
+    def fill_piece(state: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.sequence(start, F.least(start + _SLOTS_PER_PIECE - 1, last)),
+            _struct(heads=state["heads"], turns=constant([], turn_type)),
+            fill_slot,
+            lambda piece: _struct(heads=piece["heads"], pieces=F.concat(state["pieces"], F.array(piece["turns"]))),
+        )
+
+    begun = _struct(heads=F.transform(sent, waiting), pieces=constant([], f"array<{turn_type}>"))
+    pieces = F.aggregate(F.sequence(first, last, F.lit(_SLOTS_PER_PIECE)), begun, fill_piece)["pieces"]
+    return spark.range(0, tasks, 1, tasks).select(F.explode(pieces).alias("piece")).select(F.inline("piece"))
 
 
 def _scattered(rows: DataFrame) -> DataFrame:
@@ -179,5 +256,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
     )
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _div(dividend: Column | str, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
 
 import pytest
@@ -37,7 +38,36 @@ def test_no_source_is_ever_a_whole_block_from_its_share():
 
 def test_weights_become_exact_parts_where_they_can():
     assert whole_parts([0.5, 0.3, 0.2]) == whole_parts([10, 6, 4]) == [5, 3, 2]
-    assert whole_parts([1, 1e-9]) == [mixing.MAX_PARTS, 1]
+    assert whole_parts([1, 1e-9]) == [10**9, 1]
+    assert whole_parts([1, 1e-30]) == [mixing.MAX_PARTS, 1]
+
+
+def test_counts_at_any_slot_equal_those_of_the_schedule_from_its_start():
+    chance = random.Random(2)
+    for _ in range(200):
+        parts = whole_parts([chance.random() ** 3 for _ in range(chance.randint(1, 9))])
+        slots, stops = period_slots(parts, 1000), sorted(chance.sample(range(1000), 15))
+        assert list(mixing.sent_before(parts, stops)) == [[bisect_left(own, stop) for own in slots] for stop in stops]
+
+
+def test_a_long_mixture_does_not_drift_from_irrational_weights(docs):
+    weights = {"hot": 700**0.5, "small": 30**0.5, None: 250**0.5, "unwanted": 1e-7}
+    mixed = mix_sources(docs, weights, total_rows=400_000).select("position", "source", "target_weight")
+    mixed, sent = mixed.toArrow().sort_by("position").to_pydict(), Counter()
+    shares = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    assert mixed["position"] == list(range(400_000))
+    for count, source in enumerate(mixed["source"], 1):
+        sent[source] += 1
+        assert all(abs(sent[name] - share * count) < 1 for name, share in shares.items())
+    for source, weight in set(zip(mixed["source"], mixed["target_weight"], strict=True)):
+        assert weight == pytest.approx(shares[source], rel=1e-12)
+
+
+@pytest.mark.parametrize("weights", [{"hot": 7, "small": 2, None: 4}, {"hot": 7**0.5, "small": 0.01, None: 3**0.5}])
+def test_a_schedule_in_stretches_equals_the_listed_one(docs, monkeypatch, weights):
+    listed = rows_of(mix_sources(docs, weights, total_rows=9001, block_rows=2))
+    monkeypatch.setattr(mixing, "MAX_LISTED_SLOTS", 0)
+    assert rows_of(mix_sources(docs, weights, total_rows=9001, block_rows=2)) == listed
 
 
 @pytest.mark.parametrize("block_rows", [1, 7])
