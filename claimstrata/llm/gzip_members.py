@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import io
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import accumulate
 from operator import attrgetter
 from typing import Any, BinaryIO, NamedTuple
 
@@ -53,7 +56,12 @@ class Member(io.RawIOBase):
         page = self._rewind_to(size - 1)
         missing, inflater = size - page.start, page.inflater
         while missing:
-            missing -= len(inflater.decompress(self._file.read(_CHUNK_BYTES), missing))
+            chunk, before = self._file.read(_CHUNK_BYTES), inflater.copy()
+            try:
+                missing -= len(inflater.decompress(chunk, missing))
+            except zlib.error:
+                sizes = list(accumulate(map(len, _until_error(before, chunk))))
+                return self._file.tell() - len(chunk) + bisect_left(sizes, missing) + 1 - self._offset
         return self._file.tell() - len(inflater.unconsumed_tail) - self._offset
 
     def readable(self) -> bool:
@@ -89,8 +97,17 @@ def _inflate_page(file: BinaryIO, inflater: Any) -> tuple[bytes, str | None]:
     while not inflater.eof and content.tell() < PAGE_BYTES:
         if not (chunk := file.read(_CHUNK_BYTES)):
             return content.getvalue(), "gzip member is cut off"
+        before = inflater.copy()
         try:
             content.write(inflater.decompress(chunk))
         except zlib.error:
+            content.writelines(_until_error(before, chunk))
             return content.getvalue(), "gzip member is corrupt"
     return content.getvalue(), None
+
+
+def _until_error(inflater: Any, chunk: bytes) -> Iterator[bytes]:
+    """What each byte of a corrupt chunk inflates to. Given all at once, zlib would withhold the sound part too."""
+    with suppress(zlib.error):
+        for place in range(len(chunk)):
+            yield inflater.decompress(chunk[place : place + 1])

@@ -74,25 +74,26 @@ def split_http(fields: Mapping[str, str], block: bytes) -> tuple[dict[str, str]
 
 
 def salvage(
-    stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, inflate: bool = True, start: int = 0, stop: int | None = None
+    stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, depth: int = 2, start: int = 0, stop: int | None = None
 ) -> Iterator[Entry]:
     """Every sound record of a plain or gzipped file, and the gaps between them, so that each byte is accounted for.
 
     After a failed check, the search for a gzip member or a version line goes on from the next byte. The damaged
     record's own length is never trusted, so records that it claims to cover are recovered too. A member may hold
-    any number of records. If it breaks off, those before the break are recovered as far as their digests prove them.
+    any number of records. If it is cut off or corrupt, all that can be inflated is searched in the same way, and
+    every record is recovered whose digest proves it. A lone record is as damaged as its member, though.
 
     Args:
+        depth: How many members may lie within each other. One that is cut off can swallow those that follow it.
         start, stop: Read only what begins between these offsets. The last record may reach beyond `stop`.
     """
     size, offset, gap = stream.seek(0, io.SEEK_END), start, None
     stop = size if stop is None else min(stop, size)
     while offset < stop:
-        stream.seek(offset)
-        is_member = inflate and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        is_member = depth > 0 and _is_member(stream, offset)
         stream.seek(offset)
         try:
-            found = _read_member(stream, max_bytes) if is_member else _read_record(stream, size, max_bytes)
+            found = _read_member(stream, max_bytes, depth) if is_member else _read_record(stream, size, max_bytes)
         except _Damage as damage:
             gap = gap or Entry(offset, 0, damage=str(damage))
             offset = _next_start(stream, offset + 1, stop)
@@ -122,33 +123,43 @@ def piece_bounds(stream: BinaryIO, start: int, stop: int, max_bytes: int = MAX_R
     return first, next((offset for offset in record_offsets(first) if offset >= stop), size)
 
 
-def _read_member(stream: BinaryIO, max_bytes: int) -> _Stretch:
+def _is_member(stream: BinaryIO, offset: int) -> bool:
+    stream.seek(offset)
+    return stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+
+
+def _read_member(stream: BinaryIO, max_bytes: int, depth: int) -> _Stretch:
     member = Member(stream, max_bytes)
     content = member.content()
-    entries = salvage(content, max_bytes, inflate=False)
     if member.damage:
-        if not (proven := _proven_bytes(content, member.size, max_bytes)):
+        # Members swallowed after its last record are left to the search of the file, which knows their offsets.
+        records = (one for one in _proven_entries(content, max_bytes, depth) if not one.damage)
+        ends = (one.offset + one.length for one in records if not _is_member(content, one.offset))
+        if not (end := max(ends, default=0)):
             raise _Damage(member.damage)
-        return _Stretch(member.length_of(proven), takewhile(lambda one: one.offset < proven, entries), member.damage)
+        entries = takewhile(lambda one: one.offset < end, _proven_entries(content, max_bytes, depth))
+        return _Stretch(member.length_of(end), entries, member.damage)
+    entries = salvage(content, max_bytes, depth=0)
     first = next(entries, Entry(0, 0, damage="gzip member is empty"))
     if first.damage and first.length == member.size:
         raise _Damage(first.damage)
     return _Stretch(member.length, chain([first], entries))
 
 
-def _proven_bytes(content: BinaryIO, size: int, max_bytes: int) -> int:
-    """How far content without a checksum is trusted: while each record has its digest and another begins after it."""
-    proven = 0
-    while True:
-        content.seek(proven)
-        try:
-            (record,) = _read_record(content, size, max_bytes).entries
-        except _Damage:
-            return proven
-        algorithm = record.fields.get("warc-block-digest", "").lower().partition(":")[0]
-        if algorithm not in _CHECKED_DIGESTS or not _VERSION_LINE.fullmatch(content.read(_VERSION_BYTES)):
-            return proven
-        proven += record.length
+def _proven_entries(content: BinaryIO, max_bytes: int, depth: int) -> Iterator[Entry]:
+    """The entries of a damaged member's content. A record counts as a gap unless a digest or a checksum proves it.
+
+    A digest does not cover the header. If no other record begins in the member, its damage is this record's own.
+    """
+    size = content.seek(0, io.SEEK_END)
+    if _next_start(content, 1, size) >= size:
+        return
+    for entry in salvage(content, max_bytes, depth - 1):
+        algorithm = (entry.fields or {}).get("warc-block-digest", "").lower().partition(":")[0]
+        if entry.damage or algorithm in _CHECKED_DIGESTS or _is_member(content, entry.offset):
+            yield entry
+        else:
+            yield Entry(entry.offset, entry.length, damage="record of a damaged gzip member has no digest")
 
 
 def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> _Stretch:

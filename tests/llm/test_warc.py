@@ -99,6 +99,32 @@ def test_a_broken_member_proves_no_record_without_a_digest():
     assert read(content) == ([], [(0, len(content), "gzip member is cut off")])
 
 
+@pytest.mark.parametrize("bare", [0, 2])
+def test_a_record_without_a_digest_costs_a_broken_member_no_other(bare):
+    records = [encode_record(FIELDS, block, compress=False) for block in BLOCKS]
+    records[bare] = records[bare].replace(b"WARC-Block-Digest", b"Remark")
+    found, gaps = read(gzip.compress(b"".join(records))[:-100])
+    assert found == BLOCKS[:bare] + BLOCKS[bare + 1 : -1]
+    assert [gap[2] for gap in gaps] == ["record of a damaged gzip member has no digest", "gzip member is cut off"]
+
+
+@pytest.mark.parametrize("page_bytes", [1, gzip_members.PAGE_BYTES])
+def test_a_corrupt_member_gives_every_record_that_its_digest_proves(monkeypatch, page_bytes):
+    monkeypatch.setattr(gzip_members, "PAGE_BYTES", page_bytes)
+    blocks, sound = gzipped_whole(300)
+    spoiled = gzip.compress(gzip.decompress(sound).replace(blocks[7], blocks[7][::-1]))
+    found, gaps = read(spoiled[:-8] + sound[-8:] + encode_record(FIELDS, b"next"))
+    assert found == [*blocks[:7], *blocks[8:], b"next"]
+    assert [gap[2] for gap in gaps] == ["block digest differs", "gzip member is corrupt"]
+
+
+def test_records_that_a_broken_member_swallows_come_back_once():
+    blocks, content = gzipped_whole(20, level=0)
+    later = [encode_record(FIELDS, b"x" * 99 * size, compress=size % 2 == 1) for size in range(1, 5)]
+    found, _ = read(b"".join([content[:3000], *later]))
+    assert found == blocks[:2] + [b"x" * 99 * size for size in range(1, 5)]
+
+
 def test_a_bomb_is_quarantined():
     bomb = encode_record(FIELDS, bytes(10**6))
     found = read(bomb + encode_record(FIELDS, b"x"), max_bytes=1000)
