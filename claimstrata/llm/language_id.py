@@ -100,8 +100,8 @@ class LanguageIdentifier:
         return rows_where(docs, self._prediction(docs, text), is_wanted)
 
     def _prediction(self, docs: DataFrame, text: str) -> Column:
-        # A run's arrays have a column for each language.
-        run_bytes = 4 * RUN_BYTES // max(len(self.languages), 4)
+        # A run's arrays have a column for each language. With four, they take some fifty times as much as its text.
+        run_bytes = RUN_BYTES // max(len(self.languages), 4)
         predict = partial(_predict, self.languages, self._tagger)
         return per_text(docs.sparkSession, F.make_valid_utf8(text), predict, _FIELDS, run_bytes)
 

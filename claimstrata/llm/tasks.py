@@ -98,7 +98,8 @@ def per_text(
     as_batch = _batch_maker(spark, returns)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_batch(compute(texts[run])).to_struct_array() for run in runs_of(texts, run_bytes)])
+        results = _releasing(as_batch(compute(texts[run])) for run in runs_of(texts, run_bytes))
+        return pa.concat_arrays([batch.to_struct_array() for batch in results])
 
     # Marked like this only to keep Spark from evaluating it a second time for a filter on its result.
     return F.arrow_udf(apply, StructType.fromDDL(returns)).asNondeterministic()(utf8(text))
@@ -109,7 +110,7 @@ def map_tasks(
 ) -> DataFrame:
     """Turn the batches of each task into any number of rows."""
     as_batch = _batch_maker(rows.sparkSession, returns)
-    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), returns)
+    return rows.mapInArrow(lambda batches: _releasing(map(as_batch, compute(batches))), returns)
 
 
 def fold_groups(
@@ -159,6 +160,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """After the last batch, give back the memory that Arrow has freed. An idle worker would otherwise keep it."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _batch_maker(spark: SparkSession, ddl: str) -> Callable[[Columns], pa.RecordBatch]:
     ship_library(spark)
     schema = to_arrow_schema(StructType.fromDDL(ddl))

@@ -98,3 +98,11 @@ def test_a_saved_identifier_predicts_alike_even_if_it_has_learned_nothing(spark,
         model.save(spark, str(tmp_path / name))
         loaded = LanguageIdentifier.load(spark, str(tmp_path / name))
         assert rows_of(loaded.identify(docs)) == rows_of(model.identify(docs))
+
+
+def test_a_task_tags_at_most_a_megabyte_of_text_at_once(spark, identifier, monkeypatch):
+    runs, per_text = [], language_id.per_text
+    monkeypatch.setattr(language_id, "per_text", lambda *given: runs.append(given[-1]) or per_text(*given))
+    texts = literal_rows(spark, [("ka", prose(random.Random(3), 400, "ka"))] * 1000, LABELLED).coalesce(1)
+    assert rows_of(identifier.identify(texts).groupBy("lang_pred").count()) == [("ka", 1000)]
+    assert max(runs) <= 2**20
