@@ -10,7 +10,9 @@ import pytest
 from claimstrata import build_session
 from claimstrata.operators import graphs, joins, keysets
 from claimstrata.session import session_options
+from claimstrata.sources.table import Table
 from tests.books import odd_tables, write_book
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +69,11 @@ def nothing_fits(spark, monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of each write to a table."""
+    plans, save = [], Table._save
+    monkeypatch.setattr(Table, "_save", lambda own, rows, mode: (plans.append(plan_of(rows)), save(own, rows, mode)))
+    return plans
