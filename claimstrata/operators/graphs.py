@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,12 @@ MAX_BROADCAST_NODES = 500_000
 # Fewer edges than this are not worth a task of their own.
 _EDGES_PER_TASK = 50_000
 
+# The more edges a task has, the more of them it sums up before a shuffle. The sums of this many fit its memory.
+_MOST_EDGES_PER_TASK = 2_000_000
+
+# About how often a walk joins its edges with new values.
+_STEPS_PER_WALK = 50
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -69,6 +75,34 @@ class Graph:
         finally:
             held.unpersist()
 
+    @contextmanager
+    def walking(self, edges: DataFrame, scratch: Scratch) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that joins the edges with new values of their `source`, step after step, to be summed by target.
+
+        Every broadcast passes through the driver, so values are broadcast only if those of all steps together are
+        few. Otherwise the edges are cached by source, a hub's spread over all tasks, and only values are shuffled.
+        """
+        if self.size * _STEPS_PER_WALK <= MAX_BROADCAST_NODES:
+            with self.held_by("target", edges, scratch) as held:
+                yield lambda values: self.attach(held, values, "source")
+            return
+        stored, found = scratch.keep_measured(edges, edges=F.count("*"))
+        tasks = max(found["edges"] // _MOST_EDGES_PER_TASK + 1, edges.sparkSession.sparkContext.defaultParallelism)
+        lanes = F.when(F.xxhash64("source").isin(list(self.hubs)), tasks).otherwise(1).cast("long")
+        keys = ["source", "lane"]
+        held = stored.withColumn("lane", F.pmod("target", lanes)).repartition(tasks, *keys).persist()
+
+        def step(values: DataFrame) -> DataFrame:
+            copies = values.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
+            return held.join(copies.repartition(tasks, *keys).hint("shuffle_hash"), keys).drop("lane")
+
+        try:
+            # Spark plans with the partitioning of a cache only once it is filled.
+            held.count()
+            yield step
+        finally:
+            held.unpersist()
+
     def attach(self, rows: DataFrame, values: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
         """Join rows with a few numbers per node: broadcast in a small graph, else shuffled with the hubs salted.
 

@@ -8,7 +8,7 @@ takes less than half as many shuffles. Only the terms' small Gram matrix leaves
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,9 +31,9 @@ def pagerank(graph: Graph, scratch: Scratch, damping: float = 0.85, tolerance: f
         raise ValueError("The damping factor must be at least 0 and below 1.")
     state = graph.nodes.selectExpr("node AS source", "0d AS score", "1d AS term_0")
     worst, terms = 1.0, None
-    with graph.held_by("target", _flows(graph, damping), scratch) as flows:
+    with graph.walking(_flows(graph, damping), scratch) as along_flows:
         while graph.size and worst > tolerance:
-            previous, terms = terms, scratch.keep(_propagate(graph, state, flows))
+            previous, terms = terms, scratch.keep(_propagate(state, along_flows))
             if previous is not None:
                 scratch.release(previous)
             weights, worst = _best_weights(terms)
@@ -52,13 +52,13 @@ def _flows(graph: Graph, damping: float) -> DataFrame:
     return stack([shares, graph.nodes.selectExpr("node AS source", "node AS target")])
 
 
-def _propagate(graph: Graph, state: DataFrame, flows: DataFrame) -> DataFrame:
+def _propagate(state: DataFrame, along_flows: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the next terms as columns, each by one join and one sum per target."""
     for step in range(1, len(_TERMS)):
         carried = [f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in ("score", *_TERMS[:step])]
         received = f"coalesce(sum(share * {_TERMS[step - 1]}), 0) AS {_TERMS[step]}"
         state = (
-            graph.attach(flows, state, "source")
+            along_flows(state)
             .groupBy(F.col("target").alias("source"))
             .agg(*map(F.expr, [*carried, received]))
         )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
+from claimstrata.operators import graphs
 from claimstrata.operators.communities import find_communities
 from claimstrata.operators.components import connected_components
 from claimstrata.operators.frames import literal_rows
@@ -18,7 +20,7 @@ from claimstrata.operators.pagerank import pagerank
 from claimstrata.queries.providers import provider_communities, provider_referral_rank
 from claimstrata.session import session_options
 from claimstrata.sources.scratch import Scratch
-from tests.support import assert_same_rows, expected_records, records_of, rows_of
+from tests.support import assert_same_rows, expected_records, plan_of, records_of, rows_of
 
 
 @pytest.fixture
@@ -112,3 +114,13 @@ def test_care_networks_keep_more_transfers_inside_than_chance_would(spark, mediu
 @pytest.mark.parametrize("query", [provider_referral_rank, provider_communities])
 def test_no_claims_give_no_providers(spark, empty_book, query):
     assert rows_of(query(spark, empty_book)) == []
+
+
+def test_a_walk_over_many_nodes_neither_broadcasts_values_nor_moves_edges(spark, scratch, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 100)
+    graph = graph_of(spark, scratch, Counter({(str(number), str(number + 1)): 1 for number in range(20)}))
+    with graph.walking(graph.edges, scratch) as step:
+        joined = step(graph.nodes.selectExpr("node AS source", "name"))
+        plan = plan_of(joined)
+        assert joined.count() == 20
+    assert "Broadcast" not in plan and not re.search(r"hashpartitioning.*ENSURE_REQUIREMENTS", plan)
