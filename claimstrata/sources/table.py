@@ -44,7 +44,8 @@ class Table:
         derive: Computes the one partition column where it is not part of the rows; readers then don't see it.
         summary: The partitions are known to be small, so each is written by a task of its own. Otherwise Spark
             splits large folders and combines small ones by their measured size.
-        options: Options of Spark's writer, such as `compression` and `maxRecordsPerFile`.
+        options: Options of Spark's writer, such as `compression` and `maxRecordsPerFile`. Unless they or the
+            session name a codec, Parquet is compressed with Zstandard, as ORC is by Spark.
         bucket_by, buckets: The columns whose hash divides each partition, and into how many folders. The number is
             fixed by the first write, or before that by `size_for`.
     """
@@ -69,6 +70,8 @@ class Table:
         self._derive = derive
         self._summary = summary
         self._options = dict(options or {})
+        if file_format == "parquet" and not _names_codec(spark, self._options):
+            self._options["compression"] = "zstd"
         self._is_dealt = False
         self._bucket_by = list(bucket_by)
         self._wanted_buckets = buckets if bucket_by else 0
@@ -365,6 +368,11 @@ def _partition_of(folder: str) -> Partition:
     return None if value == _NULL_PARTITION else value
 
 
+def _names_codec(spark: SparkSession, options: Iterable[str]) -> bool:
+    in_session = spark.conf.get("spark.sql.parquet.compression.codec", None) is not None
+    return in_session or any(name.lower() in ("compression", "parquet.compression") for name in options)
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """The size of the files that a plan reads."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimstrata.operators.frames import literal_rows
 from claimstrata.operators.keysets import KeySet
 from claimstrata.operators.partitions import in_partitions
+from claimstrata.session import session_options
 from claimstrata.sources.manifest import MonthManifest
 from claimstrata.sources.scratch import Scratch, shared_folder
 from claimstrata.sources.table import Table
@@ -208,3 +209,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_parquet_is_compressed_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, table, rows):
+    assert {name.split(".")[-2] for name in data_files(table.path)} == {"zstd"}
+    with session_options(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        Table(spark, str(tmp_path / "own")).overwrite(rows(*STORED))
+    assert {name.split(".")[-2] for name in data_files(tmp_path / "own")} == {"snappy"}
