@@ -9,6 +9,7 @@ from claimstrata.functions.dates import month_start, parse_date
 from claimstrata.functions.fingerprints import row_digest
 from claimstrata.functions.money import difference, exact_sum, to_money, total
 from claimstrata.operators.frames import stack
+from claimstrata.operators.joins import hot_keys, tasks_for
 from claimstrata.operators.keysets import KeySet
 from claimstrata.plans.cleaning import is_valid_claim
 from claimstrata.sources.scratch import Scratch
@@ -77,12 +78,15 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The claims whose stored silver rows differ from a rebuild, in any column or in how often a row occurs.
 
     Each side's rows are counted by their SHA-256, so the shuffles carry an id, a digest and a few numbers instead
-    of the wide rows.
+    of the wide rows. One shuffle by claim id serves both groupings, unless a stored id has too many rows for a task.
     """
     both = stack(
         rows.select("claim_id", row_digest(stored.columns).alias("digest"), "paid_amount", F.lit(sign).alias("sign"))
         for sign, rows in ((1, stored), (-1, rebuilt))
     )
+    if not hot_keys(stored, "claim_id"):
+        tasks = tasks_for(stored, rebuilt)
+        both = both.repartition(tasks, "claim_id") if tasks else both.repartition("claim_id")
     sign, stored_rows, rebuilt_rows = F.col("sign"), F.col("stored_rows"), F.col("rebuilt_rows")
     kind = F.when(rebuilt_rows == 0, "stale").when(stored_rows == 0, "missing").otherwise("different")
     versions = both.groupBy("claim_id", "digest").agg(
