@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from claimstrata.functions.dates import month_number
 from claimstrata.functions.money import exact_sum, to_money, total
 from claimstrata.operators.frames import stack
+from claimstrata.operators.joins import tasks_for
 from claimstrata.operators.ordered import block_offsets, percent_rounded_up
 from claimstrata.plans.cleaning import dated_claims
 
 # The dimensions of the cost report, each with the flag that says it is totalled over.
 _SUBTOTAL_FLAGS = {"claim_month": "all_months", "plan_id": "all_plans", "member_state": "all_states"}
 
+# A claim's ids in all their subtotals take about this many times the room of the claim itself.
+_SUBTOTAL_TASKS = 3
+
 # Yearly totals are ranked in blocks of this width, so a block has at most one different total for each cent.
 _BLOCK_AMOUNT = 1000
 
@@ -85,18 +89,18 @@ def subtotals(silver: DataFrame) -> DataFrame:
 
     A cube with two distinct counts would shuffle 24 copies of each claim. Instead the amounts are rolled up from
     the report's cells. Each member and provider is reduced to one row per cell and shuffled by its id, and its
-    eight subsets are then formed and counted inside the task.
+    eight subsets are then formed and counted inside the task. The number of those tasks grows with the claims.
     """
     dimensions = list(_SUBTOTAL_FLAGS)
     group = [*_SUBTOTAL_FLAGS.values(), *dimensions]
     cells = silver.groupBy(*dimensions).agg(
         F.count("*").alias("claims"), exact_sum("billed_amount").alias("billed"), exact_sum("paid_amount").alias("paid")
     )
+    ids = silver.selectExpr(*dimensions, "stack(2, true, provider_id, false, member_id) AS (is_provider, id)")
+    party, tasks = ("is_provider", "id"), tasks_for(silver)
+    dealt = ids.distinct().repartition(_SUBTOTAL_TASKS * tasks, *party) if tasks else ids.distinct().repartition(*party)
     parties = (
-        silver.selectExpr(*dimensions, "stack(2, true, provider_id, false, member_id) AS (is_provider, id)")
-        .distinct()
-        .repartition("is_provider", "id")
-        .select(_each_subtotal(), "is_provider", "id")
+        dealt.select(_each_subtotal(), "is_provider", "id")
         .distinct()
         .groupBy(*group)
         .agg(F.count_if(~F.col("is_provider")).alias("members"), F.count_if("is_provider").alias("providers"))
