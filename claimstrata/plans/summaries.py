@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions import money
+from claimstrata.operators.frames import stack
 from claimstrata.schemas import TABLE_COLUMNS
 
 METRICS = "claim_quality_metrics"
@@ -41,6 +42,8 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "source_max_last_touched_at": lambda: F.max("last_touched_at"),
 }
 
+_DISTINCT_COUNTS = ("distinct_members", "distinct_providers")
+
 
 @cache
 def _measure(name: str) -> Column:
@@ -48,9 +51,19 @@ def _measure(name: str) -> Column:
 
 
 def aggregate(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compute the columns that are measures, grouped by those that are not."""
+    """Compute the columns that are measures, grouped by those that are not.
+
+    Each distinct count is an aggregation of its own. In a joint one, Spark would copy every claim for each count
+    and keep room for all the sums beside every id, in memory and in the shuffle.
+    """
     groups = [name for name in columns if name not in MEASURES]
-    return silver.groupBy(*groups).agg(*[_measure(name) for name in columns if name in MEASURES])
+    measures = [name for name in columns if name in MEASURES]
+    apart = [[name] for name in measures if name in _DISTINCT_COUNTS]
+    joint = [name for name in measures if name not in _DISTINCT_COUNTS]
+    parts = [silver.groupBy(*groups).agg(*map(_measure, names)) for names in (joint, *apart) if names]
+    if len(parts) == 1:
+        return parts[0]
+    return stack(parts).groupBy(*groups).agg(*[F.max(name).alias(name) for name in measures])
 
 
 def summarize(silver: DataFrame, table: str) -> DataFrame:

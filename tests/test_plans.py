@@ -74,3 +74,7 @@ def test_no_cross_join_single_task_or_python_in_any_plan(spark, small_book, monk
     monkeypatch.setattr(scratch, "store", noting_store)
     plans = "".join(map(plan_of, [query(spark, small_book), *stored]))
     assert not re.findall("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plans)
+
+
+def test_a_report_does_not_copy_each_claim_for_its_distinct_counts(spark, small_book):
+    assert "Expand" not in plan_of(summarize(Book(spark, small_book).silver, MONTHLY_COST))
