@@ -82,3 +82,9 @@ def test_spark_splits_a_hot_provider_in_the_sql_join(spark, nothing_fits, medium
 def test_an_unknown_statement_is_refused():
     with pytest.raises(ValueError, match="Unknown statement"):
         warehouse.statement("../settings")
+
+
+@pytest.mark.parametrize("name", warehouse.SUMMARIES)
+def test_a_summary_does_not_copy_each_claim_for_its_distinct_counts(spark, odd_book, name):
+    warehouse.register_views(Book(spark, odd_book).landed)
+    assert "Expand" not in plan_of(warehouse.report(spark, name))
