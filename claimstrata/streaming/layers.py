@@ -40,7 +40,7 @@ class SilverAppender:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         lake = self._lake
         rows = member_claims(Bronze(batch, *self._parties), lake.settings.high_cost_threshold)
-        lake.member_claims.append_batch(rows, batch_id)
+        lake.claims_joined_with(*self._parties).append_batch(rows, batch_id)
         months = partitions_of(with_claim_month(clean_claims(batch)))
         lake.metrics_manifest.add(months)
         lake.manifest.add(months)
