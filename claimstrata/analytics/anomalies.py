@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstrata.functions.text import as_code
-from claimstrata.operators.joins import lookup, with_origin
+from claimstrata.operators.joins import lookup, tasks_for, with_origin
 from claimstrata.operators.merge import latest_per_key
+from claimstrata.operators.staging import stage
 from claimstrata.session import side_by_side
 from claimstrata.sources.scratch import Scratch
 
@@ -36,7 +37,6 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
 
     `anomaly_score` is the length of the vector of signals, and `main_reason` the name of the greatest.
     """
-    billed, paid = F.col("billed_amount"), F.col("paid_amount")
     scratch = Scratch(silver.sparkSession)
     rows = scratch.keep(
         silver.select(
@@ -45,33 +45,48 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
                 F.coalesce(as_code(column), F.lit("")).alias(column)
                 for column in ("procedure_code", "diagnosis_code", "provider_specialty")
             ],
-            F.log(billed).alias("log_price"),
-            F.when((billed > 0) & (paid > 0), paid / billed).alias("paid_share"),
         )
-    )
+    ).transform(_with_ratios)
     billing, diagnoses = side_by_side(
         silver.sparkSession, lambda habits: scratch.keep(habits(rows, scratch)), (_billing_habits, _rare_diagnoses)
     )
-    scored = lookup(with_origin(rows), billing, ["provider_id", "procedure_code"])
-    scored = lookup(scored, diagnoses, ["member_id", "diagnosis_code"], keys_from=rows)
+    # Only the rows of an id that occurs more than once have to meet after they are scored.
+    repeated = stage(scratch, rows.groupBy("claim_id").count().where("count > 1").select("claim_id"), ["claim_id"]).keys
+    single = repeated.without(rows.where(F.isnotnull("claim_id")))
+    rivals = _scored(repeated.matching(rows).union(rows.where(F.isnull("claim_id"))), billing, diagnoses, rows)
+    most_unusual = latest_per_key(rivals, ["claim_id"], ["anomaly_score", *rivals.columns[1:6]])
+    return _scored(single, billing, diagnoses, rows).union(most_unusual)
+
+
+def _scored(rows: DataFrame, billing: DataFrame, diagnoses: DataFrame, keys_from: DataFrame) -> DataFrame:
+    """Every row with its scores. The billing habits are wide, so they are joined last and cross no further shuffle."""
+    tasks = tasks_for(keys_from)
+    scored = lookup(with_origin(rows), diagnoses, ["member_id", "diagnosis_code"], keys_from=keys_from, tasks=tasks)
+    scored = lookup(scored, billing, ["provider_id", "procedure_code"], keys_from=keys_from, tasks=tasks)
     signals = {
         "price": F.abs(F.col("log_price") - F.col("expected_price")) / F.col("price_spread"),
         "payment": (F.col("paid_share") - F.col("usual_share")) / F.col("share_spread"),
         "procedure": F.col("procedure_rarity"),
         "diagnosis": F.col("diagnosis_rarity"),
     }
-    scored = scored.select(
+    scored = _with_ratios(scored).select(
         *("claim_id", "member_id", "provider_id", "procedure_code", "billed_amount", "paid_amount"),
         *[F.round(F.greatest(signals[name], F.lit(0.0)), 6).alias(f"{name}_score") for name in SIGNALS],
     )
     strongest = F.greatest(*[F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in SIGNALS])
-    scored = scored.withColumns(
+    return scored.withColumns(
         {
             "anomaly_score": F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in SIGNALS)),
             "main_reason": strongest["name"],
         }
     )
-    return latest_per_key(scored, ["claim_id"], ["anomaly_score", *scored.columns[1:6]])
+
+
+def _with_ratios(rows: DataFrame) -> DataFrame:
+    """The rows with their log price and paid share, which are cheaper to compute again than to store or shuffle."""
+    billed, paid = F.col("billed_amount"), F.col("paid_amount")
+    paid_share = F.when((billed > 0) & (paid > 0), paid / billed)
+    return rows.withColumns({"log_price": F.log(billed), "paid_share": paid_share})
 
 
 def _centre_and_spread(value: str, centre: str, spread: str) -> list[Column]:
