@@ -55,11 +55,14 @@ def with_record_hash(landed: DataFrame, feed: str) -> DataFrame:
     return landed.withColumn("record_hash", record_hash(source_columns(feed))).select(*bronze_columns(feed))
 
 
-def stored_hash(stored: DataFrame) -> Column:
-    """The record hash of stored rows, computed on the spot if they were landed without one."""
+def stored_hash(stored: DataFrame, prefix: str = "") -> Column:
+    """The record hash of stored rows, computed on the spot if they were landed without one.
+
+    `prefix` leads to their columns where a join has put them into a struct.
+    """
     if "record_hash" in stored.columns:
-        return F.col("record_hash")
-    return record_hash([name for name in stored.columns if name not in INGESTION_COLUMNS])
+        return F.col(f"{prefix}record_hash")
+    return record_hash([prefix + name for name in stored.columns if name not in INGESTION_COLUMNS])
 
 
 def _last_of_each_delivery(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,10 +74,15 @@ def _last_of_each_delivery(stamped: DataFrame, keys: Sequence[str]) -> DataFrame
 def delivered_versions(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row that counts for each key and delivery, with the hash of the key's delivery before it.
 
-    The window over a key sees one row per delivery, however often the key was sent.
+    The window over a key sees one row per delivery, however often the key was sent. Rows that come without a record
+    hash get it after the shuffles, where it would outweigh them.
     """
+    versions = _last_of_each_delivery(stamped, keys)
+    if "record_hash" not in stamped.columns:
+        gathered = versions.repartition(*keys, "keyless")
+        versions = gathered.withColumn("record_hash", stored_hash(stamped.drop("line_no")))
     in_time = Window.partitionBy(*keys, "keyless").orderBy("ingested_at")
-    return _last_of_each_delivery(stamped, keys).withColumn("previous_hash", F.lag("record_hash").over(in_time))
+    return versions.withColumn("previous_hash", F.lag("record_hash").over(in_time))
 
 
 def delivered_changes(stamped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,28 +95,31 @@ def net_changes(stamped: DataFrame, keys: Sequence[str], one_delivery: bool = Fa
 
     `overrides` is true if the deliveries changed the key on the way. The row then replaces even a stored row
     with the same hash, because a change that was undone bears the later time. Rows known to be of
-    `one_delivery`, as in a daily run, have no history to follow, which saves a shuffle.
+    `one_delivery`, as in a daily run, have no history to follow, which saves a shuffle. The result has a record
+    hash only if the given rows do.
     """
     if one_delivery:
         final = _last_of_each_delivery(stamped, keys).withColumn("overrides", F.lit(False))
     else:
         final = latest_per_key(delivered_changes(stamped, keys), [*keys, "keyless"], ["ingested_at"])
         final = final.withColumn("overrides", F.isnotnull("previous_hash"))
-    return final.drop("line_no", "keyless", "previous_hash")
+    final = final.drop("line_no", "keyless", "previous_hash")
+    return final if "record_hash" in stamped.columns else final.drop("record_hash")
 
 
-def _replaces(stored: DataFrame) -> UpdateCondition:
-    return lambda incoming: incoming["overrides"] | (incoming["record_hash"] != stored_hash(stored))
+def _replaces(stored: DataFrame, changes: DataFrame) -> UpdateCondition:
+    incoming_hash = stored_hash(changes.drop("overrides"), f"{INCOMING}.")
+    return lambda incoming: incoming["overrides"] | (incoming_hash != stored_hash(stored))
 
 
 def merged_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows after the net changes, flagged if `written`. The others keep their file and time."""
-    return upsert(stored, changes, keys, _replaces(stored))
+    return upsert(stored, changes, keys, _replaces(stored, changes))
 
 
 def log_entries(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that `merged_rows` writes, flagged as `added`, and the stored rows that they replace."""
-    updates = with_incoming(stored, changes, keys, "inner").where(_replaces(stored)(F.col(INCOMING)))
+    updates = with_incoming(stored, changes, keys, "inner").where(_replaces(stored, changes)(F.col(INCOMING)))
     old = F.struct(*stored.columns, F.lit(False).alias("added"))
     new = F.struct(*[F.col(INCOMING)[name].alias(name) for name in stored.columns], F.lit(True).alias("added"))
     inserts = unmatched(changes, stored, keys).select(*stored.columns, F.lit(True))

@@ -94,7 +94,8 @@ class Book:
         landed, keys = self.table(feed), [business_key(feed)]
         if feed not in self._delivering:
             return landed.withColumn("written", F.lit(False))
-        changes, delivered, _ = stage(scratch, net_changes(stamp(self.deliveries(feed), feed), keys), keys)
+        unhashed = stamp(self.deliveries(feed), feed).drop("record_hash")
+        changes, delivered, _ = stage(scratch, net_changes(unhashed, keys), keys)
         if feed != "claims":
             return scratch.keep(merged_rows(landed, changes, keys))
         untouched, candidates = delivered.screen(landed)
