@@ -137,10 +137,16 @@ def freshness(silver: DataFrame, monthly_cost: DataFrame) -> DataFrame:
 
 
 def month_inventory(silver: DataFrame) -> DataFrame:
-    """What each month of silver holds: rows, claims, payments and the time of its last change."""
-    return silver.groupBy("claim_month").agg(
+    """What each month of silver holds: rows, claims, payments and the time of its last change.
+
+    The claims are counted on their own, so that no sum travels through the shuffle beside every claim id.
+    """
+    by_month = silver.groupBy("claim_month")
+    claims = by_month.agg(F.count_distinct("claim_id").alias("distinct_claims"))
+    totals = by_month.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("claim_id").alias("distinct_claims"),
         total("paid_amount").alias("total_paid_amount"),
         F.max("last_touched_at").alias("last_touched_at"),
     )
+    measures = ("row_count", "distinct_claims", "total_paid_amount", "last_touched_at")
+    return stack([totals, claims]).groupBy("claim_month").agg(*[F.max(name).alias(name) for name in measures])
