@@ -31,11 +31,8 @@ def finite(amount: Column | str) -> Column:
 def exact(amount: Column | str) -> Column:
     """The amount as a decimal. Whole cents, as nearly all amounts are, get there without being printed and parsed."""
     amount = _column(amount)
-    cents = F.rint(amount * 100)
-    is_plain = (cents / 100 == amount) & (F.abs(amount) < _PLAIN_BELOW)
-    return F.when(is_plain, (cents.cast("long").cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(EXACT_TYPE)).when(
-        F.abs(amount) < float("inf"), _held(amount)
-    )
+    from_cents = (_cents(amount).cast("decimal(15,0)") * F.lit(Decimal("0.01"))).cast(EXACT_TYPE)
+    return F.when(_is_plain(amount), from_cents).when(F.abs(amount) < float("inf"), _held(amount))
 
 
 def exact_sum(amount: Column | str) -> Column:
@@ -60,8 +57,10 @@ def mean(amount: Column | str) -> Column:
 
 
 def difference(minuend: Column | str, subtrahend: Column | str) -> Column:
-    """One amount minus another, to the cent."""
-    return to_money(exact(minuend) - exact(subtrahend))
+    """One amount minus another, to the cent. Whole cents are subtracted as integers, which is as exact and faster."""
+    left, right = _column(minuend), _column(subtrahend)
+    in_cents = F.when(_is_plain(left) & _is_plain(right), (_cents(left) - _cents(right)) / 100)
+    return in_cents.otherwise(to_money(exact(left) - exact(right)))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -74,6 +73,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _is_plain(amount: Column) -> Column:
+    return (F.rint(amount * 100) / 100 == amount) & (F.abs(amount) < _PLAIN_BELOW)
+
+
+def _cents(plain: Column) -> Column:
+    return F.rint(plain * 100).cast("long")
+
+
 def _held(number: Column) -> Column:
     """A number that is not null as `EXACT_TYPE`. An overflow is an error, whether or not ANSI mode is on."""
     return F.coalesce(number.try_cast(EXACT_TYPE), F.raise_error(_TOO_LARGE))
