@@ -60,11 +60,14 @@ def gold_refresh_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months of the finance report would still lag behind silver once the pending months are refreshed."""
     book = Book(spark, data_dir)
-    silver, report = book.updated_silver, summarize(book.silver, MONTHLY_COST)
-    if months := book.pending_months() or months_after_mark(silver, report):
+    lake, compared = book.lake_with_silver(), ["claim_month", "total_claims", "source_max_last_touched_at"]
+    report = book.scratch.keep(summarize(lake.member_claims.read(), MONTHLY_COST).select(compared))
+    silver.merge_since_mark(lake, book.merged)
+    updated = lake.member_claims.read()
+    if months := book.pending_months() or months_after_mark(updated, report):
         refreshed = in_partitions("claim_month", months)
-        report = report.where(~refreshed).union(summarize(silver.where(refreshed), MONTHLY_COST))
-    return audits.freshness(silver, report)
+        report = report.where(~refreshed).union(summarize(updated.where(refreshed), MONTHLY_COST).select(compared))
+    return audits.freshness(updated, report)
 
 
 def warehouse_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
