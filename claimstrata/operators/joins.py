@@ -26,6 +26,7 @@ _UNKNOWN_BYTES = 2**50
 
 ORIGIN = "_origin"
 _SALT = "_salt"
+_TASK = "_task"
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 # Keys of any type and width are known by their 64-bit digest. None stands for all keys with a null in them.
@@ -117,6 +118,19 @@ def lookup(
     return salted_join(rows, table, on, how, hot_keys(rows if keys_from is None else keys_from, on), tasks)
 
 
+def lookup_both(rows: DataFrame, first: DataFrame, first_key: str, second: DataFrame, second_key: str) -> DataFrame:
+    """Left join many rows to two tables that have few rows per key, moving a large input at most once.
+
+    If neither table can be broadcast, the rows are shuffled to the first, and each task is sent the rows of the
+    second that it needs. The rows are read more than once, and have to be the same each time.
+    """
+    tasks, sides = tasks_for(rows, first, second), ((first, first_key), (second, second_key))
+    if tasks and all(not fits_broadcast(table) and _hash_alike(rows, table, key) for table, key in sides):
+        return _join_both_in(tasks, rows, first, first_key, second, second_key)
+    joined = lookup(with_origin(rows), first, first_key, tasks=tasks)
+    return lookup(joined, second, second_key, keys_from=rows, tasks=tasks).drop(ORIGIN)
+
+
 def split_by_heat(
     rows: DataFrame,
     on: str | Sequence[str],
@@ -141,6 +155,37 @@ def _join_in(tasks: int | None, rows: DataFrame, table: DataFrame, keys: list[st
     return rows.repartition(tasks, *keys).join(table.repartition(tasks, *keys).hint("shuffle_hash"), keys, how)
 
 
+def _join_both_in(
+    tasks: int, rows: DataFrame, first: DataFrame, first_key: str, second: DataFrame, second_key: str
+) -> DataFrame:
+    """A row's task follows from its first key that is neither hot nor null, or else from the partition it is in.
+
+    Every task gets the tables' rows of the hot keys, so a row finds its matches wherever it goes.
+    """
+    hot = {key: _is_among(_digest(rows, key), hot_keys(rows, key)) for key in (first_key, second_key)}
+    ordinary = {key: F.isnotnull(key) & ~is_hot for key, is_hot in hot.items()}
+    home = {key: F.when(is_ordinary, F.pmod(F.hash(key), F.lit(tasks))) for key, is_ordinary in ordinary.items()}
+    by_keys, every_task = F.coalesce(home[first_key], home[second_key]), F.sequence(F.lit(0), F.lit(tasks - 1))
+
+    first_tasks = F.when(hot[first_key], every_task).when(ordinary[first_key], F.array(home[first_key]))
+    requests = rows.where(ordinary[second_key]).select(second_key, by_keys.alias(_TASK)).repartition(tasks, second_key)
+    requested = requests.distinct().join(second.repartition(tasks, second_key).hint("shuffle_hash"), second_key)
+    sent = {
+        first_key: first.withColumn(_TASK, F.explode(first_tasks)),
+        second_key: requested.unionByName(second.where(hot[second_key]).withColumn(_TASK, F.explode(every_task))),
+    }
+    joined = rows.withColumn(_TASK, F.coalesce(by_keys, F.spark_partition_id() % tasks)).repartitionById(tasks, _TASK)
+    for key, table in sent.items():
+        joined = joined.join(table.repartitionById(tasks, _TASK).hint("shuffle_hash"), [key, _TASK], "left")
+    return joined.drop(_TASK)
+
+
+def _hash_alike(rows: DataFrame, table: DataFrame, key: str) -> bool:
+    """Equal values hash alike only within one type, and only if they are compared byte by byte."""
+    kind = rows.schema[key].dataType
+    return kind == table.schema[key].dataType and "collate" not in kind.simpleString()
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of the files and micro-batches that a plan reads, as far as it is known."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

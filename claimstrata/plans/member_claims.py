@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimstrata.functions import money
 from claimstrata.functions.dates import BEGINNING_OF_TIME, instant
 from claimstrata.functions.fingerprints import keyed_token
-from claimstrata.operators.joins import ORIGIN, fits_broadcast, lookup, tasks_for, with_origin
+from claimstrata.operators.joins import fits_broadcast, lookup_both
 from claimstrata.plans.cleaning import clean_claims, clean_members, clean_providers, is_high_cost, with_claim_month
 from claimstrata.schemas import TABLE_COLUMNS
 from claimstrata.settings import HIGH_COST_THRESHOLD
@@ -58,10 +58,9 @@ def enrich(
     A claim whose member or provider is unknown stays, with nulls, for the quality gate to report. An id that is
     stored twice multiplies its claims.
     """
-    rows, tasks = with_origin(with_claim_month(cleaned)), tasks_for(cleaned, members, providers)
-    rows = lookup(rows, _member_attributes(members), "member_id", tasks=tasks)
-    rows = lookup(rows, _provider_attributes(providers), "provider_id", keys_from=cleaned, tasks=tasks)
-    return rows.drop(ORIGIN).withColumns(_derived_measures(threshold))
+    members, providers = _member_attributes(members), _provider_attributes(providers)
+    rows = lookup_both(with_claim_month(cleaned), members, "member_id", providers, "provider_id")
+    return rows.withColumns(_derived_measures(threshold))
 
 
 def shuffles_claims(members: DataFrame, providers: DataFrame) -> bool:
