@@ -26,6 +26,7 @@ _LEAST_SIEVE_BYTES_PER_KEY = 0.5
 
 _PASSES = "_passes"
 _MISTAKEN = "_mistaken"
+_MATCHES = "_matches"
 
 
 def key_volume(columns: Sequence[str], where: Column | None = None) -> Column:
@@ -52,8 +53,8 @@ class KeySet:
 
     The keys should be cheap to read again. They are measured first, unless their `key_volume` is given. Up to
     `MAX_KEY_BYTES` they are broadcast, and no row of the table is shuffled. Beyond that a Bloom filter of at most
-    that size is, and only what passes it is shuffled for the exact join. If the keys are too many even for that, both
-    sides are shuffled whole. The rows of a hot key are spread over many tasks. The results are the same.
+    that size is, and only the keys that pass it are shuffled for the exact join. If the keys are too many even for
+    that, whole rows are shuffled. The rows of a hot key are spread over many tasks. The results are the same.
 
     The rows may be read more than once. With `scratch`, the filter is stored there instead of being built for each use.
     """
@@ -80,6 +81,8 @@ class KeySet:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
+        if (marked := self._marked_in_place(rows)) is not None:
+            return marked.where(F.col(_MATCHES)).select(*rows.columns)
         return self._filter(rows if self.is_small else self.screen(rows).candidates, "left_semi")
 
     def without(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -88,13 +91,8 @@ class KeySet:
         If they have to be shuffled and `tasks` is given, all but those of hot keys end up in the task with the
         number `hash(key) mod tasks`. A writer can rely on that and needs no shuffle of its own.
         """
-        if self._can_sift(rows):
-            # Only keys are shuffled, to find the few that pass the sieve by chance.
-            passing = self.screen(rows.select(*self.columns)).candidates.distinct()
-            mistaken = KeySet(self._kept(passing.join(self._keys.distinct().hint("merge"), self.columns, "left_anti")))
-            if mistaken.is_small:
-                flagged = mistaken.flag(self._sifted(rows), _MISTAKEN)
-                return flagged.where(~F.col(_PASSES) | F.col(_MISTAKEN)).select(*rows.columns)
+        if (marked := self._marked_in_place(rows)) is not None:
+            return marked.where(~F.col(_MATCHES)).select(*rows.columns)
         if self.is_small or tasks is None:
             return self._filter(rows, "left_anti")
 
@@ -126,6 +124,19 @@ class KeySet:
         sifted = sift(rows, self.columns, self._sieve, self._blocks, _PASSES)
         return sifted.withColumn(_PASSES, F.col(_PASSES) & has_key(self.columns))
 
+    def _marked_in_place(self, rows: DataFrame) -> DataFrame | None:
+        """The rows, unshuffled, with an exact flag from the sieve; None if there is none or it is too coarse.
+
+        Only keys are shuffled, to find the few that pass the sieve by chance.
+        """
+        if not self._can_sift(rows):
+            return None
+        passing = self.screen(rows.select(*self.columns)).candidates.distinct()
+        mistaken = KeySet(self._kept(passing.join(self._keys.distinct().hint("merge"), self.columns, "left_anti")))
+        if not mistaken.is_small:
+            return None
+        return mistaken.flag(self._sifted(rows), _MISTAKEN).withColumn(_MATCHES, F.col(_PASSES) & ~F.col(_MISTAKEN))
+
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows if self._scratch is None else self._scratch.keep(rows)
 

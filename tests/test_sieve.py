@@ -33,3 +33,14 @@ def test_keys_of_another_type_are_still_found(spark, monkeypatch):
     monkeypatch.setattr(keysets, "MAX_KEY_BYTES", 4096)
     keys, rows = KeySet(spark.range(1000)), spark.range(3000).selectExpr("int(id) AS id")
     assert (keys.matching(rows).count(), keys.without(rows).count()) == (1000, 2000)
+
+
+def test_matching_rows_stay_in_place_and_none_passes_by_chance(spark, monkeypatch):
+    monkeypatch.setattr(keysets, "MAX_KEY_BYTES", 4096)
+    keys = KeySet(spark.range(0, 7000, 7).toDF("key"))
+    rows = spark.range(20_000).selectExpr("nullif(id % 10000, 1) AS key", "id AS wide")
+    matching = keys.matching(rows)
+    wanted = [(key, wide) for key in range(0, 7000, 7) for wide in (key, key + 10_000)]
+    assert not re.search(r"\) Exchange\nInput.*wide", plan_of(matching))
+    assert keys.screen(rows).candidates.count() > len(wanted)
+    assert_same_rows(matching, wanted)
